@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txfeatures.functions.buckets import bucket_at, bucket_of, bucket_start, folder_day_of
-from txfeatures.functions.clock import MINUTE, floor_div
+from txfeatures.functions.clock import MINUTE, floor_div, local_day
 from txfeatures.functions.values import is_finite, matches
 from txfeatures.operators.gaps import missing_ranges
 from txfeatures.operators.records import decode
-from txfeatures.schemas import MILLIS, TRANSACTION, USER_TIME
+from txfeatures.schemas import MILLIS, TRANSACTION, USER, USER_TIME
 from txfeatures.sources.registry import Subject
 
 log = logging.getLogger(__name__)
@@ -75,6 +75,24 @@ def completeness(records: DataFrame, subject: Subject, archive: DataFrame) -> Da
     )
 
 
+def lateness(archive: DataFrame) -> DataFrame:
+    """Per day of arrival, the earlier days that its rows belong to: the days to backfill after it.
+
+    Rows whose folder names no date are left out.
+    """
+    arrived = folder_day_of(F.col("source_file")).try_cast("date").alias("arrival_day")
+    dated = archive.select(USER, arrived, local_day(F.col(MILLIS)).alias("event_day"))
+    return (
+        dated.where(F.col("event_day") < F.col("arrival_day"))
+        .groupBy("arrival_day", "event_day")
+        .agg(
+            F.datediff("arrival_day", "event_day").alias("days_late"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(USER).alias("user_count"),
+        )
+    )
+
+
 def silences(archive: DataFrame, min_minutes: int = 5) -> DataFrame:
     """The stretches of at least ``min_minutes`` without rows, between minutes that have some."""
     buckets = archive.select(bucket_of(F.col("source_file")).alias("bucket")).distinct()

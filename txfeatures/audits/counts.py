@@ -8,7 +8,7 @@ from txfeatures.functions.clock import local_day
 from txfeatures.functions.values import served_count
 from txfeatures.operators.running import greatest, running_over_points, total
 from txfeatures.operators.skew import find_hot_keys
-from txfeatures.schemas import COUNT, HISTORY, MILLIS, USER, USER_TIME
+from txfeatures.schemas import COUNT, HISTORY, MILLIS, RECORD_ID, USER, USER_TIME
 
 
 def reconcile_history(archive: DataFrame, history: DataFrame) -> DataFrame:
@@ -57,6 +57,26 @@ def count_resets(history: DataFrame) -> DataFrame:
     ).where(F.col(COUNT) <= F.col("previous_count"))
 
 
+def changelog_regressions(changelog: DataFrame) -> DataFrame:
+    """The live records whose count is below the key's previous one in the same partition.
+
+    From such a record on, the model was served too low a count. Records without a key or without
+    a readable count are passed over.
+    """
+    count = served_count(F.col("record_value").cast("string")).alias("served_count")
+    key = F.col("record_key").cast("string").alias("store_key")
+    entries = changelog.select(*RECORD_ID, key, count).dropna()
+    series = ["store_key", "partition_id"]
+    previous = {"previous": greatest(F.struct("record_offset", "served_count"), lag=1)}
+    hot = find_hot_keys(entries, series)
+    linked = running_over_points(entries, series, "record_offset", previous, hot).select(
+        *entries.columns,
+        F.col("previous.record_offset").alias("previous_offset"),
+        F.col("previous.served_count").alias("previous_count"),
+    )
+    return linked.where(F.col("served_count") < F.col("previous_count"))
+
+
 def serving_skew(snapshot: DataFrame, archive: DataFrame, taken_at_millis: int) -> DataFrame:
     """Each key of a store snapshot or user of the archive, with both counts and a ``status``.
 
@@ -77,3 +97,17 @@ def serving_skew(snapshot: DataFrame, archive: DataFrame, taken_at_millis: int)
     )
     both = entries.join(users, "store_key", "full")
     return both.select("store_key", served, expected, status.alias("status"))
+
+
+def stored_per_user(archive: DataFrame, store: DataFrame, history: DataFrame) -> DataFrame:
+    """Each user's archived rows, live count, history rows and highest historical count."""
+    archived = archive.groupBy(USER).agg(F.count("*").alias("archived_rows"))
+    served = store.select(
+        F.col("store_key").try_cast("int").alias(USER),
+        served_count(F.col("store_value")).alias("live_count"),
+    )
+    facts = history.groupBy(USER).agg(
+        F.count("*").alias("history_rows"), F.max(COUNT).alias("history_count")
+    )
+    everywhere = archived.join(served, USER, "full").join(facts, USER, "full")
+    return everywhere.fillna(0, everywhere.columns[1:])

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txfeatures.functions.avro import schema_id_of
 from txfeatures.functions.buckets import bucket_at
 from txfeatures.functions.clock import DAY, HOUR, MINUTE, SECOND, floor_div, floor_to
 from txfeatures.functions.values import hex_text, padded_key
@@ -98,6 +99,28 @@ def key_faults(records: DataFrame, subject: Subject) -> DataFrame:
     return users.where("null_keys > 0 OR wrong_keys > 0 OR partition_count > 1")
 
 
+def schema_usage(records: DataFrame, subject: Subject) -> DataFrame:
+    """Per UTC hour, the records under each schema id, to tell when an old version can be retired.
+
+    Only headers are read. ``version_no`` is null for an id that the subject lacks, and
+    ``schema_id`` too for values without a header.
+    """
+    versions = F.map_from_arrays(
+        F.lit([version.schema_id for version in subject.versions]).cast("array<long>"),
+        F.lit([version.version_no for version in subject.versions]),
+    )
+    hour = floor_to(F.unix_millis("record_ts"), HOUR).alias("hour_start_millis")
+    used = records.groupBy(hour, schema_id_of(F.col("record_value")).alias("schema_id")).count()
+    in_hour = F.sum("count").over(Window.partitionBy("hour_start_millis"))
+    return used.select(
+        "hour_start_millis",
+        "schema_id",
+        F.try_element_at(versions, "schema_id").alias("version_no"),
+        F.col("count").alias("record_count"),
+        (F.col("count") / in_hour).alias("hour_share"),
+    )
+
+
 def ingestion_delays(records: DataFrame, subject: Subject) -> DataFrame:
     """Per UTC hour and partition, exact percentiles of the time from transaction to record."""
     arrival = F.unix_millis("record_ts")

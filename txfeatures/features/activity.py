@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from txfeatures.functions.clock import DAY, HOUR
 from txfeatures.functions.values import cents
-from txfeatures.operators.running import greatest, running_over_points, running_over_rows, total
+from txfeatures.operators.running import (
+    find_skew,
+    greatest,
+    running_over_points,
+    running_over_rows,
+    total,
+)
 from txfeatures.operators.skew import find_hot_keys
 from txfeatures.schemas import MILLIS, USER, USER_TIME
 
@@ -64,4 +70,4 @@ def counterpart_novelty(transactions: DataFrame) -> DataFrame:
         (F.col("pair_count") == F.col("count")).alias("is_new"),
     )
     met = {"counterpart_count": total(F.col("is_new").cast("int"))}
-    return running_over_rows(flagged, [USER], MILLIS, met, find_hot_keys(transactions, [USER]))
+    return running_over_rows(flagged, [USER], MILLIS, met, find_skew(transactions, [USER], MILLIS))

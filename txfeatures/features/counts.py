@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txfeatures.operators.running import running_over_rows, total
-from txfeatures.operators.skew import HotKeys, find_hot_keys
+from txfeatures.operators.running import Skew, find_skew, running_over_rows, total
 from txfeatures.schemas import COUNT, MILLIS, USER
 
 # Earlier than any transaction: the place of a row that stands for all a user's earlier ones.
@@ -24,7 +23,7 @@ def counts_until(transactions: DataFrame, cutoff_millis: int) -> DataFrame:
 
 
 def running_counts(
-    transactions: DataFrame, opening: DataFrame | None = None, hot: HotKeys | None = None
+    transactions: DataFrame, opening: DataFrame | None = None, skew: Skew | None = None
 ) -> DataFrame:
     """Add to every transaction the number of its user's transactions at or before its time.
 
@@ -33,14 +32,13 @@ def running_counts(
     ``opening`` holds users' counts from before these transactions. They enter the window as one
     row per user, which spares a join that a hot user would skew.
     """
-    if hot is None:
-        hot = find_hot_keys(transactions, [USER])
+    skew = skew or find_skew(transactions, [USER], MILLIS)
     if opening is None:
-        return running_over_rows(transactions, [USER], MILLIS, {COUNT: total(F.lit(1))}, hot)
+        return running_over_rows(transactions, [USER], MILLIS, {COUNT: total(F.lit(1))}, skew)
     opening_rows = opening.select(
         USER, F.lit(BEGINNING_OF_TIME).alias(MILLIS), F.col(COUNT).alias(_OPENING)
     )
     rows = transactions.unionByName(opening_rows, allowMissingColumns=True)
     weight = F.coalesce(_OPENING, F.lit(1))
-    counted = running_over_rows(rows, [USER], MILLIS, {COUNT: total(weight)}, hot)
+    counted = running_over_rows(rows, [USER], MILLIS, {COUNT: total(weight)}, skew)
     return counted.where(F.col(_OPENING).isNull()).drop(_OPENING)

@@ -26,7 +26,14 @@ def with_stored_count(requests: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def with_true_counts(requests: DataFrame, transactions: DataFrame) -> DataFrame:
+def with_true_count(requests: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Each distinct request with the number of its user's transactions at or before its time."""
+    facts = transactions.withColumn(REQUEST_MILLIS, F.col(MILLIS))
+    counted = as_of(requests.distinct(), facts, [USER], REQUEST_MILLIS, {COUNT: total(F.lit(1))})
+    return counted.withColumn(COUNT, F.zeroifnull(COUNT))
+
+
+def with_recent_activity(requests: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each distinct request with its user's lifetime count, 24-hour count and idle time."""
     facts = transactions.withColumn(REQUEST_MILLIS, F.col(MILLIS))
     one = F.lit(1)

@@ -16,6 +16,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly under ``path``; none if it does not exist."""
     system, location = _locate(spark, path)

@@ -49,6 +49,13 @@ def bucket_start(bucket: Column, utc_offset: int = clock.LOCAL_OFFSET) -> Column
     return F.when((hour < 24) & (minute < 60) & (local >= clock.FIRST_MILLIS), local - utc_offset)
 
 
-def mirrored_path(bucket: Column, root: str, file_name: str) -> Column:
-    """The place of ``file_name`` in the same bucket of the folder tree under ``root``."""
-    return F.concat_ws("/", F.lit(root), bucket, F.lit(file_name))
+def mirrored_file(path: Column, dataset: str, file_name: str) -> Column:
+    """``.../DATASET/bucket/FILE`` with another dataset and file; null if it is not that deep.
+
+    Segments are swapped by position, so a name that recurs elsewhere in the path is left alone.
+    """
+    segments = F.split(path, "/")
+    depth = F.size(segments)
+    root = F.array_append(F.slice(segments, 1, depth - 5), dataset)
+    inside = F.array_append(F.slice(segments, -4, 3), file_name)
+    return F.when(depth >= 5, F.array_join(F.concat(root, inside), "/"))

@@ -46,9 +46,9 @@ def size_of(amount: Column) -> Column:
     return F.abs(amount.cast("double"))
 
 
-def wire_amount(amount: Column) -> Column:
-    """An amount as published: two decimals, halves to even, as a float, with an unsigned zero."""
-    return (F.bround(amount, 2) + 0.0).cast("float")
+def rounded_amount(amount: Column) -> Column:
+    """An amount as it is published: two decimals, halves to even, and a zero without sign."""
+    return F.bround(amount, 2) + 0.0
 
 
 def comparable_amount(amount: Column) -> Column:

@@ -12,17 +12,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txfeatures.features.counts import BEGINNING_OF_TIME, counts_until, running_counts
-from txfeatures.functions.buckets import bucket_of, folder_day_of, mirrored_path
+from txfeatures.functions.buckets import bucket_of, folder_day_of, mirrored_file
 from txfeatures.functions.clock import DAY, day_start, local_day
-from txfeatures.operators.bounded import collect_small
-from txfeatures.operators.running import greatest, running_over_rows, total
-from txfeatures.operators.skew import find_hot_keys, lookup_join
+from txfeatures.operators.bounded import broadcast_if_small, collect_small
+from txfeatures.operators.running import find_skew, greatest, running_over_rows, total
+from txfeatures.operators.skew import lookup_join
 from txfeatures.schemas import COUNT, HISTORY_TOPIC, MILLIS, USER, USER_TIME
 from txfeatures.sinks.history import BACKFILL, HistoryFolders, HistoryTable
 from txfeatures.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+TARGET_NAME = "backfill.parquet"
+
+# Nearly all transactions are archived within this time. Later ones cost more but are not missed.
+USUAL_LATENESS = 3 * DAY
+
 
 class RowCounts(NamedTuple):
     """The rows that a job read and the rows found in its output afterwards."""
@@ -51,10 +56,17 @@ def targets(archive: DataFrame, root: str = f"topics/{HISTORY_TOPIC}") -> DataFr
     buckets = files.groupBy(bucket_of(F.col("source_file")).alias("bucket")).agg(
         F.count("*").alias("source_files"), F.sum("count").alias("row_count")
     )
-    target = mirrored_path(F.col("bucket"), root, "backfill.parquet").alias("target_path")
+    target = F.concat_ws("/", F.lit(root), "bucket", F.lit(TARGET_NAME)).alias("target_path")
     return buckets.select("bucket", target, "source_files", "row_count")
 
 
+def lineage(archive: DataFrame) -> DataFrame:
+    """Every recomputed fact with the archive file behind it and that file's mirror in the history."""
+    facts = running_counts(archive.select(*USER_TIME, "source_file"))
+    mirror = mirrored_file(F.col("source_file"), HISTORY_TOPIC, TARGET_NAME)
+    return facts.select(*USER_TIME, COUNT, "source_file", mirror.alias("target_path"))
+
+
 def merge_backfill(archive: DataFrame, history: HistoryTable) -> None:
     """Replace every stored fact that the archive knows of, and keep those that it does not."""
     history.merge(running_counts(archive.select(*USER_TIME)))
@@ -93,24 +105,34 @@ def archived_on(folder_day: date) -> Column:
 
 
 def _changed_facts(archive: DataFrame, folder_day: date) -> DataFrame:
-    """One row per transaction at or after its user's earliest new one."""
+    """One row per transaction at or after its user's earliest new one.
+
+    Only the last few days are sorted. Older rows are reduced to a count where they are read,
+    unless a straggler among the new rows reaches back before them.
+    """
     time, is_new = F.col(MILLIS), F.col("is_new")
+    is_recent = time >= day_start(folder_day) - USUAL_LATENESS
     rows = archive.select(*USER_TIME, archived_on(folder_day).alias("is_new"))
-    hot = find_hot_keys(rows, [USER])
-    earliest = rows.where(is_new).groupBy(USER).agg(F.min(time).alias("earliest_new"))
-    affected = lookup_join(rows, earliest, [USER], "inner", hot)
-
-    unchanged = affected.where(time < F.col("earliest_new")).groupBy(USER).count()
-    entries = affected.where(time >= F.col("earliest_new")).unionByName(
-        unchanged.withColumns({MILLIS: F.lit(BEGINNING_OF_TIME), "is_new": F.lit(False)}),
-        allowMissingColumns=True,
-    )
+    older = rows.where(~is_recent)
+    stragglers = older.where(is_new).groupBy(USER).agg(F.min(time).alias("reach"))
+    older = lookup_join(older, broadcast_if_small(materialize(stragglers, "stragglers")), [USER])
+
+    is_reached = F.coalesce(time >= F.col("reach"), F.lit(False))
+    detailed = rows.where(is_recent).unionByName(older.where(is_reached).drop("reach"))
+    settled = older.where(~is_reached).groupBy(USER).count()
+    opening = settled.withColumns({MILLIS: F.lit(BEGINNING_OF_TIME), "is_new": F.lit(False)})
     weight = F.coalesce("count", F.lit(1))
-    aggregates = {
-        "new_count": total(weight),
-        "old_count": total(F.when(~is_new, weight)),
-        "last_old": greatest(F.when(~is_new, time)),
-    }
-    counted = running_over_rows(entries, [USER], MILLIS, aggregates, hot)
-    old_count = F.when(F.col("last_old") == time, F.col("old_count")).alias("old_count")
-    return counted.where(F.col("count").isNull()).select(*USER_TIME, old_count, "new_count")
+    counted = running_over_rows(
+        detailed.unionByName(opening, allowMissingColumns=True),
+        [USER],
+        MILLIS,
+        {
+            "new_count": total(weight),
+            "added": total(is_new.cast("int")),
+            "last_old": greatest(F.when(~is_new, time)),
+        },
+        find_skew(detailed, [USER], MILLIS),
+    )
+    old_count = F.when(F.col("last_old") == time, F.col("new_count") - F.col("added"))
+    changed = counted.where(F.col("count").isNull() & (F.col("added") > 0))
+    return changed.select(*USER_TIME, old_count.alias("old_count"), "new_count")

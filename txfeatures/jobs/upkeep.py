@@ -1,13 +1,13 @@
 """Rewriting the archive under a new root: compacted, or without resent copies."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType
 
 from txfeatures.functions.buckets import bucket_of, folder_day_of
 from txfeatures.jobs.backfill import RowCounts
 from txfeatures.operators.bounded import broadcast_if_small
-from txfeatures.operators.skew import find_hot_keys, lookup_join
+from txfeatures.operators.skew import find_hot_keys
 from txfeatures.schemas import ARCHIVE, TRANSACTION, USER_TIME, struct
 from txfeatures.session import shuffle_partitions
 from txfeatures.sinks.folders import FileLayout, read_folders, write_folders
@@ -53,13 +53,21 @@ def without_copies(archive: DataFrame) -> DataFrame:
     Copies are equal in all five fields. Different transactions of one user in one millisecond all
     stay, marked by ``shares_millisecond``.
     """
-    distinct = archive.groupBy(*TRANSACTION.names).agg(
+    hot = find_hot_keys(archive, USER_TIME)
+    # One shuffle brings together both the copies and the transactions that share their moment.
+    ordinary = _distinct(archive.where(~hot.match).repartition(*USER_TIME))
+    marked = ordinary.withColumn("count", F.count("*").over(Window.partitionBy(*USER_TIME)))
+    if hot:
+        crowded = _distinct(archive.where(hot.match))
+        moments = crowded.groupBy(*USER_TIME).count()
+        marked = marked.unionByName(crowded.join(F.broadcast(moments), list(USER_TIME)))
+    return marked.select(*ARCHIVE.names, "copies", (F.col("count") > 1).alias("shares_millisecond"))
+
+
+def _distinct(archive: DataFrame) -> DataFrame:
+    return archive.groupBy(*TRANSACTION.names).agg(
         F.min("source_file").alias("source_file"), F.count("*").alias("copies")
     )
-    moments = distinct.groupBy(*USER_TIME).count().where(F.col("count") > 1)
-    marked = lookup_join(distinct, moments, USER_TIME, hot=find_hot_keys(archive, USER_TIME))
-    shared = F.col("count").isNotNull().alias("shares_millisecond")
-    return marked.select(*ARCHIVE.names, "copies", shared)
 
 
 def write_clean_archive(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txfeatures import fs
-from txfeatures.features.requests import REQUEST_MILLIS, with_true_counts
+from txfeatures.features.requests import REQUEST_MILLIS, with_true_count
 from txfeatures.functions.values import is_finite, size_of
 from txfeatures.schemas import COUNT, USER
 from txfeatures.workspace import cached
@@ -51,7 +51,7 @@ class FraudModel:
 def examples(requests: DataFrame, archive: DataFrame) -> DataFrame:
     """The distinct requests that have a user, a time and a finite amount, with their count then."""
     usable = requests.dropna(subset=[USER, REQUEST_MILLIS]).where(is_finite(F.col("amount")))
-    return with_true_counts(usable, archive).select(*requests.columns, COUNT)
+    return with_true_count(usable, archive)
 
 
 def train(rows: DataFrame, penalty: float = L2_PENALTY) -> FraudModel:

@@ -15,6 +15,12 @@ def collect_small(rows: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS) -
     return collected
 
 
+def key_set(rows: DataFrame, key: str, row_count: int) -> DataFrame:
+    """The values of ``key`` for a semi-join: broadcast if they are few, else made distinct."""
+    values = rows.select(key)
+    return F.broadcast(values) if row_count <= MAX_BROADCAST_ROWS else values.distinct()
+
+
 def broadcast_if_small(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast for a stored table of narrow rows; leave a larger one to a shuffle."""
     return F.broadcast(rows) if rows.count() <= limit else rows

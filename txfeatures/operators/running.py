@@ -5,9 +5,12 @@ Both operators return exactly what this window returns::
     fn(value) OVER (PARTITION BY keys ORDER BY position
                     RANGE BETWEEN UNBOUNDED PRECEDING AND lag PRECEDING)
 
-Ordinary keys take just that window, at the cost of one shuffle. A hot key's positions are cut into
-slices. Each slice is given one extra row that sums up all earlier slices, and is then independent
-of them. A slice holds at most ``2 ** SLICE_BITS`` distinct positions, whatever the data.
+An ordinary key takes just that window. A hot key's positions are cut into slices, and each slice
+is given one extra row that sums up all earlier ones. The slices are then independent and go through
+the same single shuffle as the ordinary keys.
+
+A slice has only ``2 ** SLICE_BITS`` positions, so it can be too large only through ties. A key that
+is flooded in this way is reduced to one point per position first, and its rows look the result up.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -16,13 +19,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txfeatures.operators.skew import HotKeys, find_hot_keys, lookup_join
+from txfeatures.operators.skew import HotKeys, find_hot_groups, lookup_join
 
 SLICE_BITS = 16
 
 _SLICE = "_slice"
-_CARRIED = "_carried"
-_LAG = "_lag"
+_HOME = "_home"
 
 
 class Running(NamedTuple):
@@ -46,6 +48,42 @@ def greatest(value: Column, lag: int = 0) -> Running:
     return Running(F.max, value, lag)
 
 
+class Skew(NamedTuple):
+    """The keys that are too large for a task, and those of them with a slice that still is."""
+
+    hot: HotKeys
+    flooded: HotKeys
+
+
+def find_skew(
+    rows: DataFrame, keys: Sequence[str], position: str, row_count: int | None = None
+) -> Skew:
+    """Find both kinds of key in one sampled pass."""
+    return Skew(*find_hot_groups(rows, keys, [F.shiftright(position, SLICE_BITS)], row_count))
+
+
+def running_over_rows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    aggregates: Mapping[str, Running],
+    skew: Skew | None = None,
+) -> DataFrame:
+    """Add ``aggregates`` to rows that may tie in any number. Keys and positions must not be null.
+
+    Pass ``skew`` if it is cheaper to find from another DataFrame than from ``rows``.
+    """
+    hot, flooded = skew or find_skew(rows, keys, position)
+    if not flooded:
+        return running_over_points(rows, keys, position, aggregates, hot)
+
+    point, flood = [*keys, position], rows.where(flooded.match)
+    points = _combined(_with_values(flood, aggregates), point, aggregates)
+    results = running_over_points(points, keys, position, by_name(aggregates))
+    others = running_over_points(rows.where(~flooded.match), keys, position, aggregates, hot)
+    return others.unionByName(lookup_join(flood.drop(*aggregates), results, point))
+
+
 def running_over_points(
     points: DataFrame,
     keys: Sequence[str],
@@ -53,52 +91,51 @@ def running_over_points(
     aggregates: Mapping[str, Running],
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Add ``aggregates`` to rows that are unique in keys and position. Lags must be 0 or 1.
+    """Add ``aggregates`` to rows of which only few share their keys and position.
 
     Only the keys in ``hot`` are sliced. Without it all are, which suits a few large keys.
     """
-    if any(aggregate.lag > 1 for aggregate in aggregates.values()):
-        raise ValueError("a lag above 1 reaches into earlier slices; use running_over_rows")
     values = _with_values(points, aggregates)
     if hot is not None and not hot:
         return _windowed(values, keys, position, aggregates)
 
     is_sliced = F.lit(True) if hot is None else hot.match
-    sliced = values.withColumn(_SLICE, F.when(is_sliced, F.shiftright(position, SLICE_BITS)))
+    sliced = _sliced(values, is_sliced, position, aggregates)
+    in_slices = sliced.where(is_sliced & F.col(_SLICE).isNotNull())
     earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = _combined(sliced.where(is_sliced), [*keys, _SLICE], aggregates).withColumns(
+    carried = _combined(in_slices, [*keys, _SLICE], aggregates).withColumns(
         {name: aggregate.fn(F.col(name)).over(earlier) for name, aggregate in aggregates.items()}
     )
-    # A carried row has no position, so it sorts before the points of its slice.
-    opened = sliced.unionByName(carried.withColumn(_CARRIED, F.lit(True)), allowMissingColumns=True)
+    # A carried row has no position, so it sorts first in its slice, and no home, so it is dropped.
+    opened = sliced.unionByName(carried, allowMissingColumns=True)
     scanned = _windowed(opened, [*keys, _SLICE], position, aggregates)
-    return scanned.where(F.col(_CARRIED).isNull()).drop(_SLICE, _CARRIED)
+    return scanned.where(F.col(_HOME).eqNullSafe(F.col(_SLICE))).drop(_SLICE, _HOME)
 
 
-def running_over_rows(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: str,
-    aggregates: Mapping[str, Running],
-    hot: HotKeys | None = None,
+def by_name(aggregates: Mapping[str, Running]) -> dict[str, Running]:
+    """The same aggregates, for rows that already hold each value in a column of its name."""
+    return {name: aggregate._replace(value=F.col(name)) for name, aggregate in aggregates.items()}
+
+
+def _sliced(
+    values: DataFrame, is_sliced: Column, position: str, aggregates: Mapping[str, Running]
 ) -> DataFrame:
-    """Add ``aggregates`` to rows that may tie in any number. Keys and positions must not be null.
+    """Put each row in its home slice, and each lagged value in the slice where it comes due."""
 
-    The rows of hot keys are reduced to one point per position before they are shuffled, and look
-    their results up afterwards. Without ``hot``, the hot keys are found from ``rows``.
-    """
-    if hot is None:
-        hot = find_hot_keys(rows, keys)
-    values = _with_values(rows, aggregates)
-    if not hot:
-        return _windowed(values, keys, position, aggregates)
+    def slice_after(lag: int) -> Column:
+        return F.when(is_sliced, F.shiftright(F.try_add(position, F.lit(lag)), SLICE_BITS))
 
-    point = [*keys, position]
-    points = _combined(_shifted(values.where(hot.match), position, aggregates), point, aggregates)
-    unlagged = {name: Running(aggregate.fn, F.col(name)) for name, aggregate in aggregates.items()}
-    results = running_over_points(points, keys, position, unlagged)
-    heavy = lookup_join(rows.where(hot.match), results, point)
-    return _windowed(values.where(~hot.match), keys, position, aggregates).unionByName(heavy)
+    homed = values.withColumn(_HOME, slice_after(0))
+    lags = {aggregate.lag for aggregate in aggregates.values()}
+    if lags == {0}:
+        return homed.withColumn(_SLICE, F.col(_HOME))
+    slices = F.when(is_sliced, F.array_distinct(F.array(*map(slice_after, sorted(lags | {0})))))
+    return homed.withColumn(_SLICE, F.explode_outer(slices)).withColumns(
+        {
+            name: F.when(F.col(_SLICE).eqNullSafe(slice_after(aggregate.lag)), F.col(name))
+            for name, aggregate in aggregates.items()
+        }
+    )
 
 
 def _with_values(rows: DataFrame, aggregates: Mapping[str, Running]) -> DataFrame:
@@ -121,17 +158,3 @@ def _windowed(
             for name, (fn, _, lag) in aggregates.items()
         }
     )
-
-
-def _shifted(values: DataFrame, position: str, aggregates: Mapping[str, Running]) -> DataFrame:
-    """Move each value forward by its lag, to the first position at which it counts."""
-    lags = sorted({0, *(aggregate.lag for aggregate in aggregates.values())})
-    if lags == [0]:
-        return values
-    due = {
-        name: F.when(F.col(_LAG) == aggregate.lag, F.col(name))
-        for name, aggregate in aggregates.items()
-    }
-    return values.withColumn(_LAG, F.explode(F.lit(lags))).withColumns(
-        {position: F.try_add(position, _LAG), **due}
-    )

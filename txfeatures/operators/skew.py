@@ -41,23 +41,32 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None =
     There cannot be more of them than there are partitions, which bounds the list. They are found
     in a sample of the key columns. A caller that knows ``row_count`` spares small inputs that pass.
     """
+    return find_hot_groups(rows, keys, [], row_count)[0]
+
+
+def find_hot_groups(
+    rows: DataFrame, keys: Sequence[str], splits: Sequence[Column], row_count: int | None = None
+) -> list[HotKeys]:
+    """The hot keys, then those that keep a hot part when split by each of ``splits`` in turn."""
+    levels: list[set[int]] = [set() for _ in range(len(splits) + 1)]
     min_rows = _min_hot_rows(rows.sparkSession)
-    if row_count is not None and row_count < min_rows:
-        return HotKeys(tuple(keys))
-    partitions = shuffle_partitions(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
-    sizes = dict(
-        rows.select(F.xxhash64(*keys).alias("key"))
-        .sample(fraction, seed=0)
-        .rollup("key")
-        .count()
-        .where(F.col("count") >= min_rows * fraction)
-        .orderBy(F.desc("count"))
-        .take(partitions + 1)
-    )
-    sampled = sizes.pop(None, 0)
-    hashes = sorted(key for key, size in sizes.items() if size * partitions >= sampled)
-    return HotKeys(tuple(keys), tuple(hashes))
+    if row_count is None or row_count >= min_rows:
+        partitions = shuffle_partitions(rows.sparkSession)
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
+        parts = (split.alias(f"part_{index}") for index, split in enumerate(splits))
+        sample = rows.select(F.xxhash64(*keys).alias("key"), *parts).sample(fraction, seed=0)
+        largest = (
+            sample.rollup(*sample.columns)
+            .agg(F.count("*").alias("size"), F.bit_count(F.grouping_id()).alias("rolled_up"))
+            .where(F.col("size") >= min_rows * fraction)
+            .orderBy(F.desc("size"), F.desc("rolled_up"))
+            .take(partitions * len(levels) + 1)
+        )
+        # The largest group of all is the whole sample.
+        for group in largest[1:]:
+            if group.size * partitions >= largest[0].size:
+                levels[len(splits) - group.rolled_up].add(group.key)
+    return [HotKeys(tuple(keys), tuple(sorted(hashes))) for hashes in levels]
 
 
 def _min_hot_rows(spark: SparkSession) -> int:

@@ -1,63 +1,75 @@
-"""Checking the backend's submissions against the transaction schema."""
+"""Checking the backend's submissions against a transaction schema.
 
+Each function takes the fields of the schema to check against, by default its first version.
+"""
+
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txfeatures.functions.values import is_finite, matches, wire_amount
+from txfeatures.functions.avro import Field
+from txfeatures.functions.values import is_finite, matches, rounded_amount
 from txfeatures.schemas import MILLIS, USER
 
+FIRST_VERSION = (
+    Field(USER, "int"),
+    Field(MILLIS, "long"),
+    Field("amount", "float"),
+    Field("currency", "string"),
+    Field("counterpart_id", "int"),
+)
+
 
-def valid(submitted: DataFrame) -> DataFrame:
+def valid(submitted: DataFrame, fields: Sequence[Field] = FIRST_VERSION) -> DataFrame:
     """The faultless submissions as typed transactions, each with its ``submission_id``."""
-    return submitted.where(_is_valid()).select(
-        "submission_id",
-        F.col(USER).try_cast("int").alias(USER),
-        F.unix_millis("occurred_at").alias(MILLIS),
-        wire_amount(F.col("amount")).alias("amount"),
-        "currency",
-        F.col("counterpart_id").try_cast("int").alias("counterpart_id"),
-    )
+    given = _given(submitted, fields)
+    typed = (_typed(field).alias(field.name) for field in given)
+    return submitted.where(_is_valid(given)).select("submission_id", *typed)
 
 
-def rejected(submitted: DataFrame) -> DataFrame:
+def rejected(submitted: DataFrame, fields: Sequence[Field] = FIRST_VERSION) -> DataFrame:
     """All other submissions, unchanged."""
-    return submitted.where(~_is_valid())
+    return submitted.where(~_is_valid(_given(submitted, fields)))
 
 
-def faults(submitted: DataFrame) -> DataFrame:
+def faults(submitted: DataFrame, fields: Sequence[Field] = FIRST_VERSION) -> DataFrame:
     """One row per submission and faulty field: ``missing``, ``not_integer`` or ``out_of_range``."""
-    reasons = _reasons()
-    checked = submitted.select("submission_id", *(why.alias(name) for name, why in reasons.items()))
-    listed = checked.unpivot("submission_id", list(reasons), "field_name", "reason")
-    return listed.where(F.col("reason").isNotNull())
+    reasons = (_reason(field).alias(_source(field)) for field in _given(submitted, fields))
+    checked = submitted.select("submission_id", *reasons)
+    return checked.unpivot("submission_id", None, "field_name", "reason").dropna(subset="reason")
+
+
+def _source(field: Field) -> str:
+    return "occurred_at" if field.name == MILLIS else field.name
 
 
-def _is_valid() -> Column:
-    return reduce(and_, (reason.isNull() for reason in _reasons().values()))
+def _given(submitted: DataFrame, fields: Sequence[Field]) -> list[Field]:
+    return [field for field in fields if _source(field) in submitted.columns]
 
 
-def _reasons() -> dict[str, Column]:
-    """What is wrong with each field; null if nothing is."""
-    fits_float = is_finite(F.col("amount").cast("float"))
-    return {
-        USER: _id_reason(USER),
-        "occurred_at": _if_missing("occurred_at"),
-        "amount": _if_missing("amount").when(~fits_float, "out_of_range"),
-        "currency": _if_missing("currency"),
-        "counterpart_id": _id_reason("counterpart_id"),
-    }
+def _typed(field: Field) -> Column:
+    value = F.col(_source(field))
+    if field.name == MILLIS:
+        value = F.unix_millis(value)
+    elif field.name == "amount":
+        value = rounded_amount(value)
+    return value.try_cast(field.spark_type)
 
 
-def _if_missing(name: str) -> Column:
-    return F.when(F.col(name).isNull(), "missing")
+def _reason(field: Field) -> Column:
+    """What is wrong with the field; null if nothing is."""
+    value = F.col(_source(field))
+    if_null = F.lit("missing" if field.null_branch is None else None).cast("string")
+    reason = F.when(value.isNull(), if_null)
+    if field.kind in ("float", "double"):
+        return reason.when(~is_finite(value.cast(field.spark_type)), "out_of_range")
+    if field.kind in ("int", "long") and field.name != MILLIS:
+        reason = reason.when(~matches(value, "-?[0-9]+"), "not_integer")
+    return reason.when(_typed(field).isNull(), "out_of_range")
 
 
-def _id_reason(name: str) -> Column:
-    return (
-        _if_missing(name)
-        .when(~matches(F.col(name), "-?[0-9]+"), "not_integer")
-        .when(F.col(name).try_cast("int").isNull(), "out_of_range")
-    )
+def _is_valid(fields: Sequence[Field]) -> Column:
+    return reduce(and_, (_reason(field).isNull() for field in fields))

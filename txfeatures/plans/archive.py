@@ -25,7 +25,7 @@ def archive_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     records, subject, run = tables.stream("txn_topic"), tables.subject(), Run(f"{out}/checkpoint")
     files = start_archive(records, subject, f"{out}/archive", run.part("files"))
     quarantine = start_quarantine(records, subject, f"{out}/quarantine", run.part("quarantine"))
-    wait_for([files, quarantine])
+    wait_for(files, quarantine)
     return read_folders(spark, f"{out}/archive", TRANSACTION)
 
 
@@ -134,6 +134,11 @@ def archive_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.completeness(records, tables.subject(), archive)
 
 
+def archive_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which earlier days each day's files reach back into, and so which need a backfill."""
+    return audits.lateness(Tables(spark, data_dir).read("txn_archive"))
+
+
 def archive_silences(spark: SparkSession, data_dir: str, min_minutes: int = 5) -> DataFrame:
     """Find the stretches in which nothing was archived, a sign of an outage."""
     return audits.silences(Tables(spark, data_dir).read("txn_archive"), min_minutes)

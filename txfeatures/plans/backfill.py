@@ -28,7 +28,7 @@ from txfeatures.workspace import new_folder
 def backfill_history(spark: SparkSession, data_dir: str, depth: str = "day") -> DataFrame:
     """Recompute the whole history into folders that mirror the archive's, and read them back."""
     history = HistoryFolders(spark, new_folder(spark, "backfill"), FileLayout(depth))
-    backfill.backfill_all(Tables(spark, data_dir).read("txn_archive"), history)
+    backfill.backfill_all(read_archive(spark, Tables(spark, data_dir).path("txn_archive")), history)
     return history.backfilled()
 
 
@@ -37,6 +37,11 @@ def backfill_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.targets(Tables(spark, data_dir).read("txn_archive"))
 
 
+def backfill_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try a backfill without writing: each fact with its source file and that file's mirror."""
+    return backfill.lineage(read_archive(spark, Tables(spark, data_dir).path("txn_archive")))
+
+
 def history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a full backfill into the stored history and read the result, with each row's origin."""
     tables, history = Tables(spark, data_dir), HistoryTable(spark, new_folder(spark, "merge"))
@@ -89,10 +94,8 @@ def stream_then_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     subject, layout, run = tables.subject(), FileLayout("day"), Run(f"{out}/checkpoint")
     history = HistoryFolders(spark, f"{out}/history", layout)
     Replay(tables.read("txn_topic"), arrival_block(), f"{out}/replay").play(
-        lambda records: [
-            start_archive(records, subject, f"{out}/archive", run.part("archive"), layout),
-            start_history(records, subject, history.append, run.part("history")),
-        ]
+        lambda records: start_archive(records, subject, f"{out}/archive", run.part("files"), layout),
+        lambda records: start_history(records, subject, history.append, run.part("history")),
     )
     backfill.backfill_all(read_archive(spark, f"{out}/archive"), history)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txfeatures.features import activity
 from txfeatures.features.profiles import user_profiles
-from txfeatures.features.requests import with_stored_count, with_true_counts
+from txfeatures.features.requests import with_recent_activity, with_stored_count
 from txfeatures.schemas import COUNT, USER
 from txfeatures.sinks.tables import save_named
 from txfeatures.sources.tables import Tables
@@ -21,7 +21,7 @@ def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the training table: each request with its label and the true counts at its time."""
     tables = Tables(spark, data_dir)
-    rows = with_true_counts(tables.read("score_requests"), tables.read("txn_archive")).select(
+    rows = with_recent_activity(tables.read("score_requests"), tables.read("txn_archive")).select(
         "request_id", USER, COUNT, "count_24h", "millis_since_last", "is_fraud"
     )
     return save_named(rows, new_folder(spark, "requests"), "request_features")

@@ -1,11 +1,11 @@
 """The historical feature as the stream computes it. The topic is replayed in six-hour batches."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from txfeatures.audits.counts import stored_per_user
 from txfeatures.operators.records import decode
 from txfeatures.plans.settings import DISORDER_TOLERANCE_MILLIS, SEED_CUTOFF_MILLIS
-from txfeatures.schemas import COUNT, HISTORY, HISTORY_TOPIC, USER
+from txfeatures.schemas import HISTORY, HISTORY_TOPIC, LIVE_TOPIC, SUBMISSION, TRANSACTIONS_TOPIC
 from txfeatures.sinks.commits import CommitFolders
 from txfeatures.sinks.folders import FileLayout, read_folders
 from txfeatures.sinks.history import HistoryFolders
@@ -13,9 +13,11 @@ from txfeatures.sinks.store import TableStore
 from txfeatures.sources.archive import read_archive
 from txfeatures.sources.tables import Tables
 from txfeatures.sources.topics import FolderTopic
+from txfeatures.streaming import live
 from txfeatures.streaming.consumers import Consumers
-from txfeatures.streaming.files import start_history_files, start_quarantine
+from txfeatures.streaming.files import start_archive, start_history_files, start_quarantine
 from txfeatures.streaming.history import LATE_RECORD, publish_to, start_history, start_late_capture
+from txfeatures.streaming.publish import start_publisher
 from txfeatures.streaming.replay import Replay, arrival_block
 from txfeatures.streaming.runner import Run, wait_for
 from txfeatures.streaming.seed import Seed
@@ -40,7 +42,7 @@ def history_file_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(f"{out}/checkpoint")
     files = start_history_files(records, subject, f"{out}/history", run.part("files"))
     quarantine = start_quarantine(records, subject, f"{out}/quarantine", run.part("quarantine"))
-    wait_for([files, quarantine])
+    wait_for(files, quarantine)
     return read_folders(spark, f"{out}/history", HISTORY)
 
 
@@ -88,23 +90,35 @@ def fan_out_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(tables.read("txn_topic"), arrival_block(), f"{out}/replay")
     with Consumers(replay.stream, subject, archive_path, history, store, run, layout) as consumers:
         for _ in replay.arrivals():
-            wait_for(consumers.start())
+            wait_for(*consumers.start())
+    return stored_per_user(read_archive(spark, archive_path), store.read(), history.streamed())
 
-    archive = read_archive(spark, archive_path)
-    archived = archive.groupBy(USER).agg(F.count("*").alias("archived_rows"))
-    served = store.read().select(
-        F.col("store_key").cast("int").alias(USER),
-        F.col("store_value").cast("long").alias("live_count"),
+
+def submissions_to_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the submissions through all three topics to the archive, the history and the store.
+
+    Shows what each of the three has stored for every user. They agree, as nothing is late.
+    """
+    tables, out = Tables(spark, data_dir), new_folder(spark, "flow")
+    subject, history_subject = tables.subject(), tables.subject(HISTORY_TOPIC)
+    transactions, facts, changelog = (
+        FolderTopic(spark, f"{out}/topics/{name}", name)
+        for name in (TRANSACTIONS_TOPIC, HISTORY_TOPIC, LIVE_TOPIC)
+    )
+    layout, part = FileLayout("day"), Run(f"{out}/checkpoint").part
+    history, store = HistoryFolders(spark, f"{out}/history"), TableStore(spark, f"{out}/store")
+    rejected = CommitFolders(spark, f"{out}/rejected", SUBMISSION)
+
+    submitted = tables.stream("txn_submissions")
+    wait_for(start_publisher(submitted, subject, transactions, part("publish"), rejected.append))
+    records = transactions.stream()
+    wait_for(
+        start_archive(records, subject, f"{out}/archive", part("archive"), layout),
+        start_history(records, subject, publish_to(facts, history_subject), part("history")),
+        live.start_changelog(records, subject, changelog, part("live")),
     )
-    facts = history.streamed().groupBy(USER).agg(F.count("*").alias("rows"), F.max(COUNT).alias(COUNT))
-    return (
-        archived.join(served, USER, "full")
-        .join(facts, USER, "full")
-        .select(
-            USER,
-            "archived_rows",
-            "live_count",
-            F.zeroifnull("rows").alias("history_rows"),
-            F.zeroifnull(COUNT).alias("history_count"),
-        )
+    wait_for(
+        start_history_files(facts.stream(), history_subject, history.topic_path, part("files"), layout),
+        live.start_store_sink(changelog.stream(), store, part("store")),
     )
+    return stored_per_user(read_archive(spark, f"{out}/archive"), store.read(), history.streamed())

@@ -1,5 +1,7 @@
 """Getting transactions onto the topic, and reading that topic as it was written."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,10 @@ from txfeatures.sinks.commits import CommitFolders
 from txfeatures.sources.tables import Tables, read_parquet
 from txfeatures.sources.topics import FolderTopic
 from txfeatures.streaming.files import read_quarantine, start_quarantine
-from txfeatures.streaming.publish import refuse, start_publisher
+from txfeatures.streaming.publish import start_publisher
 from txfeatures.streaming.replay import Replay
 from txfeatures.streaming.runner import Run, to_files, wait_for
-from txfeatures.streaming.takeover import has_reached, saved_positions
+from txfeatures.streaming.takeover import has_reached, outstanding
 from txfeatures.streaming.view import register_transactions
 from txfeatures.workspace import new_folder
 
@@ -26,9 +28,9 @@ def publish_transactions(spark: SparkSession, data_dir: str, strict: bool = Fals
     """Publish the valid submissions to a four-partition topic and read its records back."""
     tables, out = Tables(spark, data_dir), new_folder(spark, "publish")
     topic = FolderTopic(spark, f"{out}/topic", TRANSACTIONS_TOPIC)
-    set_aside = refuse if strict else CommitFolders(spark, f"{out}/rejected", SUBMISSION).append
+    set_aside = None if strict else CommitFolders(spark, f"{out}/rejected", SUBMISSION).append
     submitted, run = tables.stream("txn_submissions"), Run(f"{out}/checkpoint")
-    wait_for(start_publisher(submitted, tables.subject(), topic, set_aside, run))
+    wait_for(start_publisher(submitted, tables.subject(), topic, run, set_aside))
     return topic.read().select(
         F.col("record_offset").alias("submission_id"),
         F.col("record_key").cast("string").alias("record_key"),
@@ -73,21 +75,21 @@ def schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_from_saved_offsets(
     spark: SparkSession, data_dir: str, group: str = CONSUMER_GROUP
 ) -> DataFrame:
-    """Deliver a group's outstanding records in two runs that share a checkpoint.
+    """Deliver a group's outstanding records in runs that share a checkpoint.
 
-    The first run ends halfway through each partition. Each record shows the run that delivered it.
+    The first run ends halfway through each partition, the second takes the rest, and a last one
+    finds nothing left. Each record shows the run that delivered it.
     """
     tables, out = Tables(spark, data_dir), new_folder(spark, "takeover")
-    records, run = tables.read("txn_topic"), Run(f"{out}/checkpoint")
-    is_outstanding = has_reached(saved_positions(tables.read("consumer_offsets"), group))
+    records, offsets = tables.read("txn_topic"), tables.read("consumer_offsets")
     middle = F.percentile_approx("record_offset", 0.5, 100)
-    middles = records.where(is_outstanding).groupBy("partition_id").agg(middle)
+    middles = outstanding(records, offsets, group).groupBy("partition_id").agg(middle + 1)
     is_second_half = has_reached(dict(collect_small(middles, "partitions")))
     replay = Replay(records, is_second_half, f"{out}/replay")
 
     size = F.length("record_value").alias("value_bytes")
-    outstanding = replay.stream.where(is_outstanding).select(*RECORD_ID, size)
-    for run_no, _ in enumerate(replay.arrivals(), start=1):
-        delivered = outstanding.withColumn("run_no", F.lit(run_no))
-        wait_for(to_files(delivered, f"{out}/delivered", run))
+    unread = outstanding(replay.stream, offsets, group).select(*RECORD_ID, size)
+    for run_no, _ in enumerate(chain(replay.arrivals(), [None]), start=1):
+        delivered = unread.withColumn("run_no", F.lit(run_no))
+        wait_for(to_files(delivered, f"{out}/delivered", Run(f"{out}/checkpoint")))
     return read_parquet(spark, f"{out}/delivered", delivered.schema)

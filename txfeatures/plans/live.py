@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txfeatures.audits.counts import serving_skew
+from txfeatures.audits.counts import changelog_regressions, serving_skew
 from txfeatures.plans.settings import SEED_CUTOFF_MILLIS, SNAPSHOT_MILLIS
 from txfeatures.schemas import COUNT, LIVE_TOPIC, USER
 from txfeatures.sinks.commits import CommitFolders
@@ -70,6 +70,11 @@ def stream_feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return served.read()
 
 
+def live_count_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the records of the live topic that lowered a served count."""
+    return changelog_regressions(Tables(spark, data_dir).read("live_topic"))
+
+
 def serving_skew_audit(
     spark: SparkSession, data_dir: str, taken_at_millis: int = SNAPSHOT_MILLIS
 ) -> DataFrame:

@@ -29,6 +29,12 @@ def record_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.key_faults(tables.read("txn_topic"), tables.subject())
 
 
+def schema_version_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow, hour by hour, which schema versions the producers still write."""
+    tables = Tables(spark, data_dir)
+    return topic.schema_usage(tables.read("txn_topic"), tables.subject())
+
+
 def ingestion_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, per hour and partition, how long transactions take to reach the topic."""
     tables = Tables(spark, data_dir)

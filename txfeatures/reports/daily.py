@@ -52,7 +52,8 @@ def currency_report(transactions: DataFrame) -> DataFrame:
         F.sum(F.when(is_debit(amount), size)).alias("debits"),
         F.sum(F.when(is_credit(amount), size)).alias("credits"),
     )
-    day_name = F.when(F.grouping("day") == 1, "all").otherwise(F.col("day").cast("string"))
+    unsigned_day = F.ltrim(F.col("day").cast("string"), F.lit("+"))
+    day_name = F.when(F.grouping("day") == 1, "all").otherwise(unsigned_day)
     report = per_user.groupingSets([["day", "currency"], ["currency"]], "day", "currency").agg(
         day_name.alias("report_day"),
         F.sum("rows").alias("transaction_count"),

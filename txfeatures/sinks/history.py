@@ -38,13 +38,15 @@ def _not_superseded(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 class HistoryFolders:
     """Streamed and backfilled facts side by side in time folders, merged when they are read.
 
-    Neither writer touches the other's files, so a backfill can run while the stream does.
+    Streamed facts arrive through ``append``, or from the history topic by a file sink that writes
+    to ``topic_path``. No writer touches another's files, so a backfill can run beside the stream.
     """
 
     def __init__(self, spark: SparkSession, root: str, layout: FileLayout = FileLayout()):
         self.spark = spark
         self.root = root
         self.layout = layout
+        self.topic_path = f"{root}/topic"
         self._streamed = CommitFolders(spark, f"{root}/{STREAM}", HISTORY)
 
     def append(self, facts: DataFrame, label: str) -> None:
@@ -57,19 +59,21 @@ class HistoryFolders:
         write_folders(facts, self.root, BACKFILL, self.layout)
 
     def streamed(self) -> DataFrame:
-        return self._streamed.read()
+        return self._streamed.read().unionByName(self._read(self.topic_path).drop("bucket"))
 
     def backfilled(self) -> DataFrame:
-        path = f"{self.root}/{BACKFILL}"
-        if not fs.exists(self.spark, path):
-            return empty_table(self.spark, struct(HISTORY, bucket=StringType()))
-        return read_folders(self.spark, path, HISTORY)
+        return self._read(f"{self.root}/{BACKFILL}")
 
     def read(self) -> DataFrame:
         """One history with no fact doubled, each row with its ``origin``."""
         backfilled = _from(BACKFILL, self.backfilled())
         return backfilled.unionByName(_not_superseded(_from(STREAM, self.streamed()), backfilled))
 
+    def _read(self, path: str) -> DataFrame:
+        if not fs.exists(self.spark, path):
+            return empty_table(self.spark, struct(HISTORY, bucket=StringType()))
+        return read_folders(self.spark, path, HISTORY)
+
 
 class HistoryTable:
     """The history as one table, stored by the local day of the transaction and updated in place.

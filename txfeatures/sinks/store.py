@@ -5,10 +5,10 @@ from functools import partial
 from typing import Any, Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txfeatures.operators.skew import HotKeys, lookup_join
+from txfeatures.operators.skew import lookup_join
 from txfeatures.schemas import STORE_ENTRY
 from txfeatures.sinks.keyed import KeyedTable
 
@@ -20,7 +20,7 @@ class Store(Protocol):
         ``changes`` has one row per key. Applying it again changes nothing.
         """
 
-    def look_up(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    def look_up(self, rows: DataFrame) -> DataFrame:
         """Add the ``store_value`` of each row's ``store_key``, null if the key is absent."""
 
 
@@ -37,8 +37,8 @@ class TableStore:
     def apply(self, changes: DataFrame, label: str) -> None:
         self._table.upsert(changes, label, deleted=F.col("store_value").isNull())
 
-    def look_up(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-        return lookup_join(rows, self.read(), ["store_key"], hot=hot)
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, self.read(), ["store_key"])
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -71,7 +71,7 @@ class RedisStore:
         entries = changes.select(self._key(), "store_value")
         entries.mapInArrow(send, "sent long").write.format("noop").mode("append").save()
 
-    def look_up(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    def look_up(self, rows: DataFrame) -> DataFrame:
         connect = self._connect
 
         def fetch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -83,7 +83,7 @@ class RedisStore:
 
         return rows.withColumn("store_value", F.arrow_udf(fetch, "string")(self._key()))
 
-    def _key(self):
+    def _key(self) -> Column:
         return F.concat(F.lit(self._prefix), F.col("store_key")).alias("store_key")
 
 

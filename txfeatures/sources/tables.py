@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from txfeatures import schemas
+from txfeatures import fs, schemas
 from txfeatures.sources.registry import Subject, load_subject
 
 TABLE_SCHEMAS = {
@@ -44,8 +44,7 @@ def stream_parquet(
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # The file source accepts a single file only by way of a pattern.
-    parent, separator, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{separator}{{{name}}}")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]" if fs.is_file(spark, path) else path)
 
 
 @dataclass(frozen=True)

@@ -15,8 +15,9 @@ from pyspark.sql.types import IntegerType, LongType
 
 from txfeatures import fs
 from txfeatures.features.counts import running_counts
+from txfeatures.operators.bounded import key_set
 from txfeatures.operators.records import decode, encode
-from txfeatures.operators.skew import find_hot_keys
+from txfeatures.operators.running import find_skew
 from txfeatures.schemas import COUNT, MILLIS, RECORD_ID, USER, USER_TIME, struct
 from txfeatures.sinks.commits import CommitFolders
 from txfeatures.sources.registry import Subject
@@ -51,8 +52,9 @@ def advance_watermark(batch: DataFrame, label: str, run: Run, delay_millis: int)
     """
     spark, number, folder = batch.sparkSession, batch_number(label), run.table("watermark")
     before = fs.read_json(spark, f"{folder}/{number - 1}") if number else None
-    rows, newest = batch.agg(F.count("*"), F.max(F.try_subtract(MILLIS, F.lit(delay_millis)))).first()
-    after = max((mark for mark in (before, newest) if mark is not None), default=None)
+    delayed = F.try_subtract(F.max(MILLIS), F.lit(delay_millis))
+    rows, reached = batch.agg(F.count("*"), delayed).first()
+    after = max((mark for mark in (before, reached) if mark is not None), default=None)
     fs.write_json(spark, f"{folder}/{number}", after)
     return Progress(rows, before, after)
 
@@ -61,6 +63,12 @@ def _passed(watermark: int | None) -> Column:
     return F.lit(False) if watermark is None else F.col(MILLIS) <= watermark
 
 
+def _late_records(batch: DataFrame, watermark: int | None) -> DataFrame:
+    mark = F.lit(watermark).cast("long")
+    extra = {"watermark_millis": mark, "behind_millis": F.try_subtract(mark, MILLIS)}
+    return batch.where(_passed(watermark)).withColumns(extra)
+
+
 def start_history(
     records: DataFrame,
     subject: Subject,
@@ -68,14 +76,17 @@ def start_history(
     run: Run,
     delay_millis: int = 0,
     seed: Seed | None = None,
+    late: BatchSink | None = None,
 ) -> StreamingQuery:
-    """Give ``sink`` one final fact per transaction that is not late.
+    """Give ``sink`` one final fact per transaction that is on time, and ``late`` the other records.
 
     A transaction is late, and counts nowhere, if the watermark has passed its time when its batch
     starts. The others are held until the watermark passes them, whether or not their user is still
     active. Without a delay that happens within their own batch.
     """
-    return _start_counting(decode(records, subject, USER_TIME), sink, run, delay_millis, seed)
+    identity = RECORD_ID if late else ()
+    transactions = decode(records, subject, USER_TIME).select(*identity, *USER_TIME)
+    return _start_counting(transactions, sink, run, delay_millis, seed, late)
 
 
 def _start_counting(
@@ -84,31 +95,37 @@ def _start_counting(
     run: Run,
     delay_millis: int = 0,
     seed: Seed | None = None,
+    late: BatchSink | None = None,
 ) -> StreamingQuery:
+    if delay_millis < 0:
+        raise ValueError("the delay must not be negative")
     spark = transactions.sparkSession
     counts = count_table(spark, run, seed)
     pending = CommitFolders(spark, run.table("pending"), _EVENT)
     is_counted = seed.is_after_cutoff if seed else F.lit(True)
 
     def count(batch: DataFrame, label: str) -> None:
+        held = list(islice(pending.newest_first(before=label), 1))
+        if held:
+            batch = batch.unionByName(pending.read(held), allowMissingColumns=True)
         with cached(batch):
             progress = advance_watermark(batch, label, run, delay_millis)
-            final = batch.where(is_counted & ~_passed(progress.before))
-            held = list(islice(pending.newest_first(before=label), 1))
+            if late:
+                late(_late_records(batch, progress.before), label)
+            final = batch.where(is_counted & ~_passed(progress.before)).select(*USER_TIME)
             if held or delay_millis:
-                waiting = final.unionByName(pending.read(held))
                 commit = pending.commit_for(label)
-                pending.write(commit, waiting.where(~_passed(progress.after)))
+                pending.write(commit, final.where(~_passed(progress.after)))
                 pending.discard_own(below=commit.number - 1)
-                final = waiting.where(_passed(progress.after))
+                final = final.where(_passed(progress.after))
 
-            opening = counts.read(before=label, among=final.select(USER).distinct())
-            hot = find_hot_keys(final, [USER], None if held else progress.rows)
-            with cached(running_counts(final, opening, hot)) as facts:
+            opening = counts.read(before=label, among=key_set(final, USER, progress.rows))
+            skew = find_skew(final, [USER], MILLIS, progress.rows)
+            with cached(running_counts(final, opening, skew)) as facts:
                 sink(facts, label)
                 counts.upsert(facts.groupBy(USER).agg(F.max(COUNT).alias(COUNT)), label)
 
-    return to_batches(transactions.select(*USER_TIME), count, run)
+    return to_batches(transactions, count, run)
 
 
 def publish_to(topic: Topic, subject: Subject) -> BatchSink:
@@ -123,15 +140,12 @@ def publish_to(topic: Topic, subject: Subject) -> BatchSink:
 def start_late_capture(
     records: DataFrame, subject: Subject, sink: BatchSink, run: Run, delay_millis: int = 0
 ) -> StreamingQuery:
-    """Give ``sink`` the records that ``start_history`` drops if it is fed the same batches."""
+    """The ``late`` output of ``start_history`` on its own, without the counting."""
 
     def capture(batch: DataFrame, label: str) -> None:
         with cached(batch):
             progress = advance_watermark(batch, label, run, delay_millis)
-            watermark = F.lit(progress.before).cast("long")
-            behind = F.try_subtract(watermark, MILLIS)
-            late = batch.where(_passed(progress.before))
-            sink(late.withColumns({"watermark_millis": watermark, "behind_millis": behind}), label)
+            sink(_late_records(batch, progress.before), label)
 
     transactions = decode(records, subject, USER_TIME).select(*RECORD_ID, *USER_TIME)
     return to_batches(transactions, capture, run)

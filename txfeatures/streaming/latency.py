@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType
 
 from txfeatures.functions.clock import MINUTE
-from txfeatures.operators.running import greatest, running_over_rows, total
-from txfeatures.operators.skew import HotKeys, find_hot_keys, lookup_join
+from txfeatures.operators.running import Skew, find_skew, greatest, running_over_rows, total
+from txfeatures.operators.skew import lookup_join
 from txfeatures.schemas import RECORD_ID, USER, USER_TIME, struct
 from txfeatures.sinks.commits import Commit, CommitFolders
 from txfeatures.sinks.keyed import KeyedTable
@@ -52,9 +52,10 @@ def start_latency(
             low, high = first - within, last + within
             logged = log.read(c for c in log.newest_first() if _covers_any(c, low, high))
             nearby = logged.where(F.col("published").between(low, high))
-            hot = find_hot_keys(nearby, USER_TIME)
+            skew = find_skew(nearby, USER_TIME, "published")
             touched = batch.select(*USER_TIME).distinct()
-            matched = _matched(lookup_join(nearby, touched, USER_TIME, "left_semi", hot), within, hot)
+            related = lookup_join(nearby, touched, USER_TIME, "left_semi", skew.hot)
+            matched = _matched(related, within, skew)
             # Newer transactions are not affected, and not all of their matches were read.
             latencies.upsert(matched.where(F.col("published") <= last), label)
 
@@ -72,7 +73,7 @@ def _covers_any(commit: Commit, low: int, high: int) -> bool:
     return int(first) <= high and int(last) >= low
 
 
-def _matched(events: DataFrame, within: int, hot: HotKeys) -> DataFrame:
+def _matched(events: DataFrame, within: int, skew: Skew) -> DataFrame:
     """Run backwards in time: facts at or after a transaction, less those too long after it."""
     is_fact, backwards = F.col("is_fact"), F.col("backwards")
     scanned = running_over_rows(
@@ -84,7 +85,7 @@ def _matched(events: DataFrame, within: int, hot: HotKeys) -> DataFrame:
             "too_late": total(is_fact.cast("int"), lag=within + 1),
             "nearest": greatest(F.when(is_fact, backwards)),
         },
-        hot,
+        skew,
     )
     matches = F.col("later") - F.zeroifnull("too_late")
     return scanned.where(~is_fact).select(

@@ -2,6 +2,7 @@
 
 Counts are kept by Spark's streaming aggregation, which combines a hot user's records before the
 shuffle. They are published as absolute values, so a batch that is delivered twice does no harm.
+With a ``Seed`` they are lifetime counts; without, they start at zero.
 """
 
 from pyspark.sql import DataFrame
@@ -9,32 +10,56 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txfeatures.operators.records import decode
-from txfeatures.schemas import COUNT, USER, USER_TIME
+from txfeatures.schemas import COUNT, STORE_ENTRY, USER, USER_TIME
 from txfeatures.sinks.store import Store
 from txfeatures.sources.registry import Subject
 from txfeatures.sources.topics import Topic
-from txfeatures.streaming.runner import Run, to_batches
+from txfeatures.streaming.runner import BatchSink, Run, to_batches
 from txfeatures.streaming.seed import Seed, count_table
 
 
 def start_changelog(
-    records: DataFrame, subject: Subject, changelog: Topic, run: Run
+    records: DataFrame, subject: Subject, changelog: Topic, run: Run, seed: Seed | None = None
 ) -> StreamingQuery:
     """Publish each count that a batch changes, with the user as key and the count as value.
 
     An entry carries the record time of the newest transaction that it covers.
     """
-    counts = (
-        decode(records, subject, [USER])
-        .groupBy(USER)
-        .agg(F.count(USER).alias(COUNT), F.max("record_ts").alias("record_ts"))
-    )
-    entries = counts.select(
-        F.col(USER).cast("string").cast("binary").alias("record_key"),
-        F.col(COUNT).cast("string").cast("binary").alias("record_value"),
-        "record_ts",
+
+    def publish(entries: DataFrame, label: str) -> None:
+        key, value = (F.col(name).cast("binary") for name in STORE_ENTRY.names)
+        changelog.append(entries.withColumns({"record_key": key, "record_value": value}), label)
+
+    return _start_counting(records, subject, publish, run, seed)
+
+
+def start_counts(
+    records: DataFrame, subject: Subject, store: Store, run: Run, seed: Seed | None = None
+) -> StreamingQuery:
+    """Upsert changed counts straight into the store, with no topic in between."""
+    return _start_counting(records, subject, store.apply, run, seed)
+
+
+def _start_counting(
+    records: DataFrame, subject: Subject, sink: BatchSink, run: Run, seed: Seed | None
+) -> StreamingQuery:
+    transactions = decode(records, subject, USER_TIME)
+    if seed:
+        transactions = transactions.where(seed.is_after_cutoff)
+    seeded = count_table(records.sparkSession, run, seed).read()
+
+    def emit(changed: DataFrame, label: str) -> None:
+        entries = changed.join(seeded, USER, "left").select(
+            F.col(USER).cast("string").alias("store_key"),
+            (F.col("streamed") + F.zeroifnull(COUNT)).cast("string").alias("store_value"),
+            "record_ts",
+        )
+        sink(entries, label)
+
+    counts = transactions.groupBy(USER).agg(
+        F.count(USER).alias("streamed"), F.max("record_ts").alias("record_ts")
     )
-    return to_batches(entries, changelog.append, run, "update")
+    return to_batches(counts, emit, run, "update")
 
 
 def latest_entries(changelog: DataFrame) -> DataFrame:
@@ -53,23 +78,3 @@ def latest_entries(changelog: DataFrame) -> DataFrame:
 def start_store_sink(changelog: DataFrame, store: Store, run: Run) -> StreamingQuery:
     """Apply a changelog stream to the store, setting and deleting keys batch by batch."""
     return to_batches(latest_entries(changelog), store.apply, run, "update")
-
-
-def start_counts(
-    records: DataFrame, subject: Subject, store: Store, run: Run, seed: Seed | None = None
-) -> StreamingQuery:
-    """Upsert changed counts straight into the store. With a ``seed`` they are lifetime counts."""
-    transactions = decode(records, subject, USER_TIME)
-    if seed:
-        transactions = transactions.where(seed.is_after_cutoff)
-    seeded = count_table(records.sparkSession, run, seed).read()
-
-    def upsert(changed: DataFrame, label: str) -> None:
-        count = F.col("streamed") + F.zeroifnull(COUNT)
-        entries = changed.join(seeded, USER, "left").select(
-            F.col(USER).cast("string").alias("store_key"), count.cast("string").alias("store_value")
-        )
-        store.apply(entries, label)
-
-    counts = transactions.groupBy(USER).agg(F.count(USER).alias("streamed"))
-    return to_batches(counts, upsert, run, "update")

@@ -17,28 +17,26 @@ def transaction_records(submitted: DataFrame, subject: Subject) -> DataFrame:
 
     The submission id rises in order of handing over, so it serves a folder topic as the offset.
     """
-    encoded = records.encode(submissions.valid(submitted), subject.latest, padded_key(F.col(USER)))
+    valid = submissions.valid(submitted, subject.latest.fields)
+    encoded = records.encode(valid, subject.latest, padded_key(F.col(USER)))
     offset = F.col("submission_id").alias("record_offset")
     return encoded.select("record_key", "record_value", offset)
 
 
-def refuse(rejected: DataFrame, label: str) -> None:
-    """The sink for a strict producer: fails on the first invalid submission."""
-    fault = submissions.faults(rejected).first()
-    if fault:
-        raise ValueError(f"submission {fault.submission_id}: {fault.field_name} is {fault.reason}")
-
-
 def start_publisher(
-    submitted: DataFrame, subject: Subject, topic: Topic, set_aside: BatchSink, run: Run
+    submitted: DataFrame, subject: Subject, topic: Topic, run: Run, set_aside: BatchSink | None
 ) -> StreamingQuery:
     """Publish a stream of submissions and hand the invalid ones, unchanged, to ``set_aside``.
 
-    They are handed over first, so with ``refuse`` nothing of a faulty batch is published.
+    Without that sink the producer is strict: it fails before publishing any of a faulty batch.
     """
+    fields = subject.latest.fields
 
     def publish(batch: DataFrame, label: str) -> None:
-        set_aside(submissions.rejected(batch), label)
+        if set_aside:
+            set_aside(submissions.rejected(batch, fields), label)
+        elif fault := submissions.faults(batch, fields).first():
+            raise ValueError("submission {}: {} is {}".format(*fault))
         topic.append(transaction_records(batch, subject), label)
 
     return to_batches(submitted, publish, run)

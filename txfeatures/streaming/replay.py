@@ -4,7 +4,7 @@ Which rows are late depends on how a stream is cut into batches. A replay fixes
 run can be reproduced, and a backlog can be fed in an order that makes nothing late.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +50,7 @@ class Replay:
             fs.move(self._spark, f"{self._waiting}/{name}", f"{self._arrived}/{name}")
             yield
 
-    def play(self, start: Callable[[DataFrame], StreamingQuery | Iterable[StreamingQuery]]) -> None:
-        """Run the job that ``start`` starts on the stream once per block, from its checkpoint."""
+    def play(self, *jobs: Callable[[DataFrame], StreamingQuery]) -> None:
+        """Start ``jobs`` on the stream, side by side, once per block and from their checkpoints."""
         for _ in self.arrivals():
-            wait_for(start(self.stream))
+            wait_for(*(start(self.stream) for start in jobs))

@@ -1,6 +1,6 @@
 """Starting streaming queries and waiting for them."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cache
 
@@ -10,12 +10,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from txfeatures import fs
 from txfeatures.sinks.folders import FileLayout
 
-# Lifetime state outgrows the heap, so it is kept in RocksDB unless the session says otherwise.
-STATE_DEFAULTS = {
+# The settings of every streaming query, unless the session says otherwise.
+STREAM_DEFAULTS = {
+    # A small cached batch is then written as one file rather than one per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Lifetime state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # Takes a micro-batch and its label. A batch that is delivered again has the same label.
@@ -73,9 +77,9 @@ def batch_number(label: str) -> int:
     return int(label.rpartition(".")[2])
 
 
-def wait_for(queries: StreamingQuery | Iterable[StreamingQuery]) -> None:
+def wait_for(*queries: StreamingQuery) -> None:
     """Wait until all have ended. The first failure stops the others and is raised."""
-    running = [queries] if isinstance(queries, StreamingQuery) else list(queries)
+    running = list(queries)
     try:
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
@@ -97,9 +101,9 @@ def _start(spark: SparkSession, writer: DataStreamWriter, run: Run) -> Streaming
     trigger = {"processingTime": run.every} if run.every else {"availableNow": True}
     writer = writer.option("checkpointLocation", run.checkpoint).trigger(**trigger)
     # A query copies the session's settings as it starts, so they can be put back at once.
-    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    unset = [key for key in STREAM_DEFAULTS if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_DEFAULTS[key])
+        spark.conf.set(key, STREAM_DEFAULTS[key])
     try:
         return writer.start()
     finally:

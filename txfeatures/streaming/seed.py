@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txfeatures import fs
 from txfeatures.features.counts import counts_until
 from txfeatures.schemas import MILLIS, USER, USER_COUNT
 from txfeatures.sinks.keyed import KeyedTable
@@ -24,7 +25,15 @@ class Seed:
 
 
 def count_table(spark: SparkSession, run: Run, seed: Seed | None) -> KeyedTable:
-    """A job's table of counts per user. The seed is loaded at the first start and never again."""
+    """A job's table of counts per user. The seed is loaded at the first start and never again.
+
+    A restart with another cutoff would count some transactions twice or never, so it is refused.
+    """
+    cutoff, saved = seed.cutoff_millis if seed else None, run.table("cutoff")
+    if not fs.exists(spark, saved):
+        fs.write_json(spark, saved, cutoff)
+    if (first := fs.read_json(spark, saved)) != cutoff:
+        raise ValueError(f"{run.checkpoint} was started with the cutoff {first}, not {cutoff}")
     counts = KeyedTable(spark, run.table("counts"), USER_COUNT, [USER])
     if seed:
         counts.load(counts_until(seed.archive, seed.cutoff_millis))

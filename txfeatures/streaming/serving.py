@@ -7,8 +7,9 @@ from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType
 
 from txfeatures.functions.values import served_count
 from txfeatures.models.fraud import FraudModel
+from txfeatures.operators.bounded import key_set
 from txfeatures.operators.records import decode
-from txfeatures.operators.skew import lookup_join
+from txfeatures.operators.skew import find_hot_keys, lookup_join
 from txfeatures.schemas import COUNT, RECORD_ID, USER, USER_TIME, struct
 from txfeatures.sinks.store import Store
 from txfeatures.sources.registry import Subject
@@ -48,12 +49,14 @@ def start_scoring(
 
     def judge(batch: DataFrame, label: str) -> None:
         with cached(batch):
+            size = batch.count()
             added = batch.select(USER, seed.is_after_cutoff.cast("long").alias(COUNT))
-            known = counts.read(before=label, among=batch.select(USER).distinct())
+            known = counts.read(before=label, among=key_set(batch, USER, size))
             totals = added.unionByName(known).groupBy(USER).agg(F.sum(COUNT).alias(COUNT))
             with cached(totals):
                 counts.upsert(totals, label)
-                scored = lookup_join(batch, totals, [USER]).withColumn("score", score)
+                hot = find_hot_keys(batch, [USER], size)
+                scored = lookup_join(batch, totals, [USER], hot=hot).withColumn("score", score)
                 sink(scored.withColumnRenamed(COUNT, "live_count").select(*SCORED.names), label)
 
     fields = [*USER_TIME, "amount"]

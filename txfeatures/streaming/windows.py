@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txfeatures.functions.clock import HOUR, MINUTE, floor_to, instant
+from txfeatures.functions.clock import HOUR, MINUTE, floor_div, floor_to, instant
 from txfeatures.functions.values import is_credit, is_debit
 from txfeatures.schemas import COUNT, MILLIS, USER
 from txfeatures.sinks.keyed import KeyedTable
 from txfeatures.streaming.runner import Run, to_batches
 
+_WINDOWS_PER_RUN = 16
+
 
 class Upserts(NamedTuple):
     """A streaming aggregate and the columns that identify its rows."""
@@ -58,19 +60,29 @@ def burst_alerts(
 ) -> Upserts:
     """The sliding windows in which a user has made at least ``min_transactions``.
 
-    ``close_after`` works as in ``minute_volume``.
+    One row of state holds the counts of a run of a user's neighbouring windows, so a transaction
+    mostly updates one row rather than one per window. ``close_after`` is as in ``minute_volume``.
     """
-    if length % slide:
-        raise ValueError("the window's length must be a multiple of its slide")
-    keys = [USER, "window_start_millis"]
-    latest = floor_to(F.col(MILLIS), slide)
-    starts = F.array(*(latest - back for back in range(0, length, slide)))
-    windows = transactions.withColumn(keys[1], F.explode(starts))
-    counts = _grouped(windows, keys, F.col(keys[1]) + length, close_after).agg(
-        F.count("*").alias("transaction_count")
+    overlap, rest = divmod(length, slide)
+    if rest or not 0 < overlap <= _WINDOWS_PER_RUN:
+        raise ValueError(f"the window's length must be 1 to {_WINDOWS_PER_RUN} times its slide")
+    last, first = F.col("last_window"), F.col("first_window")
+    runs = F.array(*(floor_to(end, _WINDOWS_PER_RUN) for end in (last, last - overlap + 1)))
+    placed = transactions.withColumn("last_window", floor_div(F.col(MILLIS), slide)).withColumn(
+        "first_window", F.explode(F.array_distinct(runs))
+    )
+    counts = (F.count_if((last - first).between(n, n + overlap - 1)) for n in range(_WINDOWS_PER_RUN))
+    run_end = (first + _WINDOWS_PER_RUN - 1) * slide + length
+    state = _grouped(placed, [USER, "first_window"], run_end, close_after).agg(
+        F.array(*counts).alias("counts")
     )
-    alerts = counts.where(F.col("transaction_count") >= min_transactions)
-    return Upserts(alerts.drop("window"), keys)
+    alerts = (
+        state.select(USER, first, F.posexplode("counts").alias("nth", "transaction_count"))
+        .where(F.col("transaction_count") >= max(min_transactions, 1))
+        .withColumn("window_start_millis", (first + F.col("nth")) * slide)
+    )
+    keys = [USER, "window_start_millis"]
+    return Upserts(alerts.select(*keys, "transaction_count"), keys)
 
 
 def live_counterparts(transactions: DataFrame, lg_k: int = 12) -> Upserts:
