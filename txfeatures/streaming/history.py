@@ -38,25 +38,38 @@ LATE_RECORD = struct(
 
 
 class Progress(NamedTuple):
-    """A batch's size and the watermark before and after it, which is None until there are rows."""
+    """A batch's size and newest time, and the watermark before and after it.
+
+    The watermark is None until there have been rows.
+    """
 
     rows: int
+    newest: int | None
     before: int | None
     after: int | None
 
+    @property
+    def leaves_pending(self) -> bool:
+        return self.newest is not None and (self.after is None or self.newest > self.after)
+
 
 def advance_watermark(batch: DataFrame, label: str, run: Run, delay_millis: int) -> Progress:
     """Move the watermark to the newest transaction time seen, less the delay, and save it.
 
-    Spark's own watermark is of no use here: a batch sink cannot read it, and it starts at 1970.
+    A batch that is run again keeps its saved watermark, even if the delay has changed since,
+    because some of its output may already be out. Spark's own watermark is of no use here: a
+    batch sink cannot read it, and it starts at 1970.
     """
     spark, number, folder = batch.sparkSession, batch_number(label), run.table("watermark")
-    before = fs.read_json(spark, f"{folder}/{number - 1}") if number else None
+    if fs.exists(spark, f"{folder}/{number}"):
+        return Progress(**fs.read_json(spark, f"{folder}/{number}"))
+    before = fs.read_json(spark, f"{folder}/{number - 1}")["after"] if number else None
     delayed = F.try_subtract(F.max(MILLIS), F.lit(delay_millis))
-    rows, reached = batch.agg(F.count("*"), delayed).first()
+    rows, newest, reached = batch.agg(F.count("*"), F.max(MILLIS), delayed).first()
     after = max((mark for mark in (before, reached) if mark is not None), default=None)
-    fs.write_json(spark, f"{folder}/{number}", after)
-    return Progress(rows, before, after)
+    progress = Progress(rows, newest, before, after)
+    fs.write_json(spark, f"{folder}/{number}", progress._asdict())
+    return progress
 
 
 def _passed(watermark: int | None) -> Column:
@@ -113,7 +126,7 @@ def _start_counting(
             if late:
                 late(_late_records(batch, progress.before), label)
             final = batch.where(is_counted & ~_passed(progress.before)).select(*USER_TIME)
-            if held or delay_millis:
+            if held or progress.leaves_pending:
                 commit = pending.commit_for(label)
                 pending.write(commit, final.where(~_passed(progress.after)))
                 pending.discard_own(below=commit.number - 1)
@@ -158,8 +171,8 @@ def replay_archive(archive: DataFrame, sink: BatchSink, checkpoint: str, batches
     disordered its files are, no row is late. A stop costs at most the batch in hand.
     """
     run = Run(checkpoint)
-    shares = [step / batches for step in range(1, batches)]
-    cuts = [int(cut) for cut in archive.approxQuantile(MILLIS, shares, 0.1 / batches)]
+    shares = [step / batches for step in range(batches)]
+    cuts = [int(cut) for cut in archive.approxQuantile(MILLIS, shares, 0.1 / batches)[1:]]
     block = F.size(F.filter(F.lit(cuts).cast("array<long>"), lambda cut: cut < F.col(MILLIS)))
     replay = Replay(archive.select(*USER_TIME), block, run.table("replay"))
     replay.play(lambda transactions: _start_counting(transactions, sink, run))

@@ -43,7 +43,7 @@ def minute_volume(transactions: DataFrame, close_after: str | None = None) -> Up
     """
     keys = ["minute_start_millis"]
     minutes = transactions.withColumn(keys[0], floor_to(F.col(MILLIS), MINUTE))
-    volume = _grouped(minutes, keys, F.col(keys[0]) + MINUTE, close_after).agg(
+    volume = _grouped(minutes, keys, F.col(keys[0]), MINUTE, close_after).agg(
         F.count("*").alias("transaction_count"),
         F.count_if(is_debit(F.col("amount"))).alias("debit_count"),
         F.count_if(is_credit(F.col("amount"))).alias("credit_count"),
@@ -72,8 +72,8 @@ def burst_alerts(
         "first_window", F.explode(F.array_distinct(runs))
     )
     counts = (F.count_if((last - first).between(n, n + overlap - 1)) for n in range(_WINDOWS_PER_RUN))
-    run_end = (first + _WINDOWS_PER_RUN - 1) * slide + length
-    state = _grouped(placed, [USER, "first_window"], run_end, close_after).agg(
+    run_length = (_WINDOWS_PER_RUN - 1) * slide + length
+    state = _grouped(placed, [USER, "first_window"], first * slide, run_length, close_after).agg(
         F.array(*counts).alias("counts")
     )
     alerts = (
@@ -100,9 +100,14 @@ def live_counterparts(transactions: DataFrame, lg_k: int = 12) -> Upserts:
 
 
 def _grouped(
-    rows: DataFrame, keys: Sequence[str], end_millis: Column, close_after: str | None
+    rows: DataFrame, keys: Sequence[str], start: Column, length: int, close_after: str | None
 ) -> GroupedData:
+    """Groups that each cover ``length`` milliseconds from ``start``.
+
+    The watermark follows the starts, which are never ahead of the transactions themselves.
+    """
     if close_after is None:
         return rows.groupBy(*keys)
-    timed = rows.withColumn("window", instant(end_millis)).withWatermark("window", close_after)
-    return timed.groupBy(*keys, "window")
+    timed = rows.withColumn("window", instant(start))
+    closing = timed.withWatermark("window", f"{close_after} {length} milliseconds")
+    return closing.groupBy(*keys, "window")
