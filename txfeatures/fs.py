@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -50,7 +50,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def discard(spark: SparkSession, path: str) -> None:
-    """Remove a working folder. Callers pass only folders that they wrote in this run."""
+    """Remove a working file or folder. Callers pass only what they wrote in this run."""
     system, location = _locate(spark, path)
     system.delete(location, True)
 
@@ -64,6 +64,12 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
         stream.close()
 
 
+def write_json_once(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a new file that appears whole or not at all, so a job that dies leaves no torn one."""
+    write_json(spark, f"{path}.partial", value)
+    move(spark, f"{path}.partial", path)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     system, location = _locate(spark, path)
     stream = system.open(location)

@@ -21,7 +21,6 @@ from txfeatures.sources.topics import FolderTopic
 from txfeatures.streaming.files import start_archive
 from txfeatures.streaming.history import publish_to, replay_archive, start_history
 from txfeatures.streaming.replay import Replay, arrival_block
-from txfeatures.streaming.runner import Run
 from txfeatures.workspace import new_folder
 
 
@@ -91,11 +90,12 @@ def stream_then_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per fact of the merged history. ``streamed_count`` is null where the stream had none.
     """
     tables, out = Tables(spark, data_dir), new_folder(spark, "cycle")
-    subject, layout, run = tables.subject(), FileLayout("day"), Run(f"{out}/checkpoint")
+    subject, layout = tables.subject(), FileLayout("day")
     history = HistoryFolders(spark, f"{out}/history", layout)
-    Replay(tables.read("txn_topic"), arrival_block(), f"{out}/replay").play(
-        lambda records: start_archive(records, subject, f"{out}/archive", run.part("files"), layout),
-        lambda records: start_history(records, subject, history.append, run.part("history")),
+    replay = Replay(tables.read("txn_topic"), arrival_block(), f"{out}/replay")
+    replay.feed(
+        start_archive(replay.stream, subject, f"{out}/archive", replay.run.part("files"), layout),
+        start_history(replay.stream, subject, history.append, replay.run.part("history")),
     )
     backfill.backfill_all(read_archive(spark, f"{out}/archive"), history)
 

@@ -19,7 +19,7 @@ from txfeatures.streaming.files import start_archive, start_history_files, start
 from txfeatures.streaming.history import LATE_RECORD, publish_to, start_history, start_late_capture
 from txfeatures.streaming.publish import start_publisher
 from txfeatures.streaming.replay import Replay, arrival_block
-from txfeatures.streaming.runner import Run, wait_for
+from txfeatures.streaming.runner import Run, catch_up, wait_for
 from txfeatures.streaming.seed import Seed
 from txfeatures.workspace import new_folder
 
@@ -28,10 +28,10 @@ def historical_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each on-time transaction's count to the history topic and decode it again."""
     tables, out = Tables(spark, data_dir), new_folder(spark, "history")
     subject, history_subject = tables.subject(), tables.subject(HISTORY_TOPIC)
-    topic, run = FolderTopic(spark, f"{out}/topic", HISTORY_TOPIC), Run(f"{out}/checkpoint")
+    topic = FolderTopic(spark, f"{out}/topic", HISTORY_TOPIC)
     sink = publish_to(topic, history_subject)
     replay = Replay(tables.read("txn_topic"), arrival_block(), f"{out}/replay")
-    replay.play(lambda records: start_history(records, subject, sink, run))
+    replay.feed(start_history(replay.stream, subject, sink, replay.run))
     return decode(topic.read(), history_subject, HISTORY.names).select(*HISTORY.names)
 
 
@@ -64,34 +64,39 @@ def seeded_running_count(
 def _streamed_history(tables: Tables, delay_millis: int, seed: Seed | None) -> DataFrame:
     subject, out = tables.subject(), new_folder(tables.spark, "history")
     history = HistoryFolders(tables.spark, f"{out}/history", FileLayout("day"))
-    run = Run(f"{out}/checkpoint")
-    Replay(tables.read("txn_topic"), arrival_block(), f"{out}/replay").play(
-        lambda records: start_history(records, subject, history.append, run, delay_millis, seed)
-    )
+    replay = Replay(tables.read("txn_topic"), arrival_block(), f"{out}/replay")
+    job = start_history(replay.stream, subject, history.append, replay.run, delay_millis, seed)
+    replay.feed(job)
     return history.streamed()
 
 
 def late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture the records that the historical feature drops, and how late each was."""
     tables, out = Tables(spark, data_dir), new_folder(spark, "late")
-    subject, run = tables.subject(), Run(f"{out}/checkpoint")
     late = CommitFolders(spark, f"{out}/late", LATE_RECORD)
     replay = Replay(tables.read("txn_topic"), arrival_block(), f"{out}/replay")
-    replay.play(lambda records: start_late_capture(records, subject, late.append, run))
+    replay.feed(start_late_capture(replay.stream, tables.subject(), late.append, replay.run))
     return late.read()
 
 
-def fan_out_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the three consumers side by side and show what each has stored for every user."""
+def fan_out_consumers(spark: SparkSession, data_dir: str, restarted: str = "archive") -> DataFrame:
+    """Run the three consumers side by side and show what each has stored for every user.
+
+    The ``restarted`` consumer is stopped after the first batch, as for a release, and goes on from
+    its own position while the other two keep running.
+    """
     tables, out = Tables(spark, data_dir), new_folder(spark, "consumers")
-    layout, run, archive_path = FileLayout("day"), Run(f"{out}/checkpoint"), f"{out}/archive"
+    layout, archive = FileLayout("day"), f"{out}/archive"
     history = HistoryFolders(spark, f"{out}/history", layout)
     store, subject = TableStore(spark, f"{out}/store"), tables.subject()
     replay = Replay(tables.read("txn_topic"), arrival_block(), f"{out}/replay")
-    with Consumers(replay.stream, subject, archive_path, history, store, run, layout) as consumers:
-        for _ in replay.arrivals():
-            wait_for(*consumers.start())
-    return stored_per_user(read_archive(spark, archive_path), store.read(), history.streamed())
+    consumers = Consumers(replay.stream, subject, archive, history, store, replay.run, layout)
+    with consumers:
+        for batch, _ in enumerate(replay.arrivals()):
+            catch_up(*consumers.start())
+            if batch == 0:
+                consumers.stop(restarted)
+    return stored_per_user(read_archive(spark, archive), store.read(), history.streamed())
 
 
 def submissions_to_stores(spark: SparkSession, data_dir: str) -> DataFrame:

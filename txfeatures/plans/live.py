@@ -29,10 +29,9 @@ def live_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic in six-hour batches and read back every entry that they publish."""
     tables, out = Tables(spark, data_dir), new_folder(spark, "changelog")
-    changelog, run = FolderTopic(spark, f"{out}/changelog", LIVE_TOPIC), Run(f"{out}/checkpoint")
-    subject = tables.subject()
+    changelog = FolderTopic(spark, f"{out}/changelog", LIVE_TOPIC)
     replay = Replay(tables.read("txn_topic"), arrival_block(), f"{out}/replay")
-    replay.play(lambda records: live.start_changelog(records, subject, changelog, run))
+    replay.feed(live.start_changelog(replay.stream, tables.subject(), changelog, replay.run))
     return changelog.read().select(
         arrival_block().alias("batch_start_millis"),
         F.col("record_key").cast("string").alias("record_key"),

@@ -15,7 +15,6 @@ from txfeatures.schemas import COUNT, USER
 from txfeatures.sinks.commits import CommitFolders
 from txfeatures.sources.tables import Tables
 from txfeatures.streaming.replay import Replay, arrival_block
-from txfeatures.streaming.runner import Run
 from txfeatures.streaming.seed import Seed
 from txfeatures.streaming.serving import SCORED, start_scoring
 from txfeatures.workspace import materialize, new_folder
@@ -44,13 +43,13 @@ def stream_fraud_scoring(
 ) -> DataFrame:
     """Train on all labelled requests, then score the topic batch by batch on the live count."""
     tables, out = Tables(spark, data_dir), new_folder(spark, "scoring")
-    archive, subject, run = tables.read("txn_archive"), tables.subject(), Run(f"{out}/checkpoint")
+    archive, subject = tables.read("txn_archive"), tables.subject()
     fraud.train(fraud.examples(tables.read("score_requests"), archive)).save(spark, out)
 
     model, seed = fraud.FraudModel.load(spark, out), Seed(archive, cutoff_millis)
     scores = CommitFolders(spark, f"{out}/scores", SCORED)
     replay = Replay(tables.read("txn_topic"), arrival_block(), f"{out}/replay")
-    replay.play(lambda records: start_scoring(records, subject, model, seed, scores.append, run))
+    replay.feed(start_scoring(replay.stream, subject, model, seed, scores.append, replay.run))
     return scores.read()
 
 

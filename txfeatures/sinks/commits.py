@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable, Iterator
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +32,7 @@ def commit_number() -> Column:
 
 
 class CommitFolders:
-    """The appends made under ``root``, by one writer at a time.
+    """The appends made under ``root``. An object that has written must stay the only writer.
 
     A micro-batch is delivered again if its job stopped before the checkpoint was saved. It comes
     with the same label, so a finished write is skipped and an unfinished one is redone.
@@ -44,8 +45,11 @@ class CommitFolders:
         self._written: list[Commit] = []
 
     def commit_for(self, label: str) -> Commit:
-        """The commit that was begun under ``label``, or else the next one."""
-        begun = self._listed()
+        """The commit that was begun under ``label``, or else the next one.
+
+        A running writer knows its own commits, so an append does not get slower as they pile up.
+        """
+        begun = self._written or self._listed()
         following = Commit(begun[-1].number + 1 if begun else 0, label)
         return next((commit for commit in begun if commit.label == label), following)
 
@@ -63,11 +67,14 @@ class CommitFolders:
     def append(self, rows: DataFrame, label: str, layout: FileLayout | None = None) -> None:
         self.write(self.commit_for(label), rows, layout)
 
+    def is_new(self) -> bool:
+        """Whether no write has finished yet."""
+        return next(self.newest_first(), None) is None
+
     def newest_first(self, before: str | None = None) -> Iterator[Commit]:
         """The finished commits; with ``before``, only those older than that label's."""
-        end = self.commit_for(before).number if before else float("inf")
-        older = (commit for commit in reversed(self._listed()) if commit.number < end)
-        return filter(self._is_finished, older)
+        older = takewhile(lambda commit: commit.label != before, self._listed())
+        return filter(self._is_finished, reversed(list(older)))
 
     def scan(self, commits: Iterable[Commit] | None = None) -> DataFrame:
         """The rows of ``commits``, by default of all finished ones, with a ``commit`` column."""

@@ -1,6 +1,6 @@
-"""A table with one row per key that takes upserts batch by batch."""
+"""Parquet tables that change batch by batch, at the cost of writing only the changes."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,64 +16,78 @@ _VERSION = "_version"
 FULL_COPY_EVERY = 16
 
 
-class KeyedTable:
-    """An upsert writes only the changed rows, and a read takes each key's latest version.
+class ChangeFolders:
+    """A full copy of a table and the changes appended since, which a reader combines.
 
-    Every ``FULL_COPY_EVERY`` commits the whole table is written afresh, so a key never has more
-    than that many versions to fold. Folders older than the latest full copy are not read again.
+    Every ``FULL_COPY_EVERY`` commits they are folded into a new full copy, so a reader never
+    opens more than that many. Older folders are not read again.
     """
 
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self._commits = CommitFolders(spark, path, schema)
+
+    def load(self, rows: DataFrame) -> None:
+        """Give a new table its first rows. A table that was already written to stays as it is."""
+        if self._commits.is_new():
+            self._commits.append(rows, "initial")
+
+    def append(self, rows: DataFrame, label: str, fold: Callable[[DataFrame], DataFrame]) -> None:
+        commit = self._commits.commit_for(label)
+        if commit.number and commit.number % FULL_COPY_EVERY == 0:
+            newest = rows.withColumn(_VERSION, F.lit(commit.number))
+            rows = fold(newest.unionByName(self.read(self.commits(before=label))))
+        self._commits.write(commit, rows)
+        # The copy before the latest is kept for readers that are still at work on it.
+        self._commits.discard_own(below=(commit.number // FULL_COPY_EVERY - 1) * FULL_COPY_EVERY)
+
+    def commits(self, before: str | None = None) -> list[Commit]:
+        """What makes up the table now, or did ``before`` the append with that label."""
+        commits = []
+        for commit in self._commits.newest_first(before):
+            commits.append(commit)
+            if commit.number % FULL_COPY_EVERY == 0:
+                break
+        return commits
+
+    def read(self, commits: list[Commit]) -> DataFrame:
+        """The rows of ``commits``, each with its commit's number as ``_version``."""
+        return self._commits.scan(commits).withColumn(_VERSION, commit_number()).drop("commit")
+
+
+class KeyedTable:
+    """One row per key. An upsert appends the changed rows, and a read takes each key's latest."""
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
         self.schema = schema
         self.keys = list(keys)
-        self._commits = CommitFolders(spark, path, struct(schema, **{_DELETED: BooleanType()}))
-
-    def is_new(self) -> bool:
-        """Whether nothing has been written yet."""
-        return next(self._commits.newest_first(), None) is None
+        self._folders = ChangeFolders(spark, path, struct(schema, **{_DELETED: BooleanType()}))
 
     def load(self, rows: DataFrame) -> None:
         """Give a new table its first rows. A table that was already written to stays as it is."""
-        if self.is_new():
-            self.upsert(rows, "initial")
+        self._folders.load(self._flagged(rows, None))
 
     def upsert(self, changes: DataFrame, label: str, deleted: Column | None = None) -> None:
         """Set the keys of ``changes``, or remove those for which ``deleted`` is true.
 
         ``changes`` has one row per key. A label that was already applied changes nothing.
         """
-        flag = F.lit(False) if deleted is None else deleted
-        rows = changes.select(*self.schema.names, flag.alias(_DELETED))
-        commit = self._commits.commit_for(label)
-        if commit.number and commit.number % FULL_COPY_EVERY == 0:
-            newest = rows.withColumn(_VERSION, F.lit(commit.number))
-            rows = self._folded(newest.unionByName(self._versions(self._needed(before=label))))
-        self._commits.write(commit, rows)
-        # The copy before the latest is kept for readers that are still at work on it.
-        self._commits.discard_own(below=(commit.number // FULL_COPY_EVERY - 1) * FULL_COPY_EVERY)
+        self._folders.append(self._flagged(changes, deleted), label, self._folded)
 
     def read(self, before: str | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were ``before`` the upsert with that label.
 
         ``among`` holds distinct values of some key columns and keeps only the matching rows.
         """
-        commits = self._needed(before)
-        versions = self._versions(commits)
+        commits = self._folders.commits(before)
+        versions = self._folders.read(commits)
         if among is not None:
             versions = versions.join(among, among.columns, "left_semi")
         rows = self._folded(versions) if len(commits) > 1 else versions.where(~F.col(_DELETED))
         return rows.select(*self.schema.names)
 
-    def _needed(self, before: str | None) -> list[Commit]:
-        commits = []
-        for commit in self._commits.newest_first(before):
-            commits.append(commit)
-            if commit.number % FULL_COPY_EVERY == 0:
-                break
-        return commits
-
-    def _versions(self, commits: list[Commit]) -> DataFrame:
-        return self._commits.scan(commits).withColumn(_VERSION, commit_number()).drop("commit")
+    def _flagged(self, rows: DataFrame, deleted: Column | None) -> DataFrame:
+        flag = F.lit(False) if deleted is None else deleted
+        return rows.select(*self.schema.names, flag.alias(_DELETED))
 
     def _folded(self, versions: DataFrame) -> DataFrame:
         values = [name for name in [*self.schema.names, _DELETED] if name not in self.keys]

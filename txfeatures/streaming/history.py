@@ -1,85 +1,45 @@
 """The historical feature on a stream: each transaction's count as of its own time.
 
 Spark's per-key state functions would bring all of a hot user's rows to one Python call. Here
-every micro-batch goes through the same balanced window as a backfill, and what must outlive the
-batch is kept beside the checkpoint: one count per user, the watermark and the rows not yet final.
+every micro-batch goes through the same balanced window as a backfill instead.
+
+What must outlive the batch is the watermark and the tally, a table beside the checkpoint. A batch
+adds to it one count per user for its final rows, and one entry with its time for each row that
+is held back. Once the watermark has passed such an entry, it is just another count of 1.
 """
 
-from itertools import islice
-from typing import NamedTuple
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType
 
-from txfeatures import fs
 from txfeatures.features.counts import running_counts
 from txfeatures.operators.bounded import key_set
 from txfeatures.operators.records import decode, encode
 from txfeatures.operators.running import find_skew
-from txfeatures.schemas import COUNT, MILLIS, RECORD_ID, USER, USER_TIME, struct
-from txfeatures.sinks.commits import CommitFolders
+from txfeatures.schemas import COUNT, HISTORY, MILLIS, RECORD_ID, USER, USER_TIME, struct
+from txfeatures.session import together
+from txfeatures.sinks.keyed import ChangeFolders
 from txfeatures.sources.registry import Subject
 from txfeatures.sources.topics import Topic
 from txfeatures.streaming.replay import Replay
-from txfeatures.streaming.runner import BatchSink, Run, batch_number, to_batches
-from txfeatures.streaming.seed import Seed, count_table
+from txfeatures.streaming.runner import BatchSink, Run, to_batches
+from txfeatures.streaming.seed import Seed, is_after, pin_cutoff
+from txfeatures.streaming.watermark import Progress, Watermark
 from txfeatures.workspace import cached
 
-_EVENT = struct(user_id=IntegerType(), transaction_timestamp_millis=LongType())
-
 LATE_RECORD = struct(
-    struct(partition_id=IntegerType(), record_offset=LongType()),
-    _EVENT,
+    partition_id=IntegerType(),
+    record_offset=LongType(),
+    user_id=IntegerType(),
+    transaction_timestamp_millis=LongType(),
     watermark_millis=LongType(),
     behind_millis=LongType(),
 )
 
-
-class Progress(NamedTuple):
-    """A batch's size and newest time, and the watermark before and after it.
-
-    The watermark is None until there have been rows.
-    """
-
-    rows: int
-    newest: int | None
-    before: int | None
-    after: int | None
-
-    @property
-    def leaves_pending(self) -> bool:
-        return self.newest is not None and (self.after is None or self.newest > self.after)
-
-
-def advance_watermark(batch: DataFrame, label: str, run: Run, delay_millis: int) -> Progress:
-    """Move the watermark to the newest transaction time seen, less the delay, and save it.
-
-    A batch that is run again keeps its saved watermark, even if the delay has changed since,
-    because some of its output may already be out. Spark's own watermark is of no use here: a
-    batch sink cannot read it, and it starts at 1970.
-    """
-    spark, number, folder = batch.sparkSession, batch_number(label), run.table("watermark")
-    if fs.exists(spark, f"{folder}/{number}"):
-        return Progress(**fs.read_json(spark, f"{folder}/{number}"))
-    before = fs.read_json(spark, f"{folder}/{number - 1}")["after"] if number else None
-    delayed = F.try_subtract(F.max(MILLIS), F.lit(delay_millis))
-    rows, newest, reached = batch.agg(F.count("*"), F.max(MILLIS), delayed).first()
-    after = max((mark for mark in (before, reached) if mark is not None), default=None)
-    progress = Progress(rows, newest, before, after)
-    fs.write_json(spark, f"{folder}/{number}", progress._asdict())
-    return progress
-
-
-def _passed(watermark: int | None) -> Column:
-    return F.lit(False) if watermark is None else F.col(MILLIS) <= watermark
-
-
-def _late_records(batch: DataFrame, watermark: int | None) -> DataFrame:
-    mark = F.lit(watermark).cast("long")
-    extra = {"watermark_millis": mark, "behind_millis": F.try_subtract(mark, MILLIS)}
-    return batch.where(_passed(watermark)).withColumns(extra)
+_WAS_HELD = "_was_held"
 
 
 def start_history(
@@ -102,45 +62,6 @@ def start_history(
     return _start_counting(transactions, sink, run, delay_millis, seed, late)
 
 
-def _start_counting(
-    transactions: DataFrame,
-    sink: BatchSink,
-    run: Run,
-    delay_millis: int = 0,
-    seed: Seed | None = None,
-    late: BatchSink | None = None,
-) -> StreamingQuery:
-    if delay_millis < 0:
-        raise ValueError("the delay must not be negative")
-    spark = transactions.sparkSession
-    counts = count_table(spark, run, seed)
-    pending = CommitFolders(spark, run.table("pending"), _EVENT)
-    is_counted = seed.is_after_cutoff if seed else F.lit(True)
-
-    def count(batch: DataFrame, label: str) -> None:
-        held = list(islice(pending.newest_first(before=label), 1))
-        if held:
-            batch = batch.unionByName(pending.read(held), allowMissingColumns=True)
-        with cached(batch):
-            progress = advance_watermark(batch, label, run, delay_millis)
-            if late:
-                late(_late_records(batch, progress.before), label)
-            final = batch.where(is_counted & ~_passed(progress.before)).select(*USER_TIME)
-            if held or progress.leaves_pending:
-                commit = pending.commit_for(label)
-                pending.write(commit, final.where(~_passed(progress.after)))
-                pending.discard_own(below=commit.number - 1)
-                final = final.where(_passed(progress.after))
-
-            opening = counts.read(before=label, among=key_set(final, USER, progress.rows))
-            skew = find_skew(final, [USER], MILLIS, progress.rows)
-            with cached(running_counts(final, opening, skew)) as facts:
-                sink(facts, label)
-                counts.upsert(facts.groupBy(USER).agg(F.max(COUNT).alias(COUNT)), label)
-
-    return to_batches(transactions, count, run)
-
-
 def publish_to(topic: Topic, subject: Subject) -> BatchSink:
     """A sink that appends facts to the history topic, keyed by the unpadded user id."""
 
@@ -154,11 +75,12 @@ def start_late_capture(
     records: DataFrame, subject: Subject, sink: BatchSink, run: Run, delay_millis: int = 0
 ) -> StreamingQuery:
     """The ``late`` output of ``start_history`` on its own, without the counting."""
+    watermark = Watermark(records.sparkSession, run, delay_millis)
 
     def capture(batch: DataFrame, label: str) -> None:
         with cached(batch):
-            progress = advance_watermark(batch, label, run, delay_millis)
-            sink(_late_records(batch, progress.before), label)
+            watermark.advance(batch, label)
+            sink(_late_records(batch, watermark.before(label)), label)
 
     transactions = decode(records, subject, USER_TIME).select(*RECORD_ID, *USER_TIME)
     return to_batches(transactions, capture, run)
@@ -170,9 +92,64 @@ def replay_archive(archive: DataFrame, sink: BatchSink, checkpoint: str, batches
     The archive is cut by transaction time into ``batches`` of about equal size, so that however
     disordered its files are, no row is late. A stop costs at most the batch in hand.
     """
-    run = Run(checkpoint)
+    if batches < 1:
+        raise ValueError("a replay takes at least one batch")
     shares = [step / batches for step in range(batches)]
-    cuts = [int(cut) for cut in archive.approxQuantile(MILLIS, shares, 0.1 / batches)[1:]]
-    block = F.size(F.filter(F.lit(cuts).cast("array<long>"), lambda cut: cut < F.col(MILLIS)))
-    replay = Replay(archive.select(*USER_TIME), block, run.table("replay"))
-    replay.play(lambda transactions: _start_counting(transactions, sink, run))
+    cuts = archive.approxQuantile(MILLIS, shares, 0.1 / batches)[1:]
+    bounds = F.lit([int(cut) for cut in cuts]).cast("array<long>")
+    block = F.size(F.filter(bounds, lambda bound: bound < F.col(MILLIS)))
+    replay = Replay(archive.select(*USER_TIME), block, checkpoint)
+    replay.feed(_start_counting(replay.stream, sink, replay.run))
+
+
+def _start_counting(
+    transactions: DataFrame,
+    sink: BatchSink,
+    run: Run,
+    delay_millis: int = 0,
+    seed: Seed | None = None,
+    late: BatchSink | None = None,
+) -> StreamingQuery:
+    spark = transactions.sparkSession
+    watermark = Watermark(spark, run, delay_millis)
+    tally = ChangeFolders(spark, run.table("tally"), HISTORY)
+    pin_cutoff(spark, run, seed)
+    if seed:
+        tally.load(seed.counts())
+
+    def count(batch: DataFrame, label: str) -> None:
+        before, earlier = watermark.before(label), tally.read(tally.commits(before=label))
+        held = earlier.where(before.holds_back).select(*USER_TIME, F.lit(True).alias(_WAS_HELD))
+        with cached(batch.unionByName(held, allowMissingColumns=True)) as rows:
+            after = watermark.advance(rows, label)
+            accepted = rows.where(is_after(seed) & ~before.has_passed)
+            facts = _final_facts(accepted, earlier.where(~before.holds_back), after)
+
+            added = accepted.where(F.isnull(_WAS_HELD)).withColumn(COUNT, F.lit(1).cast("long"))
+            summed = partial(_summed, progress=after)
+            writes = [partial(sink, facts, label), partial(tally.append, summed(added), label, summed)]
+            if late:
+                writes.append(partial(late, _late_records(rows, before), label))
+            together(spark, *writes)
+
+    return to_batches(transactions, count, run)
+
+
+def _final_facts(accepted: DataFrame, counts: DataFrame, progress: Progress) -> DataFrame:
+    """The rows that the watermark has passed, counted on from their users' earlier ``counts``."""
+    final = accepted.where(~progress.holds_back).select(*USER_TIME)
+    opening = counts.join(key_set(final, USER, progress.rows), USER, "left_semi")
+    return running_counts(final, opening, find_skew(final, [USER], MILLIS, progress.rows))
+
+
+def _summed(entries: DataFrame, progress: Progress) -> DataFrame:
+    """Tally entries with all that are final added up per user."""
+    counts = entries.where(~progress.holds_back).groupBy(USER).agg(F.sum(COUNT).alias(COUNT))
+    held = entries.where(progress.holds_back).select(*HISTORY.names)
+    return held.unionByName(counts, allowMissingColumns=True)
+
+
+def _late_records(batch: DataFrame, before: Progress) -> DataFrame:
+    mark = F.lit(before.watermark).cast("long")
+    lateness = {"watermark_millis": mark, "behind_millis": F.try_subtract(mark, MILLIS)}
+    return batch.where(before.has_passed).withColumns(lateness).select(*LATE_RECORD.names)

@@ -10,12 +10,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txfeatures.operators.records import decode
-from txfeatures.schemas import COUNT, STORE_ENTRY, USER, USER_TIME
+from txfeatures.schemas import COUNT, STORE_ENTRY, USER, USER_COUNT, USER_TIME
+from txfeatures.sinks.commits import CommitFolders
 from txfeatures.sinks.store import Store
 from txfeatures.sources.registry import Subject
+from txfeatures.sources.tables import stream_parquet
 from txfeatures.sources.topics import Topic
 from txfeatures.streaming.runner import BatchSink, Run, to_batches
-from txfeatures.streaming.seed import Seed, count_table
+from txfeatures.streaming.seed import Seed, is_after, pin_cutoff
+
+
+def live_counts(transactions: DataFrame, run: Run, seed: Seed | None) -> DataFrame:
+    """An update-mode stream: each user of a batch, with their count and newest ``record_ts``.
+
+    The seed is stored at the first start and read as a second stream. The checkpoint therefore
+    adds it to the state exactly once, and no later batch has to join it.
+    """
+    spark = transactions.sparkSession
+    pin_cutoff(spark, run, seed)
+    amounts = transactions.select(USER, is_after(seed).cast("long").alias(COUNT), "record_ts")
+    if seed:
+        stored = CommitFolders(spark, run.table("seed"), USER_COUNT)
+        if stored.is_new():
+            stored.append(seed.counts(), "archive")
+        opening = stream_parquet(spark, stored.root, USER_COUNT)
+        amounts = amounts.unionByName(opening, allowMissingColumns=True)
+    counts = amounts.groupBy(USER).agg(
+        F.sum(COUNT).alias(COUNT), F.max("record_ts").alias("record_ts")
+    )
+    return counts.where(F.col("record_ts").isNotNull())
 
 
 def start_changelog(
@@ -43,23 +66,13 @@ def start_counts(
 def _start_counting(
     records: DataFrame, subject: Subject, sink: BatchSink, run: Run, seed: Seed | None
 ) -> StreamingQuery:
-    transactions = decode(records, subject, USER_TIME)
-    if seed:
-        transactions = transactions.where(seed.is_after_cutoff)
-    seeded = count_table(records.sparkSession, run, seed).read()
-
-    def emit(changed: DataFrame, label: str) -> None:
-        entries = changed.join(seeded, USER, "left").select(
-            F.col(USER).cast("string").alias("store_key"),
-            (F.col("streamed") + F.zeroifnull(COUNT)).cast("string").alias("store_value"),
-            "record_ts",
-        )
-        sink(entries, label)
-
-    counts = transactions.groupBy(USER).agg(
-        F.count(USER).alias("streamed"), F.max("record_ts").alias("record_ts")
+    transactions = decode(records, subject, USER_TIME).where(is_after(seed))
+    entries = live_counts(transactions, run, seed).select(
+        F.col(USER).cast("string").alias("store_key"),
+        F.col(COUNT).cast("string").alias("store_value"),
+        "record_ts",
     )
-    return to_batches(counts, emit, run, "update")
+    return to_batches(entries, sink, run, "update")
 
 
 def latest_entries(changelog: DataFrame) -> DataFrame:

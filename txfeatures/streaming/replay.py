@@ -1,10 +1,10 @@
-"""Playing stored rows to a streaming job in chosen batches.
+"""Playing stored rows to streaming jobs in chosen batches.
 
 Which rows are late depends on how a stream is cut into batches. A replay fixes the cuts, so a
 run can be reproduced, and a backlog can be fed in an order that makes nothing late.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from txfeatures import fs
 from txfeatures.functions.clock import HOUR, floor_to
 from txfeatures.sources.tables import stream_parquet
-from txfeatures.streaming.runner import wait_for
+from txfeatures.streaming.runner import Run, catch_up
 
 BLOCK_MILLIS = 6 * HOUR
 
@@ -26,8 +26,8 @@ def arrival_block(span: int = BLOCK_MILLIS) -> Column:
 class Replay:
     """Delivers ``rows`` as one micro-batch per value of the whole number ``block``, lowest first.
 
-    A block may span any number of files. A replay made again on the same ``folder`` goes on where
-    the earlier one stopped.
+    Start jobs on ``stream`` with ``run``, then ``feed`` them. A block may span any number of
+    files. A replay made again on the same ``folder`` goes on where the earlier one stopped.
     """
 
     def __init__(self, rows: DataFrame, block: Column, folder: str):
@@ -40,9 +40,10 @@ class Replay:
             writer.parquet(self._waiting)
             fs.make_folder(self._spark, self._arrived)
         self.stream = stream_parquet(self._spark, self._arrived, rows.schema)
+        self.run = Run(f"{folder}/checkpoint", every="0 seconds")
 
     def arrivals(self) -> Iterator[None]:
-        """Let one more block arrive at each step. The job must catch up between steps."""
+        """Let one more block arrive at each step. The jobs must catch up between steps."""
         blocks = [n for n in fs.children(self._spark, self._waiting) if n.startswith("block=")]
         if not blocks or fs.children(self._spark, self._arrived):
             yield
@@ -50,7 +51,11 @@ class Replay:
             fs.move(self._spark, f"{self._waiting}/{name}", f"{self._arrived}/{name}")
             yield
 
-    def play(self, *jobs: Callable[[DataFrame], StreamingQuery]) -> None:
-        """Start ``jobs`` on the stream, side by side, once per block and from their checkpoints."""
-        for _ in self.arrivals():
-            wait_for(*(start(self.stream) for start in jobs))
+    def feed(self, *queries: StreamingQuery) -> None:
+        """Take running jobs through all remaining blocks, side by side, and stop them."""
+        try:
+            for _ in self.arrivals():
+                catch_up(*queries)
+        finally:
+            for query in queries:
+                query.stop()

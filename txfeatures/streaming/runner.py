@@ -88,6 +88,14 @@ def wait_for(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def catch_up(*queries: StreamingQuery) -> None:
+    """Wait until running jobs have committed all that has arrived. Fails if one has ended."""
+    for query in queries:
+        query.processAllAvailable()
+        if not query.isActive:
+            raise RuntimeError(f"the streaming query {query.id} ended before it had caught up")
+
+
 def stop_after_first_batch(query: StreamingQuery) -> None:
     """Let a job on a schedule commit what has arrived, and stop it before its next turn."""
     try:

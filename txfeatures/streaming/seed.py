@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from txfeatures import fs
 from txfeatures.features.counts import counts_until
-from txfeatures.schemas import MILLIS, USER, USER_COUNT
-from txfeatures.sinks.keyed import KeyedTable
+from txfeatures.schemas import MILLIS
 from txfeatures.streaming.runner import Run
 
 
@@ -19,22 +18,19 @@ class Seed:
     archive: DataFrame
     cutoff_millis: int
 
-    @property
-    def is_after_cutoff(self) -> Column:
-        return F.col(MILLIS) > self.cutoff_millis
+    def counts(self) -> DataFrame:
+        return counts_until(self.archive, self.cutoff_millis)
 
 
-def count_table(spark: SparkSession, run: Run, seed: Seed | None) -> KeyedTable:
-    """A job's table of counts per user. The seed is loaded at the first start and never again.
+def is_after(seed: Seed | None) -> Column:
+    """Whether a streamed transaction is one that the seed does not cover."""
+    return F.col(MILLIS) > seed.cutoff_millis if seed else F.lit(True)
 
-    A restart with another cutoff would count some transactions twice or never, so it is refused.
-    """
+
+def pin_cutoff(spark: SparkSession, run: Run, seed: Seed | None) -> None:
+    """Refuse a restart with another cutoff, which would count some transactions twice or never."""
     cutoff, saved = seed.cutoff_millis if seed else None, run.table("cutoff")
     if not fs.exists(spark, saved):
-        fs.write_json(spark, saved, cutoff)
-    if (first := fs.read_json(spark, saved)) != cutoff:
+        fs.write_json_once(spark, saved, cutoff)
+    elif (first := fs.read_json(spark, saved)) != cutoff:
         raise ValueError(f"{run.checkpoint} was started with the cutoff {first}, not {cutoff}")
-    counts = KeyedTable(spark, run.table("counts"), USER_COUNT, [USER])
-    if seed:
-        counts.load(counts_until(seed.archive, seed.cutoff_millis))
-    return counts

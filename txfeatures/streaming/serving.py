@@ -7,14 +7,14 @@ from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType
 
 from txfeatures.functions.values import served_count
 from txfeatures.models.fraud import FraudModel
-from txfeatures.operators.bounded import key_set
 from txfeatures.operators.records import decode
 from txfeatures.operators.skew import find_hot_keys, lookup_join
 from txfeatures.schemas import COUNT, RECORD_ID, USER, USER_TIME, struct
 from txfeatures.sinks.store import Store
 from txfeatures.sources.registry import Subject
+from txfeatures.streaming.live import live_counts
 from txfeatures.streaming.runner import BatchSink, Run, to_batches
-from txfeatures.streaming.seed import Seed, count_table
+from txfeatures.streaming.seed import Seed
 from txfeatures.workspace import cached
 
 _RECORD_USER = struct(partition_id=IntegerType(), record_offset=LongType(), user_id=IntegerType())
@@ -44,20 +44,19 @@ def start_scoring(
 
     The score is null for an amount that is not finite, and for a model that never saw both labels.
     """
-    counts = count_table(records.sparkSession, run, seed)
+    transactions = decode(records, subject, [*USER_TIME, "amount"])
     score = F.when(F.lit(model.is_fitted), model.score(F.col(COUNT), F.col("amount")))
 
     def judge(batch: DataFrame, label: str) -> None:
         with cached(batch):
-            size = batch.count()
-            added = batch.select(USER, seed.is_after_cutoff.cast("long").alias(COUNT))
-            known = counts.read(before=label, among=key_set(batch, USER, size))
-            totals = added.unionByName(known).groupBy(USER).agg(F.sum(COUNT).alias(COUNT))
-            with cached(totals):
-                counts.upsert(totals, label)
-                hot = find_hot_keys(batch, [USER], size)
-                scored = lookup_join(batch, totals, [USER], hot=hot).withColumn("score", score)
-                sink(scored.withColumnRenamed(COUNT, "live_count").select(*SCORED.names), label)
-
-    fields = [*USER_TIME, "amount"]
-    return to_batches(decode(records, subject, fields).select(*RECORD_ID, *fields), judge, run)
+            payments = batch.where(F.isnull(COUNT)).drop(COUNT)
+            counts = batch.where(F.isnotnull(COUNT)).select(USER, COUNT)
+            hot = find_hot_keys(payments, [USER], batch.count())
+            scored = lookup_join(payments, counts, [USER], hot=hot).withColumn("score", score)
+            sink(scored.withColumnRenamed(COUNT, "live_count").select(*SCORED.names), label)
+
+    # A stream cannot be joined to its own aggregate, so both travel to the batch sink together.
+    both = transactions.select(*RECORD_ID, USER, "amount").unionByName(
+        live_counts(transactions, run, seed).select(USER, COUNT), allowMissingColumns=True
+    )
+    return to_batches(both, judge, run, "update")
