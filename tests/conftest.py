@@ -8,6 +8,9 @@ from txfeatures.operators.skew import MIN_HOT_ROWS_SETTING
 from txfeatures.session import build_session
 from txfeatures.streaming.runner import Run
 
+# Tests run many tiny jobs, which end before the optimizing compiler would pay off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +20,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -21,6 +21,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    system, _ = _locate(spark, path)
+    return system.getUri().getScheme() == "file"
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly under ``path``; none if it does not exist."""
     system, location = _locate(spark, path)

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -22,6 +23,18 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# For a checkpoint on a local disk, where Hadoop already keeps checksums and Spark's default way
+# of renaming a file starts several processes.
+LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
+_STARTING = Lock()
+
 # Takes a micro-batch and its label. A batch that is delivered again has the same label.
 BatchSink = Callable[[DataFrame, str], None]
 
@@ -108,12 +121,15 @@ def stop_after_first_batch(query: StreamingQuery) -> None:
 def _start(spark: SparkSession, writer: DataStreamWriter, run: Run) -> StreamingQuery:
     trigger = {"processingTime": run.every} if run.every else {"availableNow": True}
     writer = writer.option("checkpointLocation", run.checkpoint).trigger(**trigger)
+    is_local = fs.is_local(spark, run.checkpoint)
+    defaults = STREAM_DEFAULTS | (LOCAL_DISK_DEFAULTS if is_local else {})
     # A query copies the session's settings as it starts, so they can be put back at once.
-    unset = [key for key in STREAM_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STREAM_DEFAULTS[key])
-    try:
-        return writer.start()
-    finally:
+    with _STARTING:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, defaults[key])
+        try:
+            return writer.start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
