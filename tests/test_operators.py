@@ -1,12 +1,14 @@
 """The balanced operators against brute force, and the plans that they give."""
 
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.making import archive_of, rows_of
 from txfeatures.features.counts import running_counts
+from txfeatures.operators import running
 from txfeatures.operators.asof import as_of
 from txfeatures.operators.bounded import broadcast_if_small, collect_small
 from txfeatures.operators.gaps import missing_ranges
@@ -26,9 +28,19 @@ from txfeatures.schemas import COUNT, MILLIS, USER
 SLICE = 2**SLICE_BITS
 
 
+def listed(spark, columns: tuple[str, ...], rows: list[tuple]) -> HotKeys:
+    """These values of the columns, each with another number of lanes."""
+    table = spark.createDataFrame(rows, ", ".join(f"{name} long" for name in columns))
+    hashes = table.select(F.xxhash64(*columns)).collect()
+    return HotKeys(columns, {value: 2 + n % 3 for n, (value,) in enumerate(hashes)})
+
+
 def hot_keys(spark, *values: int) -> HotKeys:
-    hashes = spark.range(10).where(F.col("id").isin(*values)).select(F.xxhash64("id"))
-    return HotKeys(("key",), tuple(value for (value,) in hashes.collect()))
+    return listed(spark, ("key",), [(value,) for value in values])
+
+
+def flooded_slices(spark, keys, slices) -> HotKeys:
+    return listed(spark, ("key", running.SLICE), list(product(keys, slices)))
 
 
 def plan_of(rows) -> str:
@@ -42,9 +54,15 @@ def test_ties_share_the_count_that_includes_them_all(spark):
 
 
 @pytest.mark.parametrize(
-    "hot, flooded", [((), ()), ((1,), ()), ((1, 2), (2,)), ((1, 2, 3), (1, 2, 3))]
+    "hot, flooded, slices",
+    [
+        ((), (), ()),
+        ((1,), (), ()),
+        ((1, 2), (2, 3), (-3, 0, 1, 4)),
+        ((1, 2, 3), (1, 2, 3), (*range(-4, 9), (2**63 - 1) // SLICE)),
+    ],
 )
-def test_the_result_does_not_depend_on_which_keys_are_split(spark, hot, flooded):
+def test_the_result_does_not_depend_on_which_keys_are_split(spark, hot, flooded, slices):
     rng = random.Random(1)
     edges = [n * SLICE + step for n in range(-3, 6) for step in (-1, 0, 1, 700)] + [2**63 - 1]
     rows = [(rng.randint(1, 3), rng.choice(edges), rng.randint(-9, 9)) for _ in range(300)]
@@ -62,17 +80,17 @@ def test_the_result_does_not_depend_on_which_keys_are_split(spark, hot, flooded)
         f"{kind.__name__}_{lag}": kind(F.col("value"), lag) for kind in (total, greatest) for lag in lags
     }
     table = spark.createDataFrame(rows, "key long, at long, value long")
-    skew = Skew(hot_keys(spark, *hot), hot_keys(spark, *flooded))
+    skew = Skew(hot_keys(spark, *hot), flooded_slices(spark, flooded, slices))
     assert rows_of(running_over_rows(table, ["key"], "at", aggregates, skew)) == sorted(expected)
 
 
-def test_hot_and_flooded_keys_are_told_apart(spark):
+def test_hot_keys_and_their_flooded_slices_are_found(spark):
     rows = spark.range(600_000).selectExpr(
         "if(id % 3 < 2, id % 3, id) AS key", "if(id % 3 = 0, 5, id * 1000) AS at"
     )
     skew = find_skew(rows, ["key"], "at")
     assert set(skew.hot.hashes) == set(hot_keys(spark, 0, 1).hashes)
-    assert skew.flooded == hot_keys(spark, 0)
+    assert set(skew.flooded.hashes) == set(flooded_slices(spark, [0], [0]).hashes)
 
 
 def test_a_small_input_has_no_hot_key(spark):
@@ -98,6 +116,13 @@ def test_a_user_with_a_third_of_the_rows_is_counted_by_many_tasks(spark, hot_tim
     assert largest < 400_000 / 3
 
 
+def test_copies_are_sorted_before_they_are_dealt_out_and_nothing_is_joined(spark, small_hot_keys):
+    plan = plan_of(running_counts(archive_of(spark, [(1, 1)] * 9 + [(2, 2)])))
+    dealing = plan.partition("monotonically_increasing_id")[2].splitlines()
+    assert "Sort" in dealing[1]
+    assert "Join" not in plan
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_equals_the_plain_join(spark, small_hot_keys, how):
     keys = [1] * 20 + [None] * 20 + [2] * 20 + [3, 4]

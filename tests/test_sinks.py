@@ -8,6 +8,7 @@ from tests.making import frame, rows_of
 from txfeatures.schemas import RECORD, STORE_ENTRY, USER_COUNT
 from txfeatures.sinks import keyed
 from txfeatures.sinks.commits import CommitFolders
+from txfeatures.sinks.folders import DEPTHS, WRITERS_PER_FOLDER, FileLayout, write_folders
 from txfeatures.sinks.store import RedisStore, TableStore
 from txfeatures.sources.topics import KAFKA_COLUMNS, FolderTopic, from_kafka, open_topic, to_kafka
 from txfeatures.workspace import materialize, shared_folder
@@ -25,6 +26,18 @@ def test_a_label_is_written_once_and_an_unfinished_write_is_redone(spark, out):
     assert rows_of(commits.read()) == [(1, 1), (2, 2)]
 
 
+@pytest.mark.parametrize("depth", DEPTHS)
+def test_many_tasks_write_only_a_few_files_to_a_folder(spark, out, depth):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", 64)
+    wide.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = wide.range(0, 6400, 1, 64).withColumn("bucket", F.lit("2024-12-20/10/10"))
+    path = write_folders(rows, out, "numbers", FileLayout(depth))
+    writers = WRITERS_PER_FOLDER[depth]
+    assert writers / 2 <= len(list(Path(path).rglob("*.parquet"))) <= writers
+    assert spark.read.parquet(path).count() == 6400
+
+
 def test_a_keyed_table_follows_a_dictionary_through_its_full_copies(spark, out, monkeypatch):
     monkeypatch.setattr(keyed, "FULL_COPY_EVERY", 3)
     keyed.KeyedTable(spark, out, USER_COUNT, ["user_id"]).load(frame(spark, [(99, 0)], USER_COUNT))

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from txfeatures.features.counts import BEGINNING_OF_TIME, counts_until, running_counts
 from txfeatures.functions.buckets import bucket_of, folder_day_of, mirrored_file
 from txfeatures.functions.clock import DAY, day_start, local_day
-from txfeatures.operators.bounded import broadcast_if_small, collect_small
+from txfeatures.operators.bounded import collect_small
 from txfeatures.operators.running import find_skew, greatest, running_over_rows, total
-from txfeatures.operators.skew import lookup_join
+from txfeatures.operators.skew import lookup_stored
 from txfeatures.schemas import COUNT, HISTORY_TOPIC, MILLIS, USER, USER_TIME
 from txfeatures.sinks.history import BACKFILL, HistoryFolders, HistoryTable
 from txfeatures.workspace import materialize
@@ -46,7 +46,8 @@ def backfill_all(archive: DataFrame, history: HistoryFolders) -> RowCounts:
     """Replace the previous backfill with one fact per archive row, in that row's own bucket."""
     before = archive.count()
     located = archive.select(*USER_TIME, bucket_of(F.col("source_file")).alias("bucket"))
-    history.replace_backfill(running_counts(located))
+    skew = find_skew(archive, [USER], MILLIS, before)
+    history.replace_backfill(running_counts(located, skew=skew))
     return RowCounts(before, history.backfilled().count()).checked("backfill")
 
 
@@ -81,7 +82,8 @@ def backfill_days(archive: DataFrame, history: HistoryTable, first: date, last:
         raise ValueError(f"the last day, {last}, lies before the first, {first}")
     start, end = day_start(first), day_start(last) + DAY
     inside = archive.where(F.col(MILLIS).between(start, end - 1)).select(*USER_TIME)
-    history.store(running_counts(inside, opening=counts_until(archive, start - 1)), BACKFILL)
+    opening = materialize(counts_until(archive, start - 1), "opening-counts")
+    history.store(running_counts(inside, opening), BACKFILL)
 
     filled = collect_small(inside.select(local_day(F.col(MILLIS))).distinct(), "days")
     days = {first + timedelta(offset) for offset in range((last - first).days + 1)}
@@ -100,39 +102,44 @@ def backfill_new_day(archive: DataFrame, history: HistoryTable, folder_day: date
 
 
 def archived_on(folder_day: date) -> Column:
-    """Whether an archive row's file lies in that day's folder."""
-    return folder_day_of(F.col("source_file")) == folder_day.isoformat()
+    """Whether an archive row's file lies in that day's folder.
+
+    The plain search rules out most rows at little cost, and lets Parquet skip whole row groups.
+    """
+    source, day = F.col("source_file"), folder_day.isoformat()
+    return source.contains(f"{day}/") & (folder_day_of(source) == day)
 
 
 def _changed_facts(archive: DataFrame, folder_day: date) -> DataFrame:
-    """One row per transaction at or after its user's earliest new one.
+    """One row per transaction at or after its user's earliest new one."""
+    time, is_new = F.col(MILLIS), F.col("is_new")
+    aggregates = {
+        "new_count": total(F.coalesce("settled", F.lit(1))),
+        "added": total(is_new.cast("int")),
+        "last_old": greatest(F.when(~is_new, time)),
+    }
+    unsettled = materialize(_unsettled(archive, folder_day), "unsettled")
+    counted = running_over_rows(unsettled, [USER], MILLIS, aggregates)
+    old_count = F.when(F.col("last_old") == time, F.col("new_count") - F.col("added"))
+    changed = counted.where(F.isnull("settled") & (F.col("added") > 0))
+    return changed.select(*USER_TIME, old_count.alias("old_count"), "new_count")
+
 
-    Only the last few days are sorted. Older rows are reduced to a count where they are read,
-    unless a straggler among the new rows reaches back before them.
+def _unsettled(archive: DataFrame, folder_day: date) -> DataFrame:
+    """The rows whose count the new day can change, after one row per user for the ``settled`` rest.
+
+    These are the rows of the last few days, and older ones only if a straggler among the new rows
+    reaches back before them. The rest is counted where it is read and never sorted.
     """
-    time, is_new = F.col(MILLIS), F.col("is_new")
+    time = F.col(MILLIS)
     is_recent = time >= day_start(folder_day) - USUAL_LATENESS
     rows = archive.select(*USER_TIME, archived_on(folder_day).alias("is_new"))
     older = rows.where(~is_recent)
-    stragglers = older.where(is_new).groupBy(USER).agg(F.min(time).alias("reach"))
-    older = lookup_join(older, broadcast_if_small(materialize(stragglers, "stragglers")), [USER])
+    stragglers = older.where("is_new").groupBy(USER).agg(F.min(time).alias("reach"))
+    older = lookup_stored(older, materialize(stragglers, "stragglers"), [USER])
 
     is_reached = F.coalesce(time >= F.col("reach"), F.lit(False))
     detailed = rows.where(is_recent).unionByName(older.where(is_reached).drop("reach"))
-    settled = older.where(~is_reached).groupBy(USER).count()
+    settled = older.where(~is_reached).groupBy(USER).agg(F.count("*").alias("settled"))
     opening = settled.withColumns({MILLIS: F.lit(BEGINNING_OF_TIME), "is_new": F.lit(False)})
-    weight = F.coalesce("count", F.lit(1))
-    counted = running_over_rows(
-        detailed.unionByName(opening, allowMissingColumns=True),
-        [USER],
-        MILLIS,
-        {
-            "new_count": total(weight),
-            "added": total(is_new.cast("int")),
-            "last_old": greatest(F.when(~is_new, time)),
-        },
-        find_skew(detailed, [USER], MILLIS),
-    )
-    old_count = F.when(F.col("last_old") == time, F.col("new_count") - F.col("added"))
-    changed = counted.where(F.col("count").isNull() & (F.col("added") > 0))
-    return changed.select(*USER_TIME, old_count.alias("old_count"), "new_count")
+    return detailed.unionByName(opening, allowMissingColumns=True)

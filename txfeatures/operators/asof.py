@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txfeatures.operators.running import Running, by_name, running_over_rows
+from txfeatures.operators.running import Running, running_over_rows
 
 _PROBE = "_probe"
 
@@ -32,5 +32,6 @@ def as_of(
     )
     asked = probes.where(~incomplete).withColumn(_PROBE, F.lit(True))
     merged = asked.unionByName(values, allowMissingColumns=True)
-    answered = running_over_rows(merged, keys, position, by_name(aggregates)).where(_PROBE)
+    by_name = {name: each._replace(value=F.col(name)) for name, each in aggregates.items()}
+    answered = running_over_rows(merged, keys, position, by_name).where(_PROBE)
     return answered.drop(_PROBE).unionByName(probes.where(incomplete), allowMissingColumns=True)

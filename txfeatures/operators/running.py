@@ -9,22 +9,26 @@ An ordinary key takes just that window. A hot key's positions are cut into slice
 is given one extra row that sums up all earlier ones. The slices are then independent and go through
 the same single shuffle as the ordinary keys.
 
-A slice has only ``2 ** SLICE_BITS`` positions, so it can be too large only through ties. A key that
-is flooded in this way is reduced to one point per position first, and its rows look the result up.
+A slice has only ``2 ** SLICE_BITS`` positions, so it can be too large only through ties. The rows
+of such a flooded slice are dealt out to lanes. Every lane is given the slice's values, reduced to
+one row per position, and so is independent too. Nothing is joined or broadcast.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txfeatures.operators.skew import HotKeys, find_hot_groups, lookup_join
+from txfeatures.operators.skew import HotKeys, find_hot_levels
 
 SLICE_BITS = 16
 
-_SLICE = "_slice"
+# A row belongs to the result in its home slice. Elsewhere, or without a home, it only lends values.
+SLICE = "_slice"
 _HOME = "_home"
+_LANE = "_lane"
 
 
 class Running(NamedTuple):
@@ -49,7 +53,7 @@ def greatest(value: Column, lag: int = 0) -> Running:
 
 
 class Skew(NamedTuple):
-    """The keys that are too large for a task, and those of them with a slice that still is."""
+    """The keys that are too large for a task, and those of their slices that still are."""
 
     hot: HotKeys
     flooded: HotKeys
@@ -58,8 +62,9 @@ class Skew(NamedTuple):
 def find_skew(
     rows: DataFrame, keys: Sequence[str], position: str, row_count: int | None = None
 ) -> Skew:
-    """Find both kinds of key in one sampled pass."""
-    return Skew(*find_hot_groups(rows, keys, [F.shiftright(position, SLICE_BITS)], row_count))
+    """Find both in one sampled pass."""
+    sliced = rows.withColumn(SLICE, F.shiftright(position, SLICE_BITS))
+    return Skew(*find_hot_levels(sliced, [keys, [*keys, SLICE]], row_count))
 
 
 def running_over_rows(
@@ -77,11 +82,20 @@ def running_over_rows(
     if not flooded:
         return running_over_points(rows, keys, position, aggregates, hot)
 
-    point, flood = [*keys, position], rows.where(flooded.match)
-    points = _combined(_with_values(flood, aggregates), point, aggregates)
-    results = running_over_points(points, keys, position, by_name(aggregates))
-    others = running_over_points(rows.where(~flooded.match), keys, position, aggregates, hot)
-    return others.unionByName(lookup_join(flood.drop(*aggregates), results, point))
+    sliced = _sliced(_with_values(rows, aggregates), hot.match, position, aggregates)
+    is_flooded = hot.match & flooded.match
+    from_flood = hot.match & replace(flooded, keys=(*keys, _HOME)).match
+    is_pooled = is_flooded | from_flood
+
+    due = sliced.where(hot.match & F.isnotnull(SLICE))
+    pooled = _combined(due.where(is_pooled), [*keys, SLICE, position], aggregates)
+    for_every_lane = _stacked(pooled, _carried(due, keys, aggregates)).withColumn(
+        _LANE, F.explode(F.sequence(F.lit(0), flooded.lanes - 1))
+    )
+    homed = _sliced(rows.drop(*aggregates), hot.match, position, {})
+    dealt = _dealt_out(homed.where(is_flooded), flooded.lanes)
+    opened = _stacked(sliced.where(~is_pooled).withColumn(_LANE, F.lit(0)), dealt, for_every_lane)
+    return _at_home(_windowed(opened, [*keys, SLICE, _LANE], position, aggregates))
 
 
 def running_over_points(
@@ -101,20 +115,9 @@ def running_over_points(
 
     is_sliced = F.lit(True) if hot is None else hot.match
     sliced = _sliced(values, is_sliced, position, aggregates)
-    in_slices = sliced.where(is_sliced & F.col(_SLICE).isNotNull())
-    earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = _combined(in_slices, [*keys, _SLICE], aggregates).withColumns(
-        {name: aggregate.fn(F.col(name)).over(earlier) for name, aggregate in aggregates.items()}
-    )
-    # A carried row has no position, so it sorts first in its slice, and no home, so it is dropped.
-    opened = sliced.unionByName(carried, allowMissingColumns=True)
-    scanned = _windowed(opened, [*keys, _SLICE], position, aggregates)
-    return scanned.where(F.col(_HOME).eqNullSafe(F.col(_SLICE))).drop(_SLICE, _HOME)
-
-
-def by_name(aggregates: Mapping[str, Running]) -> dict[str, Running]:
-    """The same aggregates, for rows that already hold each value in a column of its name."""
-    return {name: aggregate._replace(value=F.col(name)) for name, aggregate in aggregates.items()}
+    due = sliced.where(is_sliced & F.isnotnull(SLICE))
+    opened = _stacked(sliced, _carried(due, keys, aggregates))
+    return _at_home(_windowed(opened, [*keys, SLICE], position, aggregates))
 
 
 def _sliced(
@@ -123,21 +126,49 @@ def _sliced(
     """Put each row in its home slice, and each lagged value in the slice where it comes due."""
 
     def slice_after(lag: int) -> Column:
-        return F.when(is_sliced, F.shiftright(F.try_add(position, F.lit(lag)), SLICE_BITS))
+        due = F.try_add(position, F.lit(lag)) if lag else F.col(position)
+        return F.when(is_sliced, F.shiftright(due, SLICE_BITS))
 
     homed = values.withColumn(_HOME, slice_after(0))
-    lags = {aggregate.lag for aggregate in aggregates.values()}
-    if lags == {0}:
-        return homed.withColumn(_SLICE, F.col(_HOME))
-    slices = F.when(is_sliced, F.array_distinct(F.array(*map(slice_after, sorted(lags | {0})))))
-    return homed.withColumn(_SLICE, F.explode_outer(slices)).withColumns(
+    lags = sorted({0} | {aggregate.lag for aggregate in aggregates.values()})
+    if lags == [0]:
+        return homed.withColumn(SLICE, F.col(_HOME))
+    slices = F.when(is_sliced, F.array_distinct(F.array(*map(slice_after, lags))))
+    return homed.withColumn(SLICE, F.explode_outer(slices)).withColumns(
         {
-            name: F.when(F.col(_SLICE).eqNullSafe(slice_after(aggregate.lag)), F.col(name))
+            name: F.when(F.col(SLICE).eqNullSafe(slice_after(aggregate.lag)), F.col(name))
             for name, aggregate in aggregates.items()
         }
     )
 
 
+def _carried(due: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Running]) -> DataFrame:
+    """Per slice, one row that sums up all earlier ones. It has no position, so it sorts first."""
+    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    return _combined(due, [*keys, SLICE], aggregates).withColumns(
+        {name: aggregate.fn(F.col(name)).over(earlier) for name, aggregate in aggregates.items()}
+    )
+
+
+def _dealt_out(rows: DataFrame, lanes: Column) -> DataFrame:
+    """Give rows their lanes in turn, since no hash can tell copies apart.
+
+    The sort makes a task that is run again deal the same rows to the same lanes.
+    """
+    turn = F.monotonically_increasing_id() + F.spark_partition_id()
+    return rows.sortWithinPartitions(*rows.columns).withColumn(_LANE, (turn % lanes).cast("int"))
+
+
+def _stacked(first: DataFrame, *others: DataFrame) -> DataFrame:
+    for other in others:
+        first = first.unionByName(other, allowMissingColumns=True)
+    return first
+
+
+def _at_home(scanned: DataFrame) -> DataFrame:
+    return scanned.where(F.col(_HOME).eqNullSafe(F.col(SLICE))).drop(SLICE, _HOME, _LANE)
+
+
 def _with_values(rows: DataFrame, aggregates: Mapping[str, Running]) -> DataFrame:
     return rows.withColumns({name: aggregate.value for name, aggregate in aggregates.items()})
 

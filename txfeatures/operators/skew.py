@@ -1,11 +1,14 @@
 """Finding the keys that would overload one task, and joining without shuffling them."""
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txfeatures.operators.bounded import MAX_BROADCAST_ROWS
 from txfeatures.session import shuffle_partitions
 
 MIN_HOT_ROWS_SETTING = "spark.txfeatures.minHotKeyRows"
@@ -14,17 +17,20 @@ DEFAULT_MIN_HOT_ROWS = 50_000
 # How many rows of the smallest hot key the sample should hold: enough to size it within 10%.
 _SAMPLED_ROWS_PER_HOT_KEY = 500
 
+# Lanes are much smaller than a shuffle partition, so that hashing spreads them evenly.
+_LANES_PER_PARTITION = 8
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the hot values of some key columns.
+    """The hashes of the hot values of some key columns, each with the lanes that its rows fill.
 
     The list only chooses between two exact ways to treat a key. A missed key or a colliding hash
     costs time and never changes a result.
     """
 
     keys: tuple[str, ...]
-    hashes: tuple[int, ...] = ()
+    hashes: Mapping[int, int]
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -34,6 +40,15 @@ class HotKeys:
         """True for the rows of a hot key, false for all others, never null."""
         return F.xxhash64(*self.keys).isin(list(self.hashes))
 
+    @property
+    def lanes(self) -> Column:
+        """Into how many parts to cut a row's key; 1 unless it is hot."""
+        alike = defaultdict(list)
+        for value, lanes in self.hashes.items():
+            alike[lanes].append(value)
+        cases = (F.when(F.xxhash64(*self.keys).isin(values), n) for n, values in alike.items())
+        return F.coalesce(*cases, F.lit(1))
+
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> HotKeys:
     """The keys that alone hold more rows than an average shuffle partition.
@@ -41,20 +56,20 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None =
     There cannot be more of them than there are partitions, which bounds the list. They are found
     in a sample of the key columns. A caller that knows ``row_count`` spares small inputs that pass.
     """
-    return find_hot_groups(rows, keys, [], row_count)[0]
+    return find_hot_levels(rows, [keys], row_count)[0]
 
 
-def find_hot_groups(
-    rows: DataFrame, keys: Sequence[str], splits: Sequence[Column], row_count: int | None = None
+def find_hot_levels(
+    rows: DataFrame, levels: Sequence[Sequence[str]], row_count: int | None = None
 ) -> list[HotKeys]:
-    """The hot keys, then those that keep a hot part when split by each of ``splits`` in turn."""
-    levels: list[set[int]] = [set() for _ in range(len(splits) + 1)]
+    """``find_hot_keys`` in one pass for several lists of keys, each finer than the one before."""
+    found: list[dict[int, int]] = [{} for _ in levels]
     min_rows = _min_hot_rows(rows.sparkSession)
     if row_count is None or row_count >= min_rows:
         partitions = shuffle_partitions(rows.sparkSession)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
-        parts = (split.alias(f"part_{index}") for index, split in enumerate(splits))
-        sample = rows.select(F.xxhash64(*keys).alias("key"), *parts).sample(fraction, seed=0)
+        hashes = (F.xxhash64(*keys).alias(f"level_{index}") for index, keys in enumerate(levels))
+        sample = rows.select(*levels[-1]).sample(fraction, seed=0).select(*hashes)
         largest = (
             sample.rollup(*sample.columns)
             .agg(F.count("*").alias("size"), F.bit_count(F.grouping_id()).alias("rolled_up"))
@@ -63,10 +78,13 @@ def find_hot_groups(
             .take(partitions * len(levels) + 1)
         )
         # The largest group of all is the whole sample.
+        average = largest[0].size / partitions if largest else 0
+        lane_size = max(average / _LANES_PER_PARTITION, min_rows * fraction / 2)
         for group in largest[1:]:
-            if group.size * partitions >= largest[0].size:
-                levels[len(splits) - group.rolled_up].add(group.key)
-    return [HotKeys(tuple(keys), tuple(sorted(hashes))) for hashes in levels]
+            if group.size >= average:
+                level = len(levels) - 1 - group.rolled_up
+                found[level][group[level]] = 2 ** math.ceil(math.log2(group.size / lane_size))
+    return [HotKeys(tuple(keys), hashes) for keys, hashes in zip(levels, found)]
 
 
 def _min_hot_rows(spark: SparkSession) -> int:
@@ -92,6 +110,15 @@ def lookup_join(
     return join_apart(rows.where(~hot.match), rows.where(hot.match), table, hot, how)
 
 
+def lookup_stored(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``lookup_join`` for a stored table of narrow rows, which is broadcast whole if it is small."""
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return lookup_join(rows, table, keys, how)
+
+
 def join_apart(
     ordinary: DataFrame, heavy: DataFrame, table: DataFrame, hot: HotKeys, how: str
 ) -> DataFrame:

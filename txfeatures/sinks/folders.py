@@ -1,5 +1,6 @@
 """Snappy Parquet in date, hour and minute folders."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -8,12 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructType
 
+from txfeatures.functions.buckets import UNKNOWN
 from txfeatures.functions.clock import LOCAL_OFFSET
 from txfeatures.schemas import struct
+from txfeatures.session import shuffle_partitions
 
 DEPTHS = ("day", "hour", "minute")
 FOLDERS = struct(dt=StringType(), hh=StringType(), mm=StringType())
 
+# How many tasks share the writing of one folder of each depth, whatever its size.
+WRITERS_PER_FOLDER = {"day": 16, "hour": 4, "minute": 1}
+
 Writer = TypeVar("Writer", DataFrameWriter, DataStreamWriter)
 
 
@@ -49,14 +55,26 @@ class FileLayout:
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Prepare rows with a ``bucket`` for a batch write: few files, and large folders split."""
-        return split_bucket(rows).hint("rebalance", *self.folders)
+        return gathered(split_bucket(rows), self.folders, WRITERS_PER_FOLDER[self.depth])
+
+
+def gathered(rows: DataFrame, folders: Sequence[str], writers: int) -> DataFrame:
+    """Bring each folder's rows to ``writers`` tasks, which Spark splits further if they are large.
+
+    Without this every task would write a file to every folder. A session with no more tasks than
+    ``writers`` is spared the shuffle, because it could not lower the number of files.
+    """
+    if shuffle_partitions(rows.sparkSession) <= writers:
+        return rows
+    shared_out = rows.withColumn("_writer", F.spark_partition_id() % writers)
+    return shared_out.hint("rebalance", *folders, "_writer").drop("_writer")
 
 
 def split_bucket(rows: DataFrame) -> DataFrame:
-    """Replace the ``bucket`` column by its three parts."""
-    parts = F.split("bucket", "/")
-    named = {name: F.get(parts, index) for index, name in enumerate(FOLDERS.names)}
-    return rows.withColumns(named).drop("bucket")
+    """Replace the ``bucket`` column by its three parts. An unknown one has no hour and minute."""
+    known = F.nullif(F.col("bucket"), F.lit(UNKNOWN))
+    parts = (F.substring("bucket", 1, 10), F.substring(known, 12, 2), F.substring(known, 15, 2))
+    return rows.withColumns(dict(zip(FOLDERS.names, parts))).drop("bucket")
 
 
 def write_folders(rows: DataFrame, root: str, dataset: str, layout: FileLayout) -> str:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from txfeatures.sinks.folders import WRITERS_PER_FOLDER, gathered
+
 
 def save_named(rows: DataFrame, root: str, name: str) -> DataFrame:
     """Store rows as the catalog table ``name``, with its files in ``root/name``, and read it."""
@@ -11,5 +13,5 @@ def save_named(rows: DataFrame, root: str, name: str) -> DataFrame:
 
 def replace_days(rows: DataFrame, path: str) -> None:
     """Write rows into ``event_day`` folders, replacing those days and leaving all others."""
-    writer = rows.hint("rebalance", "event_day").write.partitionBy("event_day")
+    writer = gathered(rows, ["event_day"], WRITERS_PER_FOLDER["day"]).write.partitionBy("event_day")
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
