@@ -17,13 +17,14 @@ from tests.making import (
     rows_of,
     transaction,
 )
-from txfeatures.audits.archive import preview
+from txfeatures.audits.archive import completeness, preview
 from txfeatures.functions.buckets import bucket_of
 from txfeatures.functions.clock import DAY, MINUTE
-from txfeatures.jobs.upkeep import compact, write_clean_archive
-from txfeatures.schemas import ARCHIVE, TRANSACTION, USER
+from txfeatures.jobs.upkeep import compact, restore_missing, write_clean_archive
+from txfeatures.schemas import ARCHIVE, RECORD, TRANSACTION, USER
 from txfeatures.sinks.folders import DEPTHS, FileLayout, read_folders
 from txfeatures.sources.archive import read_archive, scan_buckets
+from txfeatures.sources.tables import read_parquet
 from txfeatures.streaming.dedupe import start_dedupe
 from txfeatures.streaming.files import (
     read_quarantine,
@@ -153,6 +154,21 @@ def test_a_rerun_replaces_the_clean_archive_and_nothing_beside_it(spark, out):
     assert Path(out, "notes.txt").exists()
 
 
+def test_a_repair_adds_only_what_is_missing_and_keeps_what_has_since_expired(spark, feed, out):
+    archive = archive_of(spark, [(1, 5), (1, 5), (3, 5)])
+    feed.send(*[transaction(1, 5)] * 3, transaction(2, 5))
+    restore_missing(read_parquet(spark, feed.path, RECORD), TRANSACTIONS, archive, out)
+
+    feed.send(transaction(2, 5), transaction(2, 5), at=T0 + MINUTE)
+    records = read_parquet(spark, feed.path, RECORD)
+    first, second = "2025-01-01/05/30", "2025-01-01/05/31"
+    for retained in (records.where("record_offset > 3"), records):
+        restored = restore_missing(retained, TRANSACTIONS, archive, out)
+        assert rows_of(restored, USER, "bucket") == [(1, first), (2, first), *[(2, second)] * 2]
+    whole = archive.unionByName(read_archive(spark, f"{out}/restored"))
+    assert rows_of(completeness(records, TRANSACTIONS, whole)) == [(first, 4, 0), (second, 2, 0)]
+
+
 @pytest.mark.parametrize("size", [3, 9])
 def test_a_preview_shows_real_rows_the_size_and_the_schema(spark, caplog, size):
     archive = archive_of(spark, [(user, user) for user in range(size)])

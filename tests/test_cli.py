@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, run_sql
 from tests.making import rows_of
 from txfeatures.audits.counts import stored_per_user
 from txfeatures.cli import main
@@ -108,6 +108,16 @@ def test_upkeep_and_backfills_work_on_each_others_output(spark, call, data, out)
     assert published == read_archive(spark, f"{out}/tidy/clean").count() < backfilled.count()
 
 
+def test_a_repaired_archive_is_queried_as_one_with_the_original(spark, call, data, out):
+    call("repair --topic @txn_topic --registry @schema_versions --archive @txn_archive --output +r")
+    parts = [f"{data}/txn_archive.parquet", f"{out}/r/restored"]
+    call("backfill --history +history --depth day --archive", *parts)
+    statement = "SELECT (SELECT count(*) FROM transactions) AS a, (SELECT count(*) FROM history) AS h"
+    main(["sql", statement, "--archive", *parts, f"--history={out}/history", f"--output={out}/n"])
+    size = read_archive(spark, parts[0]).count() + run_sql(archive_sql.ARCHIVE_REPAIR, data).num_rows
+    assert rows_of(spark.read.parquet(f"{out}/n")) == [(size, size)]
+
+
 def test_output_inside_the_archive_is_refused(call, capsys):
     with pytest.raises(SystemExit):
         call("compact --archive +root/compacted --output +root")

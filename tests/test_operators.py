@@ -14,6 +14,7 @@ from txfeatures.operators.bounded import broadcast_if_small, collect_small
 from txfeatures.operators.gaps import missing_ranges
 from txfeatures.operators.graph import connected_components, page_rank
 from txfeatures.operators.quantiles import exact_percentiles
+from txfeatures.operators.repeat import repeated
 from txfeatures.operators.running import (
     SLICE_BITS,
     Skew,
@@ -159,6 +160,13 @@ def test_percentiles_are_values_at_exact_ranks(spark):
     assert rows_of(found) == [expected, (2, 1, 8, 8, 8, 8)]
 
 
+def test_many_copies_of_a_row_are_made_by_many_tasks(spark):
+    rows = spark.createDataFrame([(1, 0), (2, 1), (3, 10), (4, 1001)], "key int, times long")
+    copies = repeated(rows, "times", piece=10).withColumn("task", F.spark_partition_id())
+    made = copies.groupBy("key").agg(F.count("*"), F.count_distinct("task"))
+    assert sorted(map(tuple, made.collect())) == [(2, 1, 1), (3, 10, 1), (4, 1001, 8)]
+
+
 def test_sizes_are_checked_before_collecting_or_broadcasting(spark):
     rows = spark.range(4)
     assert len(collect_small(rows, "rows", limit=4)) == 4

@@ -1,5 +1,8 @@
 """Decoding and encoding. The values are made up, and many are corrupted on purpose."""
 
+import io
+import json
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -21,6 +24,7 @@ from txfeatures import schemas
 from txfeatures.functions.values import padded_key
 from txfeatures.jobs.versions import read_versions, write_versions
 from txfeatures.operators.records import decode, encode, undecodable
+from txfeatures.sources import registry as registry_module
 from txfeatures.sources.registry import SchemaVersion, Subject, load_subject, record_fields
 
 EVERY_TYPE = {
@@ -114,6 +118,20 @@ def test_the_registry_orders_versions_and_knows_its_limits(spark):
             record_fields(record_schema([{"name": "x", "type": kind}]))
 
 
+def test_a_subject_can_be_fetched_from_a_registry_service(monkeypatch):
+    # The address and the answers are made up, and nothing is connected to.
+    listing = "http://registry.invalid/subjects/transactions-value/versions"
+    answers = {listing: [3, 1, 2]} | {
+        f"{listing}/{number}": {"id": schema_id, "version": number, "schema": text}
+        for schema_id, subject, number, text in REGISTRY
+        if subject == TRANSACTIONS.name
+    }
+    monkeypatch.setattr(
+        registry_module, "urlopen", lambda url, timeout: io.StringIO(json.dumps(answers[url]))
+    )
+    assert registry_module.fetch_subject("http://registry.invalid/", "transactions") == TRANSACTIONS
+
+
 def test_old_versions_are_widened_and_defaulted_but_a_written_null_stays(spark, out):
     note = {"name": "note", "type": ["string", "null"], "default": "none"}
     subject = subject_of(

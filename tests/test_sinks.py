@@ -1,3 +1,4 @@
+import zlib
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +11,7 @@ from txfeatures.sinks import keyed
 from txfeatures.sinks.commits import CommitFolders
 from txfeatures.sinks.folders import DEPTHS, WRITERS_PER_FOLDER, FileLayout, write_folders
 from txfeatures.sinks.store import RedisStore, TableStore
+from txfeatures.sinks.tables import save_named
 from txfeatures.sources.topics import KAFKA_COLUMNS, FolderTopic, from_kafka, open_topic, to_kafka
 from txfeatures.workspace import materialize, shared_folder
 
@@ -121,6 +123,16 @@ def test_a_kafka_address_becomes_connector_options(spark):
     assert topic.write_options == {"topic": "made", "kafka.enable.idempotence": "true", **shared}
 
 
+def test_records_can_be_placed_by_the_checksum_of_their_key(spark):
+    # The broker's name is made up, and nothing connects to it.
+    topic = open_topic(spark, "kafka://broker.invalid:9092?partitions=4", "made")
+    assert "partitions" not in topic.write_options
+    keys = [b"%02d" % user for user in range(20)]
+    records = frame(spark, [(key, b"v", "t", 1, 2, 3) for key in keys], RECORD)
+    placed = rows_of(to_kafka(records, topic.partitions), "key", "partition")
+    assert placed == [(key, zlib.crc32(key) % 4) for key in keys]
+
+
 def test_kafka_columns_are_renamed_both_ways(spark):
     records = frame(spark, [(b"k", b"v", "t", 1, 2, 3)], RECORD)
     messages = records.toDF(*KAFKA_COLUMNS).withColumn("timestampType", F.lit(0))
@@ -128,6 +140,12 @@ def test_kafka_columns_are_renamed_both_ways(spark):
     assert to_kafka(records).first().asDict() == {"key": b"k", "value": b"v"}
 
 
+def test_a_named_table_is_replaced_without_disturbing_its_readers(spark, out):
+    earlier = save_named(spark.range(2), out, "made_numbers")
+    save_named(spark.range(5), out, "made_numbers")
+    assert (earlier.count(), spark.table("made_numbers").count()) == (2, 5)
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     (file,) = materialize(spark.range(0, 3, 1, 1), "numbers").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

@@ -1,12 +1,13 @@
 """Is the archive complete, free of duplicates and made of sensible values?"""
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txfeatures.functions.buckets import bucket_at, bucket_of, bucket_start, folder_day_of
-from txfeatures.functions.clock import MINUTE, floor_div, local_day
+from txfeatures.functions.clock import DAY, HOUR, MINUTE, floor_div, local_day
 from txfeatures.functions.values import is_finite, matches
 from txfeatures.operators.gaps import missing_ranges
 from txfeatures.operators.records import decode
@@ -18,6 +19,8 @@ log = logging.getLogger(__name__)
 # The start of the year 2000. Earlier times are zeros, or seconds mistaken for milliseconds.
 EARLIEST_PLAUSIBLE_MILLIS = 946_684_800_000
 
+RESEND_LIMITS = (0, MINUTE, 10 * MINUTE, HOUR, DAY, 2 * DAY)
+
 
 def preview(archive: DataFrame, rows: int = 5) -> DataFrame:
     """A few rows, each with the archive's ``total_rows``. The schema goes to the log."""
@@ -47,7 +50,16 @@ def quality(archive: DataFrame) -> DataFrame:
 
 
 def completeness(records: DataFrame, subject: Subject, archive: DataFrame) -> DataFrame:
-    """Per bucket, the topic's records and how many of them the archive lacks.
+    """Per bucket, the topic's records and how many of them the archive lacks."""
+    return (
+        shortfalls(records, subject, archive)
+        .groupBy("bucket")
+        .agg(F.sum("sent").alias("topic_records"), F.sum("missing").alias("missing_records"))
+    )
+
+
+def shortfalls(records: DataFrame, subject: Subject, archive: DataFrame) -> DataFrame:
+    """Per bucket and transaction, how often it was ``sent`` and how often it is ``missing``.
 
     Equal transactions are counted on both sides and the counts compared, so three records against
     two rows leave one missing. Only archive rows within the topic's span of buckets are shuffled.
@@ -68,11 +80,33 @@ def completeness(records: DataFrame, subject: Subject, archive: DataFrame) -> Da
         .agg(F.count_if("on_topic").alias("sent"), F.count_if(~F.col("on_topic")).alias("kept"))
     )
     missing = F.greatest(F.col("sent") - F.col("kept"), F.lit(0))
-    return (
-        sides.where(F.col("sent") > 0)
-        .groupBy("bucket")
-        .agg(F.sum("sent").alias("topic_records"), F.sum(missing).alias("missing_records"))
+    return sides.where(F.col("sent") > 0).withColumn("missing", missing).drop("kept")
+
+
+def resend_delays(archive: DataFrame, limits: Sequence[int] = RESEND_LIMITS) -> DataFrame:
+    """For each limit, the resent copies that arrived within it of their original and beyond it.
+
+    This tells how long a deduplicating stream must remember. Arrivals are known to the minute, and
+    rows whose folder names none are left out.
+    """
+    arrived = bucket_start(F.col("bucket")).alias("arrived")
+    arrivals = (
+        archive.groupBy(*TRANSACTION.names, bucket_of(F.col("source_file")).alias("bucket"))
+        .agg(F.count("*").alias("rows"))
+        .select(*TRANSACTION.names, arrived, "rows")
+    )
+    delay = F.col("arrived") - F.min("arrived").over(Window.partitionBy(*TRANSACTION.names))
+    delayed = arrivals.select("rows", delay.alias("delay"))
+    copies = F.col("rows") - (F.col("delay") == 0).cast("int")
+    outcomes = (
+        F.struct(
+            F.lit(limit).cast("long").alias("limit_millis"),
+            F.zeroifnull(F.sum(F.when(F.col("delay") <= limit, copies))).alias("copies_within"),
+            F.zeroifnull(F.sum(F.when(F.col("delay") > limit, copies))).alias("copies_beyond"),
+        )
+        for limit in limits
     )
+    return delayed.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
 def lateness(archive: DataFrame) -> DataFrame:

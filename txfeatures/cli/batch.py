@@ -13,9 +13,11 @@ from txfeatures.cli.options import Args, command, deliver, layout_of, optional,
 from txfeatures.jobs import backfill as backfills
 from txfeatures.jobs import upkeep
 from txfeatures.plans.catalog import PLANS
+from txfeatures.schemas import TRANSACTIONS_TOPIC
 from txfeatures.sinks.history import STREAM, HistoryFolders, HistoryTable
 from txfeatures.sinks.tables import save_named
 from txfeatures.sources.archive import read_archive
+from txfeatures.sources.topics import open_topic
 
 _NEW_ROOT = required("--output", "a root folder apart from the archive")
 _RESULT = optional("--output", "write the result to this new folder instead of showing it")
@@ -35,9 +37,9 @@ def _day(flag: str, about: str) -> options.Option:
 
 
 def _archive_apart_from(spark: SparkSession, args: Args, output: str) -> DataFrame:
-    if fs.overlaps(spark, args.archive, output):
+    if any(fs.overlaps(spark, part, output) for part in args.archive):
         args.refuse(f"{output} overlaps the archive")
-    return read_archive(spark, args.archive)
+    return read_archive(spark, *args.archive)
 
 
 @command(options.ARCHIVE, options.HISTORY, *options.LAYOUT)
@@ -50,7 +52,8 @@ def backfill(spark: SparkSession, args: Args) -> None:
 @command(options.ARCHIVE, options.HISTORY)
 def merge(spark: SparkSession, args: Args) -> None:
     """Merge a full backfill into the history table, which starts out as the streamed facts."""
-    archive, table = _archive_apart_from(spark, args, args.history), HistoryTable(spark, args.history)
+    archive = _archive_apart_from(spark, args, args.history)
+    table = HistoryTable(spark, args.history)
     if table.read().isEmpty():
         table.store(HistoryFolders(spark, args.history).streamed(), STREAM)
     backfills.merge_backfill(archive, table)
@@ -71,7 +74,8 @@ def backfill_days(spark: SparkSession, args: Args) -> None:
 @command(options.ARCHIVE, options.HISTORY, _day("--day", "the archive's new day folder"), _RESULT)
 def backfill_new_day(spark: SparkSession, args: Args) -> None:
     """Add one day of archive files to the history table and list the entries that changed."""
-    archive, table = _archive_apart_from(spark, args, args.history), HistoryTable(spark, args.history)
+    archive = _archive_apart_from(spark, args, args.history)
+    table = HistoryTable(spark, args.history)
     deliver(backfills.backfill_new_day(archive, table, args.day), args.output)
 
 
@@ -91,6 +95,28 @@ def dedupe(spark: SparkSession, args: Args) -> None:
     upkeep.write_clean_archive(_archive_apart_from(spark, args, args.output), args.output)
 
 
+@command(options.TOPIC, options.REGISTRY, options.ARCHIVE, _NEW_ROOT)
+def repair(spark: SparkSession, args: Args) -> None:
+    """Save the transactions that are on the topic but not in the archive, before they expire."""
+    records = open_topic(spark, args.topic, TRANSACTIONS_TOPIC).read()
+    archive = _archive_apart_from(spark, args, args.output)
+    upkeep.restore_missing(records, options.subject_of(spark, args), archive, args.output)
+
+
+@command(
+    optional("statement", "a query on the views transactions and history"),
+    options.ARCHIVE,
+    optional("--history", "the root folder of the history"),
+    _RESULT,
+)
+def sql(spark: SparkSession, args: Args) -> None:
+    """Query the archive and the history with Spark SQL."""
+    read_archive(spark, *args.archive).createOrReplaceTempView("transactions")
+    if args.history:
+        HistoryFolders(spark, args.history).read().createOrReplaceTempView("history")
+    deliver(spark.sql(args.statement), args.output)
+
+
 @command(
     options.ARCHIVE,
     required("--tables", "the folder that holds the files of named tables"),
@@ -141,6 +167,8 @@ COMMANDS = (
     backfill_new_day,
     compact,
     dedupe,
+    repair,
+    sql,
     audit_duplicates,
     plan,
 )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txfeatures import schemas
 from txfeatures.sinks.folders import DEPTHS, FileLayout
-from txfeatures.sources.registry import Subject, load_subject
+from txfeatures.sources.registry import Subject, fetch_subject, load_subject
 from txfeatures.sources.tables import read_parquet
 
 Args = argparse.Namespace
@@ -54,9 +54,12 @@ def one_of(*choices: Option) -> Option:
 TOPIC_ADDRESS = "a folder or kafka://host:port[/topic][?option=value]"
 STORE_ADDRESS = "a folder or redis://host:port"
 
-REGISTRY = required("--registry", "the Parquet table of registered schemas")
+TOPIC = required("--topic", f"the transactions topic: {TOPIC_ADDRESS}")
+REGISTRY = required("--registry", "the registered schemas: a Parquet table or http://host:port")
 CHECKPOINT = required("--checkpoint", "the job's own folder for its position and state")
-ARCHIVE = required("--archive", "the archive: time folders or a table with source_file")
+ARCHIVE = required(
+    "--archive", "the archive's parts: time folders or tables with source_file", nargs="+"
+)
 HISTORY = required("--history", "the root folder of the history")
 HISTORY_TOPIC = required("--history-topic", f"the history topic: {TOPIC_ADDRESS}")
 LAYOUT = (
@@ -70,6 +73,8 @@ def layout_of(args: Args) -> FileLayout:
 
 
 def subject_of(spark: SparkSession, args: Args, topic: str = schemas.TRANSACTIONS_TOPIC) -> Subject:
+    if args.registry.startswith(("http://", "https://")):
+        return fetch_subject(args.registry, topic)
     return load_subject(read_parquet(spark, args.registry, schemas.SCHEMA_VERSION), topic)
 
 

@@ -33,10 +33,11 @@ def _schedule(every: str) -> tuple[options.Option, ...]:
     )
 
 
-_PROMPTLY = _schedule("1 second")
+_PROMPT = "1 second"
+_PROMPTLY = _schedule(_PROMPT)
 _ROTATING = _schedule(files.ROTATION_INTERVAL)
 _SOURCE = (
-    required("--topic", f"the transactions topic: {options.TOPIC_ADDRESS}"),
+    options.TOPIC,
     options.REGISTRY,
     optional(
         "--take-over",
@@ -79,7 +80,8 @@ def _quarantine(source: tuple[DataFrame, Subject], args: Args, run: Run) -> Stre
 
 @command(
     required("--submissions", "the Parquet file or growing folder of submissions"),
-    *_SOURCE[:2],
+    options.TOPIC,
+    options.REGISTRY,
     one_of(
         optional("--rejected", "the folder for invalid submissions"),
         optional("--strict", "fail on an invalid submission", action="store_true"),
@@ -195,12 +197,14 @@ def history_files(spark: SparkSession, args: Args) -> None:
     _QUARANTINE,
     *options.LAYOUT,
     *_ROTATING,
+    optional("--live-every", "--every for the live count (default: %(default)s)", default=_PROMPT),
 )
 def consumers(spark: SparkSession, args: Args) -> None:
     """Run the archive, the live count and the history side by side."""
     source, run, layout = _source(spark, args), _run(args), layout_of(args)
     folders, store = HistoryFolders(spark, args.history, layout), open_store(spark, args.store)
-    with Consumers(*source, args.archive, folders, store, run, layout) as running:
+    live_every = None if args.once else args.live_every
+    with Consumers(*source, args.archive, folders, store, run, layout, live_every) as running:
         wait_for(*running.start(), _quarantine(source, args, run))
 
 
@@ -228,7 +232,7 @@ def replay(spark: SparkSession, args: Args) -> None:
     """Backfill as a stream: publish the counts of the whole archive to the history topic."""
     topic = open_topic(spark, args.history_topic, schemas.HISTORY_TOPIC)
     sink = publish_to(topic, subject_of(spark, args, schemas.HISTORY_TOPIC))
-    replay_archive(read_archive(spark, args.archive), sink, args.checkpoint, args.batches)
+    replay_archive(read_archive(spark, *args.archive), sink, args.checkpoint, args.batches)
 
 
 COMMANDS = (

@@ -16,6 +16,7 @@ from txfeatures.operators.running import (
 )
 from txfeatures.operators.skew import find_hot_keys
 from txfeatures.schemas import MILLIS, USER, USER_TIME
+from txfeatures.workspace import materialize
 
 TRAILING_WINDOWS = {"count_1h": HOUR, "count_24h": DAY, "count_7d": 7 * DAY}
 
@@ -70,4 +71,8 @@ def counterpart_novelty(transactions: DataFrame) -> DataFrame:
         (F.col("pair_count") == F.col("count")).alias("is_new"),
     )
     met = {"counterpart_count": total(F.col("is_new").cast("int"))}
-    return running_over_rows(flagged, [USER], MILLIS, met, find_skew(transactions, [USER], MILLIS))
+    skew = find_skew(transactions, [USER], MILLIS)
+    if skew.hot:
+        # Splitting a user reads the rows more than once, which must not repeat the first window.
+        flagged = materialize(flagged, "dealings")
+    return running_over_rows(flagged, [USER], MILLIS, met, skew)

@@ -3,8 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txfeatures.operators.running import Skew, find_skew, running_over_rows, total
-from txfeatures.schemas import COUNT, MILLIS, USER
+from txfeatures.operators.running import (
+    Skew,
+    find_skew,
+    greatest,
+    running_over_points,
+    running_over_rows,
+    total,
+)
+from txfeatures.operators.skew import find_hot_keys
+from txfeatures.schemas import COUNT, MILLIS, USER, USER_TIME
 
 # Earlier than any transaction: the place of a row that stands for all a user's earlier ones.
 BEGINNING_OF_TIME = -(2**63)
@@ -42,3 +50,21 @@ def running_counts(
     weight = F.coalesce(_OPENING, F.lit(1))
     counted = running_over_rows(rows, [USER], MILLIS, {COUNT: total(weight)}, skew)
     return counted.where(F.col(_OPENING).isNull()).drop(_OPENING)
+
+
+def count_intervals(transactions: DataFrame) -> DataFrame:
+    """Each count that a user has had, from ``valid_from_millis`` until ``valid_to_millis``.
+
+    The end is exclusive, and null for the present count. Everybody's count at any one moment is
+    then a plain filter.
+    """
+    ended = {COUNT: total(F.col("count"), lag=1), "began": greatest(F.col(MILLIS), lag=1)}
+    points, hot = transactions.groupBy(*USER_TIME).count(), find_hot_keys(transactions, [USER])
+    past = running_over_points(points, [USER], MILLIS, ended, hot).where(F.isnotnull("began"))
+    present = transactions.groupBy(USER).agg(F.max(MILLIS).alias("began"), F.count("*").alias(COUNT))
+    return past.unionByName(present, allowMissingColumns=True).select(
+        USER,
+        F.col("began").alias("valid_from_millis"),
+        F.col(MILLIS).alias("valid_to_millis"),
+        COUNT,
+    )

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txfeatures.functions.buckets import bucket_of, bucket_start
 from txfeatures.functions.clock import DAY
 from txfeatures.operators.asof import as_of
 from txfeatures.operators.running import greatest, total
 from txfeatures.schemas import COUNT, MILLIS, USER
+from txfeatures.workspace import materialize
 
 REQUEST_MILLIS = "request_timestamp_millis"
 
@@ -44,3 +46,22 @@ def with_recent_activity(requests: DataFrame, transactions: DataFrame) -> DataFr
         (F.zeroifnull(COUNT) - F.zeroifnull("expired")).alias("count_24h"),
         F.try_subtract(REQUEST_MILLIS, "last").alias("millis_since_last"),
     )
+
+
+def with_leaked_count(requests: DataFrame, archive: DataFrame) -> DataFrame:
+    """Each distinct request with its true count, and the part of it that had not arrived yet.
+
+    A backfill counts a late transaction from the time it was made, but the live count could not.
+    Training on ``leaked_count`` teaches a model what it will not know when it serves. A row is
+    taken to arrive as its bucket's minute begins, or at once if it has no bucket.
+    """
+    time, moment = F.col(MILLIS), F.col(REQUEST_MILLIS)
+    located = archive.select(USER, time, bucket_of(F.col("source_file")).alias("bucket"))
+    known_from = F.greatest(time, bucket_start(F.col("bucket"))).alias("known_from")
+    timed = materialize(located.select(USER, time, known_from), "arrivals")
+    moments = F.array_distinct(F.array(time, "known_from"))
+    made, known = ((moment == F.col(name)).cast("int") for name in (MILLIS, "known_from"))
+    counts = {COUNT: total(made), "leaked_count": total(made - known)}
+    facts = timed.withColumn(REQUEST_MILLIS, F.explode(moments))
+    counted = as_of(requests.distinct(), facts, [USER], REQUEST_MILLIS, counts)
+    return counted.fillna(0, list(counts))

@@ -1,16 +1,21 @@
-"""Rewriting the archive under a new root: compacted, or without resent copies."""
+"""Keeping the archive in shape. Each job writes under a new root and leaves the archive alone."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType
 
+from txfeatures import fs
+from txfeatures.audits.archive import shortfalls
 from txfeatures.functions.buckets import bucket_of, folder_day_of
 from txfeatures.jobs.backfill import RowCounts
 from txfeatures.operators.bounded import broadcast_if_small
+from txfeatures.operators.repeat import repeated
 from txfeatures.operators.skew import find_hot_keys
 from txfeatures.schemas import ARCHIVE, TRANSACTION, USER_TIME, struct
 from txfeatures.session import shuffle_partitions
 from txfeatures.sinks.folders import FileLayout, read_folders, write_folders
+from txfeatures.sources.archive import read_archive
+from txfeatures.sources.registry import Subject
 from txfeatures.sources.tables import read_parquet
 from txfeatures.workspace import cached
 
@@ -77,3 +82,24 @@ def write_clean_archive(
     clean = without_copies(archive).withColumn("bucket", bucket_of(F.col("source_file")))
     path = write_folders(clean, root, "clean", layout)
     return read_folders(archive.sparkSession, path, CLEAN_ARCHIVE).drop("bucket")
+
+
+def restore_missing(
+    records: DataFrame,
+    subject: Subject,
+    archive: DataFrame,
+    root: str,
+    layout: FileLayout = FileLayout("day"),
+) -> DataFrame:
+    """Save the topic's transactions that the archive lacks, each in the bucket of its record.
+
+    They are added to ``root/restored``, which is returned whole and from then on is read as a
+    second part of the archive. What is there already counts as archived, so a rerun, also after a
+    stop, adds only what is still missing. Use it for records that the archiver will never write.
+    """
+    spark, path = records.sparkSession, f"{root}/restored"
+    fs.make_folder(spark, path)
+    lacking = shortfalls(records, subject, archive.unionByName(read_archive(spark, path)))
+    rows = layout.arrange(repeated(lacking.drop("sent"), "missing"))
+    layout.configure(rows.write).mode("append").parquet(path)
+    return read_folders(spark, path, TRANSACTION)

@@ -1,7 +1,7 @@
 """Behavioural segments: k-means over how much, how widely and in which direction users pay."""
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from txfeatures import fs
 from txfeatures.schemas import COUNT
+from txfeatures.session import together
 from txfeatures.workspace import cached
 
 Point = list[float]
@@ -67,8 +68,7 @@ def train(profiles: DataFrame, k: int = 5, starts: int = 4) -> Segments:
         if len(some) <= k:
             return replace(scale, centres=sorted(row.point for row in some))
         attempts = [KMeans(k=k, weightCol="count", seed=seed, tol=0.01) for seed in range(starts)]
-        with ThreadPoolExecutor(starts) as pool:
-            fits = list(pool.map(lambda attempt: attempt.fit(points), attempts))
+        fits = together(points.sparkSession, *(partial(each.fit, points) for each in attempts))
     best = min(fits, key=lambda fit: (-len(fit.clusterCenters()), fit.summary.trainingCost))
     return replace(scale, centres=sorted(centre.tolist() for centre in best.clusterCenters()))
 

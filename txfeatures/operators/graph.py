@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txfeatures.operators.skew import find_hot_keys, join_apart, lookup_join
-from txfeatures.workspace import cached, materialize
+from txfeatures.workspace import Steps, cached, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,11 +14,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     al., "Connected Components in MapReduce and Beyond", 2014), so even a long chain takes only
     logarithmically many passes, and the number of edges never grows.
     """
-    ends = edges.columns
+    ends, steps = edges.columns, Steps(edges.sparkSession, "components")
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = materialize(links.where(F.col("node") != F.col("root")).distinct(), "components")
+    links = steps.store(links.where(F.col("node") != F.col("root")).distinct())
     while not _is_forest_of_stars(links):
-        links = materialize(_contracted(links), "components")
+        links = steps.store(_contracted(links))
     return links
 
 
@@ -65,7 +65,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
         "node", "target", (F.col("weight") / F.col("outgoing")).alias("share")
     )
 
-    shared = 1 / size
+    shared, steps = 1 / size, Steps(nodes.sparkSession, "inflows")
     inflows = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
     with (
         cached(shares.where(~hot.match).repartition("node")) as ordinary,
@@ -74,8 +74,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
         for _ in range(iterations):
             passed = (shared + F.zeroifnull("inflow")) * F.col("share") * damping
             flows = join_apart(ordinary, heavy, inflows, hot, "left")
-            arrived = flows.groupBy(F.col("target").alias("node")).agg(F.sum(passed).alias("inflow"))
-            inflows = materialize(arrived, "inflows")
+            arrived = flows.groupBy("target").agg(F.sum(passed)).toDF("node", "inflow")
+            inflows = steps.store(arrived)
             shared = (1 - inflows.agg(F.zeroifnull(F.sum("inflow"))).first()[0]) / size
 
     score = shared + F.zeroifnull("inflow")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from txfeatures.audits import archive as audits
 from txfeatures.audits.topic import rolled_files
 from txfeatures.functions.buckets import bucket_of
-from txfeatures.jobs.upkeep import compact, write_clean_archive
+from txfeatures.jobs.upkeep import compact, restore_missing, write_clean_archive
 from txfeatures.plans.settings import FIRST_SCANNED_BUCKET, LAST_SCANNED_BUCKET, RECORDS_PER_FILE
 from txfeatures.schemas import COUNT, MILLIS, TRANSACTION, USER
 from txfeatures.sinks.folders import FileLayout, read_folders, write_folders
@@ -134,6 +134,18 @@ def archive_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.completeness(records, tables.subject(), archive)
 
 
+def archive_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the topic's transactions that the archive lacks, and read them back."""
+    tables, out = Tables(spark, data_dir), new_folder(spark, "repair")
+    records, archive = tables.read("txn_topic"), tables.read("txn_archive")
+    return restore_missing(records, tables.subject(), archive, out)
+
+
+def resend_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long after the original resent copies arrive, to size a deduplicator's memory."""
+    return audits.resend_delays(Tables(spark, data_dir).read("txn_archive"))
+
+
 def archive_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which earlier days each day's files reach back into, and so which need a backfill."""
     return audits.lateness(Tables(spark, data_dir).read("txn_archive"))

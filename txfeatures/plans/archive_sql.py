@@ -86,6 +86,28 @@ LEFT JOIN (SELECT *, {_COPY_NO} FROM archived) USING (bucket, {TRANSACTION_FIELD
 GROUP BY bucket
 """
 
+ARCHIVE_REPAIR = f"""
+WITH RECURSIVE {SENT}, {ARCHIVED}
+SELECT {TRANSACTION_FIELDS}, bucket FROM sent
+EXCEPT ALL
+SELECT {TRANSACTION_FIELDS}, bucket FROM archived
+"""
+
+RESEND_DELAY_REPORT = f"""
+WITH {ARCHIVED},
+copies AS (
+    SELECT arrived - min(arrived) OVER equal AS delay
+    FROM archived
+    WHERE arrived IS NOT NULL
+    WINDOW equal AS (PARTITION BY {TRANSACTION_FIELDS} ORDER BY arrived)
+    QUALIFY row_number() OVER equal > 1
+)
+SELECT limit_millis,
+       (SELECT count(*) FROM copies WHERE delay <= limit_millis) AS copies_within,
+       (SELECT count(*) FROM copies WHERE delay > limit_millis) AS copies_beyond
+FROM unnest([0, 60000, 600000, 3600000, 86400000, 172800000]::BIGINT[]) AS limits(limit_millis)
+"""
+
 ARCHIVE_LATENESS = f"""
 WITH {ARCHIVED}
 SELECT try_cast(folder_day AS DATE) AS arrival_day, event_day,
@@ -98,10 +120,7 @@ GROUP BY arrival_day, event_day
 
 ARCHIVE_SILENCES = f"""
 WITH {ARCHIVED},
-minutes AS (
-    SELECT DISTINCT epoch_ms(try_strptime(bucket, '%Y-%m-%d/%H/%M')) - 19800000 AS began
-    FROM archived
-)
+minutes AS (SELECT DISTINCT arrived AS began FROM archived)
 SELECT began + 60000 AS start_millis,
        (lead(began) OVER (ORDER BY began) - began) // 60000 - 1 AS silent_minutes
 FROM minutes

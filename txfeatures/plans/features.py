@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txfeatures.features import activity
+from txfeatures.features.counts import count_intervals
 from txfeatures.features.profiles import user_profiles
-from txfeatures.features.requests import with_recent_activity, with_stored_count
+from txfeatures.features.requests import with_leaked_count, with_recent_activity, with_stored_count
 from txfeatures.schemas import COUNT, USER
 from txfeatures.sinks.tables import save_named
 from txfeatures.sources.tables import Tables
@@ -27,6 +28,19 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_named(rows, new_folder(spark, "requests"), "request_features")
 
 
+def request_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each request's backfilled count had not arrived when it was scored."""
+    tables = Tables(spark, data_dir)
+    audited = with_leaked_count(tables.read("score_requests"), tables.read("txn_archive"))
+    return audited.select("request_id", USER, COUNT, "leaked_count")
+
+
+def history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the named table of every count with the span of time in which it held."""
+    intervals = count_intervals(Tables(spark, data_dir).read("txn_archive"))
+    return save_named(intervals, new_folder(spark, "intervals"), "history_intervals")
+
+
 def trailing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every transaction its user's counts over the last hour, day and week."""
     return activity.trailing_counts(Tables(spark, data_dir).read("txn_archive"))

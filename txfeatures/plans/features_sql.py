@@ -1,6 +1,6 @@
 """The results of the feature plans, in DuckDB's SQL."""
 
-from txfeatures.plans.shared_sql import EVENT_DAY, SO_FAR
+from txfeatures.plans.shared_sql import ARCHIVED, EVENT_DAY, SO_FAR
 
 POINT_IN_TIME_JOIN = """
 SELECT request_id, r.user_id, h.transaction_timestamp_millis AS feature_timestamp_millis,
@@ -24,6 +24,23 @@ LEFT JOIN txn_archive AS a
 GROUP BY request_id, r.user_id, is_fraud
 """
 
+REQUEST_LEAKAGE_AUDIT = f"""
+WITH {ARCHIVED}
+SELECT request_id, r.user_id, count(a.user_id) AS total_transactions_count,
+       count(*) FILTER (arrived > request_timestamp_millis) AS leaked_count
+FROM (SELECT DISTINCT * FROM score_requests) AS r
+LEFT JOIN archived AS a
+    ON a.user_id = r.user_id AND transaction_timestamp_millis <= request_timestamp_millis
+GROUP BY request_id, r.user_id
+"""
+
+HISTORY_INTERVALS = f"""
+WITH {ARCHIVED}
+SELECT user_id, transaction_timestamp_millis AS valid_from_millis,
+       lead(transaction_timestamp_millis) {SO_FAR} AS valid_to_millis, total_transactions_count
+FROM (SELECT DISTINCT user_id, transaction_timestamp_millis, total_transactions_count FROM archived)
+"""
+
 TRAILING_COUNTS = """
 SELECT user_id, transaction_timestamp_millis,
        count(*) OVER (own RANGE 3599999 PRECEDING) AS count_1h,

@@ -110,7 +110,7 @@ SO_FAR = "OVER (PARTITION BY user_id ORDER BY transaction_timestamp_millis)"
 _LOCAL_MIDNIGHT = floored("transaction_timestamp_millis + 19800000", 86_400_000)
 EVENT_DAY = f"(DATE '1970-01-01' + ({_LOCAL_MIDNIGHT} // 86400000)::INT)"
 
-# ``archived``: the archive with each row's folders, local day and true count.
+# ``archived``: the archive with each row's folders, minute of arrival, local day and true count.
 ARCHIVED = rf"""
 archived AS (
     SELECT *, string_split(source_file, '/') AS segments,
@@ -119,6 +119,7 @@ archived AS (
                AS bucket,
            if(regexp_full_match(segments[-4], '\d\d\d\d-\d\d-\d\d'), segments[-4], 'unknown')
                AS folder_day,
+           epoch_ms(try_strptime(bucket, '%Y-%m-%d/%H/%M')) - 19800000 AS arrived,
            {EVENT_DAY} AS event_day,
            count(*) {SO_FAR} AS total_transactions_count
     FROM txn_archive

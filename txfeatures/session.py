@@ -32,8 +32,9 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that the session gives a shuffle, before small ones are merged."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

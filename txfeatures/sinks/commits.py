@@ -1,7 +1,7 @@
 """Idempotent appends: numbered Parquet folders, each written once under a label."""
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -76,6 +76,10 @@ class CommitFolders:
         older = takewhile(lambda commit: commit.label != before, self._listed())
         return filter(self._is_finished, reversed(list(older)))
 
+    def labelled(self, wanted: Callable[[str], bool]) -> Iterator[Commit]:
+        """The finished commits whose label is ``wanted``. No other folder is looked into."""
+        return filter(self._is_finished, (c for c in self._listed() if wanted(c.label)))
+
     def scan(self, commits: Iterable[Commit] | None = None) -> DataFrame:
         """The rows of ``commits``, by default of all finished ones, with a ``commit`` column."""
         schema = struct(self.schema, commit=StringType())

@@ -1,13 +1,19 @@
 """Tables that analysts query by name, and tables stored by day."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from txfeatures.sinks.folders import WRITERS_PER_FOLDER, gathered
 
 
 def save_named(rows: DataFrame, root: str, name: str) -> DataFrame:
-    """Store rows as the catalog table ``name``, with its files in ``root/name``, and read it."""
-    rows.write.format("parquet").mode("overwrite").saveAsTable(name, path=f"{root}/{name}")
+    """Store rows in a new folder under ``root``, make that the catalog table ``name``, and read it.
+
+    The files that the name stood for before stay, so queries that are reading them can finish.
+    """
+    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+    rows.write.format("parquet").mode("overwrite").saveAsTable(name, path=path)
     return rows.sparkSession.table(name)
 
 

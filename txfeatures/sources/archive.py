@@ -1,6 +1,7 @@
 """Reading the archive in any of its layouts, with each row's source file."""
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +15,13 @@ from txfeatures.sources.tables import empty_table
 _STORED = struct(ARCHIVE, FOLDERS)
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
+def read_archive(spark: SparkSession, *paths: str) -> DataFrame:
     """The five transaction fields and ``source_file``, which ends in ``yyyy-MM-dd/HH/mm/FILE``.
 
-    ``path`` may be a table that has this column, a tree of bare date/hour/minute folders, or
+    Each path may be a table that has this column, a tree of bare date/hour/minute folders, or
     ``dt=/hh=/mm=`` folders of any depth, whose files are named as if the tree were bare.
     """
-    return _read(spark, path, None)
+    return reduce(DataFrame.unionByName, (_read(spark, path, None) for path in paths))
 
 
 def scan_buckets(spark: SparkSession, path: str, first: str, last: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 import json
 from dataclasses import dataclass
+from typing import Any
+from urllib.parse import quote
+from urllib.request import urlopen
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +51,20 @@ def load_subject(schema_versions: DataFrame, topic_name: str) -> Subject:
     return Subject(name, tuple(versions))
 
 
+def fetch_subject(url: str, topic_name: str) -> Subject:
+    """The subject ``<topic_name>-value`` from the REST interface of a schema registry."""
+    name = f"{topic_name}-value"
+    listing = f"{url.rstrip('/')}/subjects/{quote(name, safe='')}/versions"
+    entries = (_fetch(f"{listing}/{number}") for number in sorted(_fetch(listing)))
+    versions = (SchemaVersion(e["id"], e["version"], record_fields(e["schema"])) for e in entries)
+    return Subject(name, tuple(versions))
+
+
+def _fetch(url: str) -> Any:
+    with urlopen(url, timeout=30) as response:
+        return json.load(response)
+
+
 def record_fields(schema_json: str) -> tuple[Field, ...]:
     """The fields of a flat Avro record: primitives, alone or in a union with null."""
     return tuple(_field(declared) for declared in json.loads(schema_json)["fields"])

@@ -37,6 +37,11 @@ class Topic(Protocol):
         """Publish one batch of ``record_key`` and ``record_value``."""
 
 
+def partition_of_key(partitions: int) -> Column:
+    """The key's CRC-32 modulo ``partitions``, as producers built on librdkafka place a record."""
+    return (F.zeroifnull(F.crc32("record_key")) % partitions).cast("int")
+
+
 class FolderTopic:
     """A topic kept as files. A batch that is appended again under its label adds nothing."""
 
@@ -71,7 +76,7 @@ class FolderTopic:
         commit = self._commits.commit_for(label)
         envelope = {
             "topic_name": F.lit(self.name),
-            "partition_id": F.pmod(F.hash("record_key"), F.lit(self.partitions)),
+            "partition_id": partition_of_key(self.partitions),
             "record_offset": _sparse_offset(commit.number),
             "record_ts": F.current_timestamp(),
         }
@@ -95,13 +100,20 @@ def _sparse_offset(batch_number: int) -> Column:
 class KafkaTopic:
     """A Kafka topic, through the ``spark-sql-kafka`` package. ``options`` go to that connector.
 
-    Sends are idempotent, but a micro-batch that is run again is published again.
+    Sends are idempotent, but a micro-batch that is run again is published again. Give the topic's
+    number of ``partitions`` to place records by ``partition_of_key`` and not by Java's default.
     """
 
     def __init__(
-        self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        servers: str,
+        name: str,
+        options: Mapping[str, str] | None = None,
+        partitions: int = 0,
     ):
         self.spark = spark
+        self.partitions = partitions
         shared = {"kafka.bootstrap.servers": servers, **(options or {})}
         self.read_options = {"subscribe": name, "startingOffsets": "earliest", **shared}
         self.write_options = {"topic": name, "kafka.enable.idempotence": "true", **shared}
@@ -113,24 +125,29 @@ class KafkaTopic:
         return from_kafka(self.spark.read.load(format="kafka", **self.read_options))
 
     def append(self, records: DataFrame, label: str) -> None:
-        to_kafka(records).write.save(format="kafka", **self.write_options)
+        to_kafka(records, self.partitions).write.save(format="kafka", **self.write_options)
 
 
 def from_kafka(messages: DataFrame) -> DataFrame:
     return messages.withColumnsRenamed(KAFKA_COLUMNS).select(*RECORD.names)
 
 
-def to_kafka(records: DataFrame) -> DataFrame:
-    return records.select(F.col("record_key").alias("key"), F.col("record_value").alias("value"))
+def to_kafka(records: DataFrame, partitions: int = 0) -> DataFrame:
+    message = [F.col("record_key").alias("key"), F.col("record_value").alias("value")]
+    if partitions:
+        message.append(partition_of_key(partitions).alias("partition"))
+    return records.select(*message)
 
 
 def open_topic(spark: SparkSession, address: str, name: str) -> Topic:
     """The topic at ``kafka://host:port[/topic][?option=value]``, or else in the folder ``address``.
 
-    ``name`` is the topic's name unless the address gives another.
+    ``name`` is the topic's name unless the address gives another. The option ``partitions`` is
+    that of ``KafkaTopic``; all others go to the connector.
     """
     url = urlsplit(address)
     if url.scheme == "kafka":
         options = dict(parse_qsl(url.query))
-        return KafkaTopic(spark, url.netloc, url.path.strip("/") or name, options)
+        partitions = int(options.pop("partitions", 0))
+        return KafkaTopic(spark, url.netloc, url.path.strip("/") or name, options, partitions)
     return FolderTopic(spark, address, name)

@@ -1,6 +1,7 @@
 """The three consumers of the transactions topic, run side by side."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,8 @@ class Consumers:
     """Starts and stops ``archive``, ``history`` and ``live``, together or one by one.
 
     Each has a checkpoint of its own, so one can lag, stop or restart without the others noticing.
-    As a context manager, it stops whatever still runs on the way out.
+    ``live_every`` gives the served count a quicker schedule than the files have. As a context
+    manager, it stops whatever still runs on the way out.
     """
 
     def __init__(
@@ -32,12 +34,14 @@ class Consumers:
         store: Store,
         run: Run,
         archive_layout: FileLayout = FileLayout(),
+        live_every: str | None = None,
     ):
-        self._run = run
-        self._starters: dict[str, Callable[[Run], StreamingQuery]] = {
-            "archive": partial(start_archive, records, subject, archive_path, layout=archive_layout),
-            "history": partial(start_history, records, subject, history.append),
-            "live": partial(start_counts, records, subject, store),
+        source, live_run = (records, subject), replace(run, every=live_every or run.every)
+        archiving = partial(start_archive, *source, archive_path, layout=archive_layout)
+        self._starters: dict[str, Callable[[], StreamingQuery]] = {
+            "archive": partial(archiving, run.part("archive")),
+            "history": partial(start_history, *source, history.append, run.part("history")),
+            "live": partial(start_counts, *source, store, live_run.part("live")),
         }
         self.queries: dict[str, StreamingQuery] = {}
 
@@ -46,7 +50,7 @@ class Consumers:
         names = names or tuple(self._starters)
         for name in names:
             if name not in self.queries or not self.queries[name].isActive:
-                self.queries[name] = self._starters[name](self._run.part(name))
+                self.queries[name] = self._starters[name]()
         return [self.queries[name] for name in names]
 
     def stop(self, *names: str) -> None:

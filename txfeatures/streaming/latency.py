@@ -4,6 +4,8 @@ A stream-stream join would drop late records and pair every copy of a transactio
 of its feature. Here both streams are logged together and matched by counting, not by pairing.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +15,7 @@ from txfeatures.functions.clock import MINUTE
 from txfeatures.operators.running import Skew, find_skew, greatest, running_over_rows, total
 from txfeatures.operators.skew import lookup_join
 from txfeatures.schemas import RECORD_ID, USER, USER_TIME, struct
-from txfeatures.sinks.commits import Commit, CommitFolders
+from txfeatures.sinks.commits import CommitFolders
 from txfeatures.sinks.keyed import KeyedTable
 from txfeatures.streaming.runner import Run, to_batches
 from txfeatures.workspace import cached
@@ -50,7 +52,7 @@ def start_latency(
                 return
             log.append(batch, f"{label}_{first}_{last}")
             low, high = first - within, last + within
-            logged = log.read(c for c in log.newest_first() if _covers_any(c, low, high))
+            logged = log.read(log.labelled(partial(_covers_any, low, high)))
             nearby = logged.where(F.col("published").between(low, high))
             skew = find_skew(nearby, USER_TIME, "published")
             touched = batch.select(*USER_TIME).distinct()
@@ -67,9 +69,9 @@ def _events(decoded: DataFrame, is_fact: bool) -> DataFrame:
     return decoded.select(*USER_TIME, *RECORD_ID, published, F.lit(is_fact).alias("is_fact"))
 
 
-def _covers_any(commit: Commit, low: int, high: int) -> bool:
+def _covers_any(low: int, high: int, label: str) -> bool:
     """A logged batch's label ends in its first and last record time, so most are never opened."""
-    _, first, last = commit.label.rsplit("_", 2)
+    _, first, last = label.rsplit("_", 2)
     return int(first) <= high and int(last) >= low
 
 

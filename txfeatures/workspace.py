@@ -10,6 +10,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txfeatures import fs
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -40,7 +42,25 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage, survives the loss of any executor and tells the optimizer the true size.
     """
-    path = new_folder(rows.sparkSession, purpose)
+    return _written(rows, new_folder(rows.sparkSession, purpose))
+
+
+class Steps:
+    """``materialize`` for the states of an iteration, each of which replaces the one before."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._folder = new_folder(spark, purpose)
+        self._taken = 0
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        stored = _written(rows, f"{self._folder}/{self._taken}")
+        if self._taken:
+            fs.discard(rows.sparkSession, f"{self._folder}/{self._taken - 1}")
+        self._taken += 1
+        return stored
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
