@@ -53,7 +53,8 @@ def test_a_restarted_archive_loses_and_repeats_nothing(spark, feed, run, out):
 
     stored = rows_of(read_folders(spark, f"{out}/archive", TRANSACTION), USER, "bucket")
     assert stored == [(1, "2025-01-01/05/30")] * 2 + [(2, "2025-01-01/05/31")] * 2
-    assert rows_of(read_quarantine(spark, f"{out}/bad"), "record_value") == [(b"junk1",), (b"junk2",)]
+    quarantined = rows_of(read_quarantine(spark, f"{out}/bad"), "record_value")
+    assert quarantined == [(b"junk1",), (b"junk2",)]
     first = pq.ParquetFile(data_files(f"{out}/archive/dt=2025-01-01/hh=05/mm=30")[0])
     assert first.schema_arrow.names == TRANSACTION.names
     assert first.metadata.row_group(0).column(0).compression == "SNAPPY"

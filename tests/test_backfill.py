@@ -30,13 +30,16 @@ def facts_of(table) -> list[tuple]:
         ("minute", "dt=2024-12-20/hh=10/mm=10"),
     ],
 )
-def test_a_backfill_mirrors_the_archive_and_replaces_only_its_predecessor(spark, out, depth, folder):
+def test_a_backfill_mirrors_the_archive_and_replaces_only_its_predecessor(
+    spark, out, depth, folder
+):
     history = HistoryFolders(spark, out, FileLayout(depth))
     history.append(frame(spark, [(1, 5, 99), (1, 6, 100), (1, 6, 100)], HISTORY), "streamed")
     streamed_files = sorted(Path(out, STREAM).rglob("*"))
     backfill.backfill_all(archive_of(spark, [(9, 9, "2020-01-01/00/00")]), history)
 
-    archive = archive_of(spark, [(1, 5, "2024-12-20/10/10"), (1, 5, "x/y/z"), (1, 0, "2024-12-21/05/07")])
+    rows = [(1, 5, "2024-12-20/10/10"), (1, 5, "x/y/z"), (1, 0, "2024-12-21/05/07")]
+    archive = archive_of(spark, rows)
     for _ in range(2):
         assert backfill.backfill_all(archive, history) == (3, 3)
         assert rows_of(history.backfilled()) == [
@@ -50,7 +53,7 @@ def test_a_backfill_mirrors_the_archive_and_replaces_only_its_predecessor(spark,
     assert facts_of(history) == merged
 
 
-def test_a_merge_that_stops_while_swapping_folders_is_finished_by_the_rerun(spark, out, monkeypatch):
+def test_a_merge_that_stops_while_swapping_folders_is_finished_by_a_rerun(spark, out, monkeypatch):
     table = HistoryTable(spark, out)
     table.store(frame(spark, [(1, 5, 99), (1, 6, 100), (1, 6, 100)], HISTORY), STREAM)
     archive = archive_of(spark, [(1, 5)] * 3)

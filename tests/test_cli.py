@@ -98,7 +98,8 @@ def test_upkeep_and_backfills_work_on_each_others_output(spark, call, data, out)
     assert_matches_sql(backfilled, backfill_sql.BACKFILL_HISTORY, data)
     call("backfill-days --history +history --first 2024-12-28 --last 2024-12-29", compacted)
     call("backfill-new-day --history +history --day 2024-12-31 --output +changed", compacted)
-    assert_matches_sql(spark.read.parquet(f"{out}/changed"), backfill_sql.INCREMENTAL_BACKFILL, data)
+    changed = spark.read.parquet(f"{out}/changed")
+    assert_matches_sql(changed, backfill_sql.INCREMENTAL_BACKFILL, data)
     call("dedupe --output +tidy", compacted)
     call(
         "replay --archive +tidy/clean --history-topic +facts --registry @schema_versions",
@@ -112,9 +113,10 @@ def test_a_repaired_archive_is_queried_as_one_with_the_original(spark, call, dat
     call("repair --topic @txn_topic --registry @schema_versions --archive @txn_archive --output +r")
     parts = [f"{data}/txn_archive.parquet", f"{out}/r/restored"]
     call("backfill --history +history --depth day --archive", *parts)
-    statement = "SELECT (SELECT count(*) FROM transactions) AS a, (SELECT count(*) FROM history) AS h"
+    statement = "SELECT (SELECT count(*) FROM transactions) AS a, count(*) AS h FROM history"
     main(["sql", statement, "--archive", *parts, f"--history={out}/history", f"--output={out}/n"])
-    size = read_archive(spark, parts[0]).count() + run_sql(archive_sql.ARCHIVE_REPAIR, data).num_rows
+    missing = run_sql(archive_sql.ARCHIVE_REPAIR, data).num_rows
+    size = read_archive(spark, parts[0]).count() + missing
     assert rows_of(spark.read.parquet(f"{out}/n")) == [(size, size)]
 
 
@@ -134,6 +136,6 @@ def test_a_plan_takes_its_settings_from_the_command_line(spark, call, data, out,
 
 
 def test_the_package_runs_as_a_program():
-    command, root = [sys.executable, "-m", "txfeatures", "plan", "--help"], Path(__file__).parents[1]
-    shown = subprocess.run(command, cwd=root, capture_output=True, text=True, check=True, timeout=120)
-    assert all(name in shown.stdout for name in PLANS)
+    command = [sys.executable, "-m", "txfeatures", "plan", "--help"]
+    shown = subprocess.check_output(command, cwd=Path(__file__).parents[1], text=True, timeout=120)
+    assert all(name in shown for name in PLANS)

@@ -41,7 +41,8 @@ def test_a_bucket_is_read_from_a_path_by_position(evaluate):
 
 
 def test_only_a_real_minute_has_a_start(evaluate):
-    names = ["2024-01-02/00/00", "2023-02-29/00/00", "2024-01-02/24/00", "2024-01-02/00/60", "unknown"]
+    unreal = ["2023-02-29/00/00", "2024-01-02/24/00", "2024-01-02/00/60", "unknown"]
+    names = ["2024-01-02/00/00", *unreal]
     starts = evaluate(buckets.bucket_start, names, "string")
     assert starts == [utc_millis("2024-01-01 18:30:00"), None, None, None, None]
 
@@ -67,7 +68,8 @@ def test_flooring_goes_downwards_for_negative_numbers(evaluate):
 
 
 def test_keys_are_padded_but_never_cut(evaluate):
-    assert evaluate(values.padded_key, [0, 7, 10, 123, -7], "int") == ["00", "07", "10", "123", "-7"]
+    keys = evaluate(values.padded_key, [0, 7, 10, 123, -7], "int")
+    assert keys == ["00", "07", "10", "123", "-7"]
 
 
 def test_only_plain_digits_are_a_served_count(evaluate):

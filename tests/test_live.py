@@ -17,14 +17,20 @@ def test_the_changelog_gets_each_change_once_although_every_batch_is_redone(spar
         wait_for(start_changelog(feed.stream, TRANSACTIONS, changelog, run))
         lose_last_commit(run.checkpoint)
     entries = rows_of(changelog.read(), "record_key", "record_offset", "record_value")
-    assert [entry[::2] for entry in entries] == [(b"7", b"2"), (b"7", b"3"), (b"8", b"1"), (b"8", b"2")]
+    expected = [(b"7", b"2"), (b"7", b"3"), (b"8", b"1"), (b"8", b"2")]
+    assert [entry[::2] for entry in entries] == expected
 
 
 def test_the_greatest_offset_decides_whenever_it_is_read(spark, feed, run, out):
     store = TableStore(spark, out)
     store.load(frame(spark, [("kept", "1"), ("gone", "1"), ("back", "1")], STORE_ENTRY))
     batches = [
-        [(b"7", b"new", 0, 9), (b"tie", b"high", 2, 5), (b"gone", None, 0, 8), (b"back", None, 0, 1)],
+        [
+            (b"7", b"new", 0, 9),
+            (b"tie", b"high", 2, 5),
+            (b"gone", None, 0, 8),
+            (b"back", None, 0, 1),
+        ],
         [(b"7", None, 1, 3), (b"tie", b"low", 1, 5), (b"gone", b"2", 1, 4), (b"back", b"2", 0, 10)],
         [(None, b"5", 0, 11)],
     ]

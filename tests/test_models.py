@@ -109,12 +109,15 @@ def test_segments_are_as_tight_as_those_of_repeated_k_means(spark, data_dir):
     points = (raw - raw.mean(axis=0)) / raw.std(axis=0)
     means = pd.DataFrame(points).groupby(users.segment).transform("mean").to_numpy()
     assert set(users.segment) == set(range(5))
-    assert users.distance.to_numpy() == pytest.approx(np.linalg.norm(points - means, axis=1), abs=1e-6)
+    distances = np.linalg.norm(points - means, axis=1)
+    assert users.distance.to_numpy() == pytest.approx(distances, abs=1e-6)
     rng = np.random.default_rng(0)
     assert (users.distance**2).sum() <= 1.3 * min(lloyd_cost(points, rng) for _ in range(10))
 
 
-@pytest.mark.parametrize("counts", [[3], [1, 2, 3, 4, 5], [1, 10**6, 10**6 + 1, 10**6 + 2, 10**6 + 3, 10**9]])
+@pytest.mark.parametrize(
+    "counts", [[3], [1, 2, 3, 4, 5], [1, 10**6, 10**6 + 1, 10**6 + 2, 10**6 + 3, 10**9]]
+)
 def test_every_segment_is_used_if_there_are_enough_distinct_users(spark, counts):
     rows = [(user, count, 1, 0.5) for user, count in enumerate(counts * 3)]
     profiles = spark.createDataFrame(rows, PROFILE)
@@ -127,7 +130,8 @@ def test_every_segment_is_used_if_there_are_enough_distinct_users(spark, counts)
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_forecast_beats_repeating_the_previous_day(spark, data_root, scale):
     data_dir = str(data_root / scale)
-    sql = f"SELECT user_id, count(*) FILTER ({EVENT_DAY} = '2024-12-31') AS n FROM txn_archive GROUP BY 1"
+    on_day = f"count(*) FILTER ({EVENT_DAY} = '2024-12-31')"
+    sql = f"SELECT user_id, {on_day} AS n FROM txn_archive GROUP BY 1"
     users = models.activity_forecast(spark, data_dir).toPandas()
     users = users.merge(run_sql(sql, data_dir).to_pandas())
     ours, naive = (

@@ -74,11 +74,12 @@ def test_the_result_does_not_depend_on_which_keys_are_split(spark, hot, flooded,
         return combine(seen) if seen else None
 
     expected = [
-        (key, at, value, *(so_far(combine, key, at - lag) for combine in (sum, max) for lag in lags))
+        (key, at, value, *(so_far(fn, key, at - lag) for fn in (sum, max) for lag in lags))
         for key, at, value in rows
     ]
     aggregates = {
-        f"{kind.__name__}_{lag}": kind(F.col("value"), lag) for kind in (total, greatest) for lag in lags
+        f"{kind.__name__}_{lag}": kind(F.col("value"), lag)
+        for kind, lag in product((total, greatest), lags)
     }
     table = spark.createDataFrame(rows, "key long, at long, value long")
     skew = Skew(hot_keys(spark, *hot), flooded_slices(spark, flooded, slices))

@@ -56,6 +56,10 @@ def test_each_submission_lands_in_exactly_one_output(spark, out):
 
 
 def test_the_checks_follow_the_registered_types(spark):
-    wider = [Field("amount", "double"), Field("currency", "string", 0), Field("counterpart_id", "long")]
+    wider = [
+        Field("amount", "double"),
+        Field("currency", "string", 0),
+        Field("counterpart_id", "long"),
+    ]
     accepted = submissions.valid(frame(spark, [(2, *BAD)], SUBMISSION), wider)
     assert rows_of(accepted) == [(2, 1e39, None, 2**31)]

@@ -72,7 +72,8 @@ def test_every_type_survives_the_trip_and_agrees_with_apache_avro(spark, rows):
     subject = subject_of(EVERY_TYPE_JSON)
     typed = frame(spark, rows, subject.latest.spark_schema).coalesce(1)
     values = [row.record_value for row in encode(typed, subject.latest, F.lit(1)).collect()]
-    assert [rewritten_by_apache_avro(spark, value[5:]) for value in values] == [v[5:] for v in values]
+    bodies = [value[5:] for value in values]
+    assert [rewritten_by_apache_avro(spark, body) for body in bodies] == bodies
     decoded = decode(topic_of(spark, *values).coalesce(1), subject, list(EVERY_TYPE))
     assert [row[1:] for row in rows_of(decoded, "record_offset", *EVERY_TYPE)] == rows
 

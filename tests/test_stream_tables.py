@@ -88,7 +88,8 @@ def test_latency_is_matched_however_the_streams_interleave(
         facts.add(some_published)
         wait_for(start_latency(*decoded, out, run))
         lose_last_commit(run.checkpoint)
-    assert_matches_sql(latency_table(spark, out).read(), streams_sql.STREAM_FEATURE_LATENCY, data_dir)
+    latencies = latency_table(spark, out).read()
+    assert_matches_sql(latencies, streams_sql.STREAM_FEATURE_LATENCY, data_dir)
 
 
 def test_counterpart_sketches_survive_a_restart(feed, run, out):
@@ -111,7 +112,9 @@ def test_counterpart_estimates_are_close_for_every_user(spark, data_root):
 
 def test_sql_can_window_the_view_by_event_time(spark, feed, run, out):
     register_transactions(feed.stream, TRANSACTIONS, "made_view")
-    minutes = spark.sql("SELECT count(*) AS n FROM made_view GROUP BY window(transaction_ts, '1 minute')")
+    minutes = spark.sql(
+        "SELECT count(*) AS n FROM made_view GROUP BY window(transaction_ts, '1 minute')"
+    )
     feed.send_times((1, T0), (2, T0 + 1), (1, T0 + MINUTE))
     wait_for(to_files(minutes, out, run))
     assert rows_of(spark.read.parquet(out)) == [(2,)]

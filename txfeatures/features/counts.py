@@ -61,7 +61,7 @@ def count_intervals(transactions: DataFrame) -> DataFrame:
     ended = {COUNT: total(F.col("count"), lag=1), "began": greatest(F.col(MILLIS), lag=1)}
     points, hot = transactions.groupBy(*USER_TIME).count(), find_hot_keys(transactions, [USER])
     past = running_over_points(points, [USER], MILLIS, ended, hot).where(F.isnotnull("began"))
-    present = transactions.groupBy(USER).agg(F.max(MILLIS).alias("began"), F.count("*").alias(COUNT))
+    present = transactions.groupBy(USER).agg(F.max(MILLIS), F.count("*")).toDF(USER, "began", COUNT)
     return past.unionByName(present, allowMissingColumns=True).select(
         USER,
         F.col("began").alias("valid_from_millis"),

@@ -62,7 +62,7 @@ def targets(archive: DataFrame, root: str = f"topics/{HISTORY_TOPIC}") -> DataFr
 
 
 def lineage(archive: DataFrame) -> DataFrame:
-    """Every recomputed fact with the archive file behind it and that file's mirror in the history."""
+    """Every recomputed fact with its archive file and that file's mirror in the history."""
     facts = running_counts(archive.select(*USER_TIME, "source_file"))
     mirror = mirrored_file(F.col("source_file"), HISTORY_TOPIC, TARGET_NAME)
     return facts.select(*USER_TIME, COUNT, "source_file", mirror.alias("target_path"))

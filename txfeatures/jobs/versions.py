@@ -22,7 +22,8 @@ def write_versions(records: DataFrame, subject: Subject, root: str) -> None:
     Records are picked by their header, so each is decoded once however many versions there are.
     """
     for version in subject.versions:
-        own = records.where(F.substring("record_value", 1, HEADER_BYTES) == header(version.schema_id))
+        opening = F.substring("record_value", 1, HEADER_BYTES)
+        own = records.where(opening == header(version.schema_id))
         fields = version.spark_schema.names
         rows = decode(own, Subject(subject.name, (version,)), fields).select(*RECORD_ID, *fields)
         rows.write.mode("overwrite").parquet(_folder(root, version))

@@ -126,5 +126,6 @@ def _ranked(scored: DataFrame) -> DataFrame:
     place = F.rint(-F.col("score") * 10**SCORE_DECIMALS).cast("long")
     histogram = scored.groupBy("score").count().withColumn("place", place)
     above = running_over_points(histogram, [], "place", {"above": total(F.col("count"), lag=1)})
-    ranks = materialize(above.select("score", (F.zeroifnull("above") + 1).alias("rank_no")), "ranks")
+    rank = (F.zeroifnull("above") + 1).alias("rank_no")
+    ranks = materialize(above.select("score", rank), "ranks")
     return scored.join(broadcast_if_small(ranks), "score").select(*scored.columns, "rank_no")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txfeatures import fs
+from txfeatures.operators.bounded import collect_small
 from txfeatures.schemas import COUNT
 from txfeatures.session import together
 from txfeatures.workspace import cached
@@ -76,6 +77,7 @@ def train(profiles: DataFrame, k: int = 5, starts: int = 4) -> Segments:
 def assign(profiles: DataFrame, model: Segments) -> DataFrame:
     """Add each user's ``segment`` and their ``distance`` from the mean of its present members."""
     members = profiles.withColumn("segment", model.nearest())
-    means = dict(members.groupBy("segment").agg(F.array(*map(F.avg, model.coordinates()))).collect())
+    mean = F.array(*map(F.avg, model.coordinates()))
+    means = dict(collect_small(members.groupBy("segment").agg(mean), "segments"))
     present = replace(model, centres=[means.get(n, old) for n, old in enumerate(model.centres)])
     return members.withColumn("distance", F.get(present.distances(), "segment"))

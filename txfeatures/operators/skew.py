@@ -113,7 +113,7 @@ def lookup_join(
 def lookup_stored(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """``lookup_join`` for a stored table of narrow rows, which is broadcast whole if it is small."""
+    """``lookup_join`` for a stored table of narrow rows, which is broadcast whole if small."""
     if table.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(keys), how)
     return lookup_join(rows, table, keys, how)

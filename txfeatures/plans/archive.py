@@ -44,7 +44,9 @@ def scheduled_file_rotation(
     return (
         read_archive(spark, path)
         .groupBy(bucket_of(F.col("source_file")).alias("bucket"))
-        .agg(F.count_distinct("source_file").alias("file_count"), F.count("*").alias("record_count"))
+        .agg(
+            F.count_distinct("source_file").alias("file_count"), F.count("*").alias("record_count")
+        )
     )
 
 

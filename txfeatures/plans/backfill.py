@@ -76,7 +76,8 @@ def incremental_backfill(
 def archive_replay(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Backfill as a stream: publish the archive's counts to the history topic and read it back."""
     tables, out = Tables(spark, data_dir), new_folder(spark, "replay")
-    topic, subject = FolderTopic(spark, f"{out}/topic", HISTORY_TOPIC), tables.subject(HISTORY_TOPIC)
+    topic = FolderTopic(spark, f"{out}/topic", HISTORY_TOPIC)
+    subject = tables.subject(HISTORY_TOPIC)
     sink = publish_to(topic, subject)
     replay_archive(tables.read("txn_archive"), sink, f"{out}/checkpoint", batches)
     published = topic.read().withColumn("value_hex", hex_text(F.col("record_value")))

@@ -16,7 +16,8 @@ BACKFILL_LINEAGE = rf"""
 WITH {ARCHIVED}
 SELECT {HISTORY_FIELDS}, source_file,
        CASE WHEN len(segments) >= 5 THEN regexp_replace(
-           source_file, '[^/]*(/[^/]*/[^/]*/[^/]*/)[^/]*$', 'ml-features-historical\1backfill.parquet'
+           source_file,
+           '[^/]*(/[^/]*/[^/]*/[^/]*/)[^/]*$', 'ml-features-historical\1backfill.parquet'
        ) END AS target_path
 FROM archived
 """

@@ -123,7 +123,9 @@ def submissions_to_stores(spark: SparkSession, data_dir: str) -> DataFrame:
         live.start_changelog(records, subject, changelog, part("live")),
     )
     wait_for(
-        start_history_files(facts.stream(), history_subject, history.topic_path, part("files"), layout),
+        start_history_files(
+            facts.stream(), history_subject, history.topic_path, part("files"), layout
+        ),
         live.start_store_sink(changelog.stream(), store, part("store")),
     )
     return stored_per_user(read_archive(spark, f"{out}/archive"), store.read(), history.streamed())

@@ -56,7 +56,8 @@ def stream_fraud_scoring(
 def user_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Cluster the users into ``k`` behavioural segments."""
     out = new_folder(spark, "segments")
-    profiles = materialize(dealing_profiles(Tables(spark, data_dir).read("txn_archive")), "profiles")
+    archive = Tables(spark, data_dir).read("txn_archive")
+    profiles = materialize(dealing_profiles(archive), "profiles")
     segments.train(profiles, k).save(spark, out)
     assigned = segments.assign(profiles, segments.Segments.load(spark, out))
     return assigned.select(USER, COUNT, "segment", "distance")

@@ -118,7 +118,8 @@ scores AS (
     UNION ALL
     SELECT step + 1, node,
            0.85 * coalesce(received, 0)
-           + (0.15 + 0.85 * (SELECT coalesce(sum(score), 0) FROM scores ANTI JOIN edges USING (node)))
+           + (0.15 + 0.85 * (SELECT coalesce(sum(score), 0)
+                             FROM scores ANTI JOIN edges USING (node)))
              / (SELECT count(*) FROM nodes)
     FROM scores
     LEFT JOIN (SELECT target AS node, sum(score * share) AS received

@@ -33,7 +33,7 @@ def _estimate(sketch: Column) -> Column:
 
 
 def amount_quantiles(transactions: DataFrame, accuracy: int = 2_000) -> DataFrame:
-    """Per currency, sizes whose rank is within ``1 / accuracy`` of the 50th, 90th and 99th percent."""
+    """Per currency, sizes within ``1 / accuracy`` in rank of the 50th, 90th and 99th percent."""
     finite = transactions.where(is_finite(F.col("amount")))
     quantiles = F.percentile_approx(size_of(F.col("amount")), [0.5, 0.9, 0.99], accuracy)
     return finite.groupBy("currency").agg(

@@ -51,7 +51,8 @@ def money_flow_rank(
     nodes = transactions.select(F.explode(F.array(user, counterpart)).alias("node")).distinct()
     payer = F.when(debit, user).otherwise(counterpart).alias("node")
     payee = F.when(debit, counterpart).otherwise(user).alias("target")
-    edges = transactions.where(debit | credit).groupBy(payer, payee).agg(F.count("*").alias("weight"))
+    payments = transactions.where(debit | credit)
+    edges = payments.groupBy(payer, payee).agg(F.count("*").alias("weight"))
     return page_rank(nodes, edges, iterations, damping).select(
         F.when(F.col("node") % 2 == 0, "user").otherwise("counterpart").alias("node_kind"),
         F.shiftright("node", 1).cast("int").alias("node_id"),

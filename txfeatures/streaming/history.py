@@ -127,7 +127,8 @@ def _start_counting(
 
             added = accepted.where(F.isnull(_WAS_HELD)).withColumn(COUNT, F.lit(1).cast("long"))
             summed = partial(_summed, progress=after)
-            writes = [partial(sink, facts, label), partial(tally.append, summed(added), label, summed)]
+            remember = partial(tally.append, summed(added), label, fold=summed)
+            writes = [partial(sink, facts, label), remember]
             if late:
                 writes.append(partial(late, _late_records(rows, before), label))
             together(spark, *writes)

@@ -71,7 +71,8 @@ def burst_alerts(
     placed = transactions.withColumn("last_window", floor_div(F.col(MILLIS), slide)).withColumn(
         "first_window", F.explode(F.array_distinct(runs))
     )
-    counts = (F.count_if((last - first).between(n, n + overlap - 1)) for n in range(_WINDOWS_PER_RUN))
+    nth = last - first
+    counts = (F.count_if(nth.between(n, n + overlap - 1)) for n in range(_WINDOWS_PER_RUN))
     run_length = (_WINDOWS_PER_RUN - 1) * slide + length
     state = _grouped(placed, [USER, "first_window"], first * slide, run_length, close_after).agg(
         F.array(*counts).alias("counts")
