@@ -9,7 +9,7 @@ import pytest
 from tests.comparing import assert_matches_sql, run_sql
 from tests.making import rows_of
 from txfeatures.audits.counts import stored_per_user
-from txfeatures.cli import main
+from txfeatures.cli import batch, main, streams
 from txfeatures.plans import archive_sql, backfill_sql, history_sql, live_sql, reports_sql
 from txfeatures.plans.catalog import PLANS
 from txfeatures.plans.settings import SEED_CUTOFF_MILLIS
@@ -19,6 +19,8 @@ from txfeatures.sinks.store import TableStore
 from txfeatures.sources.archive import read_archive
 from txfeatures.sources.topics import FolderTopic
 
+ROOT = Path(__file__).parents[1]
+
 
 @pytest.fixture
 def data(data_root):
@@ -120,6 +122,15 @@ def test_a_repaired_archive_is_queried_as_one_with_the_original(spark, call, dat
     assert rows_of(spark.read.parquet(f"{out}/n")) == [(size, size)]
 
 
+def test_folders_can_follow_another_clock(feed, call, out):
+    feed.send_times((1, 1))
+    call(
+        f"archive --topic {feed.path} --registry @schema_versions --archive +archive",
+        "--quarantine +bad --checkpoint +checkpoint --once --utc-offset=-03:30",
+    )
+    assert Path(out, "archive/dt=2024-12-31/hh=20/mm=30").is_dir()
+
+
 def test_output_inside_the_archive_is_refused(call, capsys):
     with pytest.raises(SystemExit):
         call("compact --archive +root/compacted --output +root")
@@ -135,7 +146,14 @@ def test_a_plan_takes_its_settings_from_the_command_line(spark, call, data, out,
     assert "top_users_daily takes: top" in capsys.readouterr().err
 
 
+def test_the_documentation_names_every_command_and_plan():
+    readme, guide = (Path(ROOT, name).read_text() for name in ("README.md", "docs/plans.md"))
+    commands = (each.name for each in (*streams.COMMANDS, *batch.COMMANDS))
+    assert [name for name in commands if f"`{name}`" not in readme] == []
+    assert [name for name in PLANS if f"`{name}`" not in guide] == []
+
+
 def test_the_package_runs_as_a_program():
     command = [sys.executable, "-m", "txfeatures", "plan", "--help"]
-    shown = subprocess.check_output(command, cwd=Path(__file__).parents[1], text=True, timeout=120)
+    shown = subprocess.check_output(command, cwd=ROOT, text=True, timeout=120)
     assert all(name in shown for name in PLANS)

@@ -1,10 +1,15 @@
+import math
+import random
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.making import FACTS, TRANSACTIONS, archive_of, lose_last_commit, rows_of
 from txfeatures.features.counts import running_counts
+from txfeatures.functions.clock import MINUTE
 from txfeatures.operators.records import decode
 from txfeatures.schemas import HISTORY, USER_TIME
+from txfeatures.sinks import keyed
 from txfeatures.sinks.commits import CommitFolders
 from txfeatures.sinks.history import HistoryFolders
 from txfeatures.sinks.store import TableStore
@@ -12,7 +17,7 @@ from txfeatures.sources.archive import read_archive
 from txfeatures.sources.topics import FolderTopic
 from txfeatures.streaming.consumers import Consumers
 from txfeatures.streaming.history import LATE_RECORD, publish_to, replay_archive, start_history
-from txfeatures.streaming.runner import Run, wait_for
+from txfeatures.streaming.runner import Run, catch_up, wait_for
 from txfeatures.streaming.seed import Seed
 
 BATCHES = [
@@ -62,6 +67,42 @@ def test_a_delay_holds_rows_until_they_are_final_even_if_their_user_goes_quiet(p
     assert later == sorted([*facts, (1, 5000, 5), (2, 6000, 4)])
 
 
+def facts_one_by_one(batches, delay: int, opening: list[int]) -> list[tuple]:
+    """The history by brute force. ``opening`` names a user once per earlier transaction."""
+    accepted, watermark = [], -math.inf
+    for events in batches:
+        accepted += [(user, at) for user, at in events if at > watermark]
+        watermark = max([watermark, *(at - delay for _, at in events)])
+    return sorted(
+        (user, at, opening.count(user) + sum(u == user and t <= at for u, t in accepted))
+        for user, at in accepted
+        if at <= watermark
+    )
+
+
+def test_a_long_run_with_a_hot_user_and_restarts_agrees_with_brute_force(
+    spark, feed, run, history, small_hot_keys, monkeypatch
+):
+    monkeypatch.setattr(keyed, "FULL_COPY_EVERY", 2)
+    rng, users, delay = random.Random(7), [1, 1, 1, 1, 2, 3, 4, 5, 6], 7 * MINUTE
+    batches = [
+        [(rng.choice(users), (4 * step + rng.randint(1, 14)) * MINUTE) for _ in range(size)]
+        for step, size in enumerate([30, 1, 30, 0, 30, 4, 30])
+    ]
+    seed = Seed(archive_of(spark, [(user, 0) for user in users]), cutoff_millis=0)
+    always = Run(run.checkpoint, every="100 milliseconds")
+    for stretch in (batches[:4], batches[4:]):
+        job = start_history(feed.stream, TRANSACTIONS, history.append, always, delay, seed)
+        try:
+            for events in stretch:
+                feed.send_times(*events)
+                catch_up(job)
+        finally:
+            job.stop()
+        lose_last_commit(run.checkpoint)
+    assert rows_of(history.streamed()) == facts_one_by_one(batches, delay, users)
+
+
 def test_dropping_the_delay_releases_what_was_held(play):
     assert play([[(1, 1000)]], delay_millis=2000) == []
     assert play([[(1, 1001)], [(1, 1002)]]) == [(1, 1000, 1), (1, 1001, 2), (1, 1002, 3)]

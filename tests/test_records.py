@@ -2,6 +2,7 @@
 
 import io
 import json
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -95,6 +96,15 @@ def test_each_record_either_decodes_or_is_set_aside_with_its_bytes(spark):
     assert [reason for *_, reason in aside] == first.split() + ["bad_body"] * (len(aside) - 7)
 
 
+def test_text_decodes_exactly_if_python_takes_it_for_utf_8(spark):
+    edges = b"\x00\x7f\x80\x8f\x90\x9f\xa0\xbf\xc1\xc2\xdf\xe0\xed\xef\xf0\xf4\xf5"
+    texts = [bytes(text) for length in (1, 2, 3, 4) for text in product(edges, repeat=length)]
+    records = topic_of(spark, *(transaction(1, 1, currency=text) for text in texts))
+    decoded = rows_of(decode(records, TRANSACTIONS, ["currency"]), "currency")
+    valid = (text for text in texts if text.decode(errors="ignore").encode() == text)
+    assert decoded == sorted((text.decode(),) for text in valid)
+
+
 def test_values_are_decoded_once(spark):
     decoded = decode(topic_of(spark, transaction(1, 1)), TRANSACTIONS, ["user_id", "amount"])
     plan = decoded.where("user_id > 0")._jdf.queryExecution().executedPlan().toString()

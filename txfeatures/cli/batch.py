@@ -148,7 +148,7 @@ def plan(spark: SparkSession, args: Args) -> None:
     """Run one plan, such as a report, an audit or a model, over a folder of tables."""
     defaults = _defaults(args.name)
     try:
-        given = dict(setting.split("=", 1) for setting in args.settings)
+        given = dict(map(options.setting, args.settings))
         settings = {key: _PARSERS[type(defaults[key])](text) for key, text in given.items()}
     except (KeyError, ValueError) as error:
         args.refuse(f"bad setting ({error}); {args.name} takes: {', '.join(defaults) or 'none'}")

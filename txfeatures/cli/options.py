@@ -2,11 +2,13 @@
 
 import argparse
 from collections.abc import Callable
+from datetime import datetime, timedelta
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txfeatures import schemas
+from txfeatures.functions.clock import LOCAL_OFFSET
 from txfeatures.sinks.folders import DEPTHS, FileLayout
 from txfeatures.sources.registry import Subject, fetch_subject, load_subject
 from txfeatures.sources.tables import read_parquet
@@ -22,9 +24,13 @@ class Command(NamedTuple):
     action: Action
     options: tuple[Option, ...]
 
+    @property
+    def name(self) -> str:
+        return self.action.__name__.replace("_", "-")
+
     def add_to(self, commands: Any) -> None:
-        name, about = self.action.__name__.replace("_", "-"), self.action.__doc__
-        parser = commands.add_parser(name, help=about, description=about)
+        about = self.action.__doc__
+        parser = commands.add_parser(self.name, help=about, description=about)
         parser.set_defaults(action=self.action, refuse=parser.error)
         for add in self.options:
             add(parser)
@@ -51,6 +57,16 @@ def one_of(*choices: Option) -> Option:
     return add_group
 
 
+def setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
+def utc_offset(text: str) -> int:
+    """An offset such as ``+05:30``, in milliseconds."""
+    return datetime.strptime(text, "%z").utcoffset() // timedelta(milliseconds=1)
+
+
 TOPIC_ADDRESS = "a folder or kafka://host:port[/topic][?option=value]"
 STORE_ADDRESS = "a folder or redis://host:port"
 
@@ -65,11 +81,14 @@ HISTORY_TOPIC = required("--history-topic", f"the history topic: {TOPIC_ADDRESS}
 LAYOUT = (
     optional("--depth", "the finest folder (default: minute)", choices=DEPTHS, default="minute"),
     optional("--max-records", "close a file at this many rows", type=int, default=0),
+    optional(
+        "--utc-offset", "of the folders (default: +05:30)", type=utc_offset, default=LOCAL_OFFSET
+    ),
 )
 
 
 def layout_of(args: Args) -> FileLayout:
-    return FileLayout(args.depth, args.max_records)
+    return FileLayout(args.depth, args.max_records, args.utc_offset)
 
 
 def subject_of(spark: SparkSession, args: Args, topic: str = schemas.TRANSACTIONS_TOPIC) -> Subject:

@@ -32,6 +32,15 @@ ARROW_TYPES = {
 }
 _FLOATS = {"float": np.dtype("<f4"), "double": np.dtype("<f8")}
 
+# The well-formed byte sequences of UTF-8 (RFC 3629, section 4).
+_CHARACTERS = (
+    r"[\x00-\x7f]",
+    r"[\xc2-\xdf][\x80-\xbf]",
+    r"(?:\xe0[\xa0-\xbf]|[\xe1-\xec\xee\xef][\x80-\xbf]|\xed[\x80-\x9f])[\x80-\xbf]",
+    r"(?:\xf0[\x90-\xbf]|[\xf1-\xf3][\x80-\xbf]|\xf4[\x80-\x8f])[\x80-\xbf]{2}",
+)
+_UTF8 = rf"\A(?:{'|'.join(_CHARACTERS)})*\z"
+
 # The functions travel with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -179,18 +188,14 @@ class _Reader:
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         return pieces.take(pa.array(2 * np.arange(len(start)), mask=~present))
 
-    def _text(self, data: pa.Array, first_row: int = 0) -> pa.Array:
-        """Arrow rejects a whole array for one invalid value, so halve it to find which."""
+    def _text(self, data: pa.Array) -> pa.Array:
+        """Arrow rejects a whole array for one invalid value. Only then is each one checked."""
         try:
             return data.cast(pa.string())
         except pa.ArrowInvalid:
-            if len(data) == 1:
-                self.ok[first_row] = False
-                return pa.nulls(1, pa.string())
-        half = len(data) // 2
-        return pa.concat_arrays(
-            [self._text(data[:half], first_row), self._text(data[half:], first_row + half)]
-        )
+            valid = pc.match_substring_regex(data, _UTF8).fill_null(True)
+            self.ok &= valid.to_numpy(zero_copy_only=False)
+            return pc.if_else(valid, data, b"").cast(pa.string())
 
 
 def _encode_field(field: Field, values: pa.Array) -> pa.Array:

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -22,19 +24,24 @@ DEFAULTS = {
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the package's defaults; ``conf`` overrides them.
 
-    No job depends on these settings for its result. Object-store endpoints and credentials
-    belong in the cluster's own configuration (``spark.hadoop.fs.s3a.*``).
+    A local session shuffles into one partition per core. No job depends on these settings for its
+    result. Object-store endpoints and credentials belong in the cluster's own configuration
+    (``spark.hadoop.fs.s3a.*``).
     """
     builder = SparkSession.builder.appName("txfeatures").config(map={**DEFAULTS, **(conf or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, context.defaultParallelism)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle, before small ones are merged."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(initial or spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

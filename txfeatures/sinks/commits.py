@@ -11,7 +11,6 @@ from pyspark.sql.types import StringType, StructType
 
 from txfeatures import fs
 from txfeatures.schemas import struct
-from txfeatures.sinks.folders import FileLayout
 from txfeatures.sources.tables import empty_table
 
 _FOLDER = re.compile(r"commit=([0-9]{10})_(.+)")
@@ -53,19 +52,17 @@ class CommitFolders:
         following = Commit(begun[-1].number + 1 if begun else 0, label)
         return next((commit for commit in begun if commit.label == label), following)
 
-    def write(self, commit: Commit, rows: DataFrame, layout: FileLayout | None = None) -> None:
+    def write(self, commit: Commit, rows: DataFrame) -> None:
         if self._is_finished(commit):
             # A stateful stream saves its state only if its batch is computed.
             rows.write.format("noop").mode("append").save()
             return
-        writer = layout.configure(rows.write) if layout else rows.write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.option("partitionOverwriteMode", "static")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode("overwrite").parquet(self._path(commit))
         self._written.append(commit)
 
-    def append(self, rows: DataFrame, label: str, layout: FileLayout | None = None) -> None:
-        self.write(self.commit_for(label), rows, layout)
+    def append(self, rows: DataFrame, label: str) -> None:
+        self.write(self.commit_for(label), rows)
 
     def is_new(self) -> bool:
         """Whether no write has finished yet."""

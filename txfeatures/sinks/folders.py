@@ -87,6 +87,16 @@ def write_folders(rows: DataFrame, root: str, dataset: str, layout: FileLayout)
     return path
 
 
+def append_batch(rows: DataFrame, path: str, label: str, layout: FileLayout) -> None:
+    """Add a micro-batch of rows with a ``bucket`` to the time folders under ``path``.
+
+    It gets a folder of its own inside each, so a batch that is delivered again replaces itself.
+    """
+    writer = layout.configure(layout.arrange(rows).withColumn("batch", F.lit(label)).write)
+    writer.partitionBy(*layout.folders, "batch").option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(path)
+
+
 def read_folders(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows written at any depth under ``path``, each with its ``bucket``."""
     rows = spark.read.schema(struct(schema, FOLDERS)).parquet(path)

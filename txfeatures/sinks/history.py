@@ -14,8 +14,7 @@ from txfeatures.functions.clock import local_day
 from txfeatures.operators.bounded import collect_small
 from txfeatures.operators.skew import lookup_join
 from txfeatures.schemas import HISTORY, MILLIS, USER_TIME, struct
-from txfeatures.sinks.commits import CommitFolders
-from txfeatures.sinks.folders import FileLayout, read_folders, write_folders
+from txfeatures.sinks.folders import FileLayout, append_batch, read_folders, write_folders
 from txfeatures.sinks.tables import replace_days
 from txfeatures.sources.tables import empty_table
 
@@ -47,19 +46,19 @@ class HistoryFolders:
         self.root = root
         self.layout = layout
         self.topic_path = f"{root}/topic"
-        self._streamed = CommitFolders(spark, f"{root}/{STREAM}", HISTORY)
 
     def append(self, facts: DataFrame, label: str) -> None:
         """Add one micro-batch of streamed facts, in the folders of their transaction time."""
         bucketed = facts.withColumn("bucket", bucket_at(F.col(MILLIS), self.layout.utc_offset))
-        self._streamed.append(self.layout.arrange(bucketed), label, self.layout)
+        append_batch(bucketed, f"{self.root}/{STREAM}", label, self.layout)
 
     def replace_backfill(self, facts: DataFrame) -> None:
         """Store recomputed facts, each in the folder of its ``bucket``."""
         write_folders(facts, self.root, BACKFILL, self.layout)
 
     def streamed(self) -> DataFrame:
-        return self._streamed.read().unionByName(self._read(self.topic_path).drop("bucket"))
+        appended = self._read(f"{self.root}/{STREAM}")
+        return appended.unionByName(self._read(self.topic_path)).drop("bucket")
 
     def backfilled(self) -> DataFrame:
         return self._read(f"{self.root}/{BACKFILL}")
