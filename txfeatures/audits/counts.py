@@ -30,11 +30,11 @@ def reconcile_history(archive: DataFrame, history: DataFrame) -> DataFrame:
     hot = find_hot_keys(both, [USER])
     counted = running_over_points(pairs, [USER], MILLIS, {"true_count": total(archived)}, hot)
 
-    error = F.greatest(F.col("highest") - true_count, true_count - F.col("lowest"))
+    error = F.greatest(F.try_subtract("highest", true_count), F.try_subtract(true_count, "lowest"))
     status = (
         F.when(stored == 0, "missing")
         .when(archived == 0, "orphan")
-        .when(error > 0, "wrong_count")
+        .when((F.col("lowest") != true_count) | (F.col("highest") != true_count), "wrong_count")
         .when(stored != archived, "wrong_copies")
         .otherwise("ok")
     )

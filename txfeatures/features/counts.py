@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txfeatures.operators.running import (
+    LOWEST_POSITION,
     Skew,
     find_skew,
     greatest,
@@ -15,7 +16,7 @@ from txfeatures.operators.skew import find_hot_keys
 from txfeatures.schemas import COUNT, MILLIS, USER, USER_TIME
 
 # Earlier than any transaction: the place of a row that stands for all a user's earlier ones.
-BEGINNING_OF_TIME = -(2**63)
+BEGINNING_OF_TIME = LOWEST_POSITION
 
 _OPENING = "_opening"
 

@@ -24,8 +24,8 @@ def floor_div(value: Column, step: int) -> Column:
 
 
 def floor_to(value: Column, step: int) -> Column:
-    """The greatest multiple of ``step`` at or below ``value``."""
-    return value - F.pmod(value, F.lit(step))
+    """The greatest multiple of ``step`` at or below ``value``; null if that overflows."""
+    return F.try_subtract(value, F.pmod(value, F.lit(step)))
 
 
 def local_day(millis: Column, utc_offset: int = LOCAL_OFFSET) -> Column:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from txfeatures.operators.skew import HotKeys, find_hot_levels
 
 SLICE_BITS = 16
+LOWEST_POSITION = -(2**63)
 
 # A row belongs to the result in its home slice. Elsewhere, or without a home, it only lends values.
 SLICE = "_slice"
@@ -182,7 +183,12 @@ def _combined(values: DataFrame, by: Sequence[str], aggregates: Mapping[str, Run
 def _windowed(
     values: DataFrame, keys: Sequence[str], position: str, aggregates: Mapping[str, Running]
 ) -> DataFrame:
-    ordered = Window.partitionBy(*keys).orderBy(position)
+    order = F.col(position)
+    if longest := max(aggregate.lag for aggregate in aggregates.values()):
+        # Spark fails if a position less its lag overflows, so the very lowest ones count as equal.
+        lowest = LOWEST_POSITION + longest
+        order = F.when(order < lowest, lowest).otherwise(order)
+    ordered = Window.partitionBy(*keys).orderBy(order)
     return values.withColumns(
         {
             name: fn(F.col(name)).over(ordered.rangeBetween(Window.unboundedPreceding, -lag))

@@ -42,13 +42,11 @@ class CommitFolders:
         self.root = root
         self.schema = schema
         self._written: list[Commit] = []
+        self._known: list[Commit] | None = None
 
     def commit_for(self, label: str) -> Commit:
-        """The commit that was begun under ``label``, or else the next one.
-
-        A running writer knows its own commits, so an append does not get slower as they pile up.
-        """
-        begun = self._written or self._listed()
+        """The commit that was begun under ``label``, or else the next one."""
+        begun = self._listed()
         following = Commit(begun[-1].number + 1 if begun else 0, label)
         return next((commit for commit in begun if commit.label == label), following)
 
@@ -57,6 +55,7 @@ class CommitFolders:
             # A stateful stream saves its state only if its batch is computed.
             rows.write.format("noop").mode("append").save()
             return
+        self._known = list(dict.fromkeys([*self._listed(), commit]))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode("overwrite").parquet(self._path(commit))
         self._written.append(commit)
@@ -91,9 +90,14 @@ class CommitFolders:
     def discard_own(self, below: int) -> None:
         """Remove the commits numbered below ``below`` that this very object wrote."""
         while self._written and self._written[0].number < below:
-            fs.discard(self.spark, self._path(self._written.pop(0)))
+            commit = self._written.pop(0)
+            self._known = [other for other in self._listed() if other != commit]
+            fs.discard(self.spark, self._path(commit))
 
     def _listed(self) -> list[Commit]:
+        """All commits, finished or not. A writer keeps the list, rather than fetch it per batch."""
+        if self._known is not None:
+            return self._known
         names = (_FOLDER.fullmatch(name) for name in fs.children(self.spark, self.root))
         return [Commit(int(name[1]), name[2]) for name in names if name]
 

@@ -43,6 +43,10 @@ class FileLayout:
     def folders(self) -> list[str]:
         return FOLDERS.names[: DEPTHS.index(self.depth) + 1]
 
+    @property
+    def writers(self) -> int:
+        return WRITERS_PER_FOLDER[self.depth]
+
     def configure(self, writer: Writer) -> Writer:
         return writer.partitionBy(*self.folders).options(
             compression="snappy", maxRecordsPerFile=self.max_records
@@ -55,7 +59,7 @@ class FileLayout:
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Prepare rows with a ``bucket`` for a batch write: few files, and large folders split."""
-        return gathered(split_bucket(rows), self.folders, WRITERS_PER_FOLDER[self.depth])
+        return gathered(split_bucket(rows), self.folders, self.writers)
 
 
 def gathered(rows: DataFrame, folders: Sequence[str], writers: int) -> DataFrame:

@@ -22,9 +22,6 @@ KAFKA_COLUMNS = {
     "timestamp": "record_ts",
 }
 
-_TASK_BITS = 15
-_ROW_BITS = 27
-
 
 class Topic(Protocol):
     def stream(self) -> DataFrame:
@@ -71,32 +68,30 @@ class FolderTopic:
     def append(self, records: DataFrame, label: str) -> None:
         """Equal keys share a partition. Offsets are unique and rise from batch to batch.
 
-        A producer may supply its own ``record_offset`` and ``record_ts``.
+        They have gaps, because dense ones would need a single task per partition. A producer may
+        supply its own ``record_offset`` and ``record_ts``.
         """
-        commit = self._commits.commit_for(label)
         envelope = {
             "topic_name": F.lit(self.name),
             "partition_id": partition_of_key(self.partitions),
-            "record_offset": _sparse_offset(commit.number),
+            "record_offset": F.monotonically_increasing_id() + self._end_offset(before=label),
             "record_ts": F.current_timestamp(),
         }
         missing = {name: value for name, value in envelope.items() if name not in records.columns}
-        self._commits.write(commit, records.withColumns(missing).select(*RECORD.names))
+        self._commits.append(records.withColumns(missing).select(*RECORD.names), label)
+
+    def _end_offset(self, before: str) -> int:
+        for commit in self._commits.newest_first(before):
+            (last,) = self._commits.read([commit]).agg(F.max("record_offset")).first()
+            if last is not None:
+                return last + 1
+        return 0
 
     def _create(self) -> None:
         if not fs.exists(self.spark, self.path):
             fs.make_folder(self.spark, self.path)
 
 
-def _sparse_offset(batch_number: int) -> Column:
-    """Batch, task and row in one number. Dense offsets would need one task per partition."""
-    task = F.spark_partition_id().cast("long")
-    row = F.monotonically_increasing_id() - F.shiftleft(task, 33)
-    offset = F.lit(batch_number << (_TASK_BITS + _ROW_BITS)) + F.shiftleft(task, _ROW_BITS) + row
-    fits = (task < 1 << _TASK_BITS) & (row < 1 << _ROW_BITS)
-    return F.when(fits, offset).otherwise(F.raise_error("batch too large for a folder topic"))
-
-
 class KafkaTopic:
     """A Kafka topic, through the ``spark-sql-kafka`` package. ``options`` go to that connector.
 

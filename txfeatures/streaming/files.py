@@ -53,8 +53,17 @@ def _start_folders(
 ) -> StreamingQuery:
     bucket = bucket_at(F.unix_millis("record_ts"), layout.utc_offset)
     rows = split_bucket(decode(records, subject, schema.names).withColumn("bucket", bucket))
-    # A quiet folder is written by one task, as one file. A busy one is shared out in runs of four
-    # partitions by 2^18 offsets, so no task is given more than about a million of its records.
+    return to_files(_spread(rows, layout).drop(*RECORD.names), path, run, layout)
+
+
+def _spread(rows: DataFrame, layout: FileLayout) -> DataFrame:
+    """Bring a quiet folder to the layout's few writers, and share a busy one out further.
+
+    A share is a run of 2^18 offsets in four partitions, so at most about a million records.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    if tasks <= layout.writers:
+        return rows
+    writer = F.pmod("record_offset", F.lit(layout.writers))
     shares = [F.shiftright("partition_id", 2), F.shiftright("record_offset", 18)]
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), *layout.folders, *shares)
-    return to_files(spread.drop(*RECORD.names), path, run, layout)
+    return rows.repartition(tasks, *layout.folders, writer, *shares)

@@ -74,13 +74,14 @@ def burst_alerts(
     nth = last - first
     counts = (F.count_if(nth.between(n, n + overlap - 1)) for n in range(_WINDOWS_PER_RUN))
     run_length = (_WINDOWS_PER_RUN - 1) * slide + length
-    state = _grouped(placed, [USER, "first_window"], first * slide, run_length, close_after).agg(
+    run_start = F.try_multiply(first, F.lit(slide))
+    state = _grouped(placed, [USER, "first_window"], run_start, run_length, close_after).agg(
         F.array(*counts).alias("counts")
     )
     alerts = (
         state.select(USER, first, F.posexplode("counts").alias("nth", "transaction_count"))
         .where(F.col("transaction_count") >= max(min_transactions, 1))
-        .withColumn("window_start_millis", (first + F.col("nth")) * slide)
+        .withColumn("window_start_millis", F.try_multiply(first + F.col("nth"), F.lit(slide)))
     )
     keys = [USER, "window_start_millis"]
     return Upserts(alerts.select(*keys, "transaction_count"), keys)
