@@ -1,6 +1,11 @@
-"""Every plan against its SQL: on stored tables, on awkward ones and on empty ones."""
+"""Every plan against its SQL: on stored tables, on awkward ones and on empty ones.
 
+On the stored tables a plan that writes is run twice in one folder, which must change nothing.
+"""
+
+import inspect
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
@@ -32,13 +37,18 @@ def data_dir(request, spark, data_root, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir):
+def results(request, spark, data_root, data_dir, tmp_path_factory):
     """The selected plans, run a few at a time because each leaves most cores idle."""
     own = (item for item in request.session.items if item.module is request.module)
     names = dict.fromkeys(item.callspec.params["name"] for item in own)
+    root = str(tmp_path_factory.mktemp("plans"))
 
     def result(name):
-        return PLANS[name](spark, data_dir).toArrow()
+        plan = partial(PLANS[name], spark, data_dir)
+        if data_dir.startswith(str(data_root)) and "root" in inspect.signature(plan).parameters:
+            plan = partial(plan, root=root)
+            plan()
+        return plan().toArrow()
 
     with ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(result, name) for name in names}

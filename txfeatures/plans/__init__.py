@@ -1,6 +1,9 @@
 """Whole jobs, wired from end to end over a folder of tables.
 
-A plan is a function of a session and that folder. It writes its topics, files, stores and
-checkpoints to a new folder under ``spark.checkpoint.dir`` and returns its result as a DataFrame.
+A plan is a function of a session and that folder, and returns its result as a DataFrame. One that
+writes topics, files, stores or checkpoints keeps them in a folder of its own name under ``root``.
+Run again with the same root, its streams go on from their checkpoints and its batch outputs are
+replaced. Without a root it starts afresh in a new folder under ``spark.checkpoint.dir``.
+
 Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL for the tests.
 """

@@ -16,12 +16,12 @@ from txfeatures.sources.tables import Tables, read_parquet
 from txfeatures.streaming.dedupe import start_dedupe
 from txfeatures.streaming.files import ROTATION_INTERVAL, start_archive, start_quarantine
 from txfeatures.streaming.runner import Run, stop_after_first_batch, wait_for
-from txfeatures.workspace import new_folder
+from txfeatures.workspace import job_folder
 
 
-def archive_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_transactions(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Stream the topic into minute folders, with a quarantine beside them, and read them back."""
-    tables, out = Tables(spark, data_dir), new_folder(spark, "archive")
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "archive_transactions")
     records, subject, run = tables.stream("txn_topic"), tables.subject(), Run(f"{out}/checkpoint")
     files = start_archive(records, subject, f"{out}/archive", run.part("files"))
     quarantine = start_quarantine(records, subject, f"{out}/quarantine", run.part("quarantine"))
@@ -30,14 +30,14 @@ def archive_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scheduled_file_rotation(
-    spark: SparkSession, data_dir: str, every: str = ROTATION_INTERVAL
+    spark: SparkSession, data_dir: str, every: str = ROTATION_INTERVAL, root: str = ""
 ) -> DataFrame:
     """Archive the topic on the wall clock, and list what the first rotation made readable.
 
     A rotation closes and commits every open file, however few records it holds. One row per
     bucket, with its records and the files that they lie in.
     """
-    tables, out = Tables(spark, data_dir), new_folder(spark, "rotation")
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "scheduled_file_rotation")
     path, run = f"{out}/archive", Run(f"{out}/checkpoint", every)
     records = tables.stream("txn_topic")
     stop_after_first_batch(start_archive(records, tables.subject(), path, run, FileLayout("hour")))
@@ -58,9 +58,9 @@ def file_rolling(
     return rolled_files(tables.read("txn_topic"), tables.subject(), max_records)
 
 
-def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Stream the topic into files that hold each transaction once, and read them back."""
-    tables, out = Tables(spark, data_dir), new_folder(spark, "dedupe")
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "stream_dedupe")
     path, run = f"{out}/transactions", Run(f"{out}/checkpoint")
     wait_for(start_dedupe(tables.stream("txn_topic"), tables.subject(), path, run))
     return read_parquet(spark, path, TRANSACTION)
@@ -71,28 +71,32 @@ def bucket_scan(
     data_dir: str,
     first: str = FIRST_SCANNED_BUCKET,
     last: str = LAST_SCANNED_BUCKET,
+    root: str = "",
 ) -> DataFrame:
     """Store the archive in time folders and read back only the buckets ``first`` to ``last``."""
-    archive = Tables(spark, data_dir).read("txn_archive")
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "bucket_scan")
+    archive = tables.read("txn_archive")
     located = archive.withColumn("bucket", bucket_of(F.col("source_file")))
-    path = write_folders(located, new_folder(spark, "scan"), "archive", FileLayout("day"))
+    path = write_folders(located, out, "archive", FileLayout("day"))
     return scan_buckets(spark, path, first, last)
 
 
-def user_transaction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_transaction_counts(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Count each user's transactions in SQL and keep the answer as a named table."""
-    Tables(spark, data_dir).read("txn_archive").createOrReplaceTempView("archived_transactions")
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "user_transaction_counts")
+    tables.read("txn_archive").createOrReplaceTempView("archived_transactions")
     counts = spark.sql(
         f"SELECT {USER}, count({USER}) AS {COUNT} FROM archived_transactions GROUP BY {USER}"
     )
-    return save_named(counts, new_folder(spark, "user-counts"), "user_transaction_counts")
+    return save_named(counts, out, "user_transaction_counts")
 
 
-def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_compaction(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Compact the archive and describe each day as it stands in the new files."""
-    archive = Tables(spark, data_dir).read("txn_archive")
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "archive_compaction")
+    archive = tables.read("txn_archive")
     return (
-        compact(archive, new_folder(spark, "compaction"))
+        compact(archive, out)
         .groupBy("folder_day")
         .agg(
             F.count_distinct("source_file").alias("source_files"),
@@ -105,10 +109,11 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def archive_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_dedupe(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Write an archive without resent copies and read it back."""
-    archive = Tables(spark, data_dir).read("txn_archive")
-    clean = write_clean_archive(archive, new_folder(spark, "clean-archive"))
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "archive_dedupe")
+    archive = tables.read("txn_archive")
+    clean = write_clean_archive(archive, out)
     first_file = F.col("source_file").alias("first_file")
     return clean.select(*TRANSACTION.names, "copies", first_file, "shares_millisecond")
 
@@ -118,10 +123,11 @@ def archive_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFr
     return audits.preview(Tables(spark, data_dir).read("txn_archive"), rows)
 
 
-def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_audit(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Load the archive as a named table and report the user and time pairs that repeat in it."""
-    archive = Tables(spark, data_dir).read("txn_archive")
-    return audits.duplicates(save_named(archive, new_folder(spark, "audit"), "audited_archive"))
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "duplicate_audit")
+    archive = tables.read("txn_archive")
+    return audits.duplicates(save_named(archive, out, "audited_archive"))
 
 
 def archive_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,9 +142,9 @@ def archive_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.completeness(records, tables.subject(), archive)
 
 
-def archive_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_repair(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Save the topic's transactions that the archive lacks, and read them back."""
-    tables, out = Tables(spark, data_dir), new_folder(spark, "repair")
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "archive_repair")
     records, archive = tables.read("txn_topic"), tables.read("txn_archive")
     return restore_missing(records, tables.subject(), archive, out)
 

@@ -21,13 +21,16 @@ from txfeatures.sources.topics import FolderTopic
 from txfeatures.streaming.files import start_archive
 from txfeatures.streaming.history import publish_to, replay_archive, start_history
 from txfeatures.streaming.replay import Replay, arrival_block
-from txfeatures.workspace import new_folder
+from txfeatures.workspace import job_folder
 
 
-def backfill_history(spark: SparkSession, data_dir: str, depth: str = "day") -> DataFrame:
+def backfill_history(
+    spark: SparkSession, data_dir: str, depth: str = "day", root: str = ""
+) -> DataFrame:
     """Recompute the whole history into folders that mirror the archive's, and read them back."""
-    history = HistoryFolders(spark, new_folder(spark, "backfill"), FileLayout(depth))
-    backfill.backfill_all(read_archive(spark, Tables(spark, data_dir).path("txn_archive")), history)
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "backfill_history")
+    history = HistoryFolders(spark, out, FileLayout(depth))
+    backfill.backfill_all(read_archive(spark, tables.path("txn_archive")), history)
     return history.backfilled()
 
 
@@ -41,9 +44,10 @@ def backfill_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.lineage(read_archive(spark, Tables(spark, data_dir).path("txn_archive")))
 
 
-def history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_merge(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Merge a full backfill into the stored history and read the result, with each row's origin."""
-    tables, history = Tables(spark, data_dir), HistoryTable(spark, new_folder(spark, "merge"))
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "history_merge")
+    history = HistoryTable(spark, out)
     history.store(tables.read("history_files"), STREAM)
     backfill.merge_backfill(tables.read("txn_archive"), history)
     return history.read().select(*HISTORY.names, "origin")
@@ -54,28 +58,33 @@ def range_backfill(
     data_dir: str,
     first: date = FIRST_REPLACED_DAY,
     last: date = LAST_REPLACED_DAY,
+    root: str = "",
 ) -> DataFrame:
     """Recompute the days ``first`` to ``last`` of the stored history and read all of it back."""
-    tables, history = Tables(spark, data_dir), HistoryTable(spark, new_folder(spark, "days"))
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "range_backfill")
+    history = HistoryTable(spark, out)
     history.store(tables.read("history_files"), STREAM)
     backfill.backfill_days(tables.read("txn_archive"), history, first, last)
     return history.read().select(*HISTORY.names, "event_day")
 
 
 def incremental_backfill(
-    spark: SparkSession, data_dir: str, folder_day: date = LAST_ARCHIVED_DAY
+    spark: SparkSession, data_dir: str, folder_day: date = LAST_ARCHIVED_DAY, root: str = ""
 ) -> DataFrame:
     """Backfill all but one day's files, add that day, and list the entries that it changed."""
-    archive = Tables(spark, data_dir).read("txn_archive")
-    history = HistoryTable(spark, new_folder(spark, "incremental"))
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "incremental_backfill")
+    archive = tables.read("txn_archive")
+    history = HistoryTable(spark, out)
     earlier = archive.where(~backfill.archived_on(folder_day)).select(*USER_TIME)
     history.store(running_counts(earlier), BACKFILL)
     return backfill.backfill_new_day(archive, history, folder_day)
 
 
-def archive_replay(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+def archive_replay(
+    spark: SparkSession, data_dir: str, batches: int = 2, root: str = ""
+) -> DataFrame:
     """Backfill as a stream: publish the archive's counts to the history topic and read it back."""
-    tables, out = Tables(spark, data_dir), new_folder(spark, "replay")
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "archive_replay")
     topic = FolderTopic(spark, f"{out}/topic", HISTORY_TOPIC)
     subject = tables.subject(HISTORY_TOPIC)
     sink = publish_to(topic, subject)
@@ -85,12 +94,12 @@ def archive_replay(spark: SparkSession, data_dir: str, batches: int = 2) -> Data
     return decode(published, subject, [MILLIS, COUNT]).select(key, MILLIS, COUNT, "value_hex")
 
 
-def stream_then_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_then_backfill(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Stream the archive and the history, backfill from that archive, and compare the two counts.
 
     One row per fact of the merged history. ``streamed_count`` is null where the stream had none.
     """
-    tables, out = Tables(spark, data_dir), new_folder(spark, "cycle")
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "stream_then_backfill")
     subject, layout = tables.subject(), FileLayout("day")
     history = HistoryFolders(spark, f"{out}/history", layout)
     replay = Replay(tables.read("txn_topic"), arrival_block(), f"{out}/replay")

@@ -9,7 +9,7 @@ from txfeatures.features.requests import with_leaked_count, with_recent_activity
 from txfeatures.schemas import COUNT, USER
 from txfeatures.sinks.tables import save_named
 from txfeatures.sources.tables import Tables
-from txfeatures.workspace import new_folder
+from txfeatures.workspace import job_folder
 
 
 def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,13 +19,13 @@ def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("request_id", USER, "feature_timestamp_millis", COUNT)
 
 
-def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_features(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Build the training table: each request with its label and the true counts at its time."""
-    tables = Tables(spark, data_dir)
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "request_features")
     rows = with_recent_activity(tables.read("score_requests"), tables.read("txn_archive")).select(
         "request_id", USER, COUNT, "count_24h", "millis_since_last", "is_fraud"
     )
-    return save_named(rows, new_folder(spark, "requests"), "request_features")
+    return save_named(rows, out, "request_features")
 
 
 def request_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +35,11 @@ def request_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audited.select("request_id", USER, COUNT, "leaked_count")
 
 
-def history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_intervals(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Build the named table of every count with the span of time in which it held."""
-    intervals = count_intervals(Tables(spark, data_dir).read("txn_archive"))
-    return save_named(intervals, new_folder(spark, "intervals"), "history_intervals")
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "history_intervals")
+    intervals = count_intervals(tables.read("txn_archive"))
+    return save_named(intervals, out, "history_intervals")
 
 
 def trailing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,8 @@ def counterpart_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.counterpart_novelty(Tables(spark, data_dir).read("txn_archive"))
 
 
-def user_profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_profile_features(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Build the named table of lifetime features per user."""
-    profiles = user_profiles(Tables(spark, data_dir).read("txn_archive"))
-    return save_named(profiles, new_folder(spark, "profiles"), "user_profile_features")
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "user_profile_features")
+    profiles = user_profiles(tables.read("txn_archive"))
+    return save_named(profiles, out, "user_profile_features")

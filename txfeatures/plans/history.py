@@ -21,12 +21,12 @@ from txfeatures.streaming.publish import start_publisher
 from txfeatures.streaming.replay import Replay, arrival_block
 from txfeatures.streaming.runner import Run, catch_up, wait_for
 from txfeatures.streaming.seed import Seed
-from txfeatures.workspace import new_folder
+from txfeatures.workspace import job_folder
 
 
-def historical_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def historical_feature_job(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Publish each on-time transaction's count to the history topic and decode it again."""
-    tables, out = Tables(spark, data_dir), new_folder(spark, "history")
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "historical_feature_job")
     subject, history_subject = tables.subject(), tables.subject(HISTORY_TOPIC)
     topic = FolderTopic(spark, f"{out}/topic", HISTORY_TOPIC)
     sink = publish_to(topic, history_subject)
@@ -35,9 +35,9 @@ def historical_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode(topic.read(), history_subject, HISTORY.names).select(*HISTORY.names)
 
 
-def history_file_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_file_sink(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Stream the history topic into minute folders, with a quarantine, and read them back."""
-    tables, out = Tables(spark, data_dir), new_folder(spark, "history-files")
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "history_file_sink")
     records, subject = tables.stream("history_topic"), tables.subject(HISTORY_TOPIC)
     run = Run(f"{out}/checkpoint")
     files = start_history_files(records, subject, f"{out}/history", run.part("files"))
@@ -47,22 +47,26 @@ def history_file_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delayed_historical_feature(
-    spark: SparkSession, data_dir: str, delay_millis: int = DISORDER_TOLERANCE_MILLIS
+    spark: SparkSession,
+    data_dir: str,
+    delay_millis: int = DISORDER_TOLERANCE_MILLIS,
+    root: str = "",
 ) -> DataFrame:
     """Stream the history with a tolerance for disorder, and read back the facts that are final."""
-    return _streamed_history(Tables(spark, data_dir), delay_millis, None)
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "delayed_historical_feature")
+    return _streamed_history(tables, out, delay_millis, None)
 
 
 def seeded_running_count(
-    spark: SparkSession, data_dir: str, cutoff_millis: int = SEED_CUTOFF_MILLIS
+    spark: SparkSession, data_dir: str, cutoff_millis: int = SEED_CUTOFF_MILLIS, root: str = ""
 ) -> DataFrame:
     """Stream the history after the cutoff, counting on from what the archive holds up to it."""
-    tables = Tables(spark, data_dir)
-    return _streamed_history(tables, 0, Seed(tables.read("txn_archive"), cutoff_millis))
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "seeded_running_count")
+    return _streamed_history(tables, out, 0, Seed(tables.read("txn_archive"), cutoff_millis))
 
 
-def _streamed_history(tables: Tables, delay_millis: int, seed: Seed | None) -> DataFrame:
-    subject, out = tables.subject(), new_folder(tables.spark, "history")
+def _streamed_history(tables: Tables, out: str, delay_millis: int, seed: Seed | None) -> DataFrame:
+    subject = tables.subject()
     history = HistoryFolders(tables.spark, f"{out}/history", FileLayout("day"))
     replay = Replay(tables.read("txn_topic"), arrival_block(), f"{out}/replay")
     job = start_history(replay.stream, subject, history.append, replay.run, delay_millis, seed)
@@ -70,22 +74,24 @@ def _streamed_history(tables: Tables, delay_millis: int, seed: Seed | None) -> D
     return history.streamed()
 
 
-def late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_transactions(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Capture the records that the historical feature drops, and how late each was."""
-    tables, out = Tables(spark, data_dir), new_folder(spark, "late")
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "late_transactions")
     late = CommitFolders(spark, f"{out}/late", LATE_RECORD)
     replay = Replay(tables.read("txn_topic"), arrival_block(), f"{out}/replay")
     replay.feed(start_late_capture(replay.stream, tables.subject(), late.append, replay.run))
     return late.read()
 
 
-def fan_out_consumers(spark: SparkSession, data_dir: str, restarted: str = "archive") -> DataFrame:
+def fan_out_consumers(
+    spark: SparkSession, data_dir: str, restarted: str = "archive", root: str = ""
+) -> DataFrame:
     """Run the three consumers side by side and show what each has stored for every user.
 
     The ``restarted`` consumer is stopped after the first batch, as for a release, and goes on from
     its own position while the other two keep running.
     """
-    tables, out = Tables(spark, data_dir), new_folder(spark, "consumers")
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "fan_out_consumers")
     layout, archive = FileLayout("day"), f"{out}/archive"
     history = HistoryFolders(spark, f"{out}/history", layout)
     store, subject = TableStore(spark, f"{out}/store"), tables.subject()
@@ -99,12 +105,12 @@ def fan_out_consumers(spark: SparkSession, data_dir: str, restarted: str = "arch
     return stored_per_user(read_archive(spark, archive), store.read(), history.streamed())
 
 
-def submissions_to_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+def submissions_to_stores(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Carry the submissions through all three topics to the archive, the history and the store.
 
     Shows what each of the three has stored for every user. They agree, as nothing is late.
     """
-    tables, out = Tables(spark, data_dir), new_folder(spark, "flow")
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "submissions_to_stores")
     subject, history_subject = tables.subject(), tables.subject(HISTORY_TOPIC)
     transactions, facts, changelog = (
         FolderTopic(spark, f"{out}/topics/{name}", name)

@@ -21,12 +21,14 @@ from txfeatures.streaming.replay import Replay
 from txfeatures.streaming.runner import Run, to_files, wait_for
 from txfeatures.streaming.takeover import has_reached, outstanding
 from txfeatures.streaming.view import register_transactions
-from txfeatures.workspace import new_folder
+from txfeatures.workspace import job_folder
 
 
-def publish_transactions(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def publish_transactions(
+    spark: SparkSession, data_dir: str, strict: bool = False, root: str = ""
+) -> DataFrame:
     """Publish the valid submissions to a four-partition topic and read its records back."""
-    tables, out = Tables(spark, data_dir), new_folder(spark, "publish")
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "publish_transactions")
     topic = FolderTopic(spark, f"{out}/topic", TRANSACTIONS_TOPIC)
     set_aside = None if strict else CommitFolders(spark, f"{out}/rejected", SUBMISSION).append
     submitted, run = tables.stream("txn_submissions"), Run(f"{out}/checkpoint")
@@ -39,48 +41,49 @@ def publish_transactions(spark: SparkSession, data_dir: str, strict: bool = Fals
     )
 
 
-def rejected_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_submissions(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Sort the submissions into valid and rejected ones, and list every field at fault."""
-    submitted = Tables(spark, data_dir).read("txn_submissions")
-    _, rejected = split_submissions(submitted, new_folder(spark, "intake"))
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "rejected_submissions")
+    submitted = tables.read("txn_submissions")
+    _, rejected = split_submissions(submitted, out)
     return faults(rejected)
 
 
-def transactions_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def transactions_view(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Query the topic with SQL, as a typed stream with event time and ingestion time."""
-    tables, out = Tables(spark, data_dir), new_folder(spark, "view")
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "transactions_view")
     register_transactions(tables.stream("txn_topic"), tables.subject(), "transaction_stream")
     selected = spark.sql("SELECT * FROM transaction_stream")
     wait_for(to_files(selected, f"{out}/rows", Run(f"{out}/checkpoint")))
     return read_parquet(spark, f"{out}/rows", selected.schema)
 
 
-def dead_letter_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letter_records(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Quarantine the records that do not decode, and list them with the reason."""
-    tables, out = Tables(spark, data_dir), new_folder(spark, "dead-letters")
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "dead_letter_records")
     path, run = f"{out}/quarantine", Run(f"{out}/checkpoint")
     wait_for(start_quarantine(tables.stream("txn_topic"), tables.subject(), path, run))
     size = F.length("record_value").alias("value_bytes")
     return read_quarantine(spark, path).select(*RECORD_ID, "reason", "schema_id", size)
 
 
-def schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_evolution(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Store each record under its own schema version, then read them all in the latest."""
-    tables, out = Tables(spark, data_dir), new_folder(spark, "versions")
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "schema_evolution")
     subject = tables.subject()
     write_versions(tables.read("txn_topic"), subject, out)
     return read_versions(spark, subject, out)
 
 
 def resume_from_saved_offsets(
-    spark: SparkSession, data_dir: str, group: str = CONSUMER_GROUP
+    spark: SparkSession, data_dir: str, group: str = CONSUMER_GROUP, root: str = ""
 ) -> DataFrame:
     """Deliver a group's outstanding records in runs that share a checkpoint.
 
     The first run ends halfway through each partition, the second takes the rest, and a last one
     finds nothing left. Each record shows the run that delivered it.
     """
-    tables, out = Tables(spark, data_dir), new_folder(spark, "takeover")
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "resume_from_saved_offsets")
     records, offsets = tables.read("txn_topic"), tables.read("consumer_offsets")
     middle = F.percentile_approx("record_offset", 0.5, 100)
     middles = outstanding(records, offsets, group).groupBy("partition_id").agg(middle + 1)

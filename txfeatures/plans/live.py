@@ -15,20 +15,20 @@ from txfeatures.streaming.replay import Replay, arrival_block
 from txfeatures.streaming.runner import Run, wait_for
 from txfeatures.streaming.seed import Seed
 from txfeatures.streaming.serving import SERVED, start_lookup
-from txfeatures.workspace import new_folder
+from txfeatures.workspace import job_folder
 
 
-def live_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_feature_job(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Publish the live counts as a text changelog and read each user's last entry back."""
-    tables, out = Tables(spark, data_dir), new_folder(spark, "live")
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "live_feature_job")
     changelog, run = FolderTopic(spark, f"{out}/changelog", LIVE_TOPIC), Run(f"{out}/checkpoint")
     wait_for(live.start_changelog(tables.stream("txn_topic"), tables.subject(), changelog, run))
     return live.latest_entries(changelog.read()).toDF(USER, COUNT)
 
 
-def live_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_changelog(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Replay the topic in six-hour batches and read back every entry that they publish."""
-    tables, out = Tables(spark, data_dir), new_folder(spark, "changelog")
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "live_changelog")
     changelog = FolderTopic(spark, f"{out}/changelog", LIVE_TOPIC)
     replay = Replay(tables.read("txn_topic"), arrival_block(), f"{out}/replay")
     replay.feed(live.start_changelog(replay.stream, tables.subject(), changelog, replay.run))
@@ -39,9 +39,9 @@ def live_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def live_store_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_store_sink(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Start the store from its snapshot, apply the live topic to it and read it back."""
-    tables, out = Tables(spark, data_dir), new_folder(spark, "store")
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "live_store_sink")
     store = TableStore(spark, f"{out}/store")
     store.load(tables.read("kv_snapshot"))
     wait_for(live.start_store_sink(tables.stream("live_topic"), store, Run(f"{out}/checkpoint")))
@@ -49,19 +49,19 @@ def live_store_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seeded_live_count(
-    spark: SparkSession, data_dir: str, cutoff_millis: int = SEED_CUTOFF_MILLIS
+    spark: SparkSession, data_dir: str, cutoff_millis: int = SEED_CUTOFF_MILLIS, root: str = ""
 ) -> DataFrame:
     """Serve lifetime counts: the archive's up to the cutoff and the topic's after it."""
-    tables, out = Tables(spark, data_dir), new_folder(spark, "seeded-live")
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "seeded_live_count")
     store, run = TableStore(spark, f"{out}/store"), Run(f"{out}/checkpoint")
     seed = Seed(tables.read("txn_archive"), cutoff_millis)
     wait_for(live.start_counts(tables.stream("txn_topic"), tables.subject(), store, run, seed))
     return store.read().toDF(USER, COUNT)
 
 
-def stream_feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feature_lookup(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Attach the count that the store serves to each transaction on the topic."""
-    tables, out = Tables(spark, data_dir), new_folder(spark, "lookup")
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "stream_feature_lookup")
     store, run = TableStore(spark, f"{out}/store"), Run(f"{out}/checkpoint")
     store.load(tables.read("kv_snapshot"))
     served = CommitFolders(spark, f"{out}/served", SERVED)

@@ -17,16 +17,19 @@ from txfeatures.sources.tables import Tables
 from txfeatures.streaming.replay import Replay, arrival_block
 from txfeatures.streaming.seed import Seed
 from txfeatures.streaming.serving import SCORED, start_scoring
-from txfeatures.workspace import materialize, new_folder
+from txfeatures.workspace import job_folder, materialize
 
 log = logging.getLogger(__name__)
 
 
 def fraud_model(
-    spark: SparkSession, data_dir: str, training_end_millis: int = TRAINING_END_MILLIS
+    spark: SparkSession,
+    data_dir: str,
+    training_end_millis: int = TRAINING_END_MILLIS,
+    root: str = "",
 ) -> DataFrame:
     """Train on the labelled requests before a moment and score all requests from then on."""
-    tables, out = Tables(spark, data_dir), new_folder(spark, "fraud-model")
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "fraud_model")
     examples = fraud.examples(tables.read("score_requests"), tables.read("txn_archive"))
     examples = materialize(examples, "fraud-examples")
     is_earlier = F.col(REQUEST_MILLIS) < training_end_millis
@@ -39,10 +42,10 @@ def fraud_model(
 
 
 def stream_fraud_scoring(
-    spark: SparkSession, data_dir: str, cutoff_millis: int = SEED_CUTOFF_MILLIS
+    spark: SparkSession, data_dir: str, cutoff_millis: int = SEED_CUTOFF_MILLIS, root: str = ""
 ) -> DataFrame:
     """Train on all labelled requests, then score the topic batch by batch on the live count."""
-    tables, out = Tables(spark, data_dir), new_folder(spark, "scoring")
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "stream_fraud_scoring")
     archive, subject = tables.read("txn_archive"), tables.subject()
     fraud.train(fraud.examples(tables.read("score_requests"), archive)).save(spark, out)
 
@@ -53,10 +56,10 @@ def stream_fraud_scoring(
     return scores.read()
 
 
-def user_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def user_segments(spark: SparkSession, data_dir: str, k: int = 5, root: str = "") -> DataFrame:
     """Cluster the users into ``k`` behavioural segments."""
-    out = new_folder(spark, "segments")
-    archive = Tables(spark, data_dir).read("txn_archive")
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "user_segments")
+    archive = tables.read("txn_archive")
     profiles = materialize(dealing_profiles(archive), "profiles")
     segments.train(profiles, k).save(spark, out)
     assigned = segments.assign(profiles, segments.Segments.load(spark, out))
@@ -64,10 +67,11 @@ def user_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 
 def activity_forecast(
-    spark: SparkSession, data_dir: str, day: date = LAST_ARCHIVED_DAY
+    spark: SparkSession, data_dir: str, day: date = LAST_ARCHIVED_DAY, root: str = ""
 ) -> DataFrame:
     """Predict each user's number of transactions on ``day`` from the days before it."""
-    archive, out = Tables(spark, data_dir).read("txn_archive"), new_folder(spark, "forecast")
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "activity_forecast")
+    archive = tables.read("txn_archive")
     activity = materialize(forecast.recent_activity(archive, day), "activity")
     forecast.train(activity).save(spark, out)
     predictions = forecast.Forecast.load(spark, out).predict(activity)

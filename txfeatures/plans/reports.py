@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from txfeatures.reports import daily, estimates, network
 from txfeatures.sinks.tables import replace_days
 from txfeatures.sources.tables import Tables, read_parquet
-from txfeatures.workspace import new_folder
+from txfeatures.workspace import job_folder
 
 
-def daily_feature_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_feature_snapshot(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Store every user's count at the end of each day, by day, and read the table back."""
-    return _stored_by_day(daily.feature_snapshots(_archive(spark, data_dir)), "snapshots")
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "daily_feature_snapshot")
+    return _stored_by_day(daily.feature_snapshots(tables.read("txn_archive")), out)
 
 
 def daily_currency_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +34,11 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.feature_drift(_archive(spark, data_dir))
 
 
-def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_users(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Store one sketch of users per day, and estimate daily and weekly users from those alone."""
-    sketches = estimates.daily_user_sketches(_archive(spark, data_dir))
-    return estimates.active_users(_stored_by_day(sketches, "sketches"))
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "approx_active_users")
+    sketches = estimates.daily_user_sketches(tables.read("txn_archive"))
+    return estimates.active_users(_stored_by_day(sketches, out))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +65,6 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).read("txn_archive")
 
 
-def _stored_by_day(rows: DataFrame, purpose: str) -> DataFrame:
-    path = new_folder(rows.sparkSession, purpose)
+def _stored_by_day(rows: DataFrame, path: str) -> DataFrame:
     replace_days(rows, path)
     return read_parquet(rows.sparkSession, path, rows.schema).select(*rows.columns)

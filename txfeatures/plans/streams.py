@@ -9,44 +9,46 @@ from txfeatures.streaming import windows
 from txfeatures.streaming.latency import latency_table, start_latency
 from txfeatures.streaming.runner import Run, wait_for
 from txfeatures.streaming.sessions import session_table, start_sessions
-from txfeatures.workspace import new_folder
+from txfeatures.workspace import job_folder
 
 
-def stream_minute_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_minute_volume(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Stream the archive into counts of transactions, debits and credits per minute."""
-    return _final_state(windows.minute_volume(Tables(spark, data_dir).stream("txn_archive")))
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "stream_minute_volume")
+    return _final_state(windows.minute_volume(tables.stream("txn_archive")), out)
 
 
-def stream_burst_alerts(spark: SparkSession, data_dir: str, min_transactions: int = 5) -> DataFrame:
+def stream_burst_alerts(
+    spark: SparkSession, data_dir: str, min_transactions: int = 5, root: str = ""
+) -> DataFrame:
     """Stream the archive into alerts for users with a burst of transactions in a sliding hour."""
-    transactions = Tables(spark, data_dir).stream("txn_archive")
-    return _final_state(windows.burst_alerts(transactions, min_transactions))
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "stream_burst_alerts")
+    return _final_state(windows.burst_alerts(tables.stream("txn_archive"), min_transactions), out)
 
 
-def approx_live_counterparts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_live_counterparts(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Stream the topic into an estimate of each user's number of counterparts."""
-    tables = Tables(spark, data_dir)
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "approx_live_counterparts")
     transactions = decode(tables.stream("txn_topic"), tables.subject(), [USER, "counterpart_id"])
-    return _final_state(windows.live_counterparts(transactions))
+    return _final_state(windows.live_counterparts(transactions), out)
 
 
-def _final_state(upserts: windows.Upserts) -> DataFrame:
-    out = new_folder(upserts.rows.sparkSession, "upserts")
+def _final_state(upserts: windows.Upserts, out: str) -> DataFrame:
     wait_for(upserts.start(f"{out}/table", Run(f"{out}/checkpoint")))
     return upserts.table(f"{out}/table").read()
 
 
-def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_sessions(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Stream the topic into each user's sessions of activity."""
-    tables, out = Tables(spark, data_dir), new_folder(spark, "sessions")
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "stream_user_sessions")
     path, run = f"{out}/sessions", Run(f"{out}/checkpoint")
     wait_for(start_sessions(tables.stream("txn_topic"), tables.subject(), path, run))
     return session_table(spark, path).read()
 
 
-def stream_feature_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feature_latency(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Match the two topics as streams to see how soon each transaction's feature came out."""
-    tables, out = Tables(spark, data_dir), new_folder(spark, "latency")
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "stream_feature_latency")
     transactions = decode(tables.stream("txn_topic"), tables.subject(), USER_TIME)
     facts = decode(tables.stream("history_topic"), tables.subject(HISTORY_TOPIC), USER_TIME)
     wait_for(start_latency(transactions, facts, f"{out}/latency", Run(f"{out}/checkpoint")))

@@ -112,8 +112,10 @@ def catch_up(*queries: StreamingQuery) -> None:
 def stop_after_first_batch(query: StreamingQuery) -> None:
     """Let a job on a schedule commit what has arrived, and stop it before its next turn."""
     try:
-        while not query.awaitTermination(0.05) and query.lastProgress is None:
-            pass
+        while not query.awaitTermination(0.05):
+            # A turn that finds nothing new reports no progress.
+            if query.lastProgress or query.status["message"] == "Waiting for next trigger":
+                break
     finally:
         query.stop()
 

@@ -37,6 +37,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def job_folder(spark: SparkSession, root: str, job: str) -> str:
+    """A job's own folder under ``root``, the same in every run; without a root, a new one."""
+    return f"{root.rstrip('/')}/{job}" if root else new_folder(spark, job)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
