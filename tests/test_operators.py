@@ -1,7 +1,7 @@
 """The balanced operators against brute force, and the plans that they give."""
 
 import random
-from itertools import product
+from itertools import islice, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from txfeatures.operators.running import (
     running_over_rows,
     total,
 )
-from txfeatures.operators.skew import HotKeys, find_hot_keys, lookup_join
+from txfeatures.operators.skew import MIN_HOT_ROWS_SETTING, HotKeys, find_hot_keys, lookup_join
 from txfeatures.schemas import COUNT, MILLIS, USER
 
 SLICE = 2**SLICE_BITS
@@ -125,6 +125,25 @@ def test_copies_are_sorted_before_they_are_dealt_out_and_nothing_is_joined(spark
     assert "Join" not in plan
 
 
+def test_tied_rows_are_neither_lost_nor_doubled_when_shuffle_output_is_lost(spark):
+    session = spark.newSession()
+    session.conf.set(MIN_HOT_ROWS_SETTING, 2)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+    def in_a_new_order_each_time(batches):
+        for batch in batches:
+            yield batch.take(random.SystemRandom().sample(range(len(batch)), len(batch)))
+
+    tied = session.range(0, 2000, 1, 2).selectExpr("id", f"7 AS {USER}", f"5L AS {MILLIS}")
+    counted = running_counts(tied.mapInArrow(in_a_new_order_each_time, tied.schema))
+    arriving = counted.toLocalIterator()
+    before_the_loss = list(islice(arriving, 700))
+    env = spark.sparkContext._jsc.env()
+    env.mapOutputTracker().removeOutputsOnHost(env.blockManager().blockManagerId().host())
+    rows = sorted(map(tuple, [*before_the_loss, *arriving]))
+    assert rows == [(number, 7, 5, 2000) for number in range(2000)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_equals_the_plain_join(spark, small_hot_keys, how):
     keys = [1] * 20 + [None] * 20 + [2] * 20 + [3, 4]

@@ -82,7 +82,7 @@ def backfill_new_day(spark: SparkSession, args: Args) -> None:
 @command(
     options.ARCHIVE,
     _NEW_ROOT,
-    optional("--rows-per-file", "the size to aim for", type=int, default=upkeep.ROWS_PER_FILE),
+    optional("--rows-per-file", "the largest file size", type=int, default=upkeep.ROWS_PER_FILE),
 )
 def compact(spark: SparkSession, args: Args) -> None:
     """Rewrite the archive as a few large files per day."""

@@ -1,5 +1,10 @@
 """Keeping the archive in shape. Each job writes under a new root and leaves the archive alone."""
 
+import math
+from collections.abc import Mapping
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType
@@ -8,7 +13,7 @@ from txfeatures import fs
 from txfeatures.audits.archive import shortfalls
 from txfeatures.functions.buckets import bucket_of, folder_day_of
 from txfeatures.jobs.backfill import RowCounts
-from txfeatures.operators.bounded import broadcast_if_small
+from txfeatures.operators.bounded import collect_small
 from txfeatures.operators.repeat import repeated
 from txfeatures.operators.skew import find_hot_keys
 from txfeatures.schemas import ARCHIVE, TRANSACTION, USER_TIME, struct
@@ -17,9 +22,10 @@ from txfeatures.sinks.folders import FileLayout, read_folders, write_folders
 from txfeatures.sources.archive import read_archive
 from txfeatures.sources.registry import Subject
 from txfeatures.sources.tables import read_parquet
-from txfeatures.workspace import cached
+from txfeatures.workspace import materialize
 
-ROWS_PER_FILE = 2_000_000
+ROWS_PER_FILE = 10_000_000
+MIN_ROWS_PER_FILE = 250_000
 
 CLEAN_ARCHIVE = struct(ARCHIVE, copies=LongType(), shares_millisecond=BooleanType())
 
@@ -27,24 +33,21 @@ CLEAN_ARCHIVE = struct(ARCHIVE, copies=LongType(), shares_millisecond=BooleanTyp
 def compact(archive: DataFrame, root: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Rewrite every row, with its source file, into a few large files per day of arrival.
 
-    They go to ``root/compacted``, replacing an earlier run. A day gets one file per
-    ``rows_per_file`` rows, so a huge day is written by many tasks and a small one by one.
-    Returns the rewritten rows with their ``folder_day`` and ``output_file``.
+    They go to ``root/compacted``, replacing an earlier run. Every file has a task of its own and
+    about ``rows_per_file`` rows at most, so a huge day is written by many tasks and a small one by
+    one. Returns the rewritten rows with their ``folder_day`` and ``output_file``.
     """
     spark, path = archive.sparkSession, f"{root}/compacted"
     rows = archive.select(*ARCHIVE.names, folder_day_of(F.col("source_file")).alias("dt"))
-    files = F.ceil(F.count("*") / rows_per_file).alias("files")
-    with cached(rows.groupBy("dt").agg(F.count("*").alias("rows"), files)) as days:
-        read, file_count = days.agg(F.sum("rows"), F.sum("files")).first()
-        # The reading task is part of the hash so that a flood of equal rows is shared out too.
-        slot = F.pmod(F.xxhash64(*USER_TIME, F.spark_partition_id()), F.col("files"))
-        spread = rows.join(broadcast_if_small(days), "dt").withColumn("slot", slot)
-        tasks = max(file_count or 0, shuffle_partitions(spark))
-        writer = spread.repartition(tasks, "dt", "slot").select(*rows.columns).write
-        FileLayout("day").replace(writer, path)
+    sizes = dict(collect_small(rows.groupBy("dt").count(), "archived days"))
+    read = sum(sizes.values())
+    # A small archive gets smaller files, so that it still keeps all tasks busy.
+    file_size = min(rows_per_file, max(read / shuffle_partitions(spark), MIN_ROWS_PER_FILE))
+    files = {day: math.ceil(size / file_size) for day, size in sizes.items()}
+    FileLayout("day").replace(_one_task_per_file(rows, files).write, path)
 
     written = read_parquet(spark, path, struct(ARCHIVE, dt=StringType()))
-    RowCounts(read or 0, written.count()).checked("compaction")
+    RowCounts(read, written.count()).checked("compaction")
     return written.select(
         *ARCHIVE.names,
         F.col("dt").alias("folder_day"),
@@ -52,6 +55,19 @@ def compact(archive: DataFrame, root: str, rows_per_file: int = ROWS_PER_FILE) -
     )
 
 
+def _one_task_per_file(rows: DataFrame, files: Mapping[str, int]) -> DataFrame:
+    """Share each day's rows evenly among its number of ``files``."""
+    if not files:
+        return rows
+    counts = list(files.values())
+    days = pa.table({"dt": list(files), "files": counts, "end": list(accumulate(counts))})
+    # The reading task is added so that a flood of equal rows is shared out too.
+    slot = F.pmod(F.hash(*TRANSACTION.names).cast("long") + F.spark_partition_id(), "files")
+    placed = rows.join(F.broadcast(rows.sparkSession.createDataFrame(days)), "dt")
+    numbered = placed.select(*rows.columns, (F.col("end") - 1 - slot).cast("int").alias("file"))
+    return numbered.repartitionById(sum(counts), "file").drop("file")
+
+
 def without_copies(archive: DataFrame) -> DataFrame:
     """One row per distinct transaction, with its least source file and its number of ``copies``.
 
@@ -63,7 +79,7 @@ def without_copies(archive: DataFrame) -> DataFrame:
     ordinary = _distinct(archive.where(~hot.match).repartition(*USER_TIME))
     marked = ordinary.withColumn("count", F.count("*").over(Window.partitionBy(*USER_TIME)))
     if hot:
-        crowded = _distinct(archive.where(hot.match))
+        crowded = materialize(_distinct(archive.where(hot.match)), "crowded-moments")
         moments = crowded.groupBy(*USER_TIME).count()
         marked = marked.unionByName(crowded.join(F.broadcast(moments), list(USER_TIME)))
     return marked.select(*ARCHIVE.names, "copies", (F.col("count") > 1).alias("shares_millisecond"))

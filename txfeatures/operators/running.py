@@ -79,24 +79,10 @@ def running_over_rows(
 
     Pass ``skew`` if it is cheaper to find from another DataFrame than from ``rows``.
     """
-    hot, flooded = skew or find_skew(rows, keys, position)
-    if not flooded:
-        return running_over_points(rows, keys, position, aggregates, hot)
-
-    sliced = _sliced(_with_values(rows, aggregates), hot.match, position, aggregates)
-    is_flooded = hot.match & flooded.match
-    from_flood = hot.match & replace(flooded, keys=(*keys, _HOME)).match
-    is_pooled = is_flooded | from_flood
-
-    due = sliced.where(hot.match & F.isnotnull(SLICE))
-    pooled = _combined(due.where(is_pooled), [*keys, SLICE, position], aggregates)
-    for_every_lane = _stacked(pooled, _carried(due, keys, aggregates)).withColumn(
-        _LANE, F.explode(F.sequence(F.lit(0), flooded.lanes - 1))
-    )
-    homed = _sliced(rows.drop(*aggregates), hot.match, position, {})
-    dealt = _dealt_out(homed.where(is_flooded), flooded.lanes)
-    opened = _stacked(sliced.where(~is_pooled).withColumn(_LANE, F.lit(0)), dealt, for_every_lane)
-    return _at_home(_windowed(opened, [*keys, SLICE, _LANE], position, aggregates))
+    skew = skew or find_skew(rows, keys, position)
+    if skew.flooded:
+        return _running_in_lanes(rows, keys, position, aggregates, skew)
+    return running_over_points(rows, keys, position, aggregates, skew.hot)
 
 
 def running_over_points(
@@ -121,6 +107,30 @@ def running_over_points(
     return _at_home(_windowed(opened, [*keys, SLICE], position, aggregates))
 
 
+def _running_in_lanes(
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    aggregates: Mapping[str, Running],
+    skew: Skew,
+) -> DataFrame:
+    """Values from a flood, or due in one, are pooled by position and part from their rows."""
+    is_hot, lanes = skew.hot.match, skew.flooded.lanes
+    in_flood = is_hot & skew.flooded.match
+    from_flood = is_hot & replace(skew.flooded, keys=(*keys, _HOME)).match
+
+    sliced = _sliced(_with_values(rows, aggregates), is_hot, position, aggregates)
+    due = sliced.where(is_hot & F.isnotnull(SLICE))
+    pooled = _combined(due.where(in_flood | from_flood), [*keys, SLICE, position], aggregates)
+    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+    shared = _stacked(pooled, _carried(due, keys, aggregates)).withColumn(_LANE, every_lane)
+
+    flood = _sliced(rows.drop(*aggregates), is_hot, position, {}).where(in_flood)
+    others = sliced.where(~(in_flood | from_flood)).withColumn(_LANE, F.lit(0))
+    opened = _stacked(others, _dealt_out(flood, lanes), shared)
+    return _at_home(_windowed(opened, [*keys, SLICE, _LANE], position, aggregates))
+
+
 def _sliced(
     values: DataFrame, is_sliced: Column, position: str, aggregates: Mapping[str, Running]
 ) -> DataFrame:
