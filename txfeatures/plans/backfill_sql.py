@@ -42,14 +42,19 @@ WHERE event_day NOT BETWEEN DATE '2024-12-28' AND DATE '2024-12-29'
 """
 
 INCREMENTAL_BACKFILL = f"""
-WITH {ARCHIVED}, aged AS (SELECT *, folder_day <> '2024-12-31' AS is_old FROM archived)
-SELECT DISTINCT user_id, transaction_timestamp_millis,
-       CASE WHEN bool_or(is_old) OVER (PARTITION BY user_id, transaction_timestamp_millis)
-            THEN count(*) FILTER (is_old) {SO_FAR} END AS old_count,
-       total_transactions_count AS new_count
-FROM aged
-QUALIFY transaction_timestamp_millis
-        >= min(transaction_timestamp_millis) FILTER (NOT is_old) OVER (PARTITION BY user_id)
+WITH {ARCHIVED},
+moments AS (
+    SELECT user_id, transaction_timestamp_millis, total_transactions_count AS new_count,
+           count(*) FILTER (folder_day <> '2024-12-31') AS old_rows
+    FROM archived
+    GROUP BY ALL
+)
+SELECT user_id, transaction_timestamp_millis,
+       if(old_rows > 0, sum(old_rows) {SO_FAR}, NULL)::BIGINT AS old_count, new_count
+FROM moments
+QUALIFY transaction_timestamp_millis >= (
+    SELECT min(transaction_timestamp_millis) FROM archived
+    WHERE folder_day = '2024-12-31' AND user_id = moments.user_id)
 """
 
 ARCHIVE_REPLAY = f"""
