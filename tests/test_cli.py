@@ -2,12 +2,13 @@
 
 import subprocess
 import sys
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from tests.comparing import assert_matches_sql, run_sql
-from tests.making import rows_of
+from tests.making import TRANSACTIONS, counted, rows_of, transaction
 from txfeatures.audits.counts import stored_per_user
 from txfeatures.cli import batch, main, streams
 from txfeatures.plans import archive_sql, backfill_sql, history_sql, live_sql, reports_sql
@@ -18,6 +19,8 @@ from txfeatures.sinks.history import HistoryFolders, HistoryTable
 from txfeatures.sinks.store import TableStore
 from txfeatures.sources.archive import read_archive
 from txfeatures.sources.topics import FolderTopic
+from txfeatures.streaming.files import start_archive, start_quarantine
+from txfeatures.streaming.runner import wait_for
 
 ROOT = Path(__file__).parents[1]
 
@@ -112,7 +115,11 @@ def test_upkeep_and_backfills_work_on_each_others_output(spark, call, data, out)
 
 
 def test_a_repaired_archive_is_queried_as_one_with_the_original(spark, call, data, out):
-    call("repair --topic @txn_topic --registry @schema_versions --archive @txn_archive --output +r")
+    for first, last in (("2024-12-01", "2024-12-31"), ("2025-01-01", "2025-01-31")):
+        call(
+            "repair --topic @txn_topic --registry @schema_versions --archive @txn_archive",
+            f"--output +r --first {first}/00/00 --last {last}/23/59",
+        )
     parts = [f"{data}/txn_archive.parquet", f"{out}/r/restored"]
     call("backfill --history +history --depth day --archive", *parts)
     statement = "SELECT (SELECT count(*) FROM transactions) AS a, count(*) AS h FROM history"
@@ -122,6 +129,26 @@ def test_a_repaired_archive_is_queried_as_one_with_the_original(spark, call, dat
     assert rows_of(spark.read.parquet(f"{out}/n")) == [(size, size)]
 
 
+def test_records_of_a_schema_that_was_not_yet_known_are_rescued(spark, feed, run, call, out):
+    feed.send(transaction(1, 1), transaction(2, 2, schema_id=3) + counted("web"))
+    outdated = replace(TRANSACTIONS, versions=TRANSACTIONS.versions[:1])
+    wait_for(
+        start_archive(feed.stream, outdated, f"{out}/archive", run.part("files")),
+        start_quarantine(feed.stream, outdated, f"{out}/bad", run.part("quarantine")),
+    )
+    call(
+        "repair --topic +bad --registry @schema_versions --archive +archive --output +r",
+        "--first 2025-01-01/00/00 --last 2025-01-01/23/59",
+    )
+    assert rows_of(read_archive(spark, f"{out}/archive", f"{out}/r/restored"), USER) == [(1,), (2,)]
+
+
+def test_a_merge_can_start_from_the_files_of_an_earlier_consumer(spark, call, data, out):
+    call("merge --archive @txn_archive --history +history --stored @history_files")
+    merged = HistoryTable(spark, f"{out}/history").read()
+    assert_matches_sql(merged, backfill_sql.HISTORY_MERGE, data)
+
+
 def test_folders_can_follow_another_clock(feed, call, out):
     feed.send_times((1, 1))
     call(

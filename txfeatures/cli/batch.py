@@ -3,22 +3,27 @@
 import argparse
 import inspect
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txfeatures import fs
 from txfeatures.audits.archive import duplicates
 from txfeatures.cli import options
 from txfeatures.cli.options import Args, command, deliver, layout_of, optional, required
+from txfeatures.functions.buckets import bucket_at
 from txfeatures.jobs import backfill as backfills
 from txfeatures.jobs import upkeep
 from txfeatures.plans.catalog import PLANS
-from txfeatures.schemas import TRANSACTIONS_TOPIC
+from txfeatures.schemas import HISTORY, TRANSACTIONS_TOPIC
 from txfeatures.sinks.history import STREAM, HistoryFolders, HistoryTable
 from txfeatures.sinks.tables import save_named
-from txfeatures.sources.archive import read_archive
+from txfeatures.sources.archive import read_archive, scan_buckets
+from txfeatures.sources.tables import read_tree
 from txfeatures.sources.topics import open_topic
 
+_BUCKET = "YYYY-MM-DD/HH/MM"
 _NEW_ROOT = required("--output", "a root folder apart from the archive")
 _RESULT = optional("--output", "write the result to this new folder instead of showing it")
 
@@ -36,9 +41,13 @@ def _day(flag: str, about: str) -> options.Option:
     return required(flag, about, type=date.fromisoformat, metavar="YYYY-MM-DD")
 
 
-def _archive_apart_from(spark: SparkSession, args: Args, output: str) -> DataFrame:
+def _refuse_overlap(spark: SparkSession, args: Args, output: str) -> None:
     if any(fs.overlaps(spark, part, output) for part in args.archive):
         args.refuse(f"{output} overlaps the archive")
+
+
+def _archive_apart_from(spark: SparkSession, args: Args, output: str) -> DataFrame:
+    _refuse_overlap(spark, args, output)
     return read_archive(spark, *args.archive)
 
 
@@ -49,13 +58,19 @@ def backfill(spark: SparkSession, args: Args) -> None:
     backfills.backfill_all(_archive_apart_from(spark, args, args.history), folders)
 
 
-@command(options.ARCHIVE, options.HISTORY)
+@command(
+    options.ARCHIVE,
+    options.HISTORY,
+    optional("--stored", "start a new table from these files of an earlier consumer instead"),
+)
 def merge(spark: SparkSession, args: Args) -> None:
     """Merge a full backfill into the history table, which starts out as the streamed facts."""
     archive = _archive_apart_from(spark, args, args.history)
     table = HistoryTable(spark, args.history)
     if table.read().isEmpty():
-        table.store(HistoryFolders(spark, args.history).streamed(), STREAM)
+        folders = HistoryFolders(spark, args.history)
+        streamed = read_tree(spark, args.stored, HISTORY) if args.stored else folders.streamed()
+        table.store(streamed, STREAM)
     backfills.merge_backfill(archive, table)
 
 
@@ -95,12 +110,22 @@ def dedupe(spark: SparkSession, args: Args) -> None:
     upkeep.write_clean_archive(_archive_apart_from(spark, args, args.output), args.output)
 
 
-@command(options.TOPIC, options.REGISTRY, options.ARCHIVE, _NEW_ROOT)
+@command(
+    options.TOPIC,
+    options.REGISTRY,
+    options.ARCHIVE,
+    _NEW_ROOT,
+    required("--first", "the first bucket to repair", metavar=_BUCKET),
+    required("--last", "the last bucket; a running archiver must be past it", metavar=_BUCKET),
+)
 def repair(spark: SparkSession, args: Args) -> None:
     """Save the transactions that are on the topic but not in the archive, before they expire."""
+    _refuse_overlap(spark, args, args.output)
     records = open_topic(spark, args.topic, TRANSACTIONS_TOPIC).read()
-    archive = _archive_apart_from(spark, args, args.output)
-    upkeep.restore_missing(records, options.subject_of(spark, args), archive, args.output)
+    chosen = records.where(bucket_at(F.unix_millis("record_ts")).between(args.first, args.last))
+    parts = (scan_buckets(spark, part, args.first, args.last) for part in args.archive)
+    archive = reduce(DataFrame.unionByName, parts).drop("bucket")
+    upkeep.restore_missing(chosen, options.subject_of(spark, args), archive, args.output)
 
 
 @command(

@@ -1,5 +1,9 @@
 """Buckets: the local minute, written ``yyyy-MM-dd/HH/mm``, that names a file's folder."""
 
+from collections.abc import Collection
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +13,8 @@ UNKNOWN = "unknown"
 DAY_PATTERN = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 BUCKET_PATTERN = DAY_PATTERN + "/[0-9]{2}/[0-9]{2}"
 
+_MAX_SEARCHED_DAYS = 16
+
 
 def bucket_at(millis: Column, utc_offset: int = clock.LOCAL_OFFSET) -> Column:
     """The bucket of an instant; ``unknown`` outside the years 1 to 9999."""
@@ -40,6 +46,16 @@ def folder_day_of(path: Column) -> Column:
     return _folders_matching(path, DAY_PATTERN + "/[^/]*/[^/]*", len("yyyy-MM-dd"))
 
 
+def may_lie_in(path: Column, days: Collection[str]) -> Column:
+    """A cheap first test that every file in the folders of ``days`` passes.
+
+    Parquet can skip whole row groups by it. For many days it would not pay, and all files pass.
+    """
+    if UNKNOWN in days or len(days) > _MAX_SEARCHED_DAYS:
+        return F.lit(True)
+    return reduce(or_, (path.contains(f"{day}/") for day in days), F.lit(False))
+
+
 def bucket_start(bucket: Column, utc_offset: int = clock.LOCAL_OFFSET) -> Column:
     """A bucket's first epoch millisecond; null if it names no minute of the calendar."""
     day = F.unix_date(F.substring(bucket, 1, 10).try_cast("date")).cast("long")

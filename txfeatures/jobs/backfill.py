@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txfeatures.features.counts import BEGINNING_OF_TIME, counts_until, running_counts
-from txfeatures.functions.buckets import bucket_of, folder_day_of, mirrored_file
+from txfeatures.functions.buckets import bucket_of, folder_day_of, may_lie_in, mirrored_file
 from txfeatures.functions.clock import DAY, day_start, local_day
 from txfeatures.operators.bounded import collect_small
 from txfeatures.operators.running import find_skew, greatest, running_over_rows, total
@@ -102,12 +102,9 @@ def backfill_new_day(archive: DataFrame, history: HistoryTable, folder_day: date
 
 
 def archived_on(folder_day: date) -> Column:
-    """Whether an archive row's file lies in that day's folder.
-
-    The plain search rules out most rows at little cost, and lets Parquet skip whole row groups.
-    """
+    """Whether an archive row's file lies in that day's folder."""
     source, day = F.col("source_file"), folder_day.isoformat()
-    return source.contains(f"{day}/") & (folder_day_of(source) == day)
+    return may_lie_in(source, [day]) & (folder_day_of(source) == day)
 
 
 def _changed_facts(archive: DataFrame, folder_day: date) -> DataFrame:

@@ -33,6 +33,11 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+def read_tree(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet file, or all those under ``path``, whatever their folders are called."""
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from txfeatures import fs
 from txfeatures.schemas import RECORD
 from txfeatures.sinks.commits import CommitFolders
-from txfeatures.sources.tables import stream_parquet
+from txfeatures.sources.tables import read_tree, stream_parquet
 
 # The columns of Spark's Kafka source and their names here.
 KAFKA_COLUMNS = {
@@ -63,7 +63,7 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         self._create()
-        return self.spark.read.schema(RECORD).option("recursiveFileLookup", True).parquet(self.path)
+        return read_tree(self.spark, self.path, RECORD)
 
     def append(self, records: DataFrame, label: str) -> None:
         """Equal keys share a partition. Offsets are unique and rise from batch to batch.
