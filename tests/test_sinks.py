@@ -13,7 +13,8 @@ from txfeatures.sinks.folders import DEPTHS, WRITERS_PER_FOLDER, FileLayout, wri
 from txfeatures.sinks.store import RedisStore, TableStore
 from txfeatures.sinks.tables import save_named
 from txfeatures.sources.topics import KAFKA_COLUMNS, FolderTopic, from_kafka, open_topic, to_kafka
-from txfeatures.workspace import materialize, shared_folder
+from txfeatures.streaming.runner import to_batches, wait_for
+from txfeatures.workspace import Steps, materialize, shared_folder
 
 
 def test_a_label_is_written_once_and_an_unfinished_write_is_redone(spark, out):
@@ -115,6 +116,14 @@ def test_a_folder_topic_gives_unique_offsets_that_rise_with_the_batches(spark, o
     assert {record.partition_id for record in records} == {0, 1, 2, 3}
 
 
+def test_a_backlog_in_a_folder_topic_can_be_worked_off_in_steps(spark, feed, run):
+    for user in range(3):
+        feed.send_times((user, 1))
+    backlog, sizes = open_topic(spark, f"{feed.path}?max_files=2", "made").stream(), []
+    wait_for(to_batches(backlog, lambda batch, label: sizes.append(batch.count()), run))
+    assert sizes == [2, 1]
+
+
 def test_a_kafka_address_becomes_connector_options(spark):
     # The broker's name is made up, and nothing connects to it.
     topic = open_topic(spark, "kafka://broker.invalid:9092?maxOffsetsPerTrigger=5", "made")
@@ -151,6 +160,14 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_an_iteration_keeps_only_its_latest_step(spark):
+    steps, numbers = Steps(spark, "doubling"), spark.range(1, 2)
+    for _ in range(3):
+        numbers = steps.store(numbers.selectExpr("id * 2 AS id"))
+    assert rows_of(numbers) == [(8,)]
+    assert len(list(Path(shared_folder(spark)).glob("doubling-*/*"))) == 1
+
+
 def test_a_cluster_is_never_given_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -67,7 +67,7 @@ def utc_offset(text: str) -> int:
     return datetime.strptime(text, "%z").utcoffset() // timedelta(milliseconds=1)
 
 
-TOPIC_ADDRESS = "a folder or kafka://host:port[/topic][?option=value]"
+TOPIC_ADDRESS = "folder[?max_files=n] or kafka://host:port[/topic][?option=value]"
 STORE_ADDRESS = "a folder or redis://host:port"
 
 TOPIC = required("--topic", f"the transactions topic: {TOPIC_ADDRESS}")

@@ -135,14 +135,15 @@ def to_kafka(records: DataFrame, partitions: int = 0) -> DataFrame:
 
 
 def open_topic(spark: SparkSession, address: str, name: str) -> Topic:
-    """The topic at ``kafka://host:port[/topic][?option=value]``, or else in the folder ``address``.
+    """The topic at ``kafka://host:port[/topic][?option=value]`` or ``folder[?max_files=n]``.
 
     ``name`` is the topic's name unless the address gives another. The option ``partitions`` is
-    that of ``KafkaTopic``; all others go to the connector.
+    that of ``KafkaTopic``; all others go to the connector. ``max_files`` bounds a micro-batch.
     """
     url = urlsplit(address)
     if url.scheme == "kafka":
         options = dict(parse_qsl(url.query))
         partitions = int(options.pop("partitions", 0))
         return KafkaTopic(spark, url.netloc, url.path.strip("/") or name, options, partitions)
-    return FolderTopic(spark, address, name)
+    folder, _, max_files = address.partition("?max_files=")
+    return FolderTopic(spark, folder, name, max_files=int(max_files) if max_files else None)

@@ -3,9 +3,7 @@
 Spark's per-key state functions would bring all of a hot user's rows to one Python call. Here
 every micro-batch goes through the same balanced window as a backfill instead.
 
-What must outlive the batch is the watermark and the tally, a table beside the checkpoint. A batch
-adds to it one count per user for its final rows, and one entry with its time for each row that
-is held back. Once the watermark has passed such an entry, it is just another count of 1.
+All that outlives a batch is the watermark and the tally, both kept beside the checkpoint.
 """
 
 from functools import partial
@@ -19,14 +17,14 @@ from txfeatures.features.counts import running_counts
 from txfeatures.operators.bounded import key_set
 from txfeatures.operators.records import decode, encode
 from txfeatures.operators.running import find_skew
-from txfeatures.schemas import COUNT, HISTORY, MILLIS, RECORD_ID, USER, USER_TIME, struct
+from txfeatures.schemas import MILLIS, RECORD_ID, USER, USER_TIME, struct
 from txfeatures.session import together
-from txfeatures.sinks.keyed import ChangeFolders
 from txfeatures.sources.registry import Subject
 from txfeatures.sources.topics import Topic
 from txfeatures.streaming.replay import Replay
 from txfeatures.streaming.runner import BatchSink, Run, to_batches
-from txfeatures.streaming.seed import Seed, is_after, pin_cutoff
+from txfeatures.streaming.seed import Seed, is_after
+from txfeatures.streaming.tally import Tally
 from txfeatures.streaming.watermark import Progress, Watermark
 from txfeatures.workspace import cached
 
@@ -111,24 +109,19 @@ def _start_counting(
     late: BatchSink | None = None,
 ) -> StreamingQuery:
     spark = transactions.sparkSession
-    watermark = Watermark(spark, run, delay_millis)
-    tally = ChangeFolders(spark, run.table("tally"), HISTORY)
-    pin_cutoff(spark, run, seed)
-    if seed:
-        tally.load(seed.counts())
+    watermark, tally = Watermark(spark, run, delay_millis), Tally(spark, run, seed)
 
     def count(batch: DataFrame, label: str) -> None:
-        before, earlier = watermark.before(label), tally.read(tally.commits(before=label))
-        held = earlier.where(before.holds_back).select(*USER_TIME, F.lit(True).alias(_WAS_HELD))
-        with cached(batch.unionByName(held, allowMissingColumns=True)) as rows:
+        before = watermark.before(label)
+        counts, held = tally.recall(label, before)
+        marked = held.withColumn(_WAS_HELD, F.lit(True))
+        with cached(batch.unionByName(marked, allowMissingColumns=True)) as rows:
             after = watermark.advance(rows, label)
             accepted = rows.where(is_after(seed) & ~before.has_passed)
-            facts = _final_facts(accepted, earlier.where(~before.holds_back), after)
-
-            added = accepted.where(F.isnull(_WAS_HELD)).withColumn(COUNT, F.lit(1).cast("long"))
-            summed = partial(_summed, progress=after)
-            remember = partial(tally.append, summed(added), label, fold=summed)
-            writes = [partial(sink, facts, label), remember]
+            writes = [
+                partial(sink, _final_facts(accepted, counts, after), label),
+                partial(tally.add, accepted.where(F.isnull(_WAS_HELD)), label, after),
+            ]
             if late:
                 writes.append(partial(late, _late_records(rows, before), label))
             together(spark, *writes)
@@ -143,13 +136,6 @@ def _final_facts(accepted: DataFrame, counts: DataFrame, progress: Progress) ->
     return running_counts(final, opening, find_skew(final, [USER], MILLIS, progress.rows))
 
 
-def _summed(entries: DataFrame, progress: Progress) -> DataFrame:
-    """Tally entries with all that are final added up per user."""
-    counts = entries.where(~progress.holds_back).groupBy(USER).agg(F.sum(COUNT).alias(COUNT))
-    held = entries.where(progress.holds_back).select(*HISTORY.names)
-    return held.unionByName(counts, allowMissingColumns=True)
-
-
 def _late_records(batch: DataFrame, before: Progress) -> DataFrame:
     mark = F.lit(before.watermark).cast("long")
     lateness = {"watermark_millis": mark, "behind_millis": F.try_subtract(mark, MILLIS)}
