@@ -47,13 +47,15 @@ def quality(archive: DataFrame) -> DataFrame:
     bad_currency = ~matches(F.col("currency"), "[A-Z]{3}")
     bad_amount = ~is_finite(F.col("amount"))
     bad_time = F.col(MILLIS) < EARLIEST_PLAUSIBLE_MILLIS
-    return archive.groupBy(folder_day_of(F.col("source_file")).alias("folder_day")).agg(
+    files = archive.groupBy("source_file").agg(
         F.count("*").alias("row_count"),
         F.count_if(bad_currency).alias("bad_currency_rows"),
         F.count_if(bad_amount).alias("bad_amount_rows"),
         F.count_if(bad_time).alias("bad_time_rows"),
         F.count_if(~(bad_currency | bad_amount | bad_time)).alias("clean_rows"),
     )
+    days = files.groupBy(folder_day_of(F.col("source_file")).alias("folder_day"))
+    return days.agg(*(F.sum(name).alias(name) for name in files.columns[1:]))
 
 
 def completeness(records: DataFrame, subject: Subject, archive: DataFrame) -> DataFrame:

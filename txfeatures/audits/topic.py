@@ -140,7 +140,7 @@ def lateness_by_delay(
     batch_millis: int,
     delays: Sequence[int] = CANDIDATE_DELAYS,
 ) -> DataFrame:
-    """What the historical feature would drop under each watermark delay, from one pass.
+    """What the historical feature would drop under each watermark delay, all found together.
 
     A batch is taken to be all records of one block of ``batch_millis`` of record time.
     """
@@ -177,7 +177,7 @@ def rolled_files(records: DataFrame, subject: Subject, max_records: int) -> Data
     if max_records < 1:
         raise ValueError("a file must hold at least one record")
     bucket = bucket_at(F.unix_millis("record_ts")).alias("bucket")
-    placed = decode(records, subject, [USER]).select(*RECORD_ID, bucket)
+    placed = materialize(decode(records, subject, [USER]).select(*RECORD_ID, bucket), "placed")
     series = ["bucket", "partition_id"]
     numbered = running_over_points(placed, series, "record_offset", {"nth": total(F.lit(1))})
     files = numbered.groupBy(*series, floor_div(F.col("nth") - 1, max_records)).agg(

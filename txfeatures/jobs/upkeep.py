@@ -38,8 +38,9 @@ def compact(archive: DataFrame, root: str, rows_per_file: int = ROWS_PER_FILE) -
     one. Returns the rewritten rows with their ``folder_day`` and ``output_file``.
     """
     spark, path = archive.sparkSession, f"{root}/compacted"
-    rows = archive.select(*ARCHIVE.names, folder_day_of(F.col("source_file")).alias("dt"))
-    sizes = dict(collect_small(rows.groupBy("dt").count(), "archived days"))
+    folder = folder_day_of(F.col("source_file")).alias("dt")
+    rows, sources = archive.select(*ARCHIVE.names, folder), archive.groupBy("source_file").count()
+    sizes = dict(collect_small(sources.groupBy(folder).sum("count"), "archived days"))
     read = sum(sizes.values())
     # A small archive gets smaller files, so that it still keeps all tasks busy.
     file_size = min(rows_per_file, max(read / shuffle_partitions(spark), MIN_ROWS_PER_FILE))

@@ -41,12 +41,9 @@ def scheduled_file_rotation(
     path, run = f"{out}/archive", Run(f"{out}/checkpoint", every)
     records = tables.stream("txn_topic")
     stop_after_first_batch(start_archive(records, tables.subject(), path, run, FileLayout("hour")))
-    return (
-        read_archive(spark, path)
-        .groupBy(bucket_of(F.col("source_file")).alias("bucket"))
-        .agg(
-            F.count_distinct("source_file").alias("file_count"), F.count("*").alias("record_count")
-        )
+    files = read_archive(spark, path).groupBy("source_file").count()
+    return files.groupBy(bucket_of(F.col("source_file")).alias("bucket")).agg(
+        F.count("*").alias("file_count"), F.sum("count").alias("record_count")
     )
 
 
