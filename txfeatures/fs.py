@@ -60,6 +60,12 @@ def discard(spark: SparkSession, path: str) -> None:
     system.delete(location, True)
 
 
+def discard_at_exit(spark: SparkSession, path: str) -> None:
+    """``discard`` once the application ends, for what a lazy result may read until then."""
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     system, location = _locate(spark, path)
     stream = system.create(location, True)

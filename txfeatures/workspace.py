@@ -1,6 +1,7 @@
 """Working folders that every executor can reach, and intermediate results kept in them."""
 
 import atexit
+import itertools
 import shutil
 import tempfile
 import uuid
@@ -46,8 +47,30 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     This cuts the lineage, survives the loss of any executor and tells the optimizer the true size.
+    The files are removed when the application ends.
     """
-    return _written(rows, new_folder(rows.sparkSession, purpose))
+    folder = new_folder(rows.sparkSession, purpose)
+    stored = _written(rows, folder)
+    fs.discard_at_exit(rows.sparkSession, folder)
+    return stored
+
+
+class Scratch:
+    """``materialize`` for tables that are needed only until the end of a ``with`` block."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = new_folder(spark, purpose)
+        self._numbers = itertools.count()
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        fs.discard(self._spark, self._folder)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        return _written(rows, f"{self._folder}/{next(self._numbers)}")
 
 
 class Steps:
@@ -61,6 +84,8 @@ class Steps:
         stored = _written(rows, f"{self._folder}/{self._taken}")
         if self._taken:
             fs.discard(rows.sparkSession, f"{self._folder}/{self._taken - 1}")
+        else:
+            fs.discard_at_exit(rows.sparkSession, self._folder)
         self._taken += 1
         return stored
 
