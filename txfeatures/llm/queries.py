@@ -3,14 +3,35 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txfeatures.llm import exact, language, mixing, passages
+from txfeatures.llm import (
+    decontamination,
+    exact,
+    forest,
+    language,
+    lines,
+    mixing,
+    passages,
+    personal_data,
+)
 from txfeatures.llm.corpus import read_table
+from txfeatures.llm.identifiers import KINDS
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MAX_EPOCHS = 2
 
 
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds a benchmark item, as it is or with other values."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.contamination(docs, benchmark)
+
+
+def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one, exactly or nearly."""
+    return lines.remove_duplicate_lines(read_table(spark, data_dir, "documents"))
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays of those with an equal text."""
     return exact.exact_duplicates(read_table(spark, data_dir, "documents"))
@@ -28,6 +49,26 @@ def standard_mixing_plan(sizes: DataFrame) -> DataFrame:
     return mixing.mixing_plan(sizes, mixing.source_targets(sizes, weights, MIX_SHARE, MAX_EPOCHS))
 
 
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, counts and a digest of what the rules found, and a list of all spans."""
+
+    def listed(spans: Column | str) -> Column:
+        fields = ("kind", "start", "end")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", *(span[at] for at in fields)))
+        return F.array_join(entries, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("by_rule", lambda span: span["kind"] == kind)).cast("long")
+
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    return found.withColumn("by_rule", F.filter("spans", lambda span: span["by_rule"])).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed("by_rule"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by models that never saw the ``held_out`` quarter."""
     docs = read_table(spark, data_dir, "documents")
@@ -55,3 +96,8 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its class of near duplicates and the number of documents it resembles."""
+    return forest.jaccard_join(read_table(spark, data_dir, "documents"))
