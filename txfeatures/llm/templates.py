@@ -38,7 +38,7 @@ _NUMBER_MARKS = ".,:/"
 # Kana and Han characters, which are written without spaces and count as a word each.
 _UNSPACED = (0x3040, 0xA000)
 
-_LETTER, _UPPER, _DIGIT, _ALONE, _MARK = 1, 2, 4, 8, 16
+_LETTER, _UPPER, _DIGIT, _ALONE, _MARK, _ADJOINS = 1, 2, 4, 8, 16, 32
 _PLANE = 1 << 16
 _KIND_MASK = np.uint64(3)
 
@@ -105,7 +105,7 @@ class Canonicaliser:
         return values[classes & (_UPPER | _DIGIT) == 0]
 
     def tokens(self, texts: pa.Array) -> Tokens:
-        """Adjacent names, such as a given name and a surname, become one token."""
+        """Names with only a space between, such as a given name and a surname, are one token."""
         values, classes, offsets = self._words(texts)
         maybe = np.flatnonzero(self._maybe_listed.take((values >> 48).view(np.int64)))
         at, listed = _find(self._listed, values[maybe])
@@ -115,7 +115,8 @@ class Canonicaliser:
         names = np.flatnonzero(classes & _UPPER)
         names = names[(values[names] & _KIND_MASK == 0) & ~_find(self._ordinary, values[names])[1]]
         values[names] |= np.uint64(Kind.NAME)
-        continued = names[1:][(np.diff(names) == 1) & ~_find(offsets, names[1:])[1]]
+        continued = names[1:][(np.diff(names) == 1) & (classes[names[1:]] & _ADJOINS > 0)]
+        continued = continued[~_find(offsets, continued)[1]]
         return Tokens(np.delete(values, continued), offsets - np.searchsorted(continued, offsets))
 
     def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -134,7 +135,9 @@ class Canonicaliser:
 
         folded = self._folded.take(points, mode="wrap").view(np.uint8)
         values = span_hashes(folded, 2 * starts, 2 * lengths) & ~_KIND_MASK
-        return values, classes[starts], np.searchsorted(starts, offsets)
+        classes = classes[starts]
+        classes[1:] |= (np.diff(starts) == lengths[:-1] + 1) * np.uint8(_ADJOINS)
+        return values, classes, np.searchsorted(starts, offsets)
 
 
 def _class_of(character: str) -> int:
