@@ -6,6 +6,8 @@ from tests.making import archive_of, frame, rows_of
 from txfeatures.audits.counts import count_resets, reconcile_history
 from txfeatures.features.activity import trailing_counts
 from txfeatures.features.counts import count_intervals
+from txfeatures.functions.clock import DAY, HOUR
+from txfeatures.reports.daily import feature_snapshots
 from txfeatures.schemas import HISTORY, MILLIS
 from txfeatures.streaming import windows
 
@@ -28,6 +30,18 @@ def test_trailing_counts_are_right_at_both_ends(archive):
     ]
 
 
+def test_the_very_lowest_times_are_told_apart(spark, archive):
+    more = archive.union(archive_of(spark, [(1, LEAST + 1), (1, LEAST + HOUR)]))
+    counts = rows_of(trailing_counts(more), MILLIS, "count_1h", "count_7d")
+    assert counts[:4] == [*[(LEAST, 2, 2)] * 2, (LEAST + 1, 3, 3), (LEAST + HOUR, 2, 4)]
+
+
+def test_a_snapshot_takes_any_number_of_days(spark):
+    rows = spark.range(150_000).selectExpr("1 AS user_id", f"id * {DAY} AS {MILLIS}")
+    totals = feature_snapshots(rows).selectExpr("count(*)", "max(total_transactions_count)")
+    assert rows_of(totals) == [(150_000, 150_000)]
+
+
 def test_intervals_reach_from_end_to_end(archive):
     expected = [(1, LEAST, 5, 2), (1, 5, 6, 3), (1, 6, GREATEST, 4), (1, GREATEST, None, 5)]
     assert rows_of(count_intervals(archive)) == expected

@@ -148,7 +148,7 @@ def test_the_forecast_ignores_the_future_and_treats_equal_users_alike(spark):
     past += [(user + 100, at) for user, at in past] + [(50, 0), (51, -(2**63))]
 
     def predictions(rows):
-        activity = forecast.recent_activity(archive_of(spark, rows), day)
+        activity = forecast.daily_activity(archive_of(spark, rows), day)
         return dict(rows_of(forecast.train(activity).predict(activity), USER, "predicted_count"))
 
     found = predictions(past)
@@ -157,6 +157,16 @@ def test_the_forecast_ignores_the_future_and_treats_equal_users_alike(spark):
     assert all(0 <= count < math.inf for count in found.values())
 
 
+def test_the_forecast_learns_from_days_long_past(spark):
+    # A year ago every busy day was followed by a quiet one, and every quiet day by a busy one.
+    day = date(2024, 12, 31)
+    start = day_start(day)
+    past = [(1, start - age * DAY) for age in range(300, 400) for _ in range(1 + 19 * (age % 2))]
+    rows = [*past, (2, start - 1), *[(3, start - 1)] * 20]
+    model = forecast.train(forecast.daily_activity(archive_of(spark, rows), day))
+    assert model.weights[0] < -0.3
+
+
 def test_what_is_unusual_for_one_user_is_usual_for_another(spark):
     rng = random.Random(6)
 

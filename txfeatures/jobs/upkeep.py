@@ -1,10 +1,5 @@
 """Keeping the archive in shape. Each job writes under a new root and leaves the archive alone."""
 
-import math
-from collections.abc import Mapping
-from itertools import accumulate
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType
@@ -13,8 +8,9 @@ from txfeatures import fs
 from txfeatures.audits.archive import shortfalls
 from txfeatures.functions.buckets import bucket_of, folder_day_of
 from txfeatures.jobs.backfill import RowCounts
-from txfeatures.operators.bounded import collect_small
+from txfeatures.operators.bounded import broadcast_if_small
 from txfeatures.operators.repeat import repeated
+from txfeatures.operators.running import running_over_points, total
 from txfeatures.operators.skew import find_hot_keys
 from txfeatures.schemas import ARCHIVE, TRANSACTION, USER_TIME, struct
 from txfeatures.session import shuffle_partitions
@@ -40,11 +36,11 @@ def compact(archive: DataFrame, root: str, rows_per_file: int = ROWS_PER_FILE) -
     spark, path = archive.sparkSession, f"{root}/compacted"
     folder = folder_day_of(F.col("source_file")).alias("dt")
     rows, sources = archive.select(*ARCHIVE.names, folder), archive.groupBy("source_file").count()
-    sizes = dict(collect_small(sources.groupBy(folder).sum("count"), "archived days"))
-    read = sum(sizes.values())
+    days = materialize(sources.groupBy(folder).agg(F.sum("count").alias("size")), "archived-days")
+    (read,) = days.agg(F.zeroifnull(F.sum("size"))).first()
     # A small archive gets smaller files, so that it still keeps all tasks busy.
     file_size = min(rows_per_file, max(read / shuffle_partitions(spark), MIN_ROWS_PER_FILE))
-    files = {day: math.ceil(size / file_size) for day, size in sizes.items()}
+    files = days.select("dt", F.ceil(F.col("size") / file_size).alias("files"))
     FileLayout("day").replace(_one_task_per_file(rows, files).write, path)
 
     written = read_parquet(spark, path, struct(ARCHIVE, dt=StringType()))
@@ -56,17 +52,18 @@ def compact(archive: DataFrame, root: str, rows_per_file: int = ROWS_PER_FILE) -
     )
 
 
-def _one_task_per_file(rows: DataFrame, files: Mapping[str, int]) -> DataFrame:
+def _one_task_per_file(rows: DataFrame, days: DataFrame) -> DataFrame:
     """Share each day's rows evenly among its number of ``files``."""
-    if not files:
+    (tasks,) = days.agg(F.sum("files")).first()
+    if not tasks:
         return rows
-    counts = list(files.values())
-    days = pa.table({"dt": list(files), "files": counts, "end": list(accumulate(counts))})
+    digits = F.coalesce(F.replace("dt", F.lit("-")).try_cast("long"), F.lit(-1))
+    days = running_over_points(days.withColumn("at", digits), [], "at", {"end": total(F.col("files"))})
     # The reading task is added so that a flood of equal rows is shared out too.
     slot = F.pmod(F.hash(*TRANSACTION.names).cast("long") + F.spark_partition_id(), "files")
-    placed = rows.join(F.broadcast(rows.sparkSession.createDataFrame(days)), "dt")
+    placed = rows.join(broadcast_if_small(days), "dt")
     numbered = placed.select(*rows.columns, (F.col("end") - 1 - slot).cast("int").alias("file"))
-    return numbered.repartitionById(sum(counts), "file").drop("file")
+    return numbered.repartitionById(tasks, "file").drop("file")
 
 
 def without_copies(archive: DataFrame) -> DataFrame:

@@ -5,36 +5,51 @@ from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txfeatures import fs
-from txfeatures.functions.clock import DAY, day_start, floor_div
+from txfeatures.functions.clock import DAY, LOCAL_OFFSET, day_start, floor_div
+from txfeatures.operators.bounded import broadcast_if_small
+from txfeatures.operators.running import running_over_points, total
 from txfeatures.schemas import MILLIS, USER
+from txfeatures.workspace import materialize
 
-# The model's inputs are the mean daily counts over these numbers of preceding days.
+# The model's inputs are the mean daily counts over these numbers of preceding days, or over as
+# many of them as the user has been known.
 SPANS = (1, 3, 7)
 
-# Each of this many most recent days gives one training example per user: a week, so that every
-# weekday weighs the same.
-TRAINING_DAYS = 7
 
+def daily_activity(transactions: DataFrame, day: date) -> DataFrame:
+    """Each user's ``count`` on all their active days before ``day``, whose eve has ``age`` 0."""
+    start = day_start(day)
+    age = (start + LOCAL_OFFSET) // DAY - 1 - floor_div(F.col(MILLIS) + LOCAL_OFFSET, DAY)
+    return transactions.where(F.col(MILLIS) < start).groupBy(USER, age.alias("age")).count()
 
-def recent_activity(transactions: DataFrame, day: date) -> DataFrame:
-    """Per user with transactions before ``day``, the array ``past`` of counts from the eve back."""
-    start, remembered = day_start(day), max(SPANS) + TRAINING_DAYS
-    time = F.greatest(MILLIS, F.lit(start - remembered * DAY - 1))
-    aged = transactions.where(F.col(MILLIS) < start).select(
-        USER, floor_div(start - 1 - time, DAY).alias("age")
+
+def _examples(activity: DataFrame) -> DataFrame:
+    """The ``label`` and ``inputs`` of each day after a user's first on which not all are zero."""
+    count, back = F.col("count"), F.col("back")
+    felt = activity.withColumn("back", F.explode(F.lit(list(range(max(SPANS) + 1)))))
+    days = felt.groupBy(USER, (F.col("age") - back).alias("age")).agg(
+        F.log1p(F.zeroifnull(F.sum(F.when(back == 0, count)))).alias("label"),
+        F.array(*(F.sum(F.when(back.between(1, span), count)) for span in SPANS)).alias("sums"),
+    )
+    days = days.withColumn("known", F.max("age").over(Window.partitionBy(USER)) - F.col("age"))
+    inputs = (
+        F.log1p(F.zeroifnull(F.col("sums")[index]) / F.least("known", F.lit(span)))
+        for index, span in enumerate(SPANS)
     )
-    past = F.array(*(F.count_if(F.col("age") == age) for age in range(remembered)))
-    return aged.groupBy(USER).agg(past.alias("past"), F.max("age").alias("oldest_age"))
+    return days.where("known > 0").select(USER, "age", "label", F.array(*inputs).alias("inputs"))
 
 
-def _inputs(age: Column) -> list[Column]:
-    """What was known once the day of this age had ended."""
-    past = F.col("past")
-    return [F.log1p(sum(past[age + back] for back in range(span)) / span) for span in SPANS]
+def _known_days(activity: DataFrame) -> int:
+    """How many pairs there are of a user and a later day on which anybody was active."""
+    newcomers = activity.groupBy(USER).agg(F.max("age").alias("age")).groupBy("age").count()
+    days = activity.select("age").distinct().join(newcomers, "age", "left")
+    earlier = {"known": total(F.col("count"), lag=1)}
+    counted = running_over_points(days.withColumn("day", -F.col("age")), [], "day", earlier)
+    return counted.agg(F.zeroifnull(F.sum("known"))).first()[0]
 
 
 @dataclass(frozen=True)
@@ -45,12 +60,13 @@ class Forecast:
     weights: tuple[float, ...] = (1.0, 0.0, 0.0)
 
     def predict(self, activity: DataFrame) -> DataFrame:
-        """Each user of ``recent_activity`` with ``previous_count`` and ``predicted_count``."""
-        level = self.intercept + sum(w * x for w, x in zip(self.weights, _inputs(F.lit(0))))
-        return activity.select(
-            USER,
-            F.col("past")[0].alias("previous_count"),
-            F.greatest(F.expm1(level), F.lit(0.0)).alias("predicted_count"),
+        """Each user of ``daily_activity`` with ``previous_count`` and ``predicted_count``."""
+        previous = F.zeroifnull(F.sum(F.when(F.col("age") == 0, F.col("count"))))
+        users = activity.groupBy(USER).agg(previous.alias("previous_count"))
+        inputs = (F.zeroifnull(F.col("inputs")[index]) for index in range(len(SPANS)))
+        level = self.intercept + sum(weight * value for weight, value in zip(self.weights, inputs))
+        return users.join(_examples(activity).where(F.col("age") == -1), USER, "left").select(
+            USER, "previous_count", F.greatest(F.expm1(level), F.lit(0.0)).alias("predicted_count")
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -63,16 +79,20 @@ class Forecast:
 
 
 def train(activity: DataFrame) -> Forecast:
-    """Learn each of the last days from the days before it, for the users known by then."""
-    age = F.col("age")
-    days = activity.withColumn("age", F.explode(F.lit(list(range(TRAINING_DAYS)))))
-    rows = days.where(F.col("oldest_age") > age).select(
-        F.log1p(F.col("past")[age]).alias("label"),
-        array_to_vector(F.array(*_inputs(age + 1))).alias("features"),
-    )
-    if rows.isEmpty():
+    """Learn every day on which anybody was active from the days before, for all users known by then.
+
+    The days on which a user had long been idle are all alike, and enter as one weighted example.
+    """
+    days = broadcast_if_small(activity.select("age").distinct())
+    examples = materialize(_examples(activity).join(days, "age").drop(USER, "age"), "examples")
+    if not (explicit := examples.count()):
         return Forecast()
-    fitted = LinearRegression(solver="normal", regParam=1e-4).fit(rows)
+    idle = activity.sparkSession.range(1).select(
+        F.lit(0.0), F.lit([0.0] * len(SPANS)), F.lit(float(_known_days(activity) - explicit))
+    )
+    rows = examples.withColumn("weight", F.lit(1.0)).union(idle)
+    regression = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
+    fitted = regression.fit(rows.withColumn("features", array_to_vector("inputs")))
     return Forecast(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
 
 

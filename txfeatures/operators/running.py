@@ -30,6 +30,7 @@ LOWEST_POSITION = -(2**63)
 SLICE = "_slice"
 _HOME = "_home"
 _LANE = "_lane"
+_PLACE = "_place"
 
 
 class Running(NamedTuple):
@@ -193,15 +194,17 @@ def _combined(values: DataFrame, by: Sequence[str], aggregates: Mapping[str, Run
 def _windowed(
     values: DataFrame, keys: Sequence[str], position: str, aggregates: Mapping[str, Running]
 ) -> DataFrame:
-    order = F.col(position)
     if longest := max(aggregate.lag for aggregate in aggregates.values()):
-        # Spark fails if a position less its lag overflows, so the very lowest ones count as equal.
-        lowest = LOWEST_POSITION + longest
-        order = F.when(order < lowest, lowest).otherwise(order)
-    ordered = Window.partitionBy(*keys).orderBy(order)
+        # A position less its lag could overflow. Shortening every gap to the longest lag keeps
+        # all numbers small, and keeps apart exactly the rows that were a lag apart.
+        by_position = Window.partitionBy(*keys).orderBy(position)
+        gap = F.least(F.try_subtract(position, F.lag(position).over(by_position)), F.lit(longest))
+        values = values.withColumn(_PLACE, F.when(F.isnotnull(position), gap))
+        values, position = values.withColumn(_PLACE, F.sum(_PLACE).over(by_position)), _PLACE
+    ordered = Window.partitionBy(*keys).orderBy(position)
     return values.withColumns(
         {
             name: fn(F.col(name)).over(ordered.rangeBetween(Window.unboundedPreceding, -lag))
             for name, (fn, _, lag) in aggregates.items()
         }
-    )
+    ).drop(_PLACE)

@@ -14,7 +14,7 @@ from txfeatures.plans.settings import LAST_ARCHIVED_DAY, SEED_CUTOFF_MILLIS, TRA
 from txfeatures.schemas import COUNT, USER
 from txfeatures.sinks.commits import CommitFolders
 from txfeatures.sources.tables import Tables
-from txfeatures.streaming.replay import Replay, arrival_block
+from txfeatures.streaming.replay import replay_by_arrival
 from txfeatures.streaming.seed import Seed
 from txfeatures.streaming.serving import SCORED, start_scoring
 from txfeatures.workspace import job_folder, materialize
@@ -51,7 +51,7 @@ def stream_fraud_scoring(
 
     model, seed = fraud.FraudModel.load(spark, out), Seed(archive, cutoff_millis)
     scores = CommitFolders(spark, f"{out}/scores", SCORED)
-    replay = Replay(tables.read("txn_topic"), arrival_block(), f"{out}/replay")
+    replay = replay_by_arrival(tables.read("txn_topic"), f"{out}/replay")
     replay.feed(start_scoring(replay.stream, subject, model, seed, scores.append, replay.run))
     return scores.read()
 
@@ -72,7 +72,7 @@ def activity_forecast(
     """Predict each user's number of transactions on ``day`` from the days before it."""
     tables, out = Tables(spark, data_dir), job_folder(spark, root, "activity_forecast")
     archive = tables.read("txn_archive")
-    activity = materialize(forecast.recent_activity(archive, day), "activity")
+    activity = materialize(forecast.daily_activity(archive, day), "activity")
     forecast.train(activity).save(spark, out)
     predictions = forecast.Forecast.load(spark, out).predict(activity)
     _report(spark, out, forecast.evaluate(predictions, archive, day))

@@ -7,8 +7,10 @@ from txfeatures.features.counts import running_counts
 from txfeatures.features.profiles import daily_counts
 from txfeatures.functions.clock import local_day
 from txfeatures.functions.values import is_credit, is_debit, is_finite, size_of
-from txfeatures.operators.bounded import collect_small
+from txfeatures.operators.bounded import broadcast_if_small
+from txfeatures.operators.running import running_over_points, total
 from txfeatures.schemas import COUNT, MILLIS, USER, USER_TIME
+from txfeatures.workspace import materialize
 
 # Counts are compared in bands that double in width; the last band is open-ended.
 DRIFT_BANDS = 16
@@ -20,14 +22,14 @@ def feature_snapshots(transactions: DataFrame) -> DataFrame:
     The report days are those on which anybody has a transaction. Each active day of a user is
     repeated up to their next one, so only the rows of the result are ever produced.
     """
-    days = transactions.select(F.unix_date(local_day(F.col(MILLIS)))).dropna().distinct()
-    numbers = sorted(number for (number,) in collect_small(days, "report days"))
-    calendar = F.transform(F.lit(numbers).cast("array<int>"), F.date_from_unix_date)
-    places = transactions.sparkSession.tvf.posexplode(calendar).toDF("place", "event_day")
+    days = transactions.select(local_day(F.col(MILLIS)).alias("event_day")).dropna().distinct()
+    numbered = days.withColumn("number", F.unix_date("event_day"))
+    places = running_over_points(numbered, [], "number", {"place": total(F.lit(1))})
+    places = broadcast_if_small(materialize(places.drop("number"), "report-days"))
 
     in_order = Window.partitionBy(USER).orderBy("place")
-    until = F.lead("place", default=len(numbers)).over(in_order)
-    active = daily_counts(transactions).join(F.broadcast(places), "event_day").select(
+    until = F.lead("place", default=places.count() + 1).over(in_order)
+    active = daily_counts(transactions).join(places, "event_day").select(
         USER,
         "day_count",
         F.sum("day_count").over(in_order).alias(COUNT),
@@ -35,7 +37,7 @@ def feature_snapshots(transactions: DataFrame) -> DataFrame:
     )
     carried = active.select("*", F.posexplode("covered").alias("quiet_days", "place"))
     day_count = F.when(F.col("quiet_days") == 0, F.col("day_count")).otherwise(0)
-    return carried.join(F.broadcast(places), "place").select(
+    return carried.join(places, "place").select(
         "event_day", USER, day_count.alias("day_count"), COUNT
     )
 

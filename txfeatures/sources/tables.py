@@ -22,6 +22,9 @@ TABLE_SCHEMAS = {
     "consumer_offsets": schemas.CONSUMER_OFFSET,
 }
 
+# By default Spark skips files a week older than the newest, such as restored or moved-in ones.
+_ANY_AGE = "3650000d"
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer removes from any plan that uses it."""
@@ -45,7 +48,7 @@ def stream_parquet(
 
     ``max_files`` bounds a micro-batch, so that a long backlog is worked off in steps.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # The file source accepts a single file only by way of a pattern.

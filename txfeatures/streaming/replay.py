@@ -4,7 +4,8 @@ Which rows are late depends on how a stream is cut into batches. A replay fixes
 run can be reproduced, and a backlog can be fed in an order that makes nothing late.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,3 +60,22 @@ class Replay:
         finally:
             for query in queries:
                 query.stop()
+
+    def feed_on_schedule(self, start: Callable[[Run], StreamingQuery], every: str) -> None:
+        """Start one job that works ``every`` so often, give it a block per turn, and stop it."""
+        query, run = None, replace(self.run, every=every)
+        try:
+            for _ in self.arrivals():
+                query = query or start(run)
+                blocks = len(fs.children(self._spark, self._arrived))
+                while blocks and not fs.exists(self._spark, f"{run.checkpoint}/commits/{blocks - 1}"):
+                    if query.awaitTermination(0.1):
+                        raise RuntimeError(f"the streaming query {query.id} ended too early")
+        finally:
+            if query:
+                query.stop()
+
+
+def replay_by_arrival(records: DataFrame, folder: str) -> Replay:
+    """A topic in six-hour batches, without the columns that no decoding consumer reads."""
+    return Replay(records.drop("record_key", "topic_name"), arrival_block(), folder)
