@@ -2,15 +2,20 @@
 
 import json
 import struct
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import chain, repeat
 from pathlib import Path
+from unittest.mock import DEFAULT, patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from txfeatures import schemas
+from txfeatures import fs, schemas
 from txfeatures.sources.registry import SchemaVersion, Subject, record_fields
 from txfeatures.sources.tables import stream_parquet
 
@@ -131,6 +136,14 @@ class Feed:
         self.send(*(transaction(user, millis) for user, millis in events))
 
 
+@contextmanager
+def dying_at_move(survived: int = 0) -> Iterator[None]:
+    """Let the job in the block die as it renames a file or folder, after some that succeed."""
+    moves = chain(repeat(DEFAULT, survived), repeat(InterruptedError))
+    with patch.object(fs, "move", wraps=fs.move, side_effect=moves), pytest.raises(InterruptedError):
+        yield
+
+
 def lose_last_commit(checkpoint: str) -> None:
     """Leave a checkpoint as if its job had died after writing a batch but before recording that."""
     commits = Path(checkpoint) / "commits"

@@ -1,4 +1,6 @@
 import math
+import os
+import re
 import time
 from pathlib import Path
 
@@ -12,26 +14,24 @@ from tests.making import (
     TRANSACTIONS,
     archive_of,
     arrow_table,
+    counted,
+    dying_at_move,
     fact,
     lose_last_commit,
     rows_of,
     transaction,
+    varint,
 )
 from txfeatures.audits.archive import completeness, preview
 from txfeatures.functions.buckets import bucket_of
 from txfeatures.functions.clock import DAY, MINUTE
 from txfeatures.jobs.upkeep import compact, restore_missing, write_clean_archive
 from txfeatures.schemas import ARCHIVE, RECORD, TRANSACTION, USER
-from txfeatures.sinks.folders import DEPTHS, FileLayout, read_folders
+from txfeatures.sinks.folders import DEPTHS, FileLayout, append_batch, read_folders
 from txfeatures.sources.archive import read_archive, scan_buckets
 from txfeatures.sources.tables import read_parquet
 from txfeatures.streaming.dedupe import start_dedupe
-from txfeatures.streaming.files import (
-    read_quarantine,
-    start_archive,
-    start_history_files,
-    start_quarantine,
-)
+from txfeatures.streaming.files import PROVENANCE, read_quarantine, start_archive
 from txfeatures.streaming.runner import Run, wait_for
 
 
@@ -40,35 +40,56 @@ def data_files(root: str) -> list[Path]:
 
 
 def test_a_restarted_archive_loses_and_repeats_nothing(spark, feed, run, out):
-    files, quarantine = run.part("files"), run.part("quarantine")
+    path, quarantine = f"{out}/archive", f"{out}/bad"
     for user, at in ((1, T0), (2, T0 + MINUTE)):
         # The last value is corrupted on purpose.
         feed.send(transaction(user, 0), transaction(user, 0), b"junk%d" % user, at=at)
-        wait_for(
-            start_archive(feed.stream, TRANSACTIONS, f"{out}/archive", files),
-            start_quarantine(feed.stream, TRANSACTIONS, f"{out}/bad", quarantine),
-        )
-        lose_last_commit(files.checkpoint)
-        lose_last_commit(quarantine.checkpoint)
+        wait_for(start_archive(feed.stream, TRANSACTIONS, path, run, quarantine=quarantine))
+        lose_last_commit(run.checkpoint)
 
     stored = rows_of(read_folders(spark, f"{out}/archive", TRANSACTION), USER, "bucket")
     assert stored == [(1, "2025-01-01/05/30")] * 2 + [(2, "2025-01-01/05/31")] * 2
     quarantined = rows_of(read_quarantine(spark, f"{out}/bad"), "record_value")
     assert quarantined == [(b"junk1",), (b"junk2",)]
     first = pq.ParquetFile(data_files(f"{out}/archive/dt=2025-01-01/hh=05/mm=30")[0])
-    assert first.schema_arrow.names == TRANSACTION.names
+    assert first.schema_arrow.names == [*TRANSACTION.names, "channel", "memo", *PROVENANCE.names]
     assert first.metadata.row_group(0).column(0).compression == "SNAPPY"
 
 
+def test_the_archive_keeps_every_field_of_each_records_own_version(spark, feed, run, out):
+    feed.send(
+        transaction(1, 0),
+        transaction(2, 0, schema_id=3) + counted(""),
+        transaction(3, 0, schema_id=4) + counted("web") + varint(1) + counted("rent"),
+    )
+    wait_for(start_archive(feed.stream, TRANSACTIONS, out, run))
+    stored = rows_of(spark.read.parquet(out), USER, "channel", "memo")
+    assert stored == [(1, None, None), (2, "", None), (3, "web", "rent")]
+
+
+def test_a_batch_that_dies_while_it_is_moved_into_place_is_finished_once(spark, out):
+    layout = FileLayout("day")
+    rows = layout.arrange(spark.sql("SELECT id, concat('2024-12-1', id, '/00/00') bucket FROM range(3)"))
+    with dying_at_move(survived=1):
+        append_batch(rows, out, "made.0", layout)
+    assert spark.read.parquet(out).count() == 1
+    for _ in range(2):
+        append_batch(rows, out, "made.0", layout)
+        assert rows_of(spark.read.parquet(out), "id") == [(0,), (1,), (2,)]
+
+
 @pytest.mark.parametrize(
-    "start, subject, value",
-    [(start_archive, TRANSACTIONS, transaction(1, 1)), (start_history_files, FACTS, fact(1, 1, 1))],
+    "subject, value",
+    [(TRANSACTIONS, transaction(1, 1)), (FACTS, fact(1, 1, 1))],
     ids=["archive", "history"],
 )
-def test_files_close_at_the_record_limit(feed, run, out, start, subject, value):
-    feed.send(*[value] * 45)
-    wait_for(start(feed.stream, subject, out, run, FileLayout(max_records=20)))
-    assert sorted(pq.read_metadata(path).num_rows for path in data_files(out)) == [5, 20, 20]
+def test_each_partition_fills_its_own_files_up_to_the_record_limit(feed, run, out, subject, value):
+    for partition, size in ((0, 45), (1, 5), (9, 21)):
+        feed.send(*[value] * size, partition=partition)
+    wait_for(start_archive(feed.stream, subject, out, run, FileLayout(max_records=20)))
+    files = (pq.ParquetFile(path).read()["record_offset"].to_pylist() for path in data_files(out))
+    bounds = [0, 20, 40, 45, 50, 70, 71]
+    assert sorted(files) == [list(range(*span)) for span in zip(bounds, bounds[1:])]
 
 
 def test_a_lone_record_becomes_readable_at_the_next_rotation(spark, feed, run, out):
@@ -102,6 +123,28 @@ def test_copies_are_recognised_across_batches_versions_and_restarts(spark, feed,
     ]
 
 
+def test_a_copy_is_recognised_however_long_the_job_has_run(spark, feed, run, out):
+    for step, user in enumerate((1, 2, 3, 1)):
+        feed.send(transaction(user, T0))
+        wait_for(start_dedupe(feed.stream, TRANSACTIONS, out, run))
+        if step == 1:
+            # Forged on purpose: this batch is redone as if it had started in the year 2100.
+            lose_last_commit(run.checkpoint)
+            entry = max(Path(run.checkpoint, "offsets").glob("[0-9]*"))
+            started = r'(?<="batchTimestampMs":)[0-9]+'
+            entry.write_text(re.sub(started, "4102444800000", entry.read_text()))
+            entry.with_name(f".{entry.name}.crc").unlink()
+    assert rows_of(spark.read.parquet(out), USER) == [(1,), (2,), (3,)]
+
+
+def test_a_file_is_archived_however_old_it_is(spark, feed, run, out):
+    for number, age in ((1, 0), (2, 8), (3, 9000)):
+        feed.send(transaction(number, 0))
+        os.utime(f"{feed.path}/{number}.parquet", (time.time() - age * 86_400,) * 2)
+        wait_for(start_archive(feed.stream, TRANSACTIONS, out, run))
+    assert rows_of(read_archive(spark, out), USER) == [(1,), (2,), (3,)]
+
+
 @pytest.mark.parametrize("depth", DEPTHS)
 def test_a_streamed_archive_of_any_depth_keeps_each_rows_minute(spark, feed, run, out, depth):
     for user in (1, 2, 3):

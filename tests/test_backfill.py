@@ -1,23 +1,29 @@
-import shutil
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import ArithmeticException
+from pyspark.sql import functions as F
 
-from tests.making import archive_of, frame, rows_of
+from tests.making import archive_of, dying_at_move, frame, rows_of
 from txfeatures.features.counts import running_counts
 from txfeatures.functions.clock import day_start
 from txfeatures.jobs import backfill
-from txfeatures.schemas import HISTORY, USER_TIME
-from txfeatures.sinks import history as history_module
+from txfeatures.schemas import COUNT, HISTORY, USER_TIME
 from txfeatures.sinks.folders import FileLayout
-from txfeatures.sinks.history import BACKFILL, STREAM, HistoryFolders, HistoryTable
+from txfeatures.sinks.history import BACKFILL, REPLAY, STREAM, History
 
 
 def december(day: int) -> int:
     return day_start(date(2024, 12, day))
 
 
+@pytest.fixture
+def table(spark, out):
+    return History(spark, out, FileLayout("day"))
+
+
 def facts_of(table) -> list[tuple]:
     return rows_of(table.read(), *HISTORY.names, "origin")
 
@@ -33,7 +39,7 @@ def facts_of(table) -> list[tuple]:
 def test_a_backfill_mirrors_the_archive_and_replaces_only_its_predecessor(
     spark, out, depth, folder
 ):
-    history = HistoryFolders(spark, out, FileLayout(depth))
+    history = History(spark, out, FileLayout(depth))
     history.append(frame(spark, [(1, 5, 99), (1, 6, 100), (1, 6, 100)], HISTORY), "streamed")
     streamed_files = sorted(Path(out, STREAM).rglob("*"))
     backfill.backfill_all(archive_of(spark, [(9, 9, "2020-01-01/00/00")]), history)
@@ -47,34 +53,43 @@ def test_a_backfill_mirrors_the_archive_and_replaces_only_its_predecessor(
             (1, 5, 3, "2024-12-20/10/10"),
             (1, 5, 3, "unknown"),
         ]
-    assert list(Path(out, BACKFILL, folder).glob("*.snappy.parquet"))
+    assert list(Path(out, BACKFILL, "a", folder).glob("*.snappy.parquet"))
     assert sorted(Path(out, STREAM).rglob("*")) == streamed_files
     merged = [(1, 0, 1, BACKFILL)] + [(1, 5, 3, BACKFILL)] * 2 + [(1, 6, 100, STREAM)] * 2
     assert facts_of(history) == merged
 
 
-def test_a_merge_that_stops_while_swapping_folders_is_finished_by_a_rerun(spark, out, monkeypatch):
-    table = HistoryTable(spark, out)
-    table.store(frame(spark, [(1, 5, 99), (1, 6, 100), (1, 6, 100)], HISTORY), STREAM)
-    archive = archive_of(spark, [(1, 5)] * 3)
+def test_a_write_that_stops_midway_leaves_the_history_as_it_was(spark, table):
+    table.take_in(frame(spark, [(1, 5, 99), (1, 6, 100), (1, 6, 100)], HISTORY))
+    backfill.merge_backfill(archive_of(spark, [(2, 7)]), table)
+    before = facts_of(table)
 
-    def die_between_removing_and_renaming(rows, path):
-        shutil.rmtree(Path(out, "by_day", "event_day=1970-01-01"))
-        raise InterruptedError
+    failing = frame(spark, [(1, 5, 1)], HISTORY).repartition(2).withColumn(COUNT, F.expr("1 div 0"))
+    with pytest.raises(ArithmeticException):
+        table.merge(failing)
+    with pytest.raises(ZeroDivisionError):
+        table.replace_backfill(table.backfilled().limit(0), lambda rows: 1 / rows.count())
+    with dying_at_move():
+        table.replace_days(frame(spark, [(1, 5, 1)], HISTORY), date(1970, 1, 1), date(1970, 1, 1))
+    assert facts_of(table) == before
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(history_module, "replace_days", die_between_removing_and_renaming)
-        backfill.merge_backfill(archive, table)
     for _ in range(2):
-        backfill.merge_backfill(archive, table)
-        assert facts_of(table) == [(1, 5, 3, BACKFILL)] * 3 + [(1, 6, 100, STREAM)] * 2
+        backfill.merge_backfill(archive_of(spark, [(1, 5)] * 3), table)
+        assert facts_of(table) == [(1, 5, 3, BACKFILL)] * 3 + before[1:]
+
+
+def test_batches_of_one_replay_add_up_and_a_later_replay_replaces_them(spark, table):
+    for label in ("first.0", "first.1", "first.1"):
+        table.correct(frame(spark, [(1, 5, 2)], HISTORY), label, REPLAY)
+    assert facts_of(table) == [(1, 5, 2, REPLAY)] * 2
+    table.correct(frame(spark, [(1, 5, 1)], HISTORY), "second.0", REPLAY)
+    assert facts_of(table) == [(1, 5, 1, REPLAY)]
 
 
-def test_a_range_backfill_counts_earlier_days_and_empties_days_without_rows(spark, out):
-    table = HistoryTable(spark, out)
-    stored = [(1, december(day), 99) for day in (27, 28, 29, 30)]
-    table.store(frame(spark, stored, HISTORY), STREAM)
-    untouched = sorted(Path(table.path).glob("event_day=2024-12-[23][70]/*"))
+def test_a_range_backfill_counts_earlier_days_and_empties_days_without_rows(spark, table, out):
+    table.take_in(frame(spark, [(1, december(day), 99) for day in (27, 28, 29, 30)], HISTORY))
+    table.correct(frame(spark, [(2, december(29), 1)], HISTORY))
+    untouched = sorted(Path(out).rglob("dt=2024-12-[23][70]/*"))
     times = [0, december(28) - 1, december(28), december(29) - 1, december(30)]
     archive = archive_of(spark, [(1, at) for at in times])
     for _ in range(2):
@@ -85,19 +100,24 @@ def test_a_range_backfill_counts_earlier_days_and_empties_days_without_rows(spar
             (1, december(29) - 1, 4, BACKFILL),
             (1, december(30), 99, STREAM),
         ]
-    assert sorted(Path(table.path).glob("event_day=2024-12-[23][70]/*")) == untouched
+    assert sorted(Path(out).rglob("dt=2024-12-[23][70]/*")) == untouched != []
+    table.append(frame(spark, [(3, december(28), 1)], HISTORY), "later")
+    assert facts_of(table)[-1] == (3, december(28), 1, STREAM)
     with pytest.raises(ValueError, match="lies before"):
         backfill.backfill_days(archive, table, date(2024, 12, 29), date(2024, 12, 28))
 
 
-def test_adding_a_day_gives_a_full_backfill_however_often_it_is_done(spark, out):
+def test_adding_a_day_writes_only_the_changes_and_gives_a_full_backfill(spark, table, out):
     old, new = "2024-12-30/00/00", "2024-12-31/00/00"
     earlier = [(user, december(day), old) for user in (1, 2, 3) for day in (10, 20, 20, 30)]
     added = [(1, december(15), new), (2, december(30), new), (2, december(31), new), (4, 0, new)]
-    table, archive = HistoryTable(spark, out), archive_of(spark, earlier + added)
-    table.store(running_counts(archive_of(spark, earlier)), BACKFILL)
+    archive = archive_of(spark, earlier + added)
+    backfill.merge_backfill(archive_of(spark, earlier), table)
     for _ in range(2):
+        before = set(Path(out).rglob("*.parquet"))
         changed = backfill.backfill_new_day(archive, table, date(2024, 12, 31))
+        after = set(Path(out).rglob("*.parquet"))
+        assert before < after and sum(pq.read_metadata(new).num_rows for new in after - before) == 7
         assert rows_of(changed) == [
             (1, december(15), None, 2),
             (1, december(20), 3, 4),

@@ -8,14 +8,15 @@ from pathlib import Path
 import pytest
 
 from tests.comparing import assert_matches_sql, run_sql
-from tests.making import TRANSACTIONS, counted, rows_of, transaction
+from tests.making import T0, TRANSACTIONS, counted, rows_of, transaction
 from txfeatures.audits.counts import stored_per_user
 from txfeatures.cli import batch, main, streams
+from txfeatures.functions.clock import DAY
 from txfeatures.plans import archive_sql, backfill_sql, history_sql, live_sql, reports_sql
 from txfeatures.plans.catalog import PLANS
 from txfeatures.plans.settings import SEED_CUTOFF_MILLIS
 from txfeatures.schemas import COUNT, HISTORY, USER
-from txfeatures.sinks.history import HistoryFolders, HistoryTable
+from txfeatures.sinks.history import History
 from txfeatures.sinks.store import TableStore
 from txfeatures.sources.archive import read_archive
 from txfeatures.sources.topics import FolderTopic
@@ -53,7 +54,7 @@ def test_submissions_reach_all_three_stores(spark, call, data, out):
         once,
         "+c6",
     )
-    history, store = HistoryFolders(spark, f"{out}/history"), TableStore(spark, f"{out}/store")
+    history, store = History(spark, f"{out}/history"), TableStore(spark, f"{out}/store")
     streamed = rows_of(history.streamed())
     stored = stored_per_user(read_archive(spark, f"{out}/archive"), store.read(), history.read())
     assert_matches_sql(stored, history_sql.SUBMISSIONS_TO_STORES, data)
@@ -61,7 +62,37 @@ def test_submissions_reach_all_three_stores(spark, call, data, out):
     call("backfill --archive +archive --history +history")
     call("merge --archive +archive --history +history")
     assert rows_of(history.read()) == [(*fact, "backfill") for fact in streamed]
-    assert rows_of(HistoryTable(spark, f"{out}/history").read(), *HISTORY.names) == streamed
+
+
+def test_sql_sees_each_transaction_once_whoever_wrote_its_count(spark, feed, call, out):
+    registry, stores = "--registry @schema_versions", "--archive +archive --history +history"
+
+    def stream(*times):
+        feed.send_times(*((1, T0 + at) for at in times))
+        source = f"--topic {feed.path} {registry} --once --checkpoint"
+        call("archive --archive +archive --quarantine +bad", source, "+c1")
+        call("history --history-topic +facts", source, "+c2")
+        persist()
+
+    def persist():
+        files = "history-files --history-topic +facts --history +history --quarantine +bad-facts"
+        call(files, registry, "--once --checkpoint +c3")
+
+    def counts():
+        call("sql SELECT(1)", stores)
+        return [(at - T0, count, by) for _, at, count, by in rows_of(spark.table("history"))]
+
+    stream(20)
+    stream(10)
+    call("merge", stores)
+    stream(DAY)
+    assert counts() == [(10, 1, "backfill"), (20, 2, "backfill"), (DAY, 2, "stream")]
+    call("backfill-days --first 2025-01-02 --last 2025-01-02", stores)
+    assert counts()[2:] == [(DAY, 3, "backfill")]
+    call("replay --history-topic +facts --checkpoint +c4", registry, stores)
+    persist()
+    call("fold --history +history")
+    assert counts() == [(10, 1, "replay"), (20, 2, "replay"), (DAY, 3, "replay")]
 
 
 def test_the_consumers_and_a_cycle_share_their_positions(spark, call, data, out):
@@ -73,7 +104,7 @@ def test_the_consumers_and_a_cycle_share_their_positions(spark, call, data, out)
     call("cycle", *shared)
     served = TableStore(spark, f"{out}/store").read().toDF(USER, COUNT)
     assert_matches_sql(served, live_sql.LIVE_FEATURE_JOB, data)
-    history = HistoryFolders(spark, f"{out}/history")
+    history = History(spark, f"{out}/history")
     assert rows_of(history.backfilled(), *HISTORY.names) == rows_of(history.streamed())
 
 
@@ -99,7 +130,7 @@ def test_upkeep_and_backfills_work_on_each_others_output(spark, call, data, out)
     call("audit-duplicates --tables +tables --output +pairs", compacted)
     assert_matches_sql(spark.read.parquet(f"{out}/pairs"), archive_sql.DUPLICATE_AUDIT, data)
     call("backfill --history +history --depth day", compacted)
-    backfilled = HistoryFolders(spark, f"{out}/history").backfilled()
+    backfilled = History(spark, f"{out}/history").backfilled()
     assert_matches_sql(backfilled, backfill_sql.BACKFILL_HISTORY, data)
     call("backfill-days --history +history --first 2024-12-28 --last 2024-12-29", compacted)
     call("backfill-new-day --history +history --day 2024-12-31 --output +changed", compacted)
@@ -108,7 +139,7 @@ def test_upkeep_and_backfills_work_on_each_others_output(spark, call, data, out)
     call("dedupe --output +tidy", compacted)
     call(
         "replay --archive +tidy/clean --history-topic +facts --registry @schema_versions",
-        "--batches 1 --checkpoint +checkpoint",
+        "--history +history --checkpoint +checkpoint",
     )
     published = FolderTopic(spark, f"{out}/facts", "facts").read().count()
     assert published == read_archive(spark, f"{out}/tidy/clean").count() < backfilled.count()
@@ -145,7 +176,7 @@ def test_records_of_a_schema_that_was_not_yet_known_are_rescued(spark, feed, run
 
 def test_a_merge_can_start_from_the_files_of_an_earlier_consumer(spark, call, data, out):
     call("merge --archive @txn_archive --history +history --stored @history_files")
-    merged = HistoryTable(spark, f"{out}/history").read()
+    merged = History(spark, f"{out}/history").read()
     assert_matches_sql(merged, backfill_sql.HISTORY_MERGE, data)
 
 
@@ -153,7 +184,7 @@ def test_folders_can_follow_another_clock(feed, call, out):
     feed.send_times((1, 1))
     call(
         f"archive --topic {feed.path} --registry @schema_versions --archive +archive",
-        "--quarantine +bad --checkpoint +checkpoint --once --utc-offset=-03:30",
+        "--quarantine +bad --checkpoint +checkpoint --once --zone America/St_Johns",
     )
     assert Path(out, "archive/dt=2024-12-31/hh=20/mm=30").is_dir()
 

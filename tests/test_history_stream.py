@@ -4,16 +4,27 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.making import FACTS, TRANSACTIONS, archive_of, lose_last_commit, rows_of
+from tests.making import (
+    FACTS,
+    REGISTRY,
+    TRANSACTIONS,
+    archive_of,
+    counted,
+    frame,
+    lose_last_commit,
+    rows_of,
+    transaction,
+)
 from txfeatures.features.counts import running_counts
 from txfeatures.functions.clock import MINUTE
 from txfeatures.operators.records import decode
-from txfeatures.schemas import HISTORY, USER_TIME
+from txfeatures.schemas import HISTORY, SCHEMA_VERSION, USER_TIME
 from txfeatures.sinks import keyed
 from txfeatures.sinks.commits import CommitFolders
-from txfeatures.sinks.history import HistoryFolders
+from txfeatures.sinks.history import History
 from txfeatures.sinks.store import TableStore
 from txfeatures.sources.archive import read_archive
+from txfeatures.sources.registry import follow_subject
 from txfeatures.sources.topics import FolderTopic
 from txfeatures.streaming.consumers import Consumers
 from txfeatures.streaming.history import LATE_RECORD, publish_to, replay_archive, start_history
@@ -29,7 +40,7 @@ BATCHES = [
 
 @pytest.fixture
 def history(spark, out):
-    return HistoryFolders(spark, f"{out}/history")
+    return History(spark, f"{out}/history")
 
 
 @pytest.fixture
@@ -130,10 +141,10 @@ def test_a_replay_that_fails_midway_goes_on_without_repeating_a_record(spark, ru
         assert len(labels) != 2, "stopped on purpose"
 
     with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-        replay_archive(archive, failing_once, run.checkpoint, batches=3)
+        replay_archive(archive, failing_once, run.checkpoint, batch_rows=40)
     assert 0 < topic.read().count() < 120
     for _ in range(2):
-        replay_archive(archive, failing_once, run.checkpoint, batches=3)
+        replay_archive(archive, failing_once, run.checkpoint, batch_rows=40)
     published = decode(topic.read(), FACTS, HISTORY.names)
     assert rows_of(published, *HISTORY.names) == rows_of(running_counts(archive), *HISTORY.names)
     assert rows_of(published.select("record_key").distinct()) == [(b"0",), (b"1",), (b"2",)]
@@ -159,3 +170,20 @@ def test_one_consumer_stops_and_catches_up_while_the_others_run(spark, feed, run
         assert consumers.start()[:2] == others
         assert stored_after(consumers, "live") == (4, 3, "4")
     assert not any(query.isActive for query in consumers.queries.values())
+
+
+def test_running_consumers_pick_up_a_newly_registered_version(spark, feed, run, history, out):
+    registry = CommitFolders(spark, f"{out}/registry", SCHEMA_VERSION)
+    registry.append(frame(spark, REGISTRY[:1], SCHEMA_VERSION), "first")
+    subject = follow_subject(spark, registry.root, "transactions")
+    store, archive = TableStore(spark, f"{out}/store"), f"{out}/archive"
+    always = Run(run.checkpoint, every="100 milliseconds")
+    with Consumers(feed.stream, subject, archive, history, store, always) as consumers:
+        feed.send_times((1, 10))
+        catch_up(*consumers.start())
+        registry.append(frame(spark, REGISTRY[2:3], SCHEMA_VERSION), "second")
+        feed.send(transaction(1, 20, schema_id=3) + counted("web"), transaction(1, 30, schema_id=9))
+        catch_up(*consumers.queries.values())
+    assert rows_of(store.read()) == [("1", "2")]
+    assert rows_of(history.streamed()) == [(1, 10, 1), (1, 20, 2)]
+    assert rows_of(spark.read.parquet(archive, mergeSchema=True), "channel") == [(None,), ("web",)]

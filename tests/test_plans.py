@@ -12,14 +12,16 @@ import pytest
 from tests.awkward import awkward_tables, write_tables
 from tests.comparing import assert_matches_sql, sql_of
 from txfeatures.operators.skew import MIN_HOT_ROWS_SETTING
+from txfeatures.plans.archive_sql import ROTATED_RECORDS
 from txfeatures.plans.catalog import PLANS
 
-# These have no single right answer. Other test modules hold them to their bounds.
+# These have no single right answer. Other tests hold them to their bounds.
 WITHOUT_SQL = {
     "approx_active_users",
     "approx_amount_quantiles",
     "approx_live_counterparts",
     "archive_preview",
+    "scheduled_file_rotation",
     "unusual_transactions",
     "user_segments",
 }
@@ -45,6 +47,8 @@ def results(request, spark, data_root, data_dir, tmp_path_factory):
 
     def result(name):
         plan = partial(PLANS[name], spark, data_dir)
+        if "every" in inspect.signature(plan).parameters:
+            plan = partial(plan, every="3 seconds")
         if data_dir.startswith(str(data_root)) and "root" in inspect.signature(plan).parameters:
             plan = partial(plan, root=root)
             plan()
@@ -79,3 +83,11 @@ def test_two_runs_deliver_each_partition_in_order(name, results):
 @pytest.mark.parametrize("name", ["archive_compaction"])
 def test_a_small_day_is_compacted_to_one_file(name, results):
     assert set(results[name].result()["output_files"].to_pylist()) <= {1}
+
+
+@pytest.mark.parametrize("name", ["scheduled_file_rotation"])
+def test_a_later_rotation_commits_each_partitions_lone_last_record(name, results, data_dir):
+    folders = results[name].result().group_by(["rotation", "bucket"])
+    totals = folders.aggregate([("record_count", "sum")])
+    totals = totals.rename_columns({"record_count_sum": "record_count"})
+    assert_matches_sql(totals, ROTATED_RECORDS, data_dir)

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.making import frame, rows_of
+from tests.making import dying_at_move, frame, rows_of
 from txfeatures.schemas import RECORD, STORE_ENTRY, USER_COUNT
 from txfeatures.sinks import keyed
 from txfeatures.sinks.commits import CommitFolders
@@ -14,7 +14,7 @@ from txfeatures.sinks.store import RedisStore, TableStore
 from txfeatures.sinks.tables import save_named
 from txfeatures.sources.topics import KAFKA_COLUMNS, FolderTopic, from_kafka, open_topic, to_kafka
 from txfeatures.streaming.runner import to_batches, wait_for
-from txfeatures.workspace import Steps, materialize, shared_folder
+from txfeatures.workspace import Scratch, Steps, materialize, shared_folder
 
 
 def test_a_label_is_written_once_and_an_unfinished_write_is_redone(spark, out):
@@ -22,8 +22,8 @@ def test_a_label_is_written_once_and_an_unfinished_write_is_redone(spark, out):
     assert rows_of(commits.read()) == []
     commits.append(frame(spark, [(1, 1)], USER_COUNT), "first")
     commits.append(frame(spark, [(9, 9)], USER_COUNT), "first")
-    commits.append(frame(spark, [(8, 8)], USER_COUNT), "second")
-    next(Path(out).glob("*_second/_SUCCESS")).unlink()
+    with dying_at_move():
+        commits.append(frame(spark, [(8, 8)], USER_COUNT), "second")
     assert rows_of(commits.read()) == [(1, 1)]
     commits.append(frame(spark, [(2, 2)], USER_COUNT), "second")
     assert rows_of(commits.read()) == [(1, 1), (2, 2)]
@@ -116,6 +116,21 @@ def test_a_folder_topic_gives_unique_offsets_that_rise_with_the_batches(spark, o
     assert {record.partition_id for record in records} == {0, 1, 2, 3}
 
 
+def test_a_consumer_between_a_torn_append_and_its_retry_gets_each_record_once(spark, run, out):
+    records, seen = spark.sql("SELECT binary('k') AS record_key, binary('v') AS record_value"), []
+
+    def consume():
+        stream = FolderTopic(spark, out, "made").stream()
+        wait_for(to_batches(stream, lambda batch, label: seen.extend(batch.collect()), run))
+        return len(seen)
+
+    with dying_at_move():
+        FolderTopic(spark, out, "made").append(records, "only")
+    assert consume() == 0
+    FolderTopic(spark, out, "made").append(records, "only")
+    assert consume() == 1
+
+
 def test_a_backlog_in_a_folder_topic_can_be_worked_off_in_steps(spark, feed, run):
     for user in range(3):
         feed.send_times((user, 1))
@@ -132,6 +147,15 @@ def test_a_kafka_address_becomes_connector_options(spark):
     assert topic.write_options == {"topic": "made", "kafka.enable.idempotence": "true", **shared}
 
 
+def test_a_takeover_makes_kafka_seek_in_every_partition(spark):
+    # The broker's name is made up, and nothing connects to it.
+    topic = open_topic(spark, "kafka://broker.invalid:9092?partitions=3", "made")
+    starts = topic.seeking({0: 17, 2: 5, 9: 1})["startingOffsets"]
+    assert starts == '{"made": {"0": 17, "1": -2, "2": 5}}'
+    with pytest.raises(ValueError, match="number of partitions"):
+        open_topic(spark, "kafka://broker.invalid:9092", "made").seeking({0: 17})
+
+
 def test_records_can_be_placed_by_the_checksum_of_their_key(spark):
     # The broker's name is made up, and nothing connects to it.
     topic = open_topic(spark, "kafka://broker.invalid:9092?partitions=4", "made")
@@ -153,6 +177,8 @@ def test_a_named_table_is_replaced_without_disturbing_its_readers(spark, out):
     earlier = save_named(spark.range(2), out, "made_numbers")
     save_named(spark.range(5), out, "made_numbers")
     assert (earlier.count(), spark.table("made_numbers").count()) == (2, 5)
+    assert save_named(spark.range(7), out, "made_numbers").count() == 7
+    assert spark.read.option("recursiveFileLookup", True).parquet(out).count() == 5 + 7
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -160,6 +186,12 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_scratch_tables_go_with_their_block(spark):
+    with Scratch(spark, "passing") as scratch:
+        assert scratch.store(spark.range(3)).count() == 3
+    assert list(Path(shared_folder(spark)).glob("passing-*")) == []
+
+
 def test_an_iteration_keeps_only_its_latest_step(spark):
     steps, numbers = Steps(spark, "doubling"), spark.range(1, 2)
     for _ in range(3):

@@ -1,3 +1,10 @@
 """Machine-learning features from a stream of money transactions, on Apache Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Task code travels with its job, so the executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txfeatures.functions.buckets import (
+    MAX_SEARCHED_DAYS,
     bucket_at,
     bucket_of,
     bucket_start,
@@ -15,7 +16,6 @@ from txfeatures.functions.buckets import (
 )
 from txfeatures.functions.clock import DAY, HOUR, MINUTE, floor_div, local_day
 from txfeatures.functions.values import is_finite, matches
-from txfeatures.operators.bounded import collect_small
 from txfeatures.operators.gaps import missing_ranges
 from txfeatures.operators.records import decode
 from txfeatures.schemas import MILLIS, TRANSACTION, USER, USER_TIME
@@ -74,11 +74,9 @@ def shortfalls(records: DataFrame, subject: Subject, archive: DataFrame) -> Data
     two rows leave one missing. Only archive rows within the topic's span of buckets are shuffled.
     """
     arrival = bucket_at(F.unix_millis("record_ts"))
-    spans = records.groupBy(F.substring(arrival, 1, 10)).agg(F.min(arrival), F.max(arrival))
-    days = collect_small(spans.toDF("day", "first", "last"), "days on the topic")
-    first = min((row.first for row in days), default=None)
-    last = max((row.last for row in days), default=None)
-    nearby = archive.where(may_lie_in(F.col("source_file"), [row.day for row in days]))
+    first, last = records.agg(F.min(arrival), F.max(arrival)).first()
+    days = records.select(F.substring(arrival, 1, 10)).distinct().take(MAX_SEARCHED_DAYS + 1)
+    nearby = archive.where(may_lie_in(F.col("source_file"), [day for (day,) in days]))
 
     on_topic = decode(records, subject, TRANSACTION.names).select(
         arrival.alias("bucket"), *TRANSACTION.names, F.lit(True).alias("on_topic")

@@ -17,7 +17,8 @@ from txfeatures.jobs import backfill as backfills
 from txfeatures.jobs import upkeep
 from txfeatures.plans.catalog import PLANS
 from txfeatures.schemas import HISTORY, TRANSACTIONS_TOPIC
-from txfeatures.sinks.history import STREAM, HistoryFolders, HistoryTable
+from txfeatures.sinks.folders import FileLayout
+from txfeatures.sinks.history import History
 from txfeatures.sinks.tables import save_named
 from txfeatures.sources.archive import read_archive, scan_buckets
 from txfeatures.sources.tables import read_tree
@@ -51,27 +52,34 @@ def _archive_apart_from(spark: SparkSession, args: Args, output: str) -> DataFra
     return read_archive(spark, *args.archive)
 
 
+def _by_day(spark: SparkSession, args: Args) -> History:
+    return History(spark, args.history, FileLayout("day"))
+
+
 @command(options.ARCHIVE, options.HISTORY, *options.LAYOUT)
 def backfill(spark: SparkSession, args: Args) -> None:
     """Recompute the whole history into folders that mirror the archive's."""
-    folders = HistoryFolders(spark, args.history, layout_of(args))
+    folders = History(spark, args.history, layout_of(args))
     backfills.backfill_all(_archive_apart_from(spark, args, args.history), folders)
 
 
 @command(
     options.ARCHIVE,
     options.HISTORY,
-    optional("--stored", "start a new table from these files of an earlier consumer instead"),
+    optional("--stored", "first take in these files of an earlier consumer, unless that was done"),
 )
 def merge(spark: SparkSession, args: Args) -> None:
-    """Merge a full backfill into the history table, which starts out as the streamed facts."""
-    archive = _archive_apart_from(spark, args, args.history)
-    table = HistoryTable(spark, args.history)
-    if table.read().isEmpty():
-        folders = HistoryFolders(spark, args.history)
-        streamed = read_tree(spark, args.stored, HISTORY) if args.stored else folders.streamed()
-        table.store(streamed, STREAM)
-    backfills.merge_backfill(archive, table)
+    """Merge a full backfill into the history, keeping the facts that the archive does not know."""
+    archive, history = _archive_apart_from(spark, args, args.history), _by_day(spark, args)
+    if args.stored:
+        history.take_in(read_tree(spark, args.stored, HISTORY))
+    backfills.merge_backfill(archive, history)
+
+
+@command(options.HISTORY)
+def fold(spark: SparkSession, args: Args) -> None:
+    """Work the history's corrections into its backfill, which makes reading it cheaper."""
+    _by_day(spark, args).fold()
 
 
 @command(
@@ -81,17 +89,16 @@ def merge(spark: SparkSession, args: Args) -> None:
     _day("--last", "the last local day to replace"),
 )
 def backfill_days(spark: SparkSession, args: Args) -> None:
-    """Recompute some days of the history table and leave the others."""
+    """Recompute some days of the history and leave the others."""
     archive = _archive_apart_from(spark, args, args.history)
-    backfills.backfill_days(archive, HistoryTable(spark, args.history), args.first, args.last)
+    backfills.backfill_days(archive, _by_day(spark, args), args.first, args.last)
 
 
 @command(options.ARCHIVE, options.HISTORY, _day("--day", "the archive's new day folder"), _RESULT)
 def backfill_new_day(spark: SparkSession, args: Args) -> None:
-    """Add one day of archive files to the history table and list the entries that changed."""
+    """Add one day of archive files to the history and list the entries that changed."""
     archive = _archive_apart_from(spark, args, args.history)
-    table = HistoryTable(spark, args.history)
-    deliver(backfills.backfill_new_day(archive, table, args.day), args.output)
+    deliver(backfills.backfill_new_day(archive, _by_day(spark, args), args.day), args.output)
 
 
 @command(
@@ -138,7 +145,7 @@ def sql(spark: SparkSession, args: Args) -> None:
     """Query the archive and the history with Spark SQL."""
     read_archive(spark, *args.archive).createOrReplaceTempView("transactions")
     if args.history:
-        HistoryFolders(spark, args.history).read().createOrReplaceTempView("history")
+        History(spark, args.history, view="history").refresh_view()
     deliver(spark.sql(args.statement), args.output)
 
 
@@ -190,6 +197,7 @@ COMMANDS = (
     merge,
     backfill_days,
     backfill_new_day,
+    fold,
     compact,
     dedupe,
     repair,

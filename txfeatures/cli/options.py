@@ -2,16 +2,14 @@
 
 import argparse
 from collections.abc import Callable
-from datetime import datetime, timedelta
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txfeatures import schemas
-from txfeatures.functions.clock import LOCAL_OFFSET
+from txfeatures.functions.clock import LOCAL_ZONE
 from txfeatures.sinks.folders import DEPTHS, FileLayout
-from txfeatures.sources.registry import Subject, fetch_subject, load_subject
-from txfeatures.sources.tables import read_parquet
+from txfeatures.sources.registry import Subject, follow_subject
 
 Args = argparse.Namespace
 Action = Callable[[SparkSession, Args], None]
@@ -62,11 +60,6 @@ def setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def utc_offset(text: str) -> int:
-    """An offset such as ``+05:30``, in milliseconds."""
-    return datetime.strptime(text, "%z").utcoffset() // timedelta(milliseconds=1)
-
-
 TOPIC_ADDRESS = "folder[?max_files=n] or kafka://host:port[/topic][?option=value]"
 STORE_ADDRESS = "a folder or redis://host:port"
 
@@ -82,19 +75,17 @@ LAYOUT = (
     optional("--depth", "the finest folder (default: minute)", choices=DEPTHS, default="minute"),
     optional("--max-records", "close a file at this many rows", type=int, default=0),
     optional(
-        "--utc-offset", "of the folders (default: +05:30)", type=utc_offset, default=LOCAL_OFFSET
+        "--zone", "of the folders: an IANA name or an offset (default: %(default)s)", default=LOCAL_ZONE
     ),
 )
 
 
 def layout_of(args: Args) -> FileLayout:
-    return FileLayout(args.depth, args.max_records, args.utc_offset)
+    return FileLayout(args.depth, args.max_records, args.zone)
 
 
 def subject_of(spark: SparkSession, args: Args, topic: str = schemas.TRANSACTIONS_TOPIC) -> Subject:
-    if args.registry.startswith(("http://", "https://")):
-        return fetch_subject(args.registry, topic)
-    return load_subject(read_parquet(spark, args.registry, schemas.SCHEMA_VERSION), topic)
+    return follow_subject(spark, args.registry, topic)
 
 
 def deliver(result: DataFrame, output: str | None) -> None:

@@ -1,28 +1,27 @@
 """Commands that run streaming jobs, until they are stopped or, with --once, until they catch up."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from txfeatures import schemas
 from txfeatures.cli import options
 from txfeatures.cli.options import Args, command, layout_of, one_of, optional, required, subject_of
 from txfeatures.jobs.backfill import backfill_all
 from txfeatures.sinks.commits import CommitFolders
-from txfeatures.sinks.history import HistoryFolders
+from txfeatures.sinks.history import REPLAY, History
 from txfeatures.sinks.store import TableStore, open_store
 from txfeatures.sources.archive import read_archive
 from txfeatures.sources.registry import Subject
 from txfeatures.sources.tables import read_parquet, stream_parquet
 from txfeatures.sources.topics import open_topic
 from txfeatures.streaming import files
+from txfeatures.streaming import history as streamed
 from txfeatures.streaming.consumers import Consumers
-from txfeatures.streaming.dedupe import MEMORY, start_dedupe
-from txfeatures.streaming.history import LATE_RECORD, publish_to, replay_archive, start_history
+from txfeatures.streaming.dedupe import start_dedupe
 from txfeatures.streaming.live import start_changelog, start_counts, start_store_sink
 from txfeatures.streaming.publish import start_publisher
 from txfeatures.streaming.runner import Run, wait_for
 from txfeatures.streaming.seed import Seed
-from txfeatures.streaming.takeover import outstanding
+from txfeatures.streaming.takeover import saved_positions
 
 
 def _schedule(every: str) -> tuple[options.Option, ...]:
@@ -63,10 +62,11 @@ def _run(args: Args) -> Run:
 
 
 def _source(spark: SparkSession, args: Args) -> tuple[DataFrame, Subject]:
-    records = open_topic(spark, args.topic, schemas.TRANSACTIONS_TOPIC).stream()
+    positions = None
     if args.take_over:
         group, path = args.take_over
-        records = outstanding(records, read_parquet(spark, path, schemas.CONSUMER_OFFSET), group)
+        positions = saved_positions(read_parquet(spark, path, schemas.CONSUMER_OFFSET), group)
+    records = open_topic(spark, args.topic, schemas.TRANSACTIONS_TOPIC).stream(positions)
     return records, subject_of(spark, args)
 
 
@@ -74,10 +74,6 @@ def _seed(spark: SparkSession, args: Args) -> Seed | None:
     return Seed(read_archive(spark, args.seed[0]), int(args.seed[1])) if args.seed else None
 
 
-def _quarantine(source: tuple[DataFrame, Subject], args: Args, run: Run) -> StreamingQuery:
-    return files.start_quarantine(*source, args.quarantine, run.part("quarantine"))
-
-
 @command(
     required("--submissions", "the Parquet file or growing folder of submissions"),
     options.TOPIC,
@@ -99,20 +95,14 @@ def publish(spark: SparkSession, args: Args) -> None:
 @command(*_SOURCE, _NEW_ARCHIVE, _QUARANTINE, *options.LAYOUT, *_ROTATING)
 def archive(spark: SparkSession, args: Args) -> None:
     """Persist every transaction in date, hour and minute folders."""
-    source, run = _source(spark, args), _run(args)
-    writing = files.start_archive(*source, args.archive, run.part("archive"), layout_of(args))
-    wait_for(writing, _quarantine(source, args, run))
+    source, run = _source(spark, args), _run(args).part("archive")
+    wait_for(files.start_archive(*source, args.archive, run, layout_of(args), args.quarantine))
 
 
-@command(
-    *_SOURCE,
-    required("--output", "the folder for the distinct transactions"),
-    optional("--memory", f"how long to recognise copies (default: {MEMORY})", default=MEMORY),
-    *_ROTATING,
-)
+@command(*_SOURCE, required("--output", "the folder for the distinct transactions"), *_ROTATING)
 def distinct(spark: SparkSession, args: Args) -> None:
     """Persist each transaction once, however often it is resent."""
-    wait_for(start_dedupe(*_source(spark, args), args.output, _run(args), args.memory))
+    wait_for(start_dedupe(*_source(spark, args), args.output, _run(args)))
 
 
 @command(
@@ -163,13 +153,13 @@ def live_store(spark: SparkSession, args: Args) -> None:
 def history(spark: SparkSession, args: Args) -> None:
     """Compute each transaction's count as of its own time."""
     if args.history:
-        sink = HistoryFolders(spark, args.history, layout_of(args)).append
+        sink = History(spark, args.history, layout_of(args)).append
     else:
         topic = open_topic(spark, args.history_topic, schemas.HISTORY_TOPIC)
-        sink = publish_to(topic, subject_of(spark, args, schemas.HISTORY_TOPIC))
-    late = CommitFolders(spark, args.late, LATE_RECORD).append if args.late else None
+        sink = streamed.publish_to(topic, subject_of(spark, args, schemas.HISTORY_TOPIC))
+    late = CommitFolders(spark, args.late, streamed.LATE_RECORD).append if args.late else None
     source, seed = _source(spark, args), _seed(spark, args)
-    wait_for(start_history(*source, sink, _run(args), args.delay_millis, seed, late))
+    wait_for(streamed.start_history(*source, sink, _run(args), args.delay_millis, seed, late))
 
 
 @command(
@@ -184,9 +174,8 @@ def history_files(spark: SparkSession, args: Args) -> None:
     """Persist the history topic in date, hour and minute folders."""
     records = open_topic(spark, args.history_topic, schemas.HISTORY_TOPIC).stream()
     source, run = (records, subject_of(spark, args, schemas.HISTORY_TOPIC)), _run(args)
-    path = HistoryFolders(spark, args.history).topic_path
-    writing = files.start_history_files(*source, path, run.part("files"), layout_of(args))
-    wait_for(writing, _quarantine(source, args, run))
+    path = History(spark, args.history).topic_path
+    wait_for(files.start_archive(*source, path, run.part("files"), layout_of(args), args.quarantine))
 
 
 @command(
@@ -202,21 +191,21 @@ def history_files(spark: SparkSession, args: Args) -> None:
 def consumers(spark: SparkSession, args: Args) -> None:
     """Run the archive, the live count and the history side by side."""
     source, run, layout = _source(spark, args), _run(args), layout_of(args)
-    folders, store = HistoryFolders(spark, args.history, layout), open_store(spark, args.store)
+    folders, store = History(spark, args.history, layout), open_store(spark, args.store)
     live_every = None if args.once else args.live_every
-    with Consumers(*source, args.archive, folders, store, run, layout, live_every) as running:
-        wait_for(*running.start(), _quarantine(source, args, run))
+    settings = (run, layout, live_every, args.quarantine)
+    with Consumers(*source, args.archive, folders, store, *settings) as running:
+        wait_for(*running.start())
 
 
 @command(*_SOURCE, _NEW_ARCHIVE, options.HISTORY, _QUARANTINE, *options.LAYOUT, options.CHECKPOINT)
 def cycle(spark: SparkSession, args: Args) -> None:
     """Stream what has arrived into the archive and the history, then backfill from that archive."""
     source, run, layout = _source(spark, args), Run(args.checkpoint), layout_of(args)
-    folders = HistoryFolders(spark, args.history, layout)
+    folders = History(spark, args.history, layout)
     wait_for(
-        files.start_archive(*source, args.archive, run.part("archive"), layout),
-        start_history(*source, folders.append, run.part("history")),
-        _quarantine(source, args, run),
+        files.start_archive(*source, args.archive, run.part("archive"), layout, args.quarantine),
+        streamed.start_history(*source, folders.append, run.part("history")),
     )
     backfill_all(read_archive(spark, args.archive), folders)
 
@@ -225,14 +214,22 @@ def cycle(spark: SparkSession, args: Args) -> None:
     options.ARCHIVE,
     options.HISTORY_TOPIC,
     options.REGISTRY,
-    optional("--batches", "the number of steps (default: 10)", type=int, default=10),
+    options.HISTORY,
+    optional("--batch-rows", "the size of a step", type=int, default=streamed.REPLAY_BATCH_ROWS),
     options.CHECKPOINT,
 )
 def replay(spark: SparkSession, args: Args) -> None:
-    """Backfill as a stream: publish the counts of the whole archive to the history topic."""
+    """Backfill as a stream: correct the history and publish the counts of the whole archive."""
     topic = open_topic(spark, args.history_topic, schemas.HISTORY_TOPIC)
-    sink = publish_to(topic, subject_of(spark, args, schemas.HISTORY_TOPIC))
-    replay_archive(read_archive(spark, *args.archive), sink, args.checkpoint, args.batches)
+    publish_facts = streamed.publish_to(topic, subject_of(spark, args, schemas.HISTORY_TOPIC))
+
+    def sink(facts: DataFrame, label: str) -> None:
+        # Corrected first, so that the published facts are superseded when they reach the files.
+        History(spark, args.history).correct(facts, label, REPLAY)
+        publish_facts(facts, label)
+
+    archived = read_archive(spark, *args.archive)
+    streamed.replay_archive(archived, sink, args.checkpoint, args.batch_rows)
 
 
 COMMANDS = (

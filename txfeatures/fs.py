@@ -34,12 +34,15 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI that ``path`` stands for in this session."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def overlaps(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths are the same or one lies inside the other."""
-    one, other = (
-        system.makeQualified(location).toString().rstrip("/") + "/"
-        for system, location in (_locate(spark, first), _locate(spark, second))
-    )
+    one, other = (qualified(spark, path).rstrip("/") + "/" for path in (first, second))
     return one.startswith(other) or other.startswith(one)
 
 

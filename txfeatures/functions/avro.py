@@ -5,14 +5,12 @@ UTF-8 through. These two column functions work on whole Arrow batches instead, o
 records at a time, so Python runs per field and not per record.
 """
 
-import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -41,9 +39,6 @@ _CHARACTERS = (
 )
 _UTF8 = rf"\A(?:{'|'.join(_CHARACTERS)})*\z"
 
-# The functions travel with each task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 class Field(NamedTuple):
     """A field of a flat record. ``null_branch`` is the place of null in its union, if any."""
@@ -62,6 +57,10 @@ class Field(NamedTuple):
         return F.lit(self.default).cast(self.spark_type)
 
 
+# The fields of each schema, by its id.
+Writers = Mapping[int, Sequence[Field]]
+
+
 def header(schema_id: int) -> bytes:
     """The bytes that open every value written under a schema."""
     return schema_id.to_bytes(HEADER_BYTES, "big")
@@ -74,17 +73,28 @@ def schema_id_of(value: Column) -> Column:
 
 
 def from_framed(
-    value: Column, writers: Mapping[int, Sequence[Field]], wanted: Sequence[Field]
+    value: Column,
+    writers: Writers,
+    wanted: Sequence[Field],
+    newest_writers: Callable[[], Writers] | None = None,
 ) -> Column:
     """A struct of the ``wanted`` fields; null if the value does not decode.
 
     Each value is read with the entry of ``writers`` that its header names. All of that schema's
-    fields must be readable, wanted or not. Wanted fields that it lacks take their default.
+    fields must be readable, wanted or not. Wanted fields that it lacks take their default. A task
+    that meets an unknown id asks ``newest_writers``, once.
     """
     result = pa.struct([(field.name, ARROW_TYPES[field.kind]) for field in wanted])
 
+    def is_unknown(opening: bytes | None) -> bool:
+        is_framed = opening is not None and len(opening) == HEADER_BYTES and opening[0] == 0
+        return is_framed and int.from_bytes(opening, "big") not in writers
+
     def decode(values: pa.Array) -> pa.Array:
+        nonlocal writers, newest_writers
         headers = pc.binary_slice(values, 0, HEADER_BYTES)
+        if newest_writers and any(map(is_unknown, headers.unique().to_pylist())):
+            writers, newest_writers = newest_writers(), None
         parts = [pa.array([], result)]
         place = np.full(len(values), -1)
         for schema_id, fields in writers.items():

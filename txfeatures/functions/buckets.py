@@ -13,11 +13,12 @@ UNKNOWN = "unknown"
 DAY_PATTERN = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 BUCKET_PATTERN = DAY_PATTERN + "/[0-9]{2}/[0-9]{2}"
 
-_MAX_SEARCHED_DAYS = 16
+MAX_SEARCHED_DAYS = 16
 
 
-def bucket_at(millis: Column, utc_offset: int = clock.LOCAL_OFFSET) -> Column:
-    """The bucket of an instant; ``unknown`` outside the years 1 to 9999."""
+def bucket_at(millis: Column, zone: str = clock.LOCAL_ZONE) -> Column:
+    """The bucket of an instant on a zone's clock; ``unknown`` outside the years 1 to 9999."""
+    utc_offset = clock.zone_offset(millis, zone)
     bucket = F.concat_ws(
         "/",
         clock.local_day(millis, utc_offset).cast("string"),
@@ -51,7 +52,7 @@ def may_lie_in(path: Column, days: Collection[str]) -> Column:
 
     Parquet can skip whole row groups by it. For many days it would not pay, and all files pass.
     """
-    if UNKNOWN in days or len(days) > _MAX_SEARCHED_DAYS:
+    if UNKNOWN in days or len(days) > MAX_SEARCHED_DAYS:
         return F.lit(True)
     return reduce(or_, (path.contains(f"{day}/") for day in days), F.lit(False))
 

@@ -11,6 +11,7 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 # Days and folders follow the clock of Asia/Kolkata, which has no daylight saving time.
+LOCAL_ZONE = "Asia/Kolkata"
 LOCAL_OFFSET = 5 * HOUR + 30 * MINUTE
 
 # The first and last millisecond of the years 1 to 9999.
@@ -28,7 +29,19 @@ def floor_to(value: Column, step: int) -> Column:
     return F.try_subtract(value, F.pmod(value, F.lit(step)))
 
 
-def local_day(millis: Column, utc_offset: int = LOCAL_OFFSET) -> Column:
+def zone_offset(millis: Column, zone: str) -> Column:
+    """How many milliseconds a zone's clock is ahead of UTC at an instant.
+
+    ``zone`` is an IANA name or an offset such as ``-03:30``. Instants outside the years 1970 to
+    9999 take the offset of the nearer end.
+    """
+    if zone == LOCAL_ZONE:
+        return F.lit(LOCAL_OFFSET)
+    within = F.least(F.greatest(millis, F.lit(0)), F.lit(LAST_MILLIS))
+    return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(within), zone)) - within
+
+
+def local_day(millis: Column, utc_offset: Column | int = LOCAL_OFFSET) -> Column:
     """The local date of an instant; null if no date can hold it."""
     days = floor_div(F.try_add(millis, F.lit(utc_offset)), DAY)
     return F.date_from_unix_date(days.try_cast("int"))
@@ -39,12 +52,12 @@ def day_start(day: date, utc_offset: int = LOCAL_OFFSET) -> int:
     return (day - date(1970, 1, 1)).days * DAY - utc_offset
 
 
-def local_hour(millis: Column, utc_offset: int = LOCAL_OFFSET) -> Column:
+def local_hour(millis: Column, utc_offset: Column | int = LOCAL_OFFSET) -> Column:
     """The hour, 0 to 23, on the local clock."""
     return (F.pmod(millis % DAY + utc_offset, F.lit(DAY)) / HOUR).cast("int")
 
 
-def local_minute(millis: Column, utc_offset: int = LOCAL_OFFSET) -> Column:
+def local_minute(millis: Column, utc_offset: Column | int = LOCAL_OFFSET) -> Column:
     """The minute, 0 to 59, on the local clock."""
     return (F.pmod(millis % HOUR + utc_offset, F.lit(HOUR)) / MINUTE).cast("int")
 

@@ -5,7 +5,7 @@ never replace a served one.
 """
 
 import logging
-from datetime import date, timedelta
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,21 +13,18 @@ from pyspark.sql import functions as F
 
 from txfeatures.features.counts import BEGINNING_OF_TIME, counts_until, running_counts
 from txfeatures.functions.buckets import bucket_of, folder_day_of, may_lie_in, mirrored_file
-from txfeatures.functions.clock import DAY, day_start, local_day
-from txfeatures.operators.bounded import collect_small
-from txfeatures.operators.running import find_skew, greatest, running_over_rows, total
-from txfeatures.operators.skew import lookup_stored
+from txfeatures.functions.clock import DAY, day_start
+from txfeatures.operators.repeat import repeated
+from txfeatures.operators.running import find_skew, running_over_points, total
+from txfeatures.operators.skew import find_hot_keys, lookup_stored
 from txfeatures.schemas import COUNT, HISTORY_TOPIC, MILLIS, USER, USER_TIME
-from txfeatures.sinks.history import BACKFILL, HistoryFolders, HistoryTable
+from txfeatures.sinks.history import History
 from txfeatures.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 TARGET_NAME = "backfill.parquet"
 
-# Nearly all transactions are archived within this time. Later ones cost more but are not missed.
-USUAL_LATENESS = 3 * DAY
-
 
 class RowCounts(NamedTuple):
     """The rows that a job read and the rows found in its output afterwards."""
@@ -42,13 +39,17 @@ class RowCounts(NamedTuple):
         return self
 
 
-def backfill_all(archive: DataFrame, history: HistoryFolders) -> RowCounts:
-    """Replace the previous backfill with one fact per archive row, in that row's own bucket."""
+def backfill_all(archive: DataFrame, history: History) -> RowCounts:
+    """Replace the previous backfill with one fact per archive row, in that row's own bucket.
+
+    The previous one stays in force until the new one is written and found to have all rows.
+    """
     before = archive.count()
     located = archive.select(*USER_TIME, bucket_of(F.col("source_file")).alias("bucket"))
     skew = find_skew(archive, [USER], MILLIS, before)
-    history.replace_backfill(running_counts(located, skew=skew))
-    return RowCounts(before, history.backfilled().count()).checked("backfill")
+    facts = running_counts(located, skew=skew)
+    history.replace_backfill(facts, lambda rows: RowCounts(before, rows.count()).checked("backfill"))
+    return RowCounts(before, before)
 
 
 def targets(archive: DataFrame, root: str = f"topics/{HISTORY_TOPIC}") -> DataFrame:
@@ -68,37 +69,36 @@ def lineage(archive: DataFrame) -> DataFrame:
     return facts.select(*USER_TIME, COUNT, "source_file", mirror.alias("target_path"))
 
 
-def merge_backfill(archive: DataFrame, history: HistoryTable) -> None:
+def merge_backfill(archive: DataFrame, history: History) -> None:
     """Replace every stored fact that the archive knows of, and keep those that it does not."""
     history.merge(running_counts(archive.select(*USER_TIME)))
 
 
-def backfill_days(archive: DataFrame, history: HistoryTable, first: date, last: date) -> None:
+def backfill_days(
+    archive: DataFrame, history: History, first: date, last: date, label: str = ""
+) -> None:
     """Replace the local days from ``first`` to ``last``, inclusive, and no others.
 
-    Earlier transactions still count, but are reduced to one number per user before any sort.
+    Earlier transactions still count, but are reduced to one number per user before any sort. A
+    run that is retried under the same ``label`` after it has finished changes nothing.
     """
     if last < first:
         raise ValueError(f"the last day, {last}, lies before the first, {first}")
     start, end = day_start(first), day_start(last) + DAY
     inside = archive.where(F.col(MILLIS).between(start, end - 1)).select(*USER_TIME)
     opening = materialize(counts_until(archive, start - 1), "opening-counts")
-    history.store(running_counts(inside, opening), BACKFILL)
-
-    filled = collect_small(inside.select(local_day(F.col(MILLIS))).distinct(), "days")
-    days = {first + timedelta(offset) for offset in range((last - first).days + 1)}
-    history.clear_days(days - {row[0] for row in filled})
+    history.replace_days(running_counts(inside, opening), first, last, label)
 
 
-def backfill_new_day(archive: DataFrame, history: HistoryTable, folder_day: date) -> DataFrame:
+def backfill_new_day(archive: DataFrame, history: History, folder_day: date) -> DataFrame:
     """Bring a backfill up to date with the files archived on ``folder_day``.
 
-    A late transaction in them raises all later counts of its user, so those are rewritten too.
-    Returns the added and changed entries with their ``old_count`` and ``new_count``.
+    A late transaction in them raises all later counts of its user. Only those entries are written,
+    as corrections, and they are returned with their ``old_count`` and ``new_count``.
     """
-    changed = materialize(_changed_facts(archive, folder_day), "changed-facts")
-    history.merge(changed.withColumnRenamed("new_count", COUNT))
-    return changed.distinct()
+    changed = materialize(_changed_entries(archive, folder_day), "changed-entries")
+    history.correct(repeated(changed.withColumnRenamed("new_count", COUNT), "rows"))
+    return changed.drop("rows")
 
 
 def archived_on(folder_day: date) -> Column:
@@ -107,36 +107,27 @@ def archived_on(folder_day: date) -> Column:
     return may_lie_in(source, [day]) & (folder_day_of(source) == day)
 
 
-def _changed_facts(archive: DataFrame, folder_day: date) -> DataFrame:
-    """One row per transaction at or after its user's earliest new one."""
-    time, is_new = F.col(MILLIS), F.col("is_new")
-    aggregates = {
-        "new_count": total(F.coalesce("settled", F.lit(1))),
-        "added": total(is_new.cast("int")),
-        "last_old": greatest(F.when(~is_new, time)),
-    }
-    unsettled = materialize(_unsettled(archive, folder_day), "unsettled")
-    counted = running_over_rows(unsettled, [USER], MILLIS, aggregates)
-    old_count = F.when(F.col("last_old") == time, F.col("new_count") - F.col("added"))
-    changed = counted.where(F.isnull("settled") & (F.col("added") > 0))
-    return changed.select(*USER_TIME, old_count.alias("old_count"), "new_count")
+def _changed_entries(archive: DataFrame, folder_day: date) -> DataFrame:
+    """Each user and time at or after the user's earliest new transaction, with its ``rows``.
 
-
-def _unsettled(archive: DataFrame, folder_day: date) -> DataFrame:
-    """The rows whose count the new day can change, after one row per user for the ``settled`` rest.
-
-    These are the rows of the last few days, and older ones only if a straggler among the new rows
-    reaches back before them. The rest is counted where it is read and never sorted.
+    The whole archive is read once, in two columns. A user's rows before that time are counted where
+    they are read and never sorted, and those of users without new rows go no further.
     """
     time = F.col(MILLIS)
-    is_recent = time >= day_start(folder_day) - USUAL_LATENESS
-    rows = archive.select(*USER_TIME, archived_on(folder_day).alias("is_new"))
-    older = rows.where(~is_recent)
-    stragglers = older.where("is_new").groupBy(USER).agg(F.min(time).alias("reach"))
-    older = lookup_stored(older, materialize(stragglers, "stragglers"), [USER])
-
-    is_reached = F.coalesce(time >= F.col("reach"), F.lit(False))
-    detailed = rows.where(is_recent).unionByName(older.where(is_reached).drop("reach"))
-    settled = older.where(~is_reached).groupBy(USER).agg(F.count("*").alias("settled"))
-    opening = settled.withColumns({MILLIS: F.lit(BEGINNING_OF_TIME), "is_new": F.lit(False)})
-    return detailed.unionByName(opening, allowMissingColumns=True)
+    added = archive.where(archived_on(folder_day)).groupBy(*USER_TIME).agg(F.count("*").alias("new"))
+    added = materialize(added, "added")
+    reach = added.groupBy(USER).agg(F.min(time).alias("reach"))
+    rows = lookup_stored(archive.select(*USER_TIME), reach, [USER], "inner")
+    place = F.when(time >= F.col("reach"), time).otherwise(BEGINNING_OF_TIME)
+    moments = (
+        rows.select(USER, place.alias(MILLIS), F.lit(0).alias("new"))
+        .unionByName(added)
+        .groupBy(*USER_TIME)
+        .agg(F.count_if(F.col("new") == 0).alias("rows"), F.sum("new").alias("new"))
+    )
+    moments = materialize(moments, "moments")
+    sums = {"new_count": total(F.col("rows")), "added": total(F.col("new"))}
+    counted = running_over_points(moments, [USER], MILLIS, sums, find_hot_keys(moments, [USER]))
+    old_count = F.when(F.col("rows") > F.col("new"), F.col("new_count") - F.col("added"))
+    changed = counted.where(F.col("added") > 0)
+    return changed.select(*USER_TIME, old_count.alias("old_count"), "new_count", "rows")

@@ -1,12 +1,14 @@
 """Between topic records and typed rows. Everything here works on tables and streams alike."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txfeatures.functions.avro import from_framed, schema_id_of, to_framed
 from txfeatures.sources.registry import SchemaVersion, Subject
+from txfeatures.workspace import cached
 
 _DECODED = "_decoded"
 
@@ -16,9 +18,7 @@ def decode(records: DataFrame, subject: Subject, fields: Sequence[str]) -> DataF
 
     Ask only for the fields that are needed: Spark cannot prune them from the decoder's output.
     """
-    decoded = records.withColumn(_DECODED, _decoded(subject, fields))
-    kept = [name for name in records.columns if name != "record_value"]
-    return decoded.where(F.col(_DECODED).isNotNull()).select(*kept, f"{_DECODED}.*")
+    return _successes(records.withColumn(_DECODED, _decoded(subject, fields)))
 
 
 def undecodable(records: DataFrame, subject: Subject) -> DataFrame:
@@ -27,6 +27,28 @@ def undecodable(records: DataFrame, subject: Subject) -> DataFrame:
     The reason is the first that applies of ``null_value``, ``bad_header``, ``unknown_schema``
     (the id is not one of this subject) and ``bad_body``.
     """
+    first_field = subject.latest.fields[0].name
+    return _failures(records.withColumn(_DECODED, _decoded(subject, [first_field])), subject)
+
+
+@contextmanager
+def decoded_whole(records: DataFrame, subject: Subject) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """``decode`` and ``undecodable`` of one batch, from a single pass that is cached for the block.
+
+    A record keeps all fields of its own version. Those of other versions are null.
+    """
+    value = F.col("record_value")
+    tried = records.withColumn(_DECODED, from_framed(value, subject.writers, subject.all_fields))
+    with cached(tried.withColumn("record_value", F.when(F.isnull(_DECODED), value))) as attempted:
+        yield _successes(attempted), _failures(attempted, subject)
+
+
+def _successes(attempted: DataFrame) -> DataFrame:
+    kept = [name for name in attempted.columns if name not in ("record_value", _DECODED)]
+    return attempted.where(F.col(_DECODED).isNotNull()).select(*kept, f"{_DECODED}.*")
+
+
+def _failures(attempted: DataFrame, subject: Subject) -> DataFrame:
     value = F.col("record_value")
     schema_id = schema_id_of(value)
     registered = [version.schema_id for version in subject.versions]
@@ -36,10 +58,8 @@ def undecodable(records: DataFrame, subject: Subject) -> DataFrame:
         .when(~schema_id.isin(registered), "unknown_schema")
         .otherwise("bad_body")
     )
-    attempted = records.withColumn(_DECODED, _decoded(subject, [subject.latest.fields[0].name]))
-    return attempted.where(F.col(_DECODED).isNull()).select(
-        *records.columns, reason.alias("reason"), schema_id.alias("schema_id")
-    )
+    failed = attempted.where(F.col(_DECODED).isNull()).drop(_DECODED)
+    return failed.withColumns({"reason": reason, "schema_id": schema_id})
 
 
 def encode(rows: DataFrame, version: SchemaVersion, key: Column) -> DataFrame:
@@ -62,5 +82,6 @@ def encode(rows: DataFrame, version: SchemaVersion, key: Column) -> DataFrame:
 
 def _decoded(subject: Subject, fields: Sequence[str]) -> Column:
     latest = {field.name: field for field in subject.latest.fields}
-    writers = {version.schema_id: version.fields for version in subject.versions}
-    return from_framed(F.col("record_value"), writers, [latest[name] for name in fields])
+    wanted = [latest[name] for name in fields]
+    newest = (lambda: subject.current().writers) if subject.registry else None
+    return from_framed(F.col("record_value"), subject.writers, wanted, newest)

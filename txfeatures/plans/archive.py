@@ -1,21 +1,25 @@
 """Writing the archive, querying it and keeping it in shape."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txfeatures.audits import archive as audits
-from txfeatures.audits.topic import rolled_files
 from txfeatures.functions.buckets import bucket_of
 from txfeatures.jobs.upkeep import compact, restore_missing, write_clean_archive
+from txfeatures.operators.bounded import collect_small
 from txfeatures.plans.settings import FIRST_SCANNED_BUCKET, LAST_SCANNED_BUCKET, RECORDS_PER_FILE
 from txfeatures.schemas import COUNT, MILLIS, TRANSACTION, USER
 from txfeatures.sinks.folders import FileLayout, read_folders, write_folders
 from txfeatures.sinks.tables import save_named
-from txfeatures.sources.archive import read_archive, scan_buckets
-from txfeatures.sources.tables import Tables, read_parquet
+from txfeatures.sources.archive import scan_buckets
+from txfeatures.sources.tables import Tables, read_tree
+from txfeatures.sources.topics import has_reached
 from txfeatures.streaming.dedupe import start_dedupe
-from txfeatures.streaming.files import ROTATION_INTERVAL, start_archive, start_quarantine
-from txfeatures.streaming.runner import Run, stop_after_first_batch, wait_for
+from txfeatures.streaming.files import ROTATION_INTERVAL, list_files, start_archive
+from txfeatures.streaming.replay import Replay
+from txfeatures.streaming.runner import Run, wait_for
 from txfeatures.workspace import job_folder
 
 
@@ -23,36 +27,44 @@ def archive_transactions(spark: SparkSession, data_dir: str, root: str = "") ->
     """Stream the topic into minute folders, with a quarantine beside them, and read them back."""
     tables, out = Tables(spark, data_dir), job_folder(spark, root, "archive_transactions")
     records, subject, run = tables.stream("txn_topic"), tables.subject(), Run(f"{out}/checkpoint")
-    files = start_archive(records, subject, f"{out}/archive", run.part("files"))
-    quarantine = start_quarantine(records, subject, f"{out}/quarantine", run.part("quarantine"))
-    wait_for(files, quarantine)
-    return read_folders(spark, f"{out}/archive", TRANSACTION)
+    path, quarantine = f"{out}/archive", f"{out}/quarantine"
+    wait_for(start_archive(records, subject, path, run, quarantine=quarantine))
+    return read_folders(spark, path, TRANSACTION)
 
 
 def scheduled_file_rotation(
     spark: SparkSession, data_dir: str, every: str = ROTATION_INTERVAL, root: str = ""
 ) -> DataFrame:
-    """Archive the topic on the wall clock, and list what the first rotation made readable.
+    """Archive the topic on the wall clock, and list each file with the rotation that committed it.
 
-    A rotation closes and commits every open file, however few records it holds. One row per
-    bucket, with its records and the files that they lie in.
+    The last record of each partition arrives only after the first rotation. Nothing follows it,
+    yet the next rotation makes it readable. So this plan waits for up to one interval.
     """
     tables, out = Tables(spark, data_dir), job_folder(spark, root, "scheduled_file_rotation")
-    path, run = f"{out}/archive", Run(f"{out}/checkpoint", every)
-    records = tables.stream("txn_topic")
-    stop_after_first_batch(start_archive(records, tables.subject(), path, run, FileLayout("hour")))
-    files = read_archive(spark, path).groupBy("source_file").count()
-    return files.groupBy(bucket_of(F.col("source_file")).alias("bucket")).agg(
-        F.count("*").alias("file_count"), F.sum("count").alias("record_count")
-    )
+    records, path, layout = tables.read("txn_topic"), f"{out}/archive", FileLayout("hour")
+    ends = collect_small(records.groupBy("partition_id").max("record_offset"), "partitions")
+    replay = Replay(records, has_reached(dict(ends)), f"{out}/replay")
+    start = partial(start_archive, replay.stream, tables.subject(), path, layout=layout)
+    replay.feed_on_schedule(start, every)
+    return list_files(spark, path, layout).select("rotation", "bucket", "file_name", "record_count")
 
 
 def file_rolling(
-    spark: SparkSession, data_dir: str, max_records: int = RECORDS_PER_FILE
+    spark: SparkSession, data_dir: str, max_records: int = RECORDS_PER_FILE, root: str = ""
 ) -> DataFrame:
-    """List the files that the topic fills when a file closes at ``max_records``."""
-    tables = Tables(spark, data_dir)
-    return rolled_files(tables.read("txn_topic"), tables.subject(), max_records)
+    """Archive the topic in files that close at ``max_records``, and list those files."""
+    if max_records < 1:
+        raise ValueError("a file must hold at least one record")
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "file_rolling")
+    path, run, layout = f"{out}/archive", Run(f"{out}/checkpoint"), FileLayout("minute", max_records)
+    wait_for(start_archive(tables.stream("txn_topic"), tables.subject(), path, run, layout))
+    return list_files(spark, path, layout).select(
+        F.explode("partitions").alias("partition_id"),
+        "first_offset",
+        "bucket",
+        "last_offset",
+        F.col("record_count").cast("int").alias("record_count"),
+    )
 
 
 def stream_dedupe(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
@@ -60,7 +72,7 @@ def stream_dedupe(spark: SparkSession, data_dir: str, root: str = "") -> DataFra
     tables, out = Tables(spark, data_dir), job_folder(spark, root, "stream_dedupe")
     path, run = f"{out}/transactions", Run(f"{out}/checkpoint")
     wait_for(start_dedupe(tables.stream("txn_topic"), tables.subject(), path, run))
-    return read_parquet(spark, path, TRANSACTION)
+    return read_tree(spark, path, TRANSACTION)
 
 
 def bucket_scan(

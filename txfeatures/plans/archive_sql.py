@@ -4,9 +4,14 @@ from txfeatures.plans.shared_sql import ARCHIVED, SENT, TRANSACTION_FIELDS
 
 ARCHIVE_TRANSACTIONS = f"WITH RECURSIVE {SENT} SELECT {TRANSACTION_FIELDS}, bucket FROM sent"
 
-# Without ``file_count``, which depends on how the writing is shared out.
-SCHEDULED_FILE_ROTATION = f"""
-WITH RECURSIVE {SENT} SELECT bucket, count(*) AS record_count FROM sent GROUP BY bucket
+# What each rotation commits to each hour's folder. Its files depend on how the work is shared out.
+ROTATED_RECORDS = f"""
+WITH RECURSIVE {SENT},
+ends AS (SELECT partition_id, max(record_offset) AS last_offset FROM txn_topic GROUP BY ALL)
+SELECT if(record_offset = last_offset, 2, 1)::BIGINT AS rotation, bucket[:13] AS bucket,
+       count(*) AS record_count
+FROM sent JOIN ends USING (partition_id)
+GROUP BY 1, 2
 """
 
 FILE_ROLLING = f"""

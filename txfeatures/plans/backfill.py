@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txfeatures.audits.counts import count_resets, reconcile_history
-from txfeatures.features.counts import running_counts
+from txfeatures.functions.clock import local_day
 from txfeatures.functions.values import hex_text
 from txfeatures.jobs import backfill
 from txfeatures.operators.records import decode
@@ -14,13 +14,18 @@ from txfeatures.operators.skew import find_hot_keys, lookup_join
 from txfeatures.plans.settings import FIRST_REPLACED_DAY, LAST_ARCHIVED_DAY, LAST_REPLACED_DAY
 from txfeatures.schemas import COUNT, HISTORY, HISTORY_TOPIC, MILLIS, USER_TIME
 from txfeatures.sinks.folders import FileLayout
-from txfeatures.sinks.history import BACKFILL, STREAM, HistoryFolders, HistoryTable
+from txfeatures.sinks.history import History
 from txfeatures.sources.archive import read_archive
 from txfeatures.sources.tables import Tables
 from txfeatures.sources.topics import FolderTopic
 from txfeatures.streaming.files import start_archive
-from txfeatures.streaming.history import publish_to, replay_archive, start_history
-from txfeatures.streaming.replay import Replay, arrival_block
+from txfeatures.streaming.history import (
+    REPLAY_BATCH_ROWS,
+    publish_to,
+    replay_archive,
+    start_history,
+)
+from txfeatures.streaming.replay import replay_by_arrival
 from txfeatures.workspace import job_folder
 
 
@@ -29,7 +34,7 @@ def backfill_history(
 ) -> DataFrame:
     """Recompute the whole history into folders that mirror the archive's, and read them back."""
     tables, out = Tables(spark, data_dir), job_folder(spark, root, "backfill_history")
-    history = HistoryFolders(spark, out, FileLayout(depth))
+    history = History(spark, out, FileLayout(depth))
     backfill.backfill_all(read_archive(spark, tables.path("txn_archive")), history)
     return history.backfilled()
 
@@ -47,10 +52,9 @@ def backfill_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_merge(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Merge a full backfill into the stored history and read the result, with each row's origin."""
     tables, out = Tables(spark, data_dir), job_folder(spark, root, "history_merge")
-    history = HistoryTable(spark, out)
-    history.store(tables.read("history_files"), STREAM)
+    history = _stored_history(tables, out)
     backfill.merge_backfill(tables.read("txn_archive"), history)
-    return history.read().select(*HISTORY.names, "origin")
+    return history.read()
 
 
 def range_backfill(
@@ -62,10 +66,16 @@ def range_backfill(
 ) -> DataFrame:
     """Recompute the days ``first`` to ``last`` of the stored history and read all of it back."""
     tables, out = Tables(spark, data_dir), job_folder(spark, root, "range_backfill")
-    history = HistoryTable(spark, out)
-    history.store(tables.read("history_files"), STREAM)
+    history = _stored_history(tables, out)
     backfill.backfill_days(tables.read("txn_archive"), history, first, last)
-    return history.read().select(*HISTORY.names, "event_day")
+    return history.read().select(*HISTORY.names, local_day(F.col(MILLIS)).alias("event_day"))
+
+
+def _stored_history(tables: Tables, root: str, view: str = "") -> History:
+    """A history in day folders that starts out as the files of an earlier consumer."""
+    history = History(tables.spark, root, FileLayout("day"), view)
+    history.take_in(tables.read("history_files"))
+    return history
 
 
 def incremental_backfill(
@@ -74,21 +84,20 @@ def incremental_backfill(
     """Backfill all but one day's files, add that day, and list the entries that it changed."""
     tables, out = Tables(spark, data_dir), job_folder(spark, root, "incremental_backfill")
     archive = tables.read("txn_archive")
-    history = HistoryTable(spark, out)
-    earlier = archive.where(~backfill.archived_on(folder_day)).select(*USER_TIME)
-    history.store(running_counts(earlier), BACKFILL)
+    history = History(spark, out, FileLayout("day"))
+    backfill.merge_backfill(archive.where(~backfill.archived_on(folder_day)), history)
     return backfill.backfill_new_day(archive, history, folder_day)
 
 
 def archive_replay(
-    spark: SparkSession, data_dir: str, batches: int = 2, root: str = ""
+    spark: SparkSession, data_dir: str, batch_rows: int = REPLAY_BATCH_ROWS, root: str = ""
 ) -> DataFrame:
     """Backfill as a stream: publish the archive's counts to the history topic and read it back."""
     tables, out = Tables(spark, data_dir), job_folder(spark, root, "archive_replay")
     topic = FolderTopic(spark, f"{out}/topic", HISTORY_TOPIC)
     subject = tables.subject(HISTORY_TOPIC)
     sink = publish_to(topic, subject)
-    replay_archive(tables.read("txn_archive"), sink, f"{out}/checkpoint", batches)
+    replay_archive(tables.read("txn_archive"), sink, f"{out}/checkpoint", batch_rows)
     published = topic.read().withColumn("value_hex", hex_text(F.col("record_value")))
     key = F.col("record_key").cast("string").alias("record_key")
     return decode(published, subject, [MILLIS, COUNT]).select(key, MILLIS, COUNT, "value_hex")
@@ -101,8 +110,8 @@ def stream_then_backfill(spark: SparkSession, data_dir: str, root: str = "") ->
     """
     tables, out = Tables(spark, data_dir), job_folder(spark, root, "stream_then_backfill")
     subject, layout = tables.subject(), FileLayout("day")
-    history = HistoryFolders(spark, f"{out}/history", layout)
-    replay = Replay(tables.read("txn_topic"), arrival_block(), f"{out}/replay")
+    history = History(spark, f"{out}/history", layout)
+    replay = replay_by_arrival(tables.read("txn_topic"), f"{out}/replay")
     replay.feed(
         start_archive(replay.stream, subject, f"{out}/archive", replay.run.part("files"), layout),
         start_history(replay.stream, subject, history.append, replay.run.part("history")),

@@ -8,17 +8,17 @@ from txfeatures.plans.settings import DISORDER_TOLERANCE_MILLIS, SEED_CUTOFF_MIL
 from txfeatures.schemas import HISTORY, HISTORY_TOPIC, LIVE_TOPIC, SUBMISSION, TRANSACTIONS_TOPIC
 from txfeatures.sinks.commits import CommitFolders
 from txfeatures.sinks.folders import FileLayout, read_folders
-from txfeatures.sinks.history import HistoryFolders
+from txfeatures.sinks.history import History
 from txfeatures.sinks.store import TableStore
 from txfeatures.sources.archive import read_archive
 from txfeatures.sources.tables import Tables
 from txfeatures.sources.topics import FolderTopic
 from txfeatures.streaming import live
 from txfeatures.streaming.consumers import Consumers
-from txfeatures.streaming.files import start_archive, start_history_files, start_quarantine
+from txfeatures.streaming.files import start_archive
 from txfeatures.streaming.history import LATE_RECORD, publish_to, start_history, start_late_capture
 from txfeatures.streaming.publish import start_publisher
-from txfeatures.streaming.replay import Replay, arrival_block
+from txfeatures.streaming.replay import replay_by_arrival
 from txfeatures.streaming.runner import Run, catch_up, wait_for
 from txfeatures.streaming.seed import Seed
 from txfeatures.workspace import job_folder
@@ -30,7 +30,7 @@ def historical_feature_job(spark: SparkSession, data_dir: str, root: str = "") -
     subject, history_subject = tables.subject(), tables.subject(HISTORY_TOPIC)
     topic = FolderTopic(spark, f"{out}/topic", HISTORY_TOPIC)
     sink = publish_to(topic, history_subject)
-    replay = Replay(tables.read("txn_topic"), arrival_block(), f"{out}/replay")
+    replay = replay_by_arrival(tables.read("txn_topic"), f"{out}/replay")
     replay.feed(start_history(replay.stream, subject, sink, replay.run))
     return decode(topic.read(), history_subject, HISTORY.names).select(*HISTORY.names)
 
@@ -39,11 +39,9 @@ def history_file_sink(spark: SparkSession, data_dir: str, root: str = "") -> Dat
     """Stream the history topic into minute folders, with a quarantine, and read them back."""
     tables, out = Tables(spark, data_dir), job_folder(spark, root, "history_file_sink")
     records, subject = tables.stream("history_topic"), tables.subject(HISTORY_TOPIC)
-    run = Run(f"{out}/checkpoint")
-    files = start_history_files(records, subject, f"{out}/history", run.part("files"))
-    quarantine = start_quarantine(records, subject, f"{out}/quarantine", run.part("quarantine"))
-    wait_for(files, quarantine)
-    return read_folders(spark, f"{out}/history", HISTORY)
+    path, run = f"{out}/history", Run(f"{out}/checkpoint")
+    wait_for(start_archive(records, subject, path, run, quarantine=f"{out}/quarantine"))
+    return read_folders(spark, path, HISTORY)
 
 
 def delayed_historical_feature(
@@ -67,8 +65,8 @@ def seeded_running_count(
 
 def _streamed_history(tables: Tables, out: str, delay_millis: int, seed: Seed | None) -> DataFrame:
     subject = tables.subject()
-    history = HistoryFolders(tables.spark, f"{out}/history", FileLayout("day"))
-    replay = Replay(tables.read("txn_topic"), arrival_block(), f"{out}/replay")
+    history = History(tables.spark, f"{out}/history", FileLayout("day"))
+    replay = replay_by_arrival(tables.read("txn_topic"), f"{out}/replay")
     job = start_history(replay.stream, subject, history.append, replay.run, delay_millis, seed)
     replay.feed(job)
     return history.streamed()
@@ -78,7 +76,7 @@ def late_transactions(spark: SparkSession, data_dir: str, root: str = "") -> Dat
     """Capture the records that the historical feature drops, and how late each was."""
     tables, out = Tables(spark, data_dir), job_folder(spark, root, "late_transactions")
     late = CommitFolders(spark, f"{out}/late", LATE_RECORD)
-    replay = Replay(tables.read("txn_topic"), arrival_block(), f"{out}/replay")
+    replay = replay_by_arrival(tables.read("txn_topic"), f"{out}/replay")
     replay.feed(start_late_capture(replay.stream, tables.subject(), late.append, replay.run))
     return late.read()
 
@@ -93,9 +91,9 @@ def fan_out_consumers(
     """
     tables, out = Tables(spark, data_dir), job_folder(spark, root, "fan_out_consumers")
     layout, archive = FileLayout("day"), f"{out}/archive"
-    history = HistoryFolders(spark, f"{out}/history", layout)
+    history = History(spark, f"{out}/history", layout)
     store, subject = TableStore(spark, f"{out}/store"), tables.subject()
-    replay = Replay(tables.read("txn_topic"), arrival_block(), f"{out}/replay")
+    replay = replay_by_arrival(tables.read("txn_topic"), f"{out}/replay")
     consumers = Consumers(replay.stream, subject, archive, history, store, replay.run, layout)
     with consumers:
         for batch, _ in enumerate(replay.arrivals()):
@@ -117,7 +115,7 @@ def submissions_to_stores(spark: SparkSession, data_dir: str, root: str = "") ->
         for name in (TRANSACTIONS_TOPIC, HISTORY_TOPIC, LIVE_TOPIC)
     )
     layout, part = FileLayout("day"), Run(f"{out}/checkpoint").part
-    history, store = HistoryFolders(spark, f"{out}/history"), TableStore(spark, f"{out}/store")
+    history, store = History(spark, f"{out}/history"), TableStore(spark, f"{out}/store")
     rejected = CommitFolders(spark, f"{out}/rejected", SUBMISSION)
 
     submitted = tables.stream("txn_submissions")
@@ -129,9 +127,7 @@ def submissions_to_stores(spark: SparkSession, data_dir: str, root: str = "") ->
         live.start_changelog(records, subject, changelog, part("live")),
     )
     wait_for(
-        start_history_files(
-            facts.stream(), history_subject, history.topic_path, part("files"), layout
-        ),
+        start_archive(facts.stream(), history_subject, history.topic_path, part("files"), layout),
         live.start_store_sink(changelog.stream(), store, part("store")),
     )
     return stored_per_user(read_archive(spark, f"{out}/archive"), store.read(), history.streamed())

@@ -14,12 +14,12 @@ from txfeatures.plans.settings import CONSUMER_GROUP
 from txfeatures.schemas import RECORD_ID, SUBMISSION, TRANSACTIONS_TOPIC
 from txfeatures.sinks.commits import CommitFolders
 from txfeatures.sources.tables import Tables, read_parquet
-from txfeatures.sources.topics import FolderTopic
+from txfeatures.sources.topics import FolderTopic, has_reached
 from txfeatures.streaming.files import read_quarantine, start_quarantine
 from txfeatures.streaming.publish import start_publisher
 from txfeatures.streaming.replay import Replay
 from txfeatures.streaming.runner import Run, to_files, wait_for
-from txfeatures.streaming.takeover import has_reached, outstanding
+from txfeatures.streaming.takeover import saved_positions
 from txfeatures.streaming.view import register_transactions
 from txfeatures.workspace import job_folder
 
@@ -84,15 +84,15 @@ def resume_from_saved_offsets(
     finds nothing left. Each record shows the run that delivered it.
     """
     tables, out = Tables(spark, data_dir), job_folder(spark, root, "resume_from_saved_offsets")
-    records, offsets = tables.read("txn_topic"), tables.read("consumer_offsets")
-    middle = F.percentile_approx("record_offset", 0.5, 100)
-    middles = outstanding(records, offsets, group).groupBy("partition_id").agg(middle + 1)
+    topic = FolderTopic(spark, tables.path("txn_topic"), TRANSACTIONS_TOPIC)
+    size = F.length("record_value").alias("value_bytes")
+    positions = saved_positions(tables.read("consumer_offsets"), group)
+    unread = topic.read(positions).select(*RECORD_ID, size)
+    middles = unread.groupBy("partition_id").agg(F.percentile_approx("record_offset", 0.5, 100) + 1)
     is_second_half = has_reached(dict(collect_small(middles, "partitions")))
-    replay = Replay(records, is_second_half, f"{out}/replay")
+    replay = Replay(unread, is_second_half, f"{out}/replay")
 
-    size = F.length("record_value").alias("value_bytes")
-    unread = outstanding(replay.stream, offsets, group).select(*RECORD_ID, size)
     for run_no, _ in enumerate(chain(replay.arrivals(), [None]), start=1):
-        delivered = unread.withColumn("run_no", F.lit(run_no))
+        delivered = replay.stream.withColumn("run_no", F.lit(run_no))
         wait_for(to_files(delivered, f"{out}/delivered", Run(f"{out}/checkpoint")))
     return read_parquet(spark, f"{out}/delivered", delivered.schema)

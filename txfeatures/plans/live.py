@@ -11,7 +11,7 @@ from txfeatures.sinks.store import TableStore
 from txfeatures.sources.tables import Tables
 from txfeatures.sources.topics import FolderTopic
 from txfeatures.streaming import live
-from txfeatures.streaming.replay import Replay, arrival_block
+from txfeatures.streaming.replay import arrival_block, replay_by_arrival
 from txfeatures.streaming.runner import Run, wait_for
 from txfeatures.streaming.seed import Seed
 from txfeatures.streaming.serving import SERVED, start_lookup
@@ -30,7 +30,7 @@ def live_changelog(spark: SparkSession, data_dir: str, root: str = "") -> DataFr
     """Replay the topic in six-hour batches and read back every entry that they publish."""
     tables, out = Tables(spark, data_dir), job_folder(spark, root, "live_changelog")
     changelog = FolderTopic(spark, f"{out}/changelog", LIVE_TOPIC)
-    replay = Replay(tables.read("txn_topic"), arrival_block(), f"{out}/replay")
+    replay = replay_by_arrival(tables.read("txn_topic"), f"{out}/replay")
     replay.feed(live.start_changelog(replay.stream, tables.subject(), changelog, replay.run))
     return changelog.read().select(
         arrival_block().alias("batch_start_millis"),

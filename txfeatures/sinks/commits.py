@@ -1,8 +1,8 @@
 """Idempotent appends: numbered Parquet folders, each written once under a label."""
 
 import re
-from collections.abc import Callable, Iterable, Iterator
-from itertools import takewhile
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,51 +33,64 @@ def commit_number() -> Column:
 class CommitFolders:
     """The appends made under ``root``. An object that has written must stay the only writer.
 
-    A micro-batch is delivered again if its job stopped before the checkpoint was saved. It comes
-    with the same label, so a finished write is skipped and an unfinished one is redone.
+    A commit is written to a hidden folder and published by one rename, so no reader sees a part of
+    it. A micro-batch is delivered again if its job stopped before the checkpoint was saved. It
+    comes with the same label, so a published write is skipped and any other is redone.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType):
         self.spark = spark
         self.root = root
         self.schema = schema
-        self._written: list[Commit] = []
-        self._known: list[Commit] | None = None
+        self._written: deque[Commit] = deque()
+        self._known: dict[str, Commit] | None = None
 
     def commit_for(self, label: str) -> Commit:
-        """The commit that was begun under ``label``, or else the next one."""
-        begun = self._listed()
-        following = Commit(begun[-1].number + 1 if begun else 0, label)
-        return next((commit for commit in begun if commit.label == label), following)
-
-    def write(self, commit: Commit, rows: DataFrame) -> None:
-        if self._is_finished(commit):
+        """The commit that was made under ``label``, or else the next one."""
+        made = self._listed()
+        last = next(reversed(made.values()), None)
+        return made.get(label, Commit(last.number + 1 if last else 0, label))
+
+    def write(self, commit: Commit, rows: DataFrame, folders: Sequence[str] = ()) -> None:
+        self._known = self._listed()
+        if commit.label in self._known:
             # A stateful stream saves its state only if its batch is computed.
             rows.write.format("noop").mode("append").save()
             return
-        self._known = list(dict.fromkeys([*self._listed(), commit]))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(self._path(commit))
+        hidden = f"{self.root}/.{commit.label}"
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(hidden, "overwrite", list(folders) or None)
+        fs.move(self.spark, hidden, self._path(commit))
+        self._known[commit.label] = commit
         self._written.append(commit)
 
     def append(self, rows: DataFrame, label: str) -> None:
         self.write(self.commit_for(label), rows)
 
+    def mark(self, label: str) -> None:
+        """Make a commit without rows."""
+        fs.make_folder(self.spark, self._path(self.commit_for(label)))
+        self._known = None
+
+    def has(self, label: str) -> bool:
+        return label in self._listed()
+
     def is_new(self) -> bool:
-        """Whether no write has finished yet."""
-        return next(self.newest_first(), None) is None
+        """Whether nothing was committed yet."""
+        return not self._listed()
 
     def newest_first(self, before: str | None = None) -> Iterator[Commit]:
-        """The finished commits; with ``before``, only those older than that label's."""
-        older = takewhile(lambda commit: commit.label != before, self._listed())
-        return filter(self._is_finished, reversed(list(older)))
+        """The commits; with ``before``, only those older than that label's."""
+        made = self._listed()
+        end = made.get(before)
+        return (commit for commit in reversed(made.values()) if not end or commit < end)
 
-    def labelled(self, wanted: Callable[[str], bool]) -> Iterator[Commit]:
-        """The finished commits whose label is ``wanted``. No other folder is looked into."""
-        return filter(self._is_finished, (c for c in self._listed() if wanted(c.label)))
+    def labelled(self, wanted: Callable[[str], bool]) -> list[Commit]:
+        """The commits whose label is ``wanted``, oldest first."""
+        return [commit for label, commit in self._listed().items() if wanted(label)]
 
     def scan(self, commits: Iterable[Commit] | None = None) -> DataFrame:
-        """The rows of ``commits``, by default of all finished ones, with a ``commit`` column."""
+        """The rows of ``commits``, by default of all, with a ``commit`` column."""
         schema = struct(self.schema, commit=StringType())
         paths = [self._path(c) for c in (self.newest_first() if commits is None else commits)]
         if not paths:
@@ -90,19 +103,16 @@ class CommitFolders:
     def discard_own(self, below: int) -> None:
         """Remove the commits numbered below ``below`` that this very object wrote."""
         while self._written and self._written[0].number < below:
-            commit = self._written.pop(0)
-            self._known = [other for other in self._listed() if other != commit]
+            commit = self._written.popleft()
+            self._listed().pop(commit.label)
             fs.discard(self.spark, self._path(commit))
 
-    def _listed(self) -> list[Commit]:
-        """All commits, finished or not. A writer keeps the list, rather than fetch it per batch."""
+    def _listed(self) -> dict[str, Commit]:
+        """All commits by label, in order. A writer keeps them, rather than list them per batch."""
         if self._known is not None:
             return self._known
         names = (_FOLDER.fullmatch(name) for name in fs.children(self.spark, self.root))
-        return [Commit(int(name[1]), name[2]) for name in names if name]
+        return {name[2]: Commit(int(name[1]), name[2]) for name in names if name}
 
     def _path(self, commit: Commit) -> str:
         return f"{self.root}/{commit.folder}"
-
-    def _is_finished(self, commit: Commit) -> bool:
-        return fs.exists(self.spark, f"{self._path(commit)}/_SUCCESS")

@@ -2,17 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import TypeVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructType
 
+from txfeatures import fs
 from txfeatures.functions.buckets import UNKNOWN
-from txfeatures.functions.clock import LOCAL_OFFSET
+from txfeatures.functions.clock import LOCAL_ZONE
 from txfeatures.schemas import struct
-from txfeatures.session import shuffle_partitions
 
 DEPTHS = ("day", "hour", "minute")
 FOLDERS = struct(dt=StringType(), hh=StringType(), mm=StringType())
@@ -20,20 +18,19 @@ FOLDERS = struct(dt=StringType(), hh=StringType(), mm=StringType())
 # How many tasks share the writing of one folder of each depth, whatever its size.
 WRITERS_PER_FOLDER = {"day": 16, "hour": 4, "minute": 1}
 
-Writer = TypeVar("Writer", DataFrameWriter, DataStreamWriter)
-
 
 @dataclass(frozen=True)
 class FileLayout:
     """How rows are cut into ``dt=/hh=/mm=`` folders and into files.
 
     The parts of a bucket below ``depth`` are stored as columns, so no depth loses the minute.
-    ``max_records`` closes a file at that many rows; 0 sets no limit.
+    ``max_records`` closes a file at that many rows; 0 sets no limit. The folders follow the clock
+    of ``zone``, an IANA name or an offset.
     """
 
     depth: str = "minute"
     max_records: int = 0
-    utc_offset: int = LOCAL_OFFSET
+    zone: str = LOCAL_ZONE
 
     def __post_init__(self) -> None:
         if self.depth not in DEPTHS:
@@ -47,7 +44,7 @@ class FileLayout:
     def writers(self) -> int:
         return WRITERS_PER_FOLDER[self.depth]
 
-    def configure(self, writer: Writer) -> Writer:
+    def configure(self, writer: DataFrameWriter) -> DataFrameWriter:
         return writer.partitionBy(*self.folders).options(
             compression="snappy", maxRecordsPerFile=self.max_records
         )
@@ -65,11 +62,8 @@ class FileLayout:
 def gathered(rows: DataFrame, folders: Sequence[str], writers: int) -> DataFrame:
     """Bring each folder's rows to ``writers`` tasks, which Spark splits further if they are large.
 
-    Without this every task would write a file to every folder. A session with no more tasks than
-    ``writers`` is spared the shuffle, because it could not lower the number of files.
+    Without this every task would write a file to every folder.
     """
-    if shuffle_partitions(rows.sparkSession) <= writers:
-        return rows
     shared_out = rows.withColumn("_writer", F.spark_partition_id() % writers)
     return shared_out.hint("rebalance", *folders, "_writer").drop("_writer")
 
@@ -92,13 +86,39 @@ def write_folders(rows: DataFrame, root: str, dataset: str, layout: FileLayout)
 
 
 def append_batch(rows: DataFrame, path: str, label: str, layout: FileLayout) -> None:
-    """Add a micro-batch of rows with a ``bucket`` to the time folders under ``path``.
+    """Add a micro-batch of arranged rows to the time folders under ``path``, each row once.
 
-    It gets a folder of its own inside each, so a batch that is delivered again replaces itself.
+    The batch is written whole to a hidden folder and then moved into place. One that is delivered
+    again finishes its move, or is skipped. So readers need no log, and see plain Parquet files.
     """
-    writer = layout.configure(layout.arrange(rows).withColumn("batch", F.lit(label)).write)
-    writer.partitionBy(*layout.folders, "batch").option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(path)
+    spark = rows.sparkSession
+    staged, last = f"{path}/_batches/{label}", f"{path}/_batches/{stream_of(label)}.last"
+    is_new = not fs.exists(spark, f"{staged}/_SUCCESS")
+    if is_new:
+        if fs.exists(spark, last) and fs.read_json(spark, last) == label:
+            return
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        layout.replace(writer, staged)
+    _move_into(spark, staged, path)
+    fs.write_json(spark, last, label)
+    if is_new:
+        fs.discard(spark, staged)
+
+
+def stream_of(label: str) -> str:
+    """What the labels of all micro-batches of one stream have in common."""
+    return label.rpartition(".")[0] or label
+
+
+def _move_into(spark: SparkSession, source: str, target: str) -> None:
+    """Merge one tree into another. A folder that the target lacks takes a single rename."""
+    for name in fs.children(spark, source):
+        if name.startswith(("_", ".")):
+            continue
+        if "=" in name and fs.exists(spark, f"{target}/{name}"):
+            _move_into(spark, f"{source}/{name}", f"{target}/{name}")
+        else:
+            fs.move(spark, f"{source}/{name}", f"{target}/{name}")
 
 
 def read_folders(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -1,142 +1,199 @@
-"""The stored historical feature, in which a backfilled fact supersedes a streamed one."""
+"""The stored historical feature: one history that streams, replays and backfills all update."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable
 from datetime import date
+from functools import reduce
+from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from txfeatures import fs
 from txfeatures.functions.buckets import bucket_at
-from txfeatures.functions.clock import local_day
-from txfeatures.operators.bounded import collect_small
-from txfeatures.operators.skew import lookup_join
+from txfeatures.functions.clock import DAY, day_start
+from txfeatures.operators.bounded import broadcast_if_small
+from txfeatures.operators.skew import lookup_join, lookup_stored
 from txfeatures.schemas import HISTORY, MILLIS, USER_TIME, struct
-from txfeatures.sinks.folders import FileLayout, append_batch, read_folders, write_folders
-from txfeatures.sinks.tables import replace_days
-from txfeatures.sources.tables import empty_table
+from txfeatures.sinks.commits import Commit, CommitFolders
+from txfeatures.sinks.folders import FOLDERS, FileLayout, append_batch, stream_of, write_folders
+from txfeatures.sources.tables import empty_table, read_parquet
 
 STREAM = "stream"
 BACKFILL = "backfill"
+REPLAY = "replay"
 
-_WITH_ORIGIN = struct(HISTORY, origin=StringType())
-_BY_DAY = struct(_WITH_ORIGIN, event_day=DateType())
+_RECOMPUTED = struct(HISTORY, origin=StringType())
+_CORRECTION = struct(_RECOMPUTED, FOLDERS, version=LongType())
+_CLEARED = struct(cleared_file=StringType(), first=LongType(), last=LongType())
 
+# How the label of a commit begins, by what it replaces.
+_WHOLE, _DAYS, _PAIRS = "whole_", "days_", "pairs_"
+_COPIES = ("a", "b")
+_EARLIER = "earlier"
 
-def _from(origin: str, facts: DataFrame) -> DataFrame:
-    return facts.select(*HISTORY.names, F.lit(origin).alias("origin"))
 
+class History:
+    """Streamed facts, the latest whole backfill, and the corrections made since.
 
-def _not_superseded(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """An anti-join rather than a deduplication, which would collapse real ties."""
-    return lookup_join(stored, fresh.select(*USER_TIME).distinct(), USER_TIME, "left_anti")
-
-
-class HistoryFolders:
-    """Streamed and backfilled facts side by side in time folders, merged when they are read.
-
-    Streamed facts arrive through ``append``, or from the history topic by a file sink that writes
-    to ``topic_path``. No writer touches another's files, so a backfill can run beside the stream.
+    A recomputed fact supersedes all streamed facts and all earlier recomputed ones of its user and
+    time. Each write adds files of its own and takes effect with one rename, so one that stops
+    midway leaves the history as it was, and a backfill can run beside the streams. Backfills and
+    replays take turns. With a ``view``, SQL sees each finished write under that name.
     """
 
-    def __init__(self, spark: SparkSession, root: str, layout: FileLayout = FileLayout()):
+    def __init__(
+        self, spark: SparkSession, root: str, layout: FileLayout = FileLayout(), view: str = ""
+    ):
         self.spark = spark
         self.root = root
         self.layout = layout
+        self.view = view
         self.topic_path = f"{root}/topic"
+        self._streamed_paths = (f"{root}/{STREAM}", f"{root}/{_EARLIER}", self.topic_path)
 
-    def append(self, facts: DataFrame, label: str) -> None:
-        """Add one micro-batch of streamed facts, in the folders of their transaction time."""
-        bucketed = facts.withColumn("bucket", bucket_at(F.col(MILLIS), self.layout.utc_offset))
-        append_batch(bucketed, f"{self.root}/{STREAM}", label, self.layout)
-
-    def replace_backfill(self, facts: DataFrame) -> None:
-        """Store recomputed facts, each in the folder of its ``bucket``."""
-        write_folders(facts, self.root, BACKFILL, self.layout)
+    def read(self) -> DataFrame:
+        """The history with no fact doubled, each row with the ``origin`` that wrote it."""
+        recomputed = self._recomputed().drop("bucket")
+        streamed = self.streamed().withColumn("origin", F.lit(STREAM))
+        return recomputed.unionByName(_not_superseded(streamed, recomputed))
 
     def streamed(self) -> DataFrame:
-        appended = self._read(f"{self.root}/{STREAM}")
-        return appended.unionByName(self._read(self.topic_path)).drop("bucket")
+        """The facts appended, taken in or under ``topic_path``, but for those of replaced days."""
+        rows = self._streamed_with_files()
+        if replaced := self._commits().labelled(lambda label: label.startswith(_DAYS)):
+            cleared = self.spark.read.schema(_CLEARED).parquet(*map(self._cleared_path, replaced))
+            inside = F.col(MILLIS).between(F.col("first"), F.col("last"))
+            is_cleared = (F.col("file") == F.col("cleared_file")) & inside
+            rows = rows.join(broadcast_if_small(cleared), is_cleared, "left_anti")
+        return rows.select(*HISTORY.names)
 
     def backfilled(self) -> DataFrame:
-        return self._read(f"{self.root}/{BACKFILL}")
+        """The recomputed facts in force, each with its ``bucket``."""
+        return self._recomputed().drop("origin")
 
-    def read(self) -> DataFrame:
-        """One history with no fact doubled, each row with its ``origin``."""
-        backfilled = _from(BACKFILL, self.backfilled())
-        return backfilled.unionByName(_not_superseded(_from(STREAM, self.streamed()), backfilled))
+    def datasets(self) -> list[str]:
+        """Every folder tree that may hold facts, superseded ones included."""
+        copies = (f"{self.root}/{BACKFILL}/{copy}" for copy in _COPIES)
+        return [*self._streamed_paths, *copies, self._commits().root]
 
-    def _read(self, path: str) -> DataFrame:
-        if not fs.exists(self.spark, path):
-            return empty_table(self.spark, struct(HISTORY, bucket=StringType()))
-        return read_folders(self.spark, path, HISTORY)
+    def append(self, facts: DataFrame, label: str) -> None:
+        """Add one micro-batch of streamed facts, in the folders of their transaction time."""
+        self._append(facts, STREAM, label)
 
+    def take_in(self, facts: DataFrame) -> None:
+        """Add the facts that an earlier consumer has stored, unless that was done before."""
+        self._append(facts, _EARLIER, _EARLIER)
 
-class HistoryTable:
-    """The history as one table, stored by the local day of the transaction and updated in place.
+    def replace_backfill(
+        self, facts: DataFrame, check: Callable[[DataFrame], object] | None = None
+    ) -> None:
+        """Put ``facts``, each in the folder of its ``bucket``, in place of all recomputed ones.
 
-    Reports read it as plain Parquet. It takes one writer at a time.
-    """
+        Two copies are written in turn. Readers switch to the new one only after ``check`` has
+        been given its rows and has not raised.
+        """
+        self._rewrite(facts.withColumn("origin", F.lit(BACKFILL)), check)
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.path = f"{root}/by_day"
-        self._merges = f"{root}/merges"
+    def merge(self, facts: DataFrame) -> None:
+        """``replace_backfill``, but recomputed facts of other users and times stay."""
+        fresh = self._bucketed(facts.select(*HISTORY.names, F.lit(BACKFILL).alias("origin")))
+        if not self._commits().is_new():
+            fresh = fresh.unionByName(_not_superseded(self._recomputed(), facts))
+        self._rewrite(fresh)
 
-    def read(self) -> DataFrame:
-        if not fs.exists(self.spark, self.path):
-            return empty_table(self.spark, _BY_DAY)
-        return self._scan(self.path)
-
-    def store(self, facts: DataFrame, origin: str) -> None:
-        """Make ``facts`` the content of the days that they fall on."""
-        self._finish_merges()
-        replace_days(self._dated(origin, facts), self.path)
-
-    def clear_days(self, days: Iterable[date]) -> None:
-        """Leave these days without rows."""
-        for day in days:
-            folder = f"{self.path}/event_day={day.isoformat()}"
-            if fs.exists(self.spark, folder):
-                empty_table(self.spark, _WITH_ORIGIN).write.mode("overwrite").parquet(folder)
+    def fold(self) -> None:
+        """Work the corrections into a new copy, so that readers no longer have to."""
+        self._rewrite(self._recomputed())
 
-    def merge(self, facts: DataFrame) -> None:
-        """Put backfilled ``facts`` in place of the stored rows of the same user and time.
+    def correct(self, facts: DataFrame, label: str = "", origin: str = BACKFILL) -> None:
+        """Supersede the stored facts of the same users and times, writing only ``facts``.
 
-        Only the days of ``facts`` are rewritten. Their new content is set aside in full first, so
-        a merge that stops halfway loses nothing: the next write finishes it.
+        The batches of one stream add up. A ``label`` that was used before changes nothing.
         """
-        self._finish_merges()
-        merge = f"{self._merges}/{uuid.uuid4().hex}"
-        self._dated(BACKFILL, facts).write.parquet(f"{merge}/fresh")
-        fresh = self._scan(f"{merge}/fresh")
-        days = [row[0] for row in collect_small(fresh.select(_day_name()).distinct(), "days")]
-        kept = _not_superseded(self.read().where(_day_name().isin(days)), fresh)
-        kept.write.parquet(f"{merge}/kept")
-        fs.write_json(self.spark, f"{merge}/ready", days)
-        self._apply(merge)
-        fs.discard(self.spark, f"{merge}/fresh")
-        fs.discard(self.spark, f"{merge}/kept")
-
-    def _finish_merges(self) -> None:
-        for name in fs.children(self.spark, self._merges):
-            marks = fs.children(self.spark, f"{self._merges}/{name}")
-            if "ready" in marks and "applied" not in marks:
-                self._apply(f"{self._merges}/{name}")
-
-    def _apply(self, merge: str) -> None:
-        replace_days(self._scan(f"{merge}/fresh", f"{merge}/kept"), self.path)
-        fs.write_json(self.spark, f"{merge}/applied", True)
-
-    def _scan(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(_BY_DAY).parquet(*paths)
-
-    @staticmethod
-    def _dated(origin: str, facts: DataFrame) -> DataFrame:
-        return _from(origin, facts).withColumn("event_day", local_day(F.col(MILLIS)))
-
-
-def _day_name() -> Column:
-    return F.coalesce(F.col("event_day").cast("string"), F.lit(""))
+        commit = self._commits().commit_for(f"{_PAIRS}{label or uuid.uuid4().hex}")
+        batches = self._commits().labelled(lambda made: stream_of(made) == stream_of(commit.label))
+        self._commit(commit, facts, origin, min([commit, *batches]).number)
+
+    def replace_days(self, facts: DataFrame, first: date, last: date, label: str = "") -> None:
+        """Make backfilled ``facts`` all that the local days ``first`` to ``last`` hold now.
+
+        A ``label`` that was used before for these days changes nothing.
+        """
+        span = day_start(first), day_start(last) + DAY - 1
+        label = f"{_DAYS}{span[0]}_{span[1]}_{label or uuid.uuid4().hex}"
+        if self._commits().has(label):
+            return
+        commit = self._commits().commit_for(label)
+        files = self._streamed_with_files().where(F.col(MILLIS).between(*span)).select("file")
+        cleared = files.distinct().select("file", *(F.lit(end).cast("long") for end in span))
+        cleared.toDF(*_CLEARED.names).write.parquet(self._cleared_path(commit), "overwrite")
+        self._commit(commit, facts, BACKFILL, commit.number)
+
+    def refresh_view(self) -> None:
+        if self.view:
+            self.read().createOrReplaceTempView(self.view)
+
+    def _append(self, facts: DataFrame, dataset: str, label: str) -> None:
+        rows = self.layout.arrange(self._bucketed(facts.select(*HISTORY.names)))
+        append_batch(rows, f"{self.root}/{dataset}", label, self.layout)
+        self.refresh_view()
+
+    def _rewrite(self, rows: DataFrame, check: Callable[[DataFrame], object] | None = None) -> None:
+        spare = next(copy for copy in _COPIES if copy != self._copy_in_use())
+        path = write_folders(rows, f"{self.root}/{BACKFILL}", spare, self.layout)
+        if check:
+            check(self._scan(path, HISTORY))
+        self._commits().mark(f"{_WHOLE}{spare}_{uuid.uuid4().hex}")
+        self.refresh_view()
+
+    def _commit(self, commit: Commit, facts: DataFrame, origin: str, version: int) -> None:
+        marks = {"origin": F.lit(origin), "version": F.lit(version).cast("long")}
+        by_day = FileLayout("day")
+        rows = by_day.arrange(self._bucketed(facts.select(*HISTORY.names).withColumns(marks)))
+        self._commits().write(commit, rows, by_day.folders)
+        self.refresh_view()
+
+    def _recomputed(self) -> DataFrame:
+        rows = self._scan(f"{self.root}/{BACKFILL}/{self._copy_in_use()}", _RECOMPUTED).drop("file")
+        newest = self._commits().newest_first()
+        if since := list(takewhile(lambda commit: not commit.label.startswith(_WHOLE), newest)):
+            version, corrections = F.col("version"), self._commits().read(since)
+            rows = rows.withColumn("version", F.lit(-1)).unionByName(corrections)
+            for commit in since:
+                if commit.label.startswith(_DAYS):
+                    inside = F.col(MILLIS).between(*map(int, commit.label.split("_")[1:3]))
+                    rows = rows.where(~inside | (version >= commit.number))
+            latest = corrections.groupBy(*USER_TIME).agg(F.max(version).alias("latest"))
+            rows = lookup_stored(rows, latest, USER_TIME).where("latest IS NULL OR latest = version")
+        return rows.select(*_RECOMPUTED.names, F.concat_ws("/", *FOLDERS.names).alias("bucket"))
+
+    def _copy_in_use(self) -> str:
+        whole = self._commits().labelled(lambda label: label.startswith(_WHOLE))
+        return whole[-1].label.split("_")[1] if whole else "none"
+
+    def _streamed_with_files(self) -> DataFrame:
+        return reduce(DataFrame.union, (self._scan(path, HISTORY) for path in self._streamed_paths))
+
+    def _scan(self, path: str, schema: StructType) -> DataFrame:
+        """The rows under ``path``, with their folders and the name of their ``file``."""
+        schema = struct(schema, FOLDERS)
+        if not fs.exists(self.spark, path):
+            return empty_table(self.spark, struct(schema, file=StringType()))
+        rows = read_parquet(self.spark, path, schema)
+        return rows.select(*schema.names, F.col("_metadata.file_name").alias("file"))
+
+    def _commits(self) -> CommitFolders:
+        return CommitFolders(self.spark, f"{self.root}/corrections", _CORRECTION)
+
+    def _cleared_path(self, commit: Commit) -> str:
+        return f"{self.root}/cleared/{commit.label}"
+
+    def _bucketed(self, facts: DataFrame) -> DataFrame:
+        return facts.withColumn("bucket", bucket_at(F.col(MILLIS), self.layout.zone))
+
+
+def _not_superseded(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """An anti-join rather than a deduplication, which would collapse real ties."""
+    return lookup_join(stored, fresh.select(*USER_TIME).distinct(), USER_TIME, "left_anti")

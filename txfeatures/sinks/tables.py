@@ -1,20 +1,22 @@
 """Tables that analysts query by name, and tables stored by day."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 
+from txfeatures import fs
 from txfeatures.sinks.folders import WRITERS_PER_FOLDER, gathered
 
 
 def save_named(rows: DataFrame, root: str, name: str) -> DataFrame:
-    """Store rows in a new folder under ``root``, make that the catalog table ``name``, and read it.
+    """Store rows under ``root``, make them the catalog table ``name``, and read that.
 
-    The files that the name stood for before stay, so queries that are reading them can finish.
+    Two folders are written in turn, so queries that are reading the previous rows can finish and
+    copies do not pile up.
     """
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    rows.write.format("parquet").mode("overwrite").saveAsTable(name, path=path)
-    return rows.sparkSession.table(name)
+    spark, turns = rows.sparkSession, f"{root}/{name}-turns"
+    turn = len(fs.children(spark, turns))
+    rows.write.format("parquet").mode("overwrite").saveAsTable(name, path=f"{root}/{name}-{turn % 2}")
+    fs.make_folder(spark, f"{turns}/{turn}")
+    return spark.table(name)
 
 
 def replace_days(rows: DataFrame, path: str) -> None:

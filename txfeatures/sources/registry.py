@@ -1,18 +1,26 @@
 """The registered Avro schemas of a topic's values. Jobs read the registry and never add to it."""
 
 import json
-from dataclasses import dataclass
+import logging
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any
 from urllib.parse import quote
 from urllib.request import urlopen
 
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyarrow import ArrowException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from txfeatures.functions.avro import ARROW_TYPES, Field
+from txfeatures import fs
+from txfeatures.functions.avro import ARROW_TYPES, Field, Writers
 from txfeatures.operators.bounded import collect_small
-from txfeatures.schemas import struct
+from txfeatures.schemas import SCHEMA_VERSION, struct
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -28,25 +36,69 @@ class SchemaVersion:
 
 @dataclass(frozen=True)
 class Subject:
-    """All versions registered for one topic's values, oldest first."""
+    """All versions registered for one topic's values, oldest first.
+
+    ``registry``, if there is one, reads them anew. Running jobs then pick up later versions.
+    """
 
     name: str
     versions: tuple[SchemaVersion, ...]
+    registry: Callable[[], "Subject"] | None = None
 
     @property
     def latest(self) -> SchemaVersion:
         return self.versions[-1]
 
+    @property
+    def writers(self) -> Writers:
+        return {version.schema_id: version.fields for version in self.versions}
+
+    @property
+    def all_fields(self) -> list[Field]:
+        """Every field that any version has, in its latest type and without a default."""
+        kinds = {field.name: field.kind for version in self.versions for field in version.fields}
+        return [Field(name, kind) for name, kind in kinds.items()]
+
+    def current(self) -> "Subject":
+        return self.registry() if self.registry else self
+
+
+def follow_subject(spark: SparkSession, address: str, topic_name: str) -> Subject:
+    """A subject that stays current, from a registry's URL or the path of a table of schemas.
+
+    Tasks ask the registry themselves. A table in a store that only Spark can open is therefore
+    read just once, with a warning.
+    """
+    if address.startswith(("http://", "https://")):
+        registry = partial(fetch_subject, address, topic_name)
+        return replace(registry(), registry=registry)
+    registry = partial(_read_subject, fs.qualified(spark, address), topic_name)
+    try:
+        return replace(registry(), registry=registry)
+    except (ArrowException, OSError) as error:
+        log.warning("new schema versions will need a restart, as Arrow cannot read them: %s", error)
+        return load_subject(spark.read.schema(SCHEMA_VERSION).parquet(address), topic_name)
+
 
 def load_subject(schema_versions: DataFrame, topic_name: str) -> Subject:
-    """The subject ``<topic_name>-value`` from a table of registered schemas."""
+    """The subject ``<topic_name>-value`` as it stands now in a table of registered schemas."""
     name = f"{topic_name}-value"
-    rows = collect_small(schema_versions.where(F.col("subject_name") == name), "schema versions")
+    own = schema_versions.where(F.col("subject_name") == name)
+    return _subject_of(name, collect_small(own, "schema versions"))
+
+
+def _read_subject(uri: str, topic_name: str) -> Subject:
+    name = f"{topic_name}-value"
+    rows = pq.read_table(uri.replace("s3a://", "s3://"), partitioning=None).to_pylist()
+    return _subject_of(name, [row for row in rows if row["subject_name"] == name])
+
+
+def _subject_of(name: str, rows: Sequence[Mapping[str, Any]]) -> Subject:
     if not rows:
         raise LookupError(f"no schema is registered under {name}")
     versions = (
-        SchemaVersion(row.schema_id, row.version_no, record_fields(row.schema_json))
-        for row in sorted(rows, key=lambda row: row.version_no)
+        SchemaVersion(row["schema_id"], row["version_no"], record_fields(row["schema_json"]))
+        for row in sorted(rows, key=lambda row: row["version_no"])
     )
     return Subject(name, tuple(versions))
 

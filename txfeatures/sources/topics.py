@@ -1,5 +1,6 @@
 """Topics: Kafka, or a folder of Parquet files with the same record columns standing in for it."""
 
+import json
 from collections.abc import Mapping
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
@@ -22,18 +23,43 @@ KAFKA_COLUMNS = {
     "timestamp": "record_ts",
 }
 
+# What the Kafka connector takes for the offset of a partition's earliest record.
+_EARLIEST = -2
+
+# For some partitions, the first offset to read. The others are read from their earliest record.
+Positions = Mapping[int, int]
+
 
 class Topic(Protocol):
-    def stream(self) -> DataFrame:
-        """The records from the reader's checkpoint on, or from the earliest if it has none."""
+    def stream(self, positions: Positions | None = None) -> DataFrame:
+        """The records from the reader's checkpoint on, or from ``positions`` if it has none."""
 
-    def read(self) -> DataFrame:
-        """All records that the topic holds now."""
+    def read(self, positions: Positions | None = None) -> DataFrame:
+        """The records that the topic holds now, from ``positions`` on."""
 
     def append(self, records: DataFrame, label: str) -> None:
         """Publish one batch of ``record_key`` and ``record_value``."""
 
 
+def has_reached(positions: Positions) -> Column:
+    """Whether a record lies at or after its partition's position; true where there is none."""
+    by_partition = F.map_from_arrays(
+        F.lit(list(positions)).cast("array<int>"),
+        F.lit(list(positions.values())).cast("array<long>"),
+    )
+    position = F.try_element_at(by_partition, "partition_id")
+    return F.coalesce(F.col("record_offset") >= position, F.lit(True))
+
+
+def starting_at(records: DataFrame, positions: Positions | None) -> DataFrame:
+    if not positions:
+        return records
+    # By this coarser test Parquet skips the files that were read long ago.
+    is_listed = F.col("partition_id").isin(list(positions))
+    may_be_unread = ~is_listed | (F.col("record_offset") >= min(positions.values()))
+    return records.where(may_be_unread & has_reached(positions))
+
+
 def partition_of_key(partitions: int) -> Column:
     """The key's CRC-32 modulo ``partitions``, as producers built on librdkafka place a record."""
     return (F.zeroifnull(F.crc32("record_key")) % partitions).cast("int")
@@ -57,13 +83,13 @@ class FolderTopic:
         self.max_files = max_files
         self._commits = CommitFolders(spark, path, RECORD)
 
-    def stream(self) -> DataFrame:
+    def stream(self, positions: Positions | None = None) -> DataFrame:
         self._create()
-        return stream_parquet(self.spark, self.path, RECORD, self.max_files)
+        return starting_at(stream_parquet(self.spark, self.path, RECORD, self.max_files), positions)
 
-    def read(self) -> DataFrame:
+    def read(self, positions: Positions | None = None) -> DataFrame:
         self._create()
-        return read_tree(self.spark, self.path, RECORD)
+        return starting_at(read_tree(self.spark, self.path, RECORD), positions)
 
     def append(self, records: DataFrame, label: str) -> None:
         """Equal keys share a partition. Offsets are unique and rise from batch to batch.
@@ -113,11 +139,21 @@ class KafkaTopic:
         self.read_options = {"subscribe": name, "startingOffsets": "earliest", **shared}
         self.write_options = {"topic": name, "kafka.enable.idempotence": "true", **shared}
 
-    def stream(self) -> DataFrame:
-        return from_kafka(self.spark.readStream.load(format="kafka", **self.read_options))
-
-    def read(self) -> DataFrame:
-        return from_kafka(self.spark.read.load(format="kafka", **self.read_options))
+    def stream(self, positions: Positions | None = None) -> DataFrame:
+        return from_kafka(self.spark.readStream.load(format="kafka", **self.seeking(positions)))
+
+    def read(self, positions: Positions | None = None) -> DataFrame:
+        return from_kafka(self.spark.read.load(format="kafka", **self.seeking(positions)))
+
+    def seeking(self, positions: Positions | None) -> dict[str, str]:
+        """The options of a read from ``positions``. The connector wants every partition named."""
+        if not positions:
+            return self.read_options
+        if not self.partitions:
+            raise ValueError("starting at saved positions needs the topic's number of partitions")
+        offsets = {each: positions.get(each, _EARLIEST) for each in range(self.partitions)}
+        starts = json.dumps({self.read_options["subscribe"]: offsets})
+        return {**self.read_options, "startingOffsets": starts}
 
     def append(self, records: DataFrame, label: str) -> None:
         to_kafka(records, self.partitions).write.save(format="kafka", **self.write_options)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from txfeatures.sinks.folders import FileLayout
-from txfeatures.sinks.history import HistoryFolders
+from txfeatures.sinks.history import History
 from txfeatures.sinks.store import Store
 from txfeatures.sources.registry import Subject
 from txfeatures.streaming.files import start_archive
@@ -30,16 +30,17 @@ class Consumers:
         records: DataFrame,
         subject: Subject,
         archive_path: str,
-        history: HistoryFolders,
+        history: History,
         store: Store,
         run: Run,
         archive_layout: FileLayout = FileLayout(),
         live_every: str | None = None,
+        quarantine: str | None = None,
     ):
         source, live_run = (records, subject), replace(run, every=live_every or run.every)
-        archiving = partial(start_archive, *source, archive_path, layout=archive_layout)
+        archiving = partial(start_archive, *source, archive_path)
         self._starters: dict[str, Callable[[], StreamingQuery]] = {
-            "archive": partial(archiving, run.part("archive")),
+            "archive": partial(archiving, run.part("archive"), archive_layout, quarantine),
             "history": partial(start_history, *source, history.append, run.part("history")),
             "live": partial(start_counts, *source, store, live_run.part("live")),
         }

@@ -1,8 +1,5 @@
 """Keeping resent transactions out of the files."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,41 +7,23 @@ from pyspark.sql.streaming import StreamingQuery
 from txfeatures.functions.values import comparable_amount
 from txfeatures.operators.records import decode
 from txfeatures.schemas import TRANSACTION, USER_TIME
+from txfeatures.sinks.commits import CommitFolders
 from txfeatures.sources.registry import Subject
-from txfeatures.streaming.runner import Run, to_files
-
-# Two records that are ever on the topic together are read within twice its one day of retention.
-MEMORY = "48 hours"
+from txfeatures.streaming.runner import Run, to_batches
 
 
-def start_dedupe(
-    records: DataFrame, subject: Subject, path: str, run: Run, memory: str = MEMORY
-) -> StreamingQuery:
+def start_dedupe(records: DataFrame, subject: Subject, path: str, run: Run) -> StreamingQuery:
     """Append each distinct transaction to ``path`` once. Copies are equal in all five fields.
 
-    A transaction is remembered for ``memory`` after it was read. That clock is the job's own,
-    not the data's, so the state is bounded and yet no record can be late.
+    No transaction is ever forgotten, so copies are recognised however far apart they arrive. The
+    state is an aggregate, which unlike ``dropDuplicates`` combines a storm of one resent record
+    before the shuffle. A transaction is new while the first batch that held it is also the last.
     """
-    transactions = decode(records, subject, TRANSACTION.names).select(*TRANSACTION.names)
-    marked = _thinned(transactions).withColumns(
-        {"amount_key": comparable_amount(F.col("amount")), "read_at": F.current_timestamp()}
-    )
-    first_seen = marked.withWatermark("read_at", memory).dropDuplicatesWithinWatermark(
-        [*USER_TIME, "amount_key", "currency", "counterpart_id"]
+    # The checkpoint keeps each batch's start time, so it names the batch even when that is redone.
+    read = decode(records, subject, TRANSACTION.names).withColumn("batch", F.current_timestamp())
+    copies = read.groupBy(*USER_TIME, comparable_amount(F.col("amount")), "currency", "counterpart_id")
+    seen = copies.agg(
+        F.first("amount").alias("amount"), (F.min("batch") == F.max("batch")).alias("is_new")
     )
-    return to_files(first_seen.select(*TRANSACTION.names), path, run)
-
-
-def _thinned(rows: DataFrame) -> DataFrame:
-    """Drop the copies within each Arrow batch.
-
-    Spark's streaming deduplication does not combine before its shuffle, so a storm of one resent
-    record would otherwise all go to a single task.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
+    files = CommitFolders(records.sparkSession, path, TRANSACTION)
+    return to_batches(seen.where("is_new").select(*TRANSACTION.names), files.append, run, "update")

@@ -3,57 +3,96 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType
 
+from txfeatures import fs
 from txfeatures.functions.buckets import bucket_at
-from txfeatures.operators.records import decode, undecodable
-from txfeatures.schemas import HISTORY, RECORD, TRANSACTION, struct
+from txfeatures.functions.clock import floor_div
+from txfeatures.operators.records import decoded_whole, undecodable
+from txfeatures.operators.running import running_over_points, total
+from txfeatures.schemas import RECORD, RECORD_ID, struct
 from txfeatures.session import shuffle_partitions
-from txfeatures.sinks.folders import FileLayout, split_bucket
+from txfeatures.sinks.commits import CommitFolders
+from txfeatures.sinks.folders import FOLDERS, FileLayout, append_batch, split_bucket
 from txfeatures.sources.registry import Subject
-from txfeatures.sources.tables import read_parquet
-from txfeatures.streaming.runner import Run, to_files
+from txfeatures.sources.tables import read_parquet, read_tree
+from txfeatures.streaming.runner import Run, batch_number, to_batches
 
 # Every batch closes and commits its files, so this trigger bounds how long a record is unreadable.
 ROTATION_INTERVAL = "60 seconds"
 
 DEAD_LETTER = struct(RECORD, reason=StringType(), schema_id=LongType())
 
+# Stored beside a record's own fields: its place in the topic, and the batch that wrote it, from 1.
+PROVENANCE = struct(partition_id=IntegerType(), record_offset=LongType(), rotation=LongType())
 
-def start_archive(
-    records: DataFrame, subject: Subject, path: str, run: Run, layout: FileLayout = FileLayout()
-) -> StreamingQuery:
-    """Write every transaction, unchanged, to the folder of the minute in which it arrived."""
-    return _start_folders(records, subject, TRANSACTION, path, run, layout)
+_RECORDS_PER_SHARE = 1_000_000
 
 
-def start_history_files(
-    records: DataFrame, subject: Subject, path: str, run: Run, layout: FileLayout = FileLayout()
+def start_archive(
+    records: DataFrame,
+    subject: Subject,
+    path: str,
+    run: Run,
+    layout: FileLayout = FileLayout(),
+    quarantine: str | None = None,
 ) -> StreamingQuery:
-    """Write every record of the history topic to the folder of the minute in which it arrived."""
-    return _start_folders(records, subject, HISTORY, path, run, layout)
+    """Write every record of a topic to the folder of the minute in which it arrived.
+
+    All fields of its own schema version are stored unchanged, those of a version registered while
+    the job runs included. What does not decode goes to the folder ``quarantine``, if there is one.
+    """
+    spark = records.sparkSession
+    if fs.exists(spark, f"{path}/_spark_metadata"):
+        raise ValueError(f"{path} belongs to Spark's file sink, whose log would hide new files")
+    fs.make_folder(spark, path)
+    dead_letters = _dead_letters(spark, quarantine) if quarantine else None
+
+    def store(batch: DataFrame, label: str) -> None:
+        with decoded_whole(batch, subject.current()) as (decoded, failed):
+            rows = decoded.select(
+                *(name for name in decoded.columns if name not in RECORD.names),
+                *RECORD_ID,
+                F.lit(batch_number(label) + 1).cast("long").alias("rotation"),
+                bucket_at(F.unix_millis("record_ts"), layout.zone).alias("bucket"),
+            )
+            arrange = _rolled if layout.max_records else _spread
+            append_batch(arrange(split_bucket(rows), layout), path, label, layout)
+            if dead_letters and not failed.isEmpty():
+                dead_letters.append(failed, label)
+
+    return to_batches(records, store, run)
+
+
+def list_files(spark: SparkSession, path: str, layout: FileLayout) -> DataFrame:
+    """One row per file that ``start_archive`` has written: its folder and what it holds."""
+    rows = read_parquet(spark, path, struct(PROVENANCE, FOLDERS))
+    folder = F.concat_ws("/", *layout.folders).alias("bucket")
+    return rows.groupBy(folder, "_metadata.file_name", "rotation").agg(
+        F.sort_array(F.collect_set("partition_id")).alias("partitions"),
+        F.min("record_offset").alias("first_offset"),
+        F.max("record_offset").alias("last_offset"),
+        F.count("*").alias("record_count"),
+    )
 
 
 def start_quarantine(records: DataFrame, subject: Subject, path: str, run: Run) -> StreamingQuery:
-    """Keep the records that the other consumers skip, with their bytes and the reason."""
-    return to_files(undecodable(records, subject), path, run)
+    """Keep only the records that the other consumers skip, with their bytes and the reason."""
+    dead_letters = _dead_letters(records.sparkSession, path)
+
+    def store(batch: DataFrame, label: str) -> None:
+        dead_letters.append(undecodable(batch, subject.current()), label)
+
+    return to_batches(records, store, run)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return read_parquet(spark, path, DEAD_LETTER)
+    return read_tree(spark, path, DEAD_LETTER)
 
 
-def _start_folders(
-    records: DataFrame,
-    subject: Subject,
-    schema: StructType,
-    path: str,
-    run: Run,
-    layout: FileLayout,
-) -> StreamingQuery:
-    bucket = bucket_at(F.unix_millis("record_ts"), layout.utc_offset)
-    rows = split_bucket(decode(records, subject, schema.names).withColumn("bucket", bucket))
-    return to_files(_spread(rows, layout).drop(*RECORD.names), path, run, layout)
+def _dead_letters(spark: SparkSession, path: str) -> CommitFolders:
+    fs.make_folder(spark, path)
+    return CommitFolders(spark, path, DEAD_LETTER)
 
 
 def _spread(rows: DataFrame, layout: FileLayout) -> DataFrame:
@@ -61,9 +100,25 @@ def _spread(rows: DataFrame, layout: FileLayout) -> DataFrame:
 
     A share is a run of 2^18 offsets in four partitions, so at most about a million records.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
-    if tasks <= layout.writers:
-        return rows
     writer = F.pmod("record_offset", F.lit(layout.writers))
     shares = [F.shiftright("partition_id", 2), F.shiftright("record_offset", 18)]
-    return rows.repartition(tasks, *layout.folders, writer, *shares)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *layout.folders, writer, *shares)
+
+
+def _rolled(rows: DataFrame, layout: FileLayout) -> DataFrame:
+    """Let each folder and partition fill files of its own, in offset order.
+
+    A task writes for one partition only. A busy folder is shared out in whole files, so just the
+    last file of a folder and partition is short.
+    """
+    series = [*layout.folders, "partition_id"]
+    numbered = running_over_points(rows, series, "record_offset", {"_nth": total(F.lit(1))})
+    files_per_share = max(_RECORDS_PER_SHARE // layout.max_records, 1)
+    share = floor_div(F.col("_nth") - 1, files_per_share * layout.max_records)
+
+    partitions = rows.agg(F.zeroifnull(F.max("partition_id") - F.min("partition_id")) + 1).first()[0]
+    lanes = -(-shuffle_partitions(rows.sparkSession) // partitions)
+    lane = F.pmod(F.hash(*layout.folders, share), F.lit(lanes))
+    placed = numbered.withColumn("_task", lane * partitions + F.pmod("partition_id", F.lit(partitions)))
+    by_task = placed.repartitionById(lanes * partitions, "_task").drop("_nth", "_task")
+    return by_task.sortWithinPartitions(*layout.folders, "record_offset")

@@ -6,6 +6,7 @@ every micro-batch goes through the same balanced window as a backfill instead.
 All that outlives a batch is the watermark and the tally, both kept beside the checkpoint.
 """
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -37,6 +38,8 @@ LATE_RECORD = struct(
     behind_millis=LongType(),
 )
 
+REPLAY_BATCH_ROWS = 100_000_000
+
 _WAS_HELD = "_was_held"
 
 
@@ -84,14 +87,17 @@ def start_late_capture(
     return to_batches(transactions, capture, run)
 
 
-def replay_archive(archive: DataFrame, sink: BatchSink, checkpoint: str, batches: int) -> None:
+def replay_archive(
+    archive: DataFrame, sink: BatchSink, checkpoint: str, batch_rows: int = REPLAY_BATCH_ROWS
+) -> None:
     """Stream the whole archive through the historical feature, then end.
 
-    The archive is cut by transaction time into ``batches`` of about equal size, so that however
+    The archive is cut by transaction time into batches of about ``batch_rows``, so that however
     disordered its files are, no row is late. A stop costs at most the batch in hand.
     """
-    if batches < 1:
-        raise ValueError("a replay takes at least one batch")
+    if batch_rows < 1:
+        raise ValueError("a batch holds at least one row")
+    batches = max(math.ceil(archive.count() / batch_rows), 1)
     shares = [step / batches for step in range(batches)]
     cuts = archive.approxQuantile(MILLIS, shares, 0.1 / batches)[1:]
     bounds = F.lit([int(cut) for cut in cuts]).cast("array<long>")

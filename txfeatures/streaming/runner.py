@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txfeatures import fs
-from txfeatures.sinks.folders import FileLayout
 
 # The settings of every streaming query, unless the session says otherwise.
 STREAM_DEFAULTS = {
@@ -59,12 +58,9 @@ class Run:
         return f"{self.checkpoint}/tables/{name}"
 
 
-def to_files(
-    rows: DataFrame, path: str, run: Run, layout: FileLayout | None = None
-) -> StreamingQuery:
+def to_files(rows: DataFrame, path: str, run: Run) -> StreamingQuery:
     """Append a stream to Parquet files, each row exactly once."""
-    writer = layout.configure(rows.writeStream) if layout else rows.writeStream
-    return _start(rows.sparkSession, writer.format("parquet").option("path", path), run)
+    return _start(rows.sparkSession, rows.writeStream.format("parquet").option("path", path), run)
 
 
 def to_batches(rows: DataFrame, sink: BatchSink, run: Run, mode: str = "append") -> StreamingQuery:
@@ -109,17 +105,6 @@ def catch_up(*queries: StreamingQuery) -> None:
             raise RuntimeError(f"the streaming query {query.id} ended before it had caught up")
 
 
-def stop_after_first_batch(query: StreamingQuery) -> None:
-    """Let a job on a schedule commit what has arrived, and stop it before its next turn."""
-    try:
-        while not query.awaitTermination(0.05):
-            # A turn that finds nothing new reports no progress.
-            if query.lastProgress or query.status["message"] == "Waiting for next trigger":
-                break
-    finally:
-        query.stop()
-
-
 def _start(spark: SparkSession, writer: DataStreamWriter, run: Run) -> StreamingQuery:
     trigger = {"processingTime": run.every} if run.every else {"availableNow": True}
     writer = writer.option("checkpointLocation", run.checkpoint).trigger(**trigger)

@@ -1,32 +1,17 @@
 """Taking over from a consumer group at the positions it has saved."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txfeatures.operators.bounded import collect_small
+from txfeatures.sources.topics import Positions
 
 
-def saved_positions(consumer_offsets: DataFrame, group: str) -> dict[int, int]:
-    """The first offset that the group has not read, for each partition in which it has one."""
-    own = consumer_offsets.where(F.col("group_name") == group)
-    return dict(collect_small(own.select("partition_id", "next_offset"), "partitions"))
-
-
-def has_reached(positions: Mapping[int, int]) -> Column:
-    """Whether a record lies at or after its partition's position; true where there is none."""
-    by_partition = F.map_from_arrays(
-        F.lit(list(positions)).cast("array<int>"),
-        F.lit(list(positions.values())).cast("array<long>"),
-    )
-    position = F.try_element_at(by_partition, "partition_id")
-    return F.coalesce(F.col("record_offset") >= position, F.lit(True))
+def saved_positions(consumer_offsets: DataFrame, group: str) -> Positions:
+    """The first offset that the group has not read, for each partition in which it has one.
 
-
-def outstanding(records: DataFrame, consumer_offsets: DataFrame, group: str) -> DataFrame:
-    """The records that the group has yet to read. Any job can be started on this stream.
-
-    From its first batch on, the job's own checkpoint carries the position.
+    Any job can be started on a topic's stream from there. From its first batch on, the job's own
+    checkpoint carries the position; the group's is left as it is.
     """
-    return records.where(has_reached(saved_positions(consumer_offsets, group)))
+    own = consumer_offsets.where(F.col("group_name") == group)
+    return dict(collect_small(own.select("partition_id", "next_offset"), "partitions"))

@@ -39,8 +39,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def job_folder(spark: SparkSession, root: str, job: str) -> str:
-    """A job's own folder under ``root``, the same in every run; without a root, a new one."""
-    return f"{root.rstrip('/')}/{job}" if root else new_folder(spark, job)
+    """A job's own folder under ``root``, the same in every run.
+
+    Without a root it is a new one, which is removed when the application ends.
+    """
+    if root:
+        return f"{root.rstrip('/')}/{job}"
+    folder = new_folder(spark, job)
+    fs.make_folder(spark, folder)
+    fs.discard_at_exit(spark, folder)
+    return folder
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
