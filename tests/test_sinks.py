@@ -59,6 +59,18 @@ def test_a_keyed_table_follows_a_dictionary_through_its_full_copies(spark, out,
     assert labels == ["initial", *(f"step{step}" for step in range(6, 11))]
 
 
+def test_few_keys_read_only_a_small_part_of_a_large_keyed_table(spark, out):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.adaptive.enabled", False)
+    table = keyed.KeyedTable(plain, out, USER_COUNT, ["user_id"])
+    users = plain.range(0, 1_000_000, 1, 1).selectExpr("int(id * 7919 % 1000000)", "id")
+    table.load(users.toDF(*USER_COUNT.names))
+    found = table.read(among=plain.range(500_000, 500_030).selectExpr("int(id) AS user_id"))
+    assert len(found.collect()) == 30
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 30 <= scan.metrics().apply("numOutputRows").value() <= 50_000
+
+
 @pytest.fixture(params=["table", "redis"])
 def store(request, spark, out):
     if request.param == "table":

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 MAX_COLLECTED_ROWS = 100_000
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_PROBED_KEYS = 500
 
 
 def collect_small(rows: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS) -> list[Row]:
@@ -24,3 +25,15 @@ def key_set(rows: DataFrame, key: str, row_count: int) -> DataFrame:
 def broadcast_if_small(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast for a stored table of narrow rows; leave a larger one to a shuffle."""
     return F.broadcast(rows) if rows.count() <= limit else rows
+
+
+def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """At least the rows of ``table`` whose ``key`` occurs in ``rows``; a join still has to follow.
+
+    Few keys become a filter, by which Parquet skips most of a table that is sorted by them. Many
+    keys would touch all of its pages anyway.
+    """
+    probed = rows.select(key).distinct().take(MAX_PROBED_KEYS + 1)
+    if len(probed) > MAX_PROBED_KEYS:
+        return table
+    return table.where(F.col(key).isin([value for (value,) in probed]))

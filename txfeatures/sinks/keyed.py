@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from txfeatures.operators.bounded import narrowed
 from txfeatures.schemas import struct
 from txfeatures.sinks.commits import Commit, CommitFolders, commit_number
 
@@ -20,23 +21,25 @@ class ChangeFolders:
     """A full copy of a table and the changes appended since, which a reader combines.
 
     Every ``FULL_COPY_EVERY`` commits they are folded into a new full copy, so a reader never
-    opens more than that many. Older folders are not read again.
+    opens more than that many. Older folders are not read again. All files are sorted by the column
+    ``order``, so a reader that filters on it skips most of their pages.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, order: str):
         self._commits = CommitFolders(spark, path, schema)
+        self._order = order
 
     def load(self, rows: DataFrame) -> None:
         """Give a new table its first rows. A table that was already written to stays as it is."""
         if self._commits.is_new():
-            self._commits.append(rows, "initial")
+            self._commits.append(rows.sortWithinPartitions(self._order), "initial")
 
     def append(self, rows: DataFrame, label: str, fold: Callable[[DataFrame], DataFrame]) -> None:
         commit = self._commits.commit_for(label)
         if commit.number and commit.number % FULL_COPY_EVERY == 0:
             newest = rows.withColumn(_VERSION, F.lit(commit.number))
             rows = fold(newest.unionByName(self.read(self.commits(before=label))))
-        self._commits.write(commit, rows)
+        self._commits.write(commit, rows.sortWithinPartitions(self._order))
         # The copy before the latest is kept for readers that are still at work on it.
         self._commits.discard_own(below=(commit.number // FULL_COPY_EVERY - 1) * FULL_COPY_EVERY)
 
@@ -60,7 +63,8 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
         self.schema = schema
         self.keys = list(keys)
-        self._folders = ChangeFolders(spark, path, struct(schema, **{_DELETED: BooleanType()}))
+        flagged = struct(schema, **{_DELETED: BooleanType()})
+        self._folders = ChangeFolders(spark, path, flagged, self.keys[0])
 
     def load(self, rows: DataFrame) -> None:
         """Give a new table its first rows. A table that was already written to stays as it is."""
@@ -76,12 +80,12 @@ class KeyedTable:
     def read(self, before: str | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were ``before`` the upsert with that label.
 
-        ``among`` holds distinct values of some key columns and keeps only the matching rows.
+        ``among`` holds distinct values of the first key column and keeps only the matching rows.
         """
         commits = self._folders.commits(before)
         versions = self._folders.read(commits)
         if among is not None:
-            versions = versions.join(among, among.columns, "left_semi")
+            versions = narrowed(versions, among, self.keys[0]).join(among, self.keys[0], "left_semi")
         rows = self._folded(versions) if len(commits) > 1 else versions.where(~F.col(_DELETED))
         return rows.select(*self.schema.names)
 

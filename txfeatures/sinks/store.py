@@ -38,7 +38,8 @@ class TableStore:
         self._table.upsert(changes, label, deleted=F.col("store_value").isNull())
 
     def look_up(self, rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, self.read(), ["store_key"])
+        asked = self._table.read(among=rows.select("store_key").distinct())
+        return lookup_join(rows, asked, ["store_key"])
 
     def read(self) -> DataFrame:
         return self._table.read()

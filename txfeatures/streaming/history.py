@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType
 
 from txfeatures.features.counts import running_counts
-from txfeatures.operators.bounded import key_set
+from txfeatures.operators.bounded import MAX_PROBED_KEYS, key_set, narrowed
 from txfeatures.operators.records import decode, encode
 from txfeatures.operators.running import find_skew
 from txfeatures.schemas import MILLIS, RECORD_ID, USER, USER_TIME, struct
@@ -40,6 +40,9 @@ LATE_RECORD = struct(
 
 REPLAY_BATCH_ROWS = 100_000_000
 
+# A larger batch is not asked whether it has few users.
+_SMALL_BATCH_ROWS = 4 * MAX_PROBED_KEYS
+
 _WAS_HELD = "_was_held"
 
 
@@ -138,6 +141,8 @@ def _start_counting(
 def _final_facts(accepted: DataFrame, counts: DataFrame, progress: Progress) -> DataFrame:
     """The rows that the watermark has passed, counted on from their users' earlier ``counts``."""
     final = accepted.where(~progress.holds_back).select(*USER_TIME)
+    if progress.rows <= _SMALL_BATCH_ROWS:
+        counts = narrowed(counts, final, USER)
     opening = counts.join(key_set(final, USER, progress.rows), USER, "left_semi")
     return running_counts(final, opening, find_skew(final, [USER], MILLIS, progress.rows))
 

@@ -4,14 +4,15 @@ A stream-stream join would drop late records and pair every copy of a transactio
 of its feature. Here both streams are logged together and matched by counting, not by pairing.
 """
 
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType
 
-from txfeatures.functions.clock import MINUTE
+from txfeatures.functions.clock import HOUR, MINUTE, floor_div
 from txfeatures.operators.running import Skew, find_skew, greatest, running_over_rows, total
 from txfeatures.operators.skew import lookup_join
 from txfeatures.schemas import RECORD_ID, USER, USER_TIME, struct
@@ -28,6 +29,9 @@ LATENCY = struct(
     latency_millis=LongType(),
 )
 
+Span = tuple[int, int]
+_MAX_SPANS = 64
+
 
 def latency_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, LATENCY, RECORD_ID)
@@ -47,19 +51,18 @@ def start_latency(
 
     def update(batch: DataFrame, label: str) -> None:
         with cached(batch):
-            first, last = batch.agg(F.min("published"), F.max("published")).first()
-            if first is None:
+            if not (spans := _spans(batch, within)):
                 return
-            log.append(batch, f"{label}_{first}_{last}")
-            low, high = first - within, last + within
-            logged = log.read(log.labelled(partial(_covers_any, low, high)))
-            nearby = logged.where(F.col("published").between(low, high))
+            log.append(batch.sortWithinPartitions("published"), f"{label}_{spans[0][0]}_{spans[-1][1]}")
+            around = [(first - within, last + within) for first, last in spans]
+            nearby = log.read(log.labelled(partial(_covers_any, around))).where(_inside(around))
             skew = find_skew(nearby, USER_TIME, "published")
             touched = batch.select(*USER_TIME).distinct()
             related = lookup_join(nearby, touched, USER_TIME, "left_semi", skew.hot)
             matched = _matched(related, within, skew)
             # Newer transactions are not affected, and not all of their matches were read.
-            latencies.upsert(matched.where(F.col("published") <= last), label)
+            affected = _inside([(first - within, last) for first, last in spans])
+            latencies.upsert(matched.where(affected), label)
 
     return to_batches(events, update, run)
 
@@ -69,10 +72,22 @@ def _events(decoded: DataFrame, is_fact: bool) -> DataFrame:
     return decoded.select(*USER_TIME, *RECORD_ID, published, F.lit(is_fact).alias("is_fact"))
 
 
-def _covers_any(low: int, high: int, label: str) -> bool:
+def _spans(batch: DataFrame, within: int) -> list[Span]:
+    """A few spans of time that cover a batch, so that one old record does not pull in all since."""
+    ends = F.min("published"), F.max("published")
+    cells = batch.groupBy(floor_div(F.col("published"), max(within, HOUR))).agg(*ends)
+    spans = sorted(cell[1:] for cell in cells.take(_MAX_SPANS + 1))
+    return spans if len(spans) <= _MAX_SPANS else [tuple(batch.agg(*ends).first())]
+
+
+def _inside(spans: list[Span]) -> Column:
+    return reduce(or_, (F.col("published").between(*span) for span in spans))
+
+
+def _covers_any(spans: list[Span], label: str) -> bool:
     """A logged batch's label ends in its first and last record time, so most are never opened."""
     _, first, last = label.rsplit("_", 2)
-    return int(first) <= high and int(last) >= low
+    return any(int(first) <= high and int(last) >= low for low, high in spans)
 
 
 def _matched(events: DataFrame, within: int, skew: Skew) -> DataFrame:

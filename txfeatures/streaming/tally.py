@@ -21,7 +21,7 @@ class Tally:
     """
 
     def __init__(self, spark: SparkSession, run: Run, seed: Seed | None):
-        self._entries = ChangeFolders(spark, run.table("tally"), HISTORY)
+        self._entries = ChangeFolders(spark, run.table("tally"), HISTORY, USER)
         pin_cutoff(spark, run, seed)
         if seed:
             self._entries.load(seed.counts())
