@@ -25,8 +25,13 @@ from tests.making import (
 from txfeatures.audits.archive import completeness, preview
 from txfeatures.functions.buckets import bucket_of
 from txfeatures.functions.clock import DAY, MINUTE
-from txfeatures.jobs.upkeep import compact, restore_missing, write_clean_archive
-from txfeatures.schemas import ARCHIVE, RECORD, TRANSACTION, USER
+from txfeatures.jobs.upkeep import (
+    compact,
+    refile_by_local_time,
+    restore_missing,
+    write_clean_archive,
+)
+from txfeatures.schemas import ARCHIVE, MILLIS, RECORD, TRANSACTION, USER
 from txfeatures.sinks.folders import DEPTHS, FileLayout, append_batch, read_folders
 from txfeatures.sources.archive import read_archive, scan_buckets
 from txfeatures.sources.tables import read_parquet
@@ -198,6 +203,20 @@ def test_a_rerun_replaces_the_clean_archive_and_nothing_beside_it(spark, out):
     assert Path(out, "notes.txt").exists()
 
 
+def test_refiling_follows_a_zones_summer_time_and_its_past_rules(spark, out):
+    clocks_go_back = 1_729_990_800_000
+    expected = [
+        (-1, "unknown", None),
+        (0, "1970-01-01/01/00", 3600),
+        (clocks_go_back - 30 * MINUTE, "2024-10-27/01/30", 3600),
+        (clocks_go_back + 30 * MINUTE, "2024-10-27/01/30", 0),
+        (2**63 - 1, "unknown", None),
+    ]
+    archive = archive_of(spark, [(1, row[0]) for row in expected])
+    refiled = refile_by_local_time(archive, out, FileLayout("hour", zone="Europe/London"))
+    assert rows_of(refiled, MILLIS, "bucket", "utc_offset_seconds") == expected
+
+
 def test_a_repair_adds_only_what_is_missing_and_keeps_what_has_since_expired(spark, feed, out):
     archive = archive_of(spark, [(1, 5), (1, 5), (3, 5)])
     feed.send(*[transaction(1, 5)] * 3, transaction(2, 5))

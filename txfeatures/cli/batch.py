@@ -15,10 +15,12 @@ from txfeatures.cli.options import Args, command, deliver, layout_of, optional,
 from txfeatures.functions.buckets import bucket_at
 from txfeatures.jobs import backfill as backfills
 from txfeatures.jobs import upkeep
+from txfeatures.jobs.erasure import erase_users
 from txfeatures.plans.catalog import PLANS
 from txfeatures.schemas import HISTORY, TRANSACTIONS_TOPIC
 from txfeatures.sinks.folders import FileLayout
 from txfeatures.sinks.history import History
+from txfeatures.sinks.store import open_store
 from txfeatures.sinks.tables import save_named
 from txfeatures.sources.archive import read_archive, scan_buckets
 from txfeatures.sources.tables import read_tree
@@ -135,6 +137,25 @@ def repair(spark: SparkSession, args: Args) -> None:
     upkeep.restore_missing(chosen, options.subject_of(spark, args), archive, args.output)
 
 
+@command(options.ARCHIVE, _NEW_ROOT, *options.LAYOUT)
+def refile(spark: SparkSession, args: Args) -> None:
+    """Write the archive anew, in folders of transaction time on the clock of a zone."""
+    archive = _archive_apart_from(spark, args, args.output)
+    upkeep.refile_by_local_time(archive, args.output, layout_of(args))
+
+
+@command(
+    required("--keys", "a Parquet table whose one column holds the users' ids as text"),
+    options.ARCHIVE,
+    options.HISTORY,
+    required("--store", f"the key-value store: {options.STORE_ADDRESS}"),
+)
+def erase(spark: SparkSession, args: Args) -> None:
+    """Remove users from the files of the archive and the history, and from the store."""
+    datasets = [*args.archive, *History(spark, args.history).datasets()]
+    erase_users(spark.read.parquet(args.keys), datasets, open_store(spark, args.store))
+
+
 @command(
     optional("statement", "a query on the views transactions and history"),
     options.ARCHIVE,
@@ -201,6 +222,8 @@ COMMANDS = (
     compact,
     dedupe,
     repair,
+    refile,
+    erase,
     sql,
     audit_duplicates,
     plan,

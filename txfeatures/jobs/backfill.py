@@ -12,13 +12,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txfeatures.features.counts import BEGINNING_OF_TIME, counts_until, running_counts
-from txfeatures.functions.buckets import bucket_of, folder_day_of, may_lie_in, mirrored_file
+from txfeatures.functions.buckets import (
+    bucket_at,
+    bucket_of,
+    folder_day_of,
+    may_lie_in,
+    mirrored_file,
+)
 from txfeatures.functions.clock import DAY, day_start
+from txfeatures.operators.records import decode
 from txfeatures.operators.repeat import repeated
 from txfeatures.operators.running import find_skew, running_over_points, total
 from txfeatures.operators.skew import find_hot_keys, lookup_stored
 from txfeatures.schemas import COUNT, HISTORY_TOPIC, MILLIS, USER, USER_TIME
 from txfeatures.sinks.history import History
+from txfeatures.sources.registry import Subject
 from txfeatures.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -44,12 +52,33 @@ def backfill_all(archive: DataFrame, history: History) -> RowCounts:
 
     The previous one stays in force until the new one is written and found to have all rows.
     """
-    before = archive.count()
-    located = archive.select(*USER_TIME, bucket_of(F.col("source_file")).alias("bucket"))
-    skew = find_skew(archive, [USER], MILLIS, before)
-    facts = running_counts(located, skew=skew)
-    history.replace_backfill(facts, lambda rows: RowCounts(before, rows.count()).checked("backfill"))
-    return RowCounts(before, before)
+    return _replace_backfill(_located(archive), history)
+
+
+def backfill_with_tail(
+    archive: DataFrame, tail: DataFrame, subject: Subject, history: History
+) -> RowCounts:
+    """``backfill_all`` over the archive and the ``tail``: the records that are not yet archived.
+
+    Each fact's ``origin`` is ``archive`` or ``topic``. A record of the tail goes to the bucket in
+    which it will be archived.
+    """
+    bucket = bucket_at(F.unix_millis("record_ts"), history.layout.zone).alias("bucket")
+    # Stored, because a topic may have grown by the time that it is read again.
+    recent = materialize(decode(tail, subject, USER_TIME).select(*USER_TIME, bucket), "tail")
+    archived = _located(archive).withColumn("origin", F.lit("archive"))
+    return _replace_backfill(archived.union(recent.withColumn("origin", F.lit("topic"))), history)
+
+
+def _located(archive: DataFrame) -> DataFrame:
+    return archive.select(*USER_TIME, bucket_of(F.col("source_file")).alias("bucket"))
+
+
+def _replace_backfill(rows: DataFrame, history: History) -> RowCounts:
+    read = rows.count()
+    facts = running_counts(rows, skew=find_skew(rows, [USER], MILLIS, read))
+    history.replace_backfill(facts, lambda new: RowCounts(read, new.count()).checked("backfill"))
+    return RowCounts(read, read)
 
 
 def targets(archive: DataFrame, root: str = f"topics/{HISTORY_TOPIC}") -> DataFrame:

@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType
 
 from txfeatures import fs
 from txfeatures.audits.archive import shortfalls
-from txfeatures.functions.buckets import bucket_of, folder_day_of
+from txfeatures.functions.buckets import bucket_at, bucket_of, folder_day_of
+from txfeatures.functions.clock import LAST_MILLIS, SECOND, zone_offset
 from txfeatures.jobs.backfill import RowCounts
 from txfeatures.operators.bounded import broadcast_if_small
 from txfeatures.operators.repeat import repeated
 from txfeatures.operators.running import running_over_points, total
 from txfeatures.operators.skew import find_hot_keys
-from txfeatures.schemas import ARCHIVE, TRANSACTION, USER_TIME, struct
+from txfeatures.schemas import ARCHIVE, MILLIS, TRANSACTION, USER_TIME, struct
 from txfeatures.session import shuffle_partitions
 from txfeatures.sinks.folders import FileLayout, read_folders, write_folders
 from txfeatures.sources.archive import read_archive
@@ -24,6 +25,7 @@ ROWS_PER_FILE = 10_000_000
 MIN_ROWS_PER_FILE = 250_000
 
 CLEAN_ARCHIVE = struct(ARCHIVE, copies=LongType(), shares_millisecond=BooleanType())
+REFILED_ARCHIVE = struct(ARCHIVE, utc_offset_seconds=IntegerType())
 
 
 def compact(archive: DataFrame, root: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
@@ -98,6 +100,21 @@ def write_clean_archive(
     return read_folders(archive.sparkSession, path, CLEAN_ARCHIVE).drop("bucket")
 
 
+def refile_by_local_time(archive: DataFrame, root: str, layout: FileLayout) -> DataFrame:
+    """Store every row in ``root/refiled`` by its transaction time in the layout's zone.
+
+    An earlier run is replaced. Returns the rows with their ``bucket`` and ``utc_offset_seconds``,
+    which tells the two passes of a minute apart when clocks go back. A time outside the years 1970
+    to 9999 has no offset, and the bucket ``unknown``.
+    """
+    time = F.when(F.col(MILLIS).between(0, LAST_MILLIS), F.col(MILLIS))
+    seconds = F.when(time.isNotNull(), zone_offset(time, layout.zone) / SECOND).cast("int")
+    rows = archive.withColumns({"utc_offset_seconds": seconds, "bucket": bucket_at(time, layout.zone)})
+    path = write_folders(rows, root, "refiled", layout)
+    refiled = read_folders(archive.sparkSession, path, REFILED_ARCHIVE)
+    return refiled.select(*ARCHIVE.names, "bucket", "utc_offset_seconds")
+
+
 def restore_missing(
     records: DataFrame,
     subject: Subject,

@@ -7,9 +7,19 @@ from pyspark.sql import functions as F
 
 from txfeatures.audits import archive as audits
 from txfeatures.functions.buckets import bucket_of
-from txfeatures.jobs.upkeep import compact, restore_missing, write_clean_archive
+from txfeatures.jobs.upkeep import (
+    compact,
+    refile_by_local_time,
+    restore_missing,
+    write_clean_archive,
+)
 from txfeatures.operators.bounded import collect_small
-from txfeatures.plans.settings import FIRST_SCANNED_BUCKET, LAST_SCANNED_BUCKET, RECORDS_PER_FILE
+from txfeatures.plans.settings import (
+    FIRST_SCANNED_BUCKET,
+    LAST_SCANNED_BUCKET,
+    RECORDS_PER_FILE,
+    REPORT_ZONE,
+)
 from txfeatures.schemas import COUNT, MILLIS, TRANSACTION, USER
 from txfeatures.sinks.folders import FileLayout, read_folders, write_folders
 from txfeatures.sinks.tables import save_named
@@ -127,6 +137,14 @@ def archive_dedupe(spark: SparkSession, data_dir: str, root: str = "") -> DataFr
     return clean.select(*TRANSACTION.names, "copies", first_file, "shares_millisecond")
 
 
+def archive_by_local_time(
+    spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE, depth: str = "day", root: str = ""
+) -> DataFrame:
+    """Refile the archive by transaction time on the clock of ``zone``, and read it back."""
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "archive_by_local_time")
+    return refile_by_local_time(tables.read("txn_archive"), out, FileLayout(depth, zone=zone))
+
+
 def archive_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
     """Show the archive's size, its schema and a few rows."""
     return audits.preview(Tables(spark, data_dir).read("txn_archive"), rows)

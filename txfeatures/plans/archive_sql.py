@@ -131,3 +131,16 @@ SELECT began + 60000 AS start_millis,
 FROM minutes
 QUALIFY silent_minutes >= 5
 """
+
+ARCHIVE_BY_LOCAL_TIME = f"""
+WITH clocked AS (
+    SELECT *, if(transaction_timestamp_millis BETWEEN 0 AND 253402300799999,
+                 transaction_timestamp_millis // 1000, NULL) AS seconds,
+           timezone('Europe/London', to_timestamp(seconds)) AS clock
+    FROM txn_archive
+)
+SELECT {TRANSACTION_FIELDS}, source_file,
+       coalesce(strftime(clock, '%Y-%m-%d/%H/%M'), 'unknown') AS bucket,
+       (epoch(clock) - seconds)::INT AS utc_offset_seconds
+FROM clocked
+"""

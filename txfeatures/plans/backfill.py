@@ -1,6 +1,7 @@
 """Repairing the stored history from the archive, and finding out where it needs repair."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,15 @@ from txfeatures.functions.values import hex_text
 from txfeatures.jobs import backfill
 from txfeatures.operators.records import decode
 from txfeatures.operators.skew import find_hot_keys, lookup_join
-from txfeatures.plans.settings import FIRST_REPLACED_DAY, LAST_ARCHIVED_DAY, LAST_REPLACED_DAY
-from txfeatures.schemas import COUNT, HISTORY, HISTORY_TOPIC, MILLIS, USER_TIME
+from txfeatures.plans.settings import (
+    ARCHIVER_GROUP,
+    FIRST_REPLACED_DAY,
+    LAST_ARCHIVED_DAY,
+    LAST_REPLACED_DAY,
+)
+from txfeatures.schemas import COUNT, HISTORY, HISTORY_TOPIC, MILLIS, TRANSACTIONS_TOPIC, USER_TIME
 from txfeatures.sinks.folders import FileLayout
-from txfeatures.sinks.history import History
+from txfeatures.sinks.history import REPLAY, History
 from txfeatures.sources.archive import read_archive
 from txfeatures.sources.tables import Tables
 from txfeatures.sources.topics import FolderTopic
@@ -23,9 +29,12 @@ from txfeatures.streaming.history import (
     REPLAY_BATCH_ROWS,
     publish_to,
     replay_archive,
+    start_fact_consumer,
     start_history,
 )
 from txfeatures.streaming.replay import replay_by_arrival
+from txfeatures.streaming.runner import Run, wait_for
+from txfeatures.streaming.takeover import saved_positions
 from txfeatures.workspace import job_folder
 
 
@@ -39,6 +48,18 @@ def backfill_history(
     return history.backfilled()
 
 
+def backfill_to_present(
+    spark: SparkSession, data_dir: str, group: str = ARCHIVER_GROUP, root: str = ""
+) -> DataFrame:
+    """Backfill from the archive and from the records that the archiving ``group`` has yet to read."""
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "backfill_to_present")
+    topic = FolderTopic(spark, tables.path("txn_topic"), TRANSACTIONS_TOPIC)
+    tail = topic.read(saved_positions(tables.read("consumer_offsets"), group))
+    history = History(spark, out, FileLayout("day"))
+    backfill.backfill_with_tail(tables.read("txn_archive"), tail, tables.subject(), history)
+    return history.read()
+
+
 def backfill_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the places in the history that a backfill would replace."""
     return backfill.targets(Tables(spark, data_dir).read("txn_archive"))
@@ -123,6 +144,28 @@ def stream_then_backfill(spark: SparkSession, data_dir: str, root: str = "") ->
     return lookup_join(history.read().drop("origin"), streamed, USER_TIME, hot=hot)
 
 
+def unified_history(
+    spark: SparkSession,
+    data_dir: str,
+    first: date = FIRST_REPLACED_DAY,
+    last: date = LAST_REPLACED_DAY,
+    root: str = "",
+) -> DataFrame:
+    """Let old files, a replay, a backfill of some days and a stream update one history; query it."""
+    tables, out = Tables(spark, data_dir), job_folder(spark, root, "unified_history")
+    archive, subject = tables.read("txn_archive"), tables.subject(HISTORY_TOPIC)
+    history = _stored_history(tables, f"{out}/history", view="unified_history")
+    topic, run = FolderTopic(spark, f"{out}/replayed", HISTORY_TOPIC), Run(f"{out}/checkpoint")
+
+    replay_archive(archive, publish_to(topic, subject), run.part("replay").checkpoint)
+    correct = partial(history.correct, origin=REPLAY)
+    wait_for(start_fact_consumer(topic.stream(), subject, correct, run.part("replayed")))
+    backfill.backfill_days(archive, history, first, last, label="planned")
+    streamed = tables.stream("history_topic")
+    wait_for(start_fact_consumer(streamed, subject, history.append, run.part("streamed")))
+    return spark.sql(f"SELECT * FROM {history.view}")
+
+
 def history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, day by day, how the stored history differs from what the archive implies."""
     tables = Tables(spark, data_dir)

@@ -1,6 +1,15 @@
 """The results of the backfill plans, in DuckDB's SQL."""
 
-from txfeatures.plans.shared_sql import ARCHIVED, BATCHED, EVENT_DAY, HISTORY_FIELDS, SO_FAR, varint
+from txfeatures.plans.shared_sql import (
+    ARCHIVED,
+    BATCHED,
+    EVENT_DAY,
+    FACTS,
+    HISTORY_FIELDS,
+    SENT,
+    SO_FAR,
+    varint,
+)
 
 BACKFILL_HISTORY = f"WITH {ARCHIVED} SELECT {HISTORY_FIELDS}, bucket FROM archived"
 
@@ -116,3 +125,30 @@ SELECT *, lag(transaction_timestamp_millis) {SO_FAR} AS previous_millis,
 FROM points
 QUALIFY total_transactions_count <= previous_count
 """
+
+BACKFILL_TO_PRESENT = f"""
+WITH RECURSIVE {SENT},
+known AS (
+    SELECT user_id, transaction_timestamp_millis, 'archive' AS origin FROM txn_archive
+    UNION ALL
+    SELECT user_id, transaction_timestamp_millis, 'topic'
+    FROM sent LEFT JOIN (FROM consumer_offsets WHERE group_name = 'backup') USING (partition_id)
+    WHERE next_offset IS NULL OR record_offset >= next_offset
+)
+SELECT user_id, transaction_timestamp_millis, count(*) {SO_FAR} AS total_transactions_count, origin
+FROM known
+"""
+
+_IS_REPLACED = f"{EVENT_DAY} BETWEEN DATE '2024-12-28' AND DATE '2024-12-29'"
+
+UNIFIED_HISTORY = f"""
+WITH RECURSIVE {FACTS}, {ARCHIVED},
+streamed AS (
+    SELECT {HISTORY_FIELDS} FROM history_files WHERE NOT {_IS_REPLACED}
+    UNION ALL SELECT {HISTORY_FIELDS} FROM facts
+)
+SELECT {HISTORY_FIELDS}, if({_IS_REPLACED}, 'backfill', 'replay') AS origin FROM archived
+UNION ALL
+SELECT {HISTORY_FIELDS}, 'stream'
+FROM streamed ANTI JOIN txn_archive USING (user_id, transaction_timestamp_millis)
+"""

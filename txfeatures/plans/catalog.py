@@ -11,6 +11,7 @@ from txfeatures.plans import (
     features,
     history,
     ingestion,
+    lifecycle,
     live,
     models,
     monitoring,
@@ -24,6 +25,7 @@ _MODULES = (
     live,
     history,
     backfill,
+    lifecycle,
     monitoring,
     features,
     streams,

@@ -21,3 +21,5 @@ TRAINING_END_MILLIS = day_start(date(2024, 12, 28))
 DISORDER_TOLERANCE_MILLIS = 10 * MINUTE
 RECORDS_PER_FILE = 20
 CONSUMER_GROUP = "features"
+ARCHIVER_GROUP = "backup"
+REPORT_ZONE = "Europe/London"

@@ -92,9 +92,10 @@ class History:
         """Put ``facts``, each in the folder of its ``bucket``, in place of all recomputed ones.
 
         Two copies are written in turn. Readers switch to the new one only after ``check`` has
-        been given its rows and has not raised.
+        been given its rows and has not raised. Facts may name an ``origin`` of their own.
         """
-        self._rewrite(facts.withColumn("origin", F.lit(BACKFILL)), check)
+        origin = F.col("origin") if "origin" in facts.columns else F.lit(BACKFILL)
+        self._rewrite(facts.withColumn("origin", origin), check)
 
     def merge(self, facts: DataFrame) -> None:
         """``replace_backfill``, but recomputed facts of other users and times stay."""

@@ -18,7 +18,7 @@ from txfeatures.features.counts import running_counts
 from txfeatures.operators.bounded import MAX_PROBED_KEYS, key_set, narrowed
 from txfeatures.operators.records import decode, encode
 from txfeatures.operators.running import find_skew
-from txfeatures.schemas import MILLIS, RECORD_ID, USER, USER_TIME, struct
+from txfeatures.schemas import HISTORY, MILLIS, RECORD_ID, USER, USER_TIME, struct
 from txfeatures.session import together
 from txfeatures.sources.registry import Subject
 from txfeatures.sources.topics import Topic
@@ -75,6 +75,13 @@ def publish_to(topic: Topic, subject: Subject) -> BatchSink:
     return publish
 
 
+def start_fact_consumer(
+    records: DataFrame, subject: Subject, sink: BatchSink, run: Run
+) -> StreamingQuery:
+    """Hand the facts of a history topic to ``sink``, batch by batch."""
+    return to_batches(decode(records, subject, HISTORY.names).select(*HISTORY.names), sink, run)
+
+
 def start_late_capture(
     records: DataFrame, subject: Subject, sink: BatchSink, run: Run, delay_millis: int = 0
 ) -> StreamingQuery:

@@ -43,19 +43,24 @@ class Replay:
         self.stream = stream_parquet(self._spark, self._arrived, rows.schema)
         self.run = Run(f"{folder}/checkpoint", every="0 seconds")
 
-    def arrivals(self) -> Iterator[None]:
-        """Let one more block arrive at each step. The jobs must catch up between steps."""
+    def arrivals(self, announce: Callable[[int], None] | None = None) -> Iterator[None]:
+        """Let one more block arrive at each step. The jobs must catch up between steps.
+
+        ``announce`` is told a block's number just before it arrives.
+        """
         blocks = [n for n in fs.children(self._spark, self._waiting) if n.startswith("block=")]
         if not blocks or fs.children(self._spark, self._arrived):
             yield
-        for name in sorted(blocks, key=lambda name: int(name.removeprefix("block="))):
-            fs.move(self._spark, f"{self._waiting}/{name}", f"{self._arrived}/{name}")
+        for number in sorted(int(name.removeprefix("block=")) for name in blocks):
+            if announce:
+                announce(number)
+            fs.move(self._spark, f"{self._waiting}/block={number}", f"{self._arrived}/block={number}")
             yield
 
-    def feed(self, *queries: StreamingQuery) -> None:
+    def feed(self, *queries: StreamingQuery, announce: Callable[[int], None] | None = None) -> None:
         """Take running jobs through all remaining blocks, side by side, and stop them."""
         try:
-            for _ in self.arrivals():
+            for _ in self.arrivals(announce):
                 catch_up(*queries)
         finally:
             for query in queries:
