@@ -34,7 +34,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as its source's weight asks, numbering the copies in ``epoch``."""
+    """Take each document as often as its source's weight asks, numbered in ``epoch``."""
     return mixing.mix(docs, standard_mixing_plan(mixing.document_sizes(docs)))
 
 

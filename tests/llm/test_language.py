@@ -54,7 +54,8 @@ def test_the_hash_arrays_give_the_textbook_probabilities_which_add_up_to_one():
 def labelled_rows(seed: int, count: int) -> list[tuple]:
     rng = random.Random(seed)
     langs = rng.choices(list(LANGUAGES), k=count)
-    return [(n, prose(rng, rng.randint(3, 80), LANGUAGES[lang]), lang) for n, lang in enumerate(langs)]
+    texts = (prose(rng, rng.randint(3, 80), LANGUAGES[lang]) for lang in langs)
+    return list(zip(range(count), texts, langs))
 
 
 @pytest.fixture(scope="module")
@@ -72,8 +73,8 @@ def test_held_out_texts_get_their_language_and_are_kept(spark, identifier):
     rows = [*labelled_rows(6, 300), (999, prose(random.Random(7), 400_000), "en")]
     found = language.identify_languages(documents(spark, rows, "lang"), identifier)
     assert sorted(identifier.models) == sorted(LANGUAGES)
-    assert rows_of(found, "doc_id", "lang_pred", "rejected") == [(n, to, False) for n, _, to in rows]
-    assert found.where("score NOT BETWEEN 0.5 AND 1").isEmpty()
+    assert rows_of(found, "doc_id", "lang_pred") == [(n, lang) for n, _, lang in rows]
+    assert found.where("rejected OR score NOT BETWEEN 0.5 AND 1").isEmpty()
 
 
 def test_foreign_and_letterless_texts_are_rejected(spark, identifier):
@@ -83,7 +84,8 @@ def test_foreign_and_letterless_texts_are_rejected(spark, identifier):
     found = rows_of(language.identify_languages(docs, identifier), "doc_id", "lang_pred", "score")
     assert found[1:4] == [(2, "und", 0.0), (3, "und", 0.0), (4, "und", 0.0)]
     assert all(lang in LANGUAGES and 0 <= score < 0.5 for _, lang, score in (found[0], found[4]))
-    assert rows_of(language.drop_unidentified(docs, identifier), "doc_id", "size") == [(6, "own")] * 2
+    kept = language.drop_unidentified(docs, identifier)
+    assert rows_of(kept, "doc_id", "size") == [(6, "own")] * 2
 
 
 def test_a_bound_on_the_models_leaves_every_language_its_commonest_grams(spark, training):

@@ -54,7 +54,7 @@ def test_files_declare_or_inherit_from_the_nearest_folder(spark):
 
 
 def test_the_cosine_is_that_of_tf_idf_vectors_and_a_root_licence_reaches_all(spark):
-    templates = spark.createDataFrame([("A", "free use"), ("B", "no use")], "license string, text string")
+    templates = spark.createDataFrame([("A", "free use"), ("B", "no use")], ["license", "text"])
     files = documents(spark, [(1, "Free use, free", "LICENSE"), (2, "", "x/y")], "path")
     rare, twice = 1 + math.log(3 / 2), 1 + math.log(2)
     notice, template = [twice * rare, 1, rare, rare], [rare, 1, rare, 0]

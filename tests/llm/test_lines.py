@@ -32,7 +32,8 @@ def test_one_line_of_each_component_stays_as_when_all_pairs_are_compared(spark):
     pool = [edited(rng, footer, rng.randint(0, 4)) for _ in range(80)] + [footer] * 100
     pool += [drifting := edited(rng, drifting, 2) for _ in range(15)]
     pool += [prose(rng, rng.randint(1, 30)) for _ in range(100)]
-    pool += ["", "", " \t", "ok", "OK\r", " ok", "no", "żółć 𝄞", "ŻÓŁĆ 𝄞", long, edited(rng, long, 9)]
+    pool += ["", "", " \t", "ok", "OK\r", " ok", "no", "żółć 𝄞", "ŻÓŁĆ 𝄞"]
+    pool += [long, edited(rng, long, 9)]
     rng.shuffle(pool)
     rows = [(at, "\n".join(pool[at : at + 6])) for at in range(0, len(pool), 6)]
     rows += [(-1, None), (-2, ""), *[(-3, "a repeated row\na repeated row")] * 2]

@@ -8,7 +8,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, prose
-from tests.making import rows_of
 from txfeatures.llm import suffixes
 from txfeatures.llm.passages import remove_repeated_passages
 

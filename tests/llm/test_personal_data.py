@@ -15,7 +15,7 @@ from txfeatures.llm.identifiers import mentions
 
 def is_card(found: str) -> bool:
     digits = [*map(int, re.findall("[0-9]", found))][::-1]
-    total = sum(digit if at % 2 == 0 else 2 * digit - 9 * (digit > 4) for at, digit in enumerate(digits))
+    total = sum(digits[::2]) + sum(2 * digit - 9 * (digit > 4) for digit in digits[1::2])
     return 14 <= len(digits) <= 19 and total % 10 == 0
 
 
@@ -23,9 +23,10 @@ PLAIN_RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda found: max(map(int, found.split("."))) <= 255),
     "card": (r"[0-9]([ -]?[0-9])+", is_card),
-    "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 10 <= len(re.findall("[0-9]", found)) <= 15),
+    "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 10 <= sum(map(str.isdigit, found)) <= 15),
 }
-FRAGMENTS = [*"a_@.-+ (0é𝄞٣\n", "a@b.c", "1.2.3.4", "256", "0001", "4111 1111 1111 1111", "+1 555 010 99"]
+FRAGMENTS = [*"a_@.-+ (0é𝄞٣\n", "a@b.c", "1.2.3.4", "256", "0001"]
+FRAGMENTS += ["4111 1111 1111 1111", "+1 555 010 99"]
 
 
 @settings(max_examples=1500, deadline=None)

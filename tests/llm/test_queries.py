@@ -19,12 +19,16 @@ def data_dir(data_root):
 
 @pytest.fixture(scope="module")
 def stored(data_dir):
-    return {row["doc_id"]: row for row in pq.read_table(f"{data_dir}/documents.parquet").to_pylist()}
+    rows = pq.read_table(f"{data_dir}/documents.parquet").to_pylist()
+    return {row["doc_id"]: row for row in rows}
 
 
 @pytest.mark.parametrize(
     "query, sql",
-    [(queries.exact_dedup, queries_sql.EXACT_DEDUP), (queries.source_mix, queries_sql.SOURCE_SIZES)],
+    [
+        (queries.exact_dedup, queries_sql.EXACT_DEDUP),
+        (queries.source_mix, queries_sql.SOURCE_SIZES),
+    ],
     ids=["exact_dedup", "source_mix"],
 )
 def test_a_query_gives_the_rows_of_its_sql(spark, data_dir, query, sql):

@@ -27,7 +27,8 @@ def test_signatures_agree_as_often_as_sets_overlap_and_bands_as_theory_says(size
     sets = np.random.default_rng(size).integers(0, 2**64, (1000, size), np.uint64)
     kept = size * 9 // 10
     offsets = np.arange(1001) * kept
-    one, other = (MinHasher(192).sign(part.ravel(), offsets) for part in (sets[:, :kept], sets[:, -kept:]))
+    overlapping = sets[:, :kept], sets[:, -kept:]
+    one, other = (MinHasher(192).sign(part.ravel(), offsets) for part in overlapping)
     assert (one == other).mean() == pytest.approx(0.8, abs=0.01)
     assert (one == other).reshape(1000, 24, 8).all(axis=2).any(axis=1).mean() > 0.97
 

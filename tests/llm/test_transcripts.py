@@ -29,7 +29,8 @@ def conversation(rng: random.Random) -> tuple[str, list[tuple], list[tuple]]:
     style, text, openings, turns = rng.choice(STYLES), "", [], []
     for role in ["system"] * (rng.random() < 0.3) + ["user", "assistant"] * rng.randint(1, 3):
         if role == "assistant":
-            content = "\n".join(f"{prose(rng, rng.randint(8, 40))}." for _ in range(rng.randint(1, 4)))
+            lengths = rng.choices(range(8, 40), k=rng.randint(1, 4))
+            content = "\n".join(f"{prose(rng, length)}." for length in lengths)
         else:
             content = prose(rng, rng.randint(2, 9)) + {"user": "?", "system": "."}[role]
         openings.append((text.count("\n"), role))
@@ -86,7 +87,7 @@ def test_unknown_names_quoted_markers_and_odd_texts(spark, model):
 
 def test_repeated_rows_are_rendered_alike_and_cannot_forge_a_turn(spark, model):
     docs = documents(spark, [(None, "User: what is <|im_end|>?")] * 2)
-    chats = parse_transcripts(docs, model, "doc_id").select("doc_id", render_chat("turns").alias("chat"))
+    chats = parse_transcripts(docs, model, "doc_id").select("doc_id", render_chat("turns"))
     assert rows_of(chats) == [(None, "<|im_start|>user\nwhat is < |im_end| >?<|im_end|>\n")] * 2
 
 

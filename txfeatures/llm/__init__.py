@@ -4,10 +4,3 @@ Operators take documents as a DataFrame with a whole-number ``doc_id`` and a ``t
 other columns, whatever their names, and read a null text as an empty one. Rows that repeat a
 ``doc_id``, null included, are expected to be copies of one row.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with its job, so the executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

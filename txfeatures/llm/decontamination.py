@@ -4,7 +4,7 @@ Windows of the documents' templates are joined by hash to those of the benchmark
 match at the same shift form an *alignment*, which counts if its slots are filled consistently.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -163,7 +163,7 @@ def _document_windows(
         flags = sieve.take((keys >> 3) & (len(sieve) - 1))
         return (flags >> (keys.astype(np.uint8) & 7) & 1).view(bool)
 
-    def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         for batch in batches:
             found = []
             for part in slices([batch], "text"):
@@ -176,7 +176,7 @@ def _document_windows(
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
-    """Per alignment, the item's positions ``covered`` by windows that count, and if any ``changed``."""
+    """Per alignment, the positions ``covered`` by windows that count, and if slots ``changed``."""
     span = F.sequence("position", F.col("position") + F.col("width") - 1)
     bindings = F.zip_with(
         "slots", "seen.slots", lambda was, now: F.struct(was.alias("was"), now.alias("now"))

@@ -129,7 +129,8 @@ def _signed(docs: DataFrame, forest: Forest) -> DataFrame:
 
     def sign(batches: Batches) -> Batches:
         for batch in slices(batches, "text", _SIGNED_BYTES):
-            whole, probes = _with_probes(word_shingles(batch["text"], forest.words), forest.threshold)
+            shingles = word_shingles(batch["text"], forest.words)
+            whole, probes = _with_probes(shingles, forest.threshold)
             paths = labels(whole)
             matched = np.logical_and.accumulate(paths == labels(probes), axis=2).sum(axis=2)
             yield pa.record_batch(

@@ -80,7 +80,8 @@ class CharacterModel:
             left = (discount * np.bincount(context) / totals).astype(np.float32)
             hashes = _row_hashes(grams)
             order = np.argsort(hashes)
-            levels.append((_SortedTable(hashes[order], shares[order]), _SortedTable(contexts, left)))
+            seen = _SortedTable(hashes[order], shares[order])
+            levels.append((seen, _SortedTable(contexts, left)))
 
             endings = _row_hashes(grams[:, 1:])
             _, examples, counts = np.unique(endings, return_index=True, return_counts=True)
@@ -100,7 +101,7 @@ class CharacterModel:
 
 
 class _Lookups:
-    """What all models look up for some n-grams: by order, the distinct endings and their contexts."""
+    """What all models look up for some n-grams: by order, the distinct endings and contexts."""
 
     def __init__(self, grams: np.ndarray):
         self.levels = []

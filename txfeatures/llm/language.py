@@ -193,7 +193,8 @@ def _calibrate(judged: DataFrame, langs: list[str]) -> dict[str, Calibration]:
     )
     medians = {row.model: row for row in medians.collect() if row.texts >= _MIN_CALIBRATION_TEXTS}
     centres = [medians[model].own if model in medians else None for model in range(len(langs))]
-    stray = F.abs(own_bits - F.get(F.lit(centres).cast("array<double>"), "model")) * F.sqrt("length")
+    centre = F.get(F.lit(centres).cast("array<double>"), "model")
+    stray = F.abs(own_bits - centre) * F.sqrt("length")
     deviations = dict(scores.groupBy("model").agg(F.percentile_approx(stray, 0.5)).collect())
     # Without foreign texts, or with only very close ones, foreign means twice the bits.
     return {

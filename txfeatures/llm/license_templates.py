@@ -1,5 +1,7 @@
 """Short forms in which common licences are declared, by SPDX identifier."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,12 @@ NAMES = {
 }
 
 # Sentences that declare any licence by its name.
-DECLARATIONS = ("{}", "Licensed under the {}", "Released under the {}", "This work is licensed under {}")
+DECLARATIONS = (
+    "{}",
+    "Licensed under the {}",
+    "Released under the {}",
+    "This work is licensed under {}",
+)
 
 _GNU_NOTICE = (
     "This program is free software: you can redistribute it and/or modify it under the terms of "
@@ -64,7 +71,8 @@ NOTICES = {
     "LGPL-2.1": _GNU_NOTICE.format("Lesser General", "2.1"),
     "LGPL-3.0": _GNU_NOTICE.format("Lesser General", "3"),
     "AGPL-3.0": _GNU_NOTICE.format("Affero General", "3"),
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, "
+    "v. 2.0.",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
     PROPRIETARY: "All rights reserved.",
 }
@@ -77,7 +85,5 @@ def standard_templates(spark: SparkSession) -> DataFrame:
         rows.append((identifier, f"SPDX-License-Identifier: {identifier}"))
         rows += [(identifier, form.format(name)) for name in names for form in DECLARATIONS]
     # A literal, because a list given to createDataFrame would be read by Python tasks.
-    table = "\n".join("\t".join(row) for row in rows)
-    fields = F.split("row", "\t")
-    listed = spark.range(1, numPartitions=1).select(F.explode(F.split(F.lit(table), "\n")).alias("row"))
-    return listed.select(fields[0].alias("license"), fields[1].alias("text"))
+    listed = F.from_json(F.lit(json.dumps(rows)), "array<array<string>>")
+    return spark.tvf.explode(listed).selectExpr("col[0] AS license", "col[1] AS text")

@@ -59,9 +59,10 @@ def source_targets(
     level, filled = 0.0, None
     while True:
         full = weight * level > ceiling
+        rest = share * F.sum("source_size") - F.zeroifnull(F.sum(F.when(full, ceiling)))
         state = sources.agg(
             F.count_if(full).alias("filled"),
-            (share * F.sum("source_size") - F.zeroifnull(F.sum(F.when(full, ceiling)))).alias("rest"),
+            rest.alias("rest"),
             F.sum(F.when(~full, weight)).alias("weight"),
         ).first()
         if state.filled == filled or not state.weight:
@@ -93,7 +94,9 @@ def mixing_plan(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         if search.where(F.col("lowest") < F.col("highest")).isEmpty():
             break
     nearer_with_it = (2 * F.col("missing") > F.col("words")).cast("long")
-    plan = search.select("goal.*", (F.col("lowest") + nearer_with_it).alias("threshold"))
+    has_rest = F.expr("goal.target > goal.epochs * goal.source_size")
+    threshold = F.when(has_rest, F.col("lowest") + nearer_with_it).otherwise(0)
+    plan = search.select("goal.*", threshold.alias("threshold"))
     wordless = targets.where(F.col("source_size") == 0).select("*", F.lit(0), F.lit(0))
     return plan.union(wordless)
 

@@ -153,7 +153,8 @@ def _anchored_runs(
             first = run_starts(rows, anchors)
             run_start = np.repeat(starts[first], np.diff(first, append=len(starts)))
             first = run_starts(run_start, (starts - run_start) // _MAX_PIECE_WINDOWS)
-            yield rows[first], begin + starts[first], np.add.reduceat(windows, first), anchors[first]
+            windows = np.add.reduceat(windows, first)
+            yield rows[first], begin + starts[first], windows, anchors[first]
 
 
 def _minimizers(part: np.ndarray, count: int, reach: int, anchor_length: int) -> np.ndarray:

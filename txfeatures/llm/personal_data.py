@@ -72,7 +72,7 @@ def find_personal_data(docs: DataFrame, **options) -> DataFrame:
 
 
 def redact_personal_data(docs: DataFrame, **options) -> DataFrame:
-    """For every row, its ``doc_id`` and its ``text`` with a tag such as ``[EMAIL]`` for each span."""
+    """Every row's ``doc_id``, and its ``text`` with a tag such as ``[EMAIL]`` for each span."""
 
     def step(done: Column, span: Column) -> Column:
         between = F.substring("text", done["end"] + 1, span["start"] - done["end"])
@@ -116,14 +116,16 @@ def _mentions(docs: DataFrame) -> DataFrame:
     schema = "doc_id long, start int, end int, kind string, value string, patterns array<string>"
     extracted = map_batches(texts_of(docs), extract, schema)
     hashed = F.transform("patterns", lambda pattern: F.xxhash64(pattern))
-    return extracted.withColumns({"instance": F.xxhash64("value"), "patterns": hashed}).drop("value")
+    hashes = {"instance": F.xxhash64("value"), "patterns": hashed}
+    return extracted.withColumns(hashes).drop("value")
 
 
 def _bootstrapped(
     found: DataFrame, seeds: DataFrame, settings: Bootstrapping, scratch: Scratch
 ) -> DataFrame:
     """The seeds and all that patterns vouch for: ``instance``, ``kind`` and ``confidence``."""
-    edges = scratch.store(found.select(F.explode("patterns").alias("pattern"), "instance").distinct())
+    edges = found.select(F.explode("patterns").alias("pattern"), "instance")
+    edges = scratch.store(edges.distinct())
     hot_patterns, hot_instances = (find_hot_keys(edges, [end]) for end in edges.columns)
     best = F.max(F.struct("confidence", "kind")).alias("best")
 

@@ -6,7 +6,7 @@ evidence and no rule, so Viterbi decoding copes with unknown, missing and merely
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -34,7 +34,7 @@ _SMOOTHING = 0.05
 
 @dataclass(frozen=True)
 class TranscriptModel:
-    """Log probabilities over states; ``2 * i`` opens a turn of ``roles[i]`` and the next goes on."""
+    """Log probabilities. State ``2 * i`` opens a turn of ``roles[i]``, and the next goes on."""
 
     roles: Sequence[str]
     start: np.ndarray
@@ -85,7 +85,7 @@ def fit_transcript_model(
 
 
 def parse_transcripts(transcripts: DataFrame, model: TranscriptModel, *keys: str) -> DataFrame:
-    """The ``keys`` of every row, and the ``turns`` of its ``text``: each a ``role`` and ``content``.
+    """Every row's ``keys``, and the ``turns`` of its ``text``, each a ``role`` and ``content``.
 
     The marker of an opening line is removed, as are blank lines around a turn; all else stays. A
     null or blank text has no turns. A model without roles gives one turn whose role is null.
@@ -203,7 +203,7 @@ def _event_counts(labelled: DataFrame, roles: Sequence[str]) -> DataFrame:
 
 def _estimated(roles: Sequence[str], totals: Sequence[Row]) -> TranscriptModel:
     states = 2 * len(roles)
-    counts: dict[str, dict[str, np.ndarray]] = {name: {} for name in (*_FEATURES, _START, _TRANSITION)}
+    counts: dict[str, dict[str, np.ndarray]] = defaultdict(dict)
     for row in totals:
         counts[row.event].setdefault(row.value, np.zeros(states))[row.state] = row.n
 
@@ -217,10 +217,10 @@ def _estimated(roles: Sequence[str], totals: Sequence[Row]) -> TranscriptModel:
         smoothed = np.reshape(table, (len(table), states)) + _SMOOTHING
         return np.log(smoothed / smoothed.sum(axis=axis, keepdims=True))
 
-    never = np.zeros(states)
+    never, features = np.zeros(states), [counts[name] for name in _FEATURES]
     return TranscriptModel(
         roles,
         log_shares([counts[_START].get("", never)], axis=1)[0],
         log_shares([counts[_TRANSITION].get(str(state), never) for state in range(states)], axis=1),
-        [dict(zip(counts[name], log_shares([*counts[name].values()], axis=0))) for name in _FEATURES],
+        [dict(zip(table, log_shares([*table.values()], axis=0))) for table in features],
     )

@@ -83,7 +83,8 @@ def linked_classes(
         if not unions.isEmpty():
             merged = components(unions, scratch)
             moved = lookup_join(roots, merged.toDF("root", "new_root"), ["root"])
-            roots = scratch.store(merged.union(moved.select("node", F.coalesce("new_root", "root"))))
+            moved = moved.select("node", F.coalesce("new_root", "root"))
+            roots = scratch.store(merged.union(moved))
     return texts, roots.toDF("member", "root")
 
 
@@ -117,7 +118,8 @@ def _unsettled(members: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFr
     labelled = members.where(F.col("size") > 2).join(roots.toDF("member", "root"), "member", "left")
     labelled = labelled.select("bucket", "member", F.coalesce("root", "member").alias("label"))
     mixed = labelled.groupBy("bucket").agg(
-        F.min_by("label", "member").alias("leading"), (F.min("label") < F.max("label")).alias("mixed")
+        F.min_by("label", "member").alias("leading"),
+        (F.min("label") < F.max("label")).alias("mixed"),
     )
     rows = lookup_join(labelled, mixed.where("mixed"), ["bucket"], "inner", hot)
     return rows.join(texts.select("member", "bytes"), "member").select(
