@@ -82,8 +82,9 @@ def _repeated_windows(
     common for one task are cut again with a shorter reach, which gives longer and rarer anchors.
     """
     pieces = scratch.store(_pieces(texts, length, reach))
-    common = pieces.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
-    shared = scratch.store(lookup_join(pieces, common, ["anchor"], "left_semi"))
+    sightings = pieces.groupBy("anchor").agg(F.sum("sightings").alias("sightings"))
+    common = sightings.where(F.col("sightings") > 1).select("anchor")
+    shared = scratch.store(lookup_join(pieces.drop("sightings"), common, ["anchor"], "left_semi"))
     distinct = shared.groupBy("anchor", "digest", "windows").agg(
         F.count("*").alias("copies"), F.min(F.struct("owner", "start")).alias("first")
     )
@@ -112,7 +113,8 @@ def _pieces(texts: DataFrame, length: int, reach: int) -> DataFrame:
         for batch in batches:
             data, offsets = flat_bytes(batch["bytes"])
             view = memoryview(data)
-            for rows, starts, windows, anchors in _anchored_runs(data, offsets, length, reach):
+            runs = _anchored_runs(data, offsets, length, reach)
+            for rows, starts, windows, anchors, sightings in runs:
                 bounds = zip(starts.tolist(), (starts + windows + length - 1).tolist())
                 digests = [xxhash.xxh3_128_digest(view[begin:end]) for begin, end in bounds]
                 yield pa.record_batch(
@@ -121,19 +123,20 @@ def _pieces(texts: DataFrame, length: int, reach: int) -> DataFrame:
                         "start": (starts - offsets[rows]).astype(np.int32),
                         "windows": windows.astype(np.int32),
                         "anchor": anchors.view(np.int64),
+                        "sightings": sightings.astype(np.int32),
                         "digest": pa.array(digests, pa.binary()),
                     }
                 )
 
     owner = texts.schema["owner"].dataType.simpleString()
-    schema = f"owner {owner}, start int, windows int, anchor long, digest binary"
+    schema = f"owner {owner}, start int, windows int, anchor long, sightings int, digest binary"
     return map_batches(texts, cut, schema)
 
 
 def _anchored_runs(
     data: np.ndarray, offsets: np.ndarray, length: int, reach: int
 ) -> Iterator[tuple[np.ndarray, ...]]:
-    """Slice by slice: the text, start, number of windows and anchor of each piece."""
+    """Slice by slice: each piece's text, start, windows, anchor, and how often it picks that."""
     anchor_length = length - reach + 1
     text_bounds = np.concatenate([offsets, offsets - length + 1])
     for begin in range(0, len(data) - length + 1, SLICE_BYTES):
@@ -153,8 +156,8 @@ def _anchored_runs(
             first = run_starts(rows, anchors)
             run_start = np.repeat(starts[first], np.diff(first, append=len(starts)))
             first = run_starts(run_start, (starts - run_start) // _MAX_PIECE_WINDOWS)
-            windows = np.add.reduceat(windows, first)
-            yield rows[first], begin + starts[first], windows, anchors[first]
+            windows, sightings = np.add.reduceat(windows, first), np.diff(first, append=len(starts))
+            yield rows[first], begin + starts[first], windows, anchors[first], sightings
 
 
 def _minimizers(part: np.ndarray, count: int, reach: int, anchor_length: int) -> np.ndarray:
