@@ -140,7 +140,8 @@ class Feed:
 def dying_at_move(survived: int = 0) -> Iterator[None]:
     """Let the job in the block die as it renames a file or folder, after some that succeed."""
     moves = chain(repeat(DEFAULT, survived), repeat(InterruptedError))
-    with patch.object(fs, "move", wraps=fs.move, side_effect=moves), pytest.raises(InterruptedError):
+    dying = patch.object(fs, "move", wraps=fs.move, side_effect=moves)
+    with dying, pytest.raises(InterruptedError):
         yield
 
 

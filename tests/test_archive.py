@@ -74,7 +74,8 @@ def test_the_archive_keeps_every_field_of_each_records_own_version(spark, feed,
 
 def test_a_batch_that_dies_while_it_is_moved_into_place_is_finished_once(spark, out):
     layout = FileLayout("day")
-    rows = layout.arrange(spark.sql("SELECT id, concat('2024-12-1', id, '/00/00') bucket FROM range(3)"))
+    bucket = F.format_string("2024-12-1%d/00/00", "id")
+    rows = layout.arrange(spark.range(3).withColumn("bucket", bucket))
     with dying_at_move(survived=1):
         append_batch(rows, out, "made.0", layout)
     assert spark.read.parquet(out).count() == 1

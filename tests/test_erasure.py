@@ -22,7 +22,8 @@ def keys(spark):
 
 def test_an_erasure_that_stops_midway_is_finished_by_the_next(spark, keys, out, monkeypatch):
     shared, own, other = "2024-12-20/05/07", "2024-12-20/05/08", "2024-12-21/00/00"
-    archive = archive_of(spark, [(7, 1, shared), (8, 1, shared), (7, 2, own), (9, 3, other), (7, 4, "x")])
+    rows = [(7, 1, shared), (8, 1, shared), (7, 2, own), (9, 3, other), (7, 4, "x")]
+    archive = archive_of(spark, rows)
     located = archive.withColumn("bucket", bucket_of(F.col("source_file")))
     path = write_folders(located, out, "archive", FileLayout())
     untouched = sorted(Path(path, "dt=2024-12-21").rglob("*"))

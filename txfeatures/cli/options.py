@@ -74,9 +74,7 @@ HISTORY_TOPIC = required("--history-topic", f"the history topic: {TOPIC_ADDRESS}
 LAYOUT = (
     optional("--depth", "the finest folder (default: minute)", choices=DEPTHS, default="minute"),
     optional("--max-records", "close a file at this many rows", type=int, default=0),
-    optional(
-        "--zone", "of the folders: an IANA name or an offset (default: %(default)s)", default=LOCAL_ZONE
-    ),
+    optional("--zone", "the folders' time zone (default: %(default)s)", default=LOCAL_ZONE),
 )
 
 

@@ -174,8 +174,8 @@ def history_files(spark: SparkSession, args: Args) -> None:
     """Persist the history topic in date, hour and minute folders."""
     records = open_topic(spark, args.history_topic, schemas.HISTORY_TOPIC).stream()
     source, run = (records, subject_of(spark, args, schemas.HISTORY_TOPIC)), _run(args)
-    path = History(spark, args.history).topic_path
-    wait_for(files.start_archive(*source, path, run.part("files"), layout_of(args), args.quarantine))
+    path, layout = History(spark, args.history).topic_path, layout_of(args)
+    wait_for(files.start_archive(*source, path, run.part("files"), layout, args.quarantine))
 
 
 @command(

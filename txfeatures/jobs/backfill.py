@@ -143,8 +143,8 @@ def _changed_entries(archive: DataFrame, folder_day: date) -> DataFrame:
     they are read and never sorted, and those of users without new rows go no further.
     """
     time = F.col(MILLIS)
-    added = archive.where(archived_on(folder_day)).groupBy(*USER_TIME).agg(F.count("*").alias("new"))
-    added = materialize(added, "added")
+    added = archive.where(archived_on(folder_day)).groupBy(*USER_TIME)
+    added = materialize(added.agg(F.count("*").alias("new")), "added")
     reach = added.groupBy(USER).agg(F.min(time).alias("reach"))
     rows = lookup_stored(archive.select(*USER_TIME), reach, [USER], "inner")
     place = F.when(time >= F.col("reach"), time).otherwise(BEGINNING_OF_TIME)

@@ -53,7 +53,8 @@ def _erase(keys: DataFrame, path: str) -> None:
     listed = lookup_stored(rows, keys, [USER_KEY], "left_semi")
     listed.select("_folder").distinct().write.parquet(f"{work}/folders", "overwrite")
     folders = broadcast_if_small(spark.read.parquet(f"{work}/folders"))
-    others = lookup_stored(rows.join(folders, "_folder", "left_semi"), keys, [USER_KEY], "left_anti")
+    neighbours = rows.join(folders, "_folder", "left_semi")
+    others = lookup_stored(neighbours, keys, [USER_KEY], "left_anti")
     others.drop(USER_KEY).write.parquet(f"{work}/others", "overwrite")
     fs.write_json_once(spark, f"{work}/ready", {"levels": levels, "schema": stored.jsonValue()})
     _finish(spark, path)

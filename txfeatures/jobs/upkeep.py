@@ -60,7 +60,8 @@ def _one_task_per_file(rows: DataFrame, days: DataFrame) -> DataFrame:
     if not tasks:
         return rows
     digits = F.coalesce(F.replace("dt", F.lit("-")).try_cast("long"), F.lit(-1))
-    days = running_over_points(days.withColumn("at", digits), [], "at", {"end": total(F.col("files"))})
+    so_far = {"end": total(F.col("files"))}
+    days = running_over_points(days.withColumn("digits", digits), [], "digits", so_far)
     # The reading task is added so that a flood of equal rows is shared out too.
     slot = F.pmod(F.hash(*TRANSACTION.names).cast("long") + F.spark_partition_id(), "files")
     placed = rows.join(broadcast_if_small(days), "dt")
@@ -109,8 +110,8 @@ def refile_by_local_time(archive: DataFrame, root: str, layout: FileLayout) -> D
     """
     time = F.when(F.col(MILLIS).between(0, LAST_MILLIS), F.col(MILLIS))
     seconds = F.when(time.isNotNull(), zone_offset(time, layout.zone) / SECOND).cast("int")
-    rows = archive.withColumns({"utc_offset_seconds": seconds, "bucket": bucket_at(time, layout.zone)})
-    path = write_folders(rows, root, "refiled", layout)
+    clock = {"utc_offset_seconds": seconds, "bucket": bucket_at(time, layout.zone)}
+    path = write_folders(archive.withColumns(clock), root, "refiled", layout)
     refiled = read_folders(archive.sparkSession, path, REFILED_ARCHIVE)
     return refiled.select(*ARCHIVE.names, "bucket", "utc_offset_seconds")
 

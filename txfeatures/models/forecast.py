@@ -79,7 +79,7 @@ class Forecast:
 
 
 def train(activity: DataFrame) -> Forecast:
-    """Learn every day on which anybody was active from the days before, for all users known by then.
+    """Learn each day on which anybody was active from the days before, for the users known then.
 
     The days on which a user had long been idle are all alike, and enter as one weighted example.
     """

@@ -66,7 +66,8 @@ def file_rolling(
     if max_records < 1:
         raise ValueError("a file must hold at least one record")
     tables, out = Tables(spark, data_dir), job_folder(spark, root, "file_rolling")
-    path, run, layout = f"{out}/archive", Run(f"{out}/checkpoint"), FileLayout("minute", max_records)
+    path, run = f"{out}/archive", Run(f"{out}/checkpoint")
+    layout = FileLayout("minute", max_records)
     wait_for(start_archive(tables.stream("txn_topic"), tables.subject(), path, run, layout))
     return list_files(spark, path, layout).select(
         F.explode("partitions").alias("partition_id"),

@@ -51,7 +51,7 @@ def backfill_history(
 def backfill_to_present(
     spark: SparkSession, data_dir: str, group: str = ARCHIVER_GROUP, root: str = ""
 ) -> DataFrame:
-    """Backfill from the archive and from the records that the archiving ``group`` has yet to read."""
+    """Backfill from the archive and the records that the archiving ``group`` has yet to read."""
     tables, out = Tables(spark, data_dir), job_folder(spark, root, "backfill_to_present")
     topic = FolderTopic(spark, tables.path("txn_topic"), TRANSACTIONS_TOPIC)
     tail = topic.read(saved_positions(tables.read("consumer_offsets"), group))
@@ -151,7 +151,7 @@ def unified_history(
     last: date = LAST_REPLACED_DAY,
     root: str = "",
 ) -> DataFrame:
-    """Let old files, a replay, a backfill of some days and a stream update one history; query it."""
+    """Update one history from old files, a replay, a backfill and a stream, and query it."""
     tables, out = Tables(spark, data_dir), job_folder(spark, root, "unified_history")
     archive, subject = tables.read("txn_archive"), tables.subject(HISTORY_TOPIC)
     history = _stored_history(tables, f"{out}/history", view="unified_history")

@@ -48,7 +48,8 @@ def stream_schema_upgrade(spark: SparkSession, data_dir: str, root: str = "") ->
     )
 
     counts = store.read().select(
-        F.col("store_key").cast("int").alias(USER), F.col("store_value").cast("long").alias("live_count")
+        F.col("store_key").cast("int").alias(USER),
+        F.col("store_value").cast("long").alias("live_count"),
     )
     return lookup_stored(read_folders(spark, archive, final.latest.spark_schema), counts, [USER])
 
@@ -88,7 +89,7 @@ def _holdings(archive: DataFrame, history: DataFrame, store: DataFrame) -> DataF
     key, place = F.col(USER).cast("string").alias(USER_KEY), F.col("place")
     filed = archive.select(key, F.lit("archive").alias("place"))
     filed = filed.union(history.select(key, F.lit("history")))
-    rows = filed.unionByName(store.withColumnRenamed("store_key", USER_KEY), allowMissingColumns=True)
+    rows = filed.unionByName(store.toDF(USER_KEY, "store_value"), allowMissingColumns=True)
     return rows.groupBy(USER_KEY).agg(
         F.count("*").alias("rows"),
         F.count_if(place == "archive").alias("archived_rows"),

@@ -167,7 +167,8 @@ class History:
                     inside = F.col(MILLIS).between(*map(int, commit.label.split("_")[1:3]))
                     rows = rows.where(~inside | (version >= commit.number))
             latest = corrections.groupBy(*USER_TIME).agg(F.max(version).alias("latest"))
-            rows = lookup_stored(rows, latest, USER_TIME).where("latest IS NULL OR latest = version")
+            rows = lookup_stored(rows, latest, USER_TIME)
+            rows = rows.where("latest IS NULL OR latest = version")
         return rows.select(*_RECOMPUTED.names, F.concat_ws("/", *FOLDERS.names).alias("bucket"))
 
     def _copy_in_use(self) -> str:

@@ -85,7 +85,8 @@ class KeyedTable:
         commits = self._folders.commits(before)
         versions = self._folders.read(commits)
         if among is not None:
-            versions = narrowed(versions, among, self.keys[0]).join(among, self.keys[0], "left_semi")
+            versions = narrowed(versions, among, self.keys[0])
+            versions = versions.join(among, self.keys[0], "left_semi")
         rows = self._folded(versions) if len(commits) > 1 else versions.where(~F.col(_DELETED))
         return rows.select(*self.schema.names)
 

@@ -14,7 +14,7 @@ def save_named(rows: DataFrame, root: str, name: str) -> DataFrame:
     """
     spark, turns = rows.sparkSession, f"{root}/{name}-turns"
     turn = len(fs.children(spark, turns))
-    rows.write.format("parquet").mode("overwrite").saveAsTable(name, path=f"{root}/{name}-{turn % 2}")
+    rows.write.saveAsTable(name, "parquet", "overwrite", path=f"{root}/{name}-{turn % 2}")
     fs.make_folder(spark, f"{turns}/{turn}")
     return spark.table(name)
 

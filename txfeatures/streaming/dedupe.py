@@ -21,8 +21,8 @@ def start_dedupe(records: DataFrame, subject: Subject, path: str, run: Run) -> S
     """
     # The checkpoint keeps each batch's start time, so it names the batch even when that is redone.
     read = decode(records, subject, TRANSACTION.names).withColumn("batch", F.current_timestamp())
-    copies = read.groupBy(*USER_TIME, comparable_amount(F.col("amount")), "currency", "counterpart_id")
-    seen = copies.agg(
+    amount = comparable_amount(F.col("amount"))
+    seen = read.groupBy(*USER_TIME, amount, "currency", "counterpart_id").agg(
         F.first("amount").alias("amount"), (F.min("batch") == F.max("batch")).alias("is_new")
     )
     files = CommitFolders(records.sparkSession, path, TRANSACTION)

@@ -116,9 +116,10 @@ def _rolled(rows: DataFrame, layout: FileLayout) -> DataFrame:
     files_per_share = max(_RECORDS_PER_SHARE // layout.max_records, 1)
     share = floor_div(F.col("_nth") - 1, files_per_share * layout.max_records)
 
-    partitions = rows.agg(F.zeroifnull(F.max("partition_id") - F.min("partition_id")) + 1).first()[0]
+    partition = F.col("partition_id")
+    (partitions,) = rows.agg(F.zeroifnull(F.max(partition) - F.min(partition)) + 1).first()
     lanes = -(-shuffle_partitions(rows.sparkSession) // partitions)
     lane = F.pmod(F.hash(*layout.folders, share), F.lit(lanes))
-    placed = numbered.withColumn("_task", lane * partitions + F.pmod("partition_id", F.lit(partitions)))
+    placed = numbered.withColumn("_task", lane * partitions + F.pmod(partition, F.lit(partitions)))
     by_task = placed.repartitionById(lanes * partitions, "_task").drop("_nth", "_task")
     return by_task.sortWithinPartitions(*layout.folders, "record_offset")

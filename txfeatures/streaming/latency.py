@@ -53,7 +53,8 @@ def start_latency(
         with cached(batch):
             if not (spans := _spans(batch, within)):
                 return
-            log.append(batch.sortWithinPartitions("published"), f"{label}_{spans[0][0]}_{spans[-1][1]}")
+            dated_label = f"{label}_{spans[0][0]}_{spans[-1][1]}"
+            log.append(batch.sortWithinPartitions("published"), dated_label)
             around = [(first - within, last + within) for first, last in spans]
             nearby = log.read(log.labelled(partial(_covers_any, around))).where(_inside(around))
             skew = find_skew(nearby, USER_TIME, "published")

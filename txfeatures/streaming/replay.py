@@ -54,7 +54,8 @@ class Replay:
         for number in sorted(int(name.removeprefix("block=")) for name in blocks):
             if announce:
                 announce(number)
-            fs.move(self._spark, f"{self._waiting}/block={number}", f"{self._arrived}/block={number}")
+            name = f"block={number}"
+            fs.move(self._spark, f"{self._waiting}/{name}", f"{self._arrived}/{name}")
             yield
 
     def feed(self, *queries: StreamingQuery, announce: Callable[[int], None] | None = None) -> None:
@@ -73,7 +74,8 @@ class Replay:
             for _ in self.arrivals():
                 query = query or start(run)
                 blocks = len(fs.children(self._spark, self._arrived))
-                while blocks and not fs.exists(self._spark, f"{run.checkpoint}/commits/{blocks - 1}"):
+                committed = f"{run.checkpoint}/commits/{blocks - 1}"
+                while blocks and not fs.exists(self._spark, committed):
                     if query.awaitTermination(0.1):
                         raise RuntimeError(f"the streaming query {query.id} ended too early")
         finally:
