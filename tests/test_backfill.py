@@ -117,7 +117,8 @@ def test_adding_a_day_writes_only_the_changes_and_gives_a_full_backfill(spark, t
         before = set(Path(out).rglob("*.parquet"))
         changed = backfill.backfill_new_day(archive, table, date(2024, 12, 31))
         after = set(Path(out).rglob("*.parquet"))
-        assert before < after and sum(pq.read_metadata(new).num_rows for new in after - before) == 7
+        # Six entries change, two of which are ties of two rows.
+        assert before < after and sum(pq.read_metadata(new).num_rows for new in after - before) == 8
         assert rows_of(changed) == [
             (1, december(15), None, 2),
             (1, december(20), 3, 4),
