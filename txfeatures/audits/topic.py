@@ -36,11 +36,17 @@ def consumer_lag(records: DataFrame, consumer_offsets: DataFrame) -> DataFrame:
         F.count("*").alias("all_records"),
         oldest.alias("all_oldest"),
     )
+    # A record is counted once, under the last saved position before it, whichever group's that is.
+    saved = consumer_offsets.groupBy("partition_id").agg(F.collect_set(position).alias("saved"))
+    passed = F.array_max(F.filter("saved", lambda each: each <= offset)).alias("passed")
     unread = (
-        records.join(broadcast_if_small(consumer_offsets), "partition_id")
-        .where(offset >= position)
+        records.join(broadcast_if_small(saved), "partition_id")
+        .groupBy("partition_id", passed)
+        .agg(F.count("*").alias("records"), F.min("record_ts").alias("record_ts"))
+        .join(consumer_offsets, "partition_id")
+        .where(F.col("passed") >= position)
         .groupBy("group_name", "partition_id")
-        .agg(F.count("*").alias("unread_records"), oldest.alias("unread_oldest"))
+        .agg(F.sum("records").alias("unread_records"), oldest.alias("unread_oldest"))
     )
     keys = ["group_name", "partition_id"]
     pending = F.nvl2(position, F.zeroifnull("unread_records"), F.col("all_records"))
