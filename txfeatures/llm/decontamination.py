@@ -44,6 +44,7 @@ def benchmark_matches(
     ``benchmark`` has ``item_id`` and ``text``. Slots are consistent if equal values in the item
     are equal in the document too, and different names stay different. A window whose values are
     unchanged always counts. Null and empty texts match nothing, and repeated rows match once.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     items = benchmark.select("item_id", whole_text())
     canonicaliser = Canonicaliser(_ordinary_words(items))

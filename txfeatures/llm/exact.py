@@ -26,6 +26,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     ``doc_id``, ``keep_id`` (the smallest id of the equal texts), ``group_size``, ``kept`` and
     ``text_sha256`` of the normalised text. Null and empty texts form one group. Repeated rows are
     copies like any other, so exactly one row of a group is ``kept``. A null id is the smallest.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     rows = materialize(_runs(_contents(docs), _splitters(docs)), "sorted-runs")
     sizes = rows.groupBy("range", "run").agg(F.count("*").alias("run_size"))

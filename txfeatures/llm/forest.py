@@ -70,6 +70,7 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest(), count_links: bool =
 
     Counting compares all different texts of a class, in blocks spread over the cluster. Without
     ``count_links`` that work, and the column, are left out.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     with Scratch(docs.sparkSession, "forest") as scratch:
         signed = scratch.store(_signed(docs, forest))

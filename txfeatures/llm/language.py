@@ -76,6 +76,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     text is ``rejected``. A language with too few texts to calibrate rejects none. A null or
     letterless text is ``und`` with score 0, and rejected. An identifier that learned nothing says
     ``und`` for all texts and rejects only those.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     judged = _entropies(texts_of(docs), identifier)
     judged = judged.withColumn("bits", F.when(F.col("has_letter"), F.array_min("entropies")))

@@ -44,6 +44,7 @@ def scan_licenses(
     its heirs. Any licence beats a mere reservation of rights, then the higher cosine wins, then
     the first name. A null text declares nothing, a null path inherits nothing, and repeated rows
     get equal results.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     spark = files.sparkSession
     path = F.col("path").cast("string")

@@ -55,6 +55,7 @@ def duplicate_lines(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
     their ends aside. Of all lines that links connect, the first of the least ``doc_id`` stays. A
     line shorter than a shingle is one shingle. Blank lines always stay. Repeated rows are one
     document, and lose the same lines.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     lines = _lines(docs)
     with Scratch(docs.sparkSession, "lines") as scratch:

@@ -23,7 +23,8 @@ _BUCKET_BITS = 10
 def document_sizes(docs: DataFrame) -> DataFrame:
     """Store each row's ``doc_id``, ``source`` and ``size`` in words, so texts are read once.
 
-    A null text has size 0, and null is a source like any other.
+    A null text has size 0, and null is a source like any other. Repeated rows count each time.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     size = F.regexp_count(whole_text(), F.lit(f"[^{WHITESPACE}]+")).cast("long")
     return materialize(docs.select(doc_id(), "source", size.alias("size")), "sizes")

@@ -46,6 +46,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, task_bytes: int = 4 << 20
     may overlap or lie in the same document, and none crosses documents. Null, empty and shorter
     texts have no spans. A repeated row repeats its whole text. ``task_bytes`` bounds the text
     under one suffix array and does not change the result.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(doc_id().alias("owner"), whole_text().cast("binary").alias("bytes"))
     with Scratch(docs.sparkSession, "passages") as scratch:

@@ -40,6 +40,8 @@ def personal_data_spans(
     numbers and international phone numbers; their spans always stay and may overlap across kinds.
     ``seeds`` adds known identifiers of any ``kind`` by ``value``. An identifier found once is
     marked wherever it stands. Copies of a text add no evidence, and repeated rows repeat spans.
+    Null and empty texts have none, and of two equally likely kinds the later name wins.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     with Scratch(docs.sparkSession, "personal-data") as scratch:
         found = scratch.store(_mentions(docs))

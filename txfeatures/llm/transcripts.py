@@ -89,6 +89,7 @@ def parse_transcripts(transcripts: DataFrame, model: TranscriptModel, *keys: str
 
     The marker of an opening line is removed, as are blank lines around a turn; all else stays. A
     null or blank text has no turns. A model without roles gives one turn whose role is null.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     turns_type = pa.list_(pa.struct({"role": pa.string(), "content": pa.string()}))
 
