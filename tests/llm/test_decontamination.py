@@ -52,21 +52,21 @@ def benchmark(spark):
 
 
 @pytest.fixture(scope="module")
-def verdicts(spark, benchmark):
+def findings(spark, benchmark):
     cases = VERBATIM | REPARAMETERISED | CLEAN
     found = contamination(documents(spark, enumerate(cases.values())).coalesce(1), benchmark)
     return dict(zip(cases, sorted(found.collect())))
 
 
 @pytest.mark.parametrize("case", VERBATIM | REPARAMETERISED)
-def test_a_leak_is_found(verdicts, case):
-    assert (verdicts[case].contaminated, verdicts[case].n_items) == (True, 1)
-    assert verdicts[case].reparameterised == (case in REPARAMETERISED)
+def test_a_leak_is_found(findings, case):
+    assert (findings[case].contaminated, findings[case].n_items) == (True, 1)
+    assert findings[case].reparameterised == (case in REPARAMETERISED)
 
 
 @pytest.mark.parametrize("case", CLEAN)
-def test_a_clean_document_is_left_alone(verdicts, case):
-    assert verdicts[case][1:] == (False, 0, 0, False)
+def test_a_clean_document_is_left_alone(findings, case):
+    assert findings[case][1:] == (False, 0, 0, False)
 
 
 def test_repeated_rows_match_once(spark, benchmark):

@@ -80,7 +80,7 @@ def test_held_out_texts_get_their_language_and_are_kept(spark, identifier):
 def test_foreign_and_letterless_texts_are_rejected(spark, identifier):
     rng = random.Random(8)
     rows = [(1, prose(rng, 40, UNTAUGHT)), (2, None), (3, ""), (4, "12 + 3 ²"), (5, "漢字" * 20)]
-    docs = documents(spark, [*rows, *[(6, prose(rng, 40).upper())] * 2])
+    docs = documents(spark, [*rows, *[(6, prose(rng, 40).upper().replace(" ", "\r\n\t"))] * 2])
     found = rows_of(language.identify_languages(docs, identifier), "doc_id", "lang_pred", "score")
     assert found[1:4] == [(2, "und", 0.0), (3, "und", 0.0), (4, "und", 0.0)]
     assert all(lang in LANGUAGES and 0 <= score < 0.5 for _, lang, score in (found[0], found[4]))

@@ -24,9 +24,12 @@ class Grams:
 
 
 def grams_of(texts: pa.Array, order: int) -> Grams:
-    """One lower-case n-gram for each character and one for the end; spaces stand around a text."""
-    lowered = pc.utf8_lower(texts.cast(pa.string()))
-    points, offsets = code_points(pc.binary_join_element_wise(" " * (order - 1), lowered, " ", ""))
+    """One n-gram for each character and one for the end, with spaces standing around a text.
+
+    Case and the kind or amount of whitespace say nothing about a language, and are levelled.
+    """
+    level = pc.binary_join(pc.utf8_split_whitespace(pc.utf8_lower(texts.cast(pa.string()))), " ")
+    points, offsets = code_points(pc.binary_join_element_wise(" " * (order - 1), level, " ", ""))
     starts, counts = windows_within(offsets, order)
     examples, at = _number_values(window_hashes(points, order)[starts])
     return Grams(sliding_window_view(points, order)[starts[examples]], at, offsets_of(counts))
