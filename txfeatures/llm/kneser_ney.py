@@ -7,12 +7,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from txfeatures.llm.batches import code_points, offsets_of
+from txfeatures.llm.batches import code_points, offsets_of, slices
 from txfeatures.llm.hashing import GOLDEN, scramble, window_hashes, windows_within
 
 # Below the unigrams, every character of an alphabet of this size is equally likely.
 _ALPHABET = 1 << 16
 
+_NUMBERED_BYTES = 1 << 18
+
 
 @dataclass(frozen=True)
 class Grams:
@@ -28,7 +30,19 @@ def grams_of(texts: pa.Array, order: int) -> Grams:
 
     Case and the kind or amount of whitespace say nothing about a language, and are levelled.
     """
-    level = pc.binary_join(pc.utf8_split_whitespace(pc.utf8_lower(texts.cast(pa.string()))), " ")
+    # Numbering small slices first, and then only their distinct n-grams, keeps all arrays small.
+    sliced = slices([pa.record_batch({"text": texts.cast(pa.string())})], "text", _NUMBERED_BYTES)
+    parts = [_grams_of_slice(part["text"], order) for part in sliced]
+    candidates = np.concatenate([part.distinct for part in parts])
+    examples, numbers = _number_values(_row_hashes(candidates))
+    firsts = offsets_of([len(part.distinct) for part in parts])
+    at = np.concatenate([numbers[first:].take(part.at) for first, part in zip(firsts, parts)])
+    counts = np.concatenate([np.diff(part.offsets) for part in parts])
+    return Grams(candidates[examples], at, offsets_of(counts))
+
+
+def _grams_of_slice(texts: pa.Array, order: int) -> Grams:
+    level = pc.binary_join(pc.utf8_split_whitespace(pc.utf8_lower(texts)), " ")
     points, offsets = code_points(pc.binary_join_element_wise(" " * (order - 1), level, " ", ""))
     starts, counts = windows_within(offsets, order)
     examples, at = _number_values(window_hashes(points, order)[starts])

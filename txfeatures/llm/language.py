@@ -23,7 +23,7 @@ UNDETERMINED = "und"
 
 _CALIBRATION_ONE_IN = 10
 _MIN_CALIBRATION_TEXTS = 5
-_COUNTED_BYTES = 2 << 20
+_COUNTED_BYTES = 1 << 20
 
 # A text may lie this many median deviations, for its length, above its language's limit.
 _TOLERATED_DEVIATIONS = 4
