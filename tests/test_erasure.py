@@ -1,53 +1,30 @@
-import shutil
-from pathlib import Path
-
-import pytest
-from pyspark.sql import functions as F
-
-from tests.making import archive_of, frame, rows_of
-from txfeatures.functions.buckets import bucket_of
-from txfeatures.jobs import erasure
+from tests.making import TRANSACTIONS, archive_of, counted, frame, rows_of, transaction
+from txfeatures.cli import main
 from txfeatures.jobs.backfill import merge_backfill
-from txfeatures.schemas import HISTORY, USER, USER_COUNT
-from txfeatures.sinks.folders import FileLayout, write_folders
+from txfeatures.schemas import HISTORY, STORE_ENTRY, USER, USER_COUNT
 from txfeatures.sinks.history import History
-from txfeatures.sources.archive import read_archive
+from txfeatures.sinks.store import TableStore
+from txfeatures.sources.archive import read_whole_archive
 from txfeatures.sources.tables import read_tree
+from txfeatures.streaming.files import start_archive
+from txfeatures.streaming.runner import wait_for
 
 
-@pytest.fixture
-def keys(spark):
-    return spark.createDataFrame(["7", "7", "08", None], "string")
-
-
-def test_an_erasure_that_stops_midway_is_finished_by_the_next(spark, keys, out, monkeypatch):
-    shared, own, other = "2024-12-20/05/07", "2024-12-20/05/08", "2024-12-21/00/00"
-    rows = [(7, 1, shared), (8, 1, shared), (7, 2, own), (9, 3, other), (7, 4, "x")]
-    archive = archive_of(spark, rows)
-    located = archive.withColumn("bucket", bucket_of(F.col("source_file")))
-    path = write_folders(located, out, "archive", FileLayout())
-    untouched = sorted(Path(path, "dt=2024-12-21").rglob("*"))
-
-    def die_while_swapping_folders(spark, path):
-        if Path(path, "_erasing/ready").exists():
-            shutil.rmtree(Path(path, "dt=2024-12-20/hh=05/mm=07"))
-            raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(erasure, "_finish", die_while_swapping_folders)
-        erasure.erase_users(keys, [path])
-    erasure.erase_users(keys, [path, f"{out}/absent"])
-    assert rows_of(read_archive(spark, path)) == rows_of(archive.where(F.col(USER) != 7))
-    assert sorted(Path(path, "dt=2024-12-21").rglob("*")) == untouched
-
+def test_no_new_file_holds_an_erased_user_and_all_others_are_unchanged(spark, feed, run, out):
+    feed.send(transaction(7, 1), *[transaction(8, 1, schema_id=3) + counted("web")] * 2)
+    wait_for(start_archive(feed.stream, TRANSACTIONS, f"{out}/archive", run))
+    history, store = History(spark, f"{out}/history"), TableStore(spark, f"{out}/store")
+    history.append(frame(spark, [(7, 2, 9), (8, 2, 9)], HISTORY), "streamed")
+    merge_backfill(archive_of(spark, [(7, 1), (8, 1)]), history)
+    store.load(frame(spark, [("7", "1"), ("07", "1"), ("8", "2")], STORE_ENTRY))
+    spark.createDataFrame(["7", "7", "08", None], "string").write.parquet(f"{out}/keys")
 
-def test_superseded_facts_are_erased_too(spark, keys, out):
-    history = History(spark, out, FileLayout("day"))
-    facts = frame(spark, [(7, 1, 9), (8, 1, 9)], HISTORY)
-    history.append(facts, "streamed")
+    flags = ("keys", "archive", "history", "store", "output")
+    others = read_whole_archive(spark, f"{out}/archive").where("channel = 'web'")
     for _ in range(2):
-        merge_backfill(archive_of(spark, [(7, 1), (8, 1)]), history)
-    history.correct(facts)
-    erasure.erase_users(keys, history.datasets())
-    assert rows_of(read_tree(spark, out, USER_COUNT), USER) == [(8,)] * 4
-    assert rows_of(history.read()) == [(8, 1, 9, "backfill")]
+        main(["erase", *(f"--{flag}={out}/{flag}" for flag in flags)])
+        assert set(rows_of(read_tree(spark, f"{out}/output", USER_COUNT), USER)) == {(8,)}
+        assert rows_of(read_whole_archive(spark, f"{out}/output/archive")) == rows_of(others)
+        facts = rows_of(History(spark, f"{out}/output/history").read())
+        assert facts == [(8, 1, 1, "backfill"), (8, 2, 9, "stream")]
+        assert rows_of(TableStore(spark, f"{out}/store").read()) == [("07", "1"), ("8", "2")]

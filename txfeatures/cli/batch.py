@@ -22,7 +22,7 @@ from txfeatures.sinks.folders import FileLayout
 from txfeatures.sinks.history import History
 from txfeatures.sinks.store import open_store
 from txfeatures.sinks.tables import save_named
-from txfeatures.sources.archive import read_archive, scan_buckets
+from txfeatures.sources.archive import read_archive, read_whole_archive, scan_buckets
 from txfeatures.sources.tables import read_tree
 from txfeatures.sources.topics import open_topic
 
@@ -149,11 +149,17 @@ def refile(spark: SparkSession, args: Args) -> None:
     options.ARCHIVE,
     options.HISTORY,
     required("--store", f"the key-value store: {options.STORE_ADDRESS}"),
+    _NEW_ROOT,
+    *options.LAYOUT,
 )
 def erase(spark: SparkSession, args: Args) -> None:
-    """Remove users from the files of the archive and the history, and from the store."""
-    datasets = [*args.archive, *History(spark, args.history).datasets()]
-    erase_users(spark.read.parquet(args.keys), datasets, open_store(spark, args.store))
+    """Delete users from the store, and write the archive and the history anew without them."""
+    _refuse_overlap(spark, args, args.output)
+    if fs.overlaps(spark, args.history, args.output):
+        args.refuse(f"{args.output} overlaps the history")
+    archive = read_whole_archive(spark, *args.archive)
+    history, store = History(spark, args.history, layout_of(args)), open_store(spark, args.store)
+    erase_users(spark.read.parquet(args.keys), archive, history, store, args.output)
 
 
 @command(

@@ -1,77 +1,39 @@
-"""Erasing users for good: from the stored files themselves, and from the key-value store."""
+"""Erasing users: stored files without their rows, and a key-value store without their keys."""
 
 import uuid
-from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
-from txfeatures import fs
-from txfeatures.operators.bounded import broadcast_if_small
+from txfeatures.functions.buckets import bucket_of
 from txfeatures.operators.skew import lookup_stored
-from txfeatures.schemas import USER, USER_COUNT, struct
+from txfeatures.schemas import USER
+from txfeatures.sinks.folders import write_folders
+from txfeatures.sinks.history import History
 from txfeatures.sinks.store import Store
-from txfeatures.sources.tables import empty_table, read_parquet, read_tree
 from txfeatures.workspace import materialize
 
 USER_KEY = "user_key"
 
-# Spark's name for the folder of a null value.
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
-
-def erase_users(keys: DataFrame, datasets: Iterable[str], store: Store | None = None) -> None:
+def erase_users(
+    keys: DataFrame, archive: DataFrame, history: History, store: Store, root: str
+) -> tuple[str, History]:
     """Remove the users whose ids, as plain decimal text, are the one column of ``keys``.
 
-    ``datasets`` are trees of ``name=value`` folders, such as an archive and those of a history.
-    Only folders that hold a listed user are rewritten. Their other rows are set aside first, so a
-    run that stops midway loses nothing: the next one finishes it. No job may write meanwhile.
+    Their keys are deleted from the store. The archive and the history are written anew under
+    ``root``, in the history's layout, and returned. So a run that stops midway harms neither, and
+    a rerun replaces its output. Retiring the old files is left to their owner.
     """
     keys = materialize(keys.toDF(USER_KEY).dropna().distinct(), "erased-keys")
-    for path in datasets:
-        if fs.exists(keys.sparkSession, path):
-            _finish(keys.sparkSession, path)
-            _erase(keys, path)
-    if store:
-        deletions = keys.toDF("store_key").withColumn("store_value", F.lit(None).cast("string"))
-        store.apply(deletions, f"erasure-{uuid.uuid4().hex}")
-
-
-def _erase(keys: DataFrame, path: str) -> None:
-    spark, work = keys.sparkSession, f"{path}/_erasing"
-    if read_tree(spark, path, USER_COUNT[:1]).isEmpty():
-        return
-    if not (levels := read_parquet(spark, path, USER_COUNT[:1]).columns[1:]):
-        raise ValueError(f"{path} has no name=value folders to rewrite; compact it first")
-
-    stored = spark.read.options(recursiveFileLookup=True, mergeSchema=True).parquet(path).schema
-    rows = read_parquet(spark, path, struct(stored, **dict.fromkeys(levels, StringType())))
-    names = (F.concat(F.lit(f"{name}="), F.coalesce(name, F.lit(_NULL_FOLDER))) for name in levels)
-    marks = {USER_KEY: F.col(USER).cast("string"), "_folder": F.concat_ws("/", *names)}
-    rows = rows.withColumns(marks)
-    listed = lookup_stored(rows, keys, [USER_KEY], "left_semi")
-    listed.select("_folder").distinct().write.parquet(f"{work}/folders", "overwrite")
-    folders = broadcast_if_small(spark.read.parquet(f"{work}/folders"))
-    neighbours = rows.join(folders, "_folder", "left_semi")
-    others = lookup_stored(neighbours, keys, [USER_KEY], "left_anti")
-    others.drop(USER_KEY).write.parquet(f"{work}/others", "overwrite")
-    fs.write_json_once(spark, f"{work}/ready", {"levels": levels, "schema": stored.jsonValue()})
-    _finish(spark, path)
-    fs.discard(spark, f"{work}/others")
-
 
-def _finish(spark: SparkSession, path: str) -> None:
-    """Put the rows that were set aside in place of their folders, if that is still to be done."""
-    work = f"{path}/_erasing"
-    if not fs.exists(spark, f"{work}/ready"):
-        return
-    plan, others = fs.read_json(spark, f"{work}/ready"), spark.read.parquet(f"{work}/others")
-    writer = others.drop("_folder").write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, "overwrite", plan["levels"])
+    def of_others(rows: DataFrame) -> DataFrame:
+        keyed = rows.withColumn(USER_KEY, F.col(USER).cast("string"))
+        return lookup_stored(keyed, keys, [USER_KEY], "left_anti").drop(USER_KEY)
 
-    filled = others.select("_folder").distinct()
-    nothing = empty_table(spark, StructType.fromJson(plan["schema"]))
-    for (folder,) in spark.read.parquet(f"{work}/folders").subtract(filled).toLocalIterator():
-        nothing.write.parquet(f"{path}/{folder}", "overwrite")
-    fs.move(spark, f"{work}/ready", f"{work}/done-{uuid.uuid4().hex}")
+    located = archive.withColumn("bucket", bucket_of(F.col("source_file")))
+    new_archive = write_folders(of_others(located), root, "archive", history.layout)
+    new_history = history.copy(f"{root}/history", of_others)
+    deletions = keys.toDF("store_key").withColumn("store_value", F.lit(None).cast("string"))
+    store.apply(deletions, f"erasure-{uuid.uuid4().hex}")
+    return new_archive, new_history

@@ -3,21 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txfeatures import fs
 from txfeatures.functions.avro import schema_id_of
 from txfeatures.functions.buckets import bucket_of
 from txfeatures.jobs.erasure import USER_KEY, erase_users
 from txfeatures.operators.skew import lookup_stored
-from txfeatures.schemas import ARCHIVE, SCHEMA_VERSION, TRANSACTIONS_TOPIC, USER
+from txfeatures.schemas import SCHEMA_VERSION, TRANSACTIONS_TOPIC, USER
 from txfeatures.sinks.commits import CommitFolders
-from txfeatures.sinks.folders import FileLayout, append_batch, read_folders
+from txfeatures.sinks.folders import FileLayout, read_folders, write_folders
 from txfeatures.sinks.history import History
 from txfeatures.sinks.store import TableStore
+from txfeatures.sources.archive import read_archive, read_whole_archive
 from txfeatures.sources.registry import follow_subject
 from txfeatures.sources.tables import Tables
 from txfeatures.streaming.files import start_archive
 from txfeatures.streaming.live import latest_entries, start_counts
 from txfeatures.streaming.replay import Replay
-from txfeatures.workspace import job_folder
+from txfeatures.workspace import job_folder, new_folder
 
 
 def stream_schema_upgrade(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
@@ -62,19 +64,22 @@ def user_erasure(spark: SparkSession, data_dir: str, keys: str = "", root: str =
     """
     tables, out = Tables(spark, data_dir), job_folder(spark, root, "user_erasure")
     given = [tables.read(name) for name in ("txn_archive", "history_files", "kv_snapshot")]
-    layout, archive = FileLayout("day"), f"{out}/archive"
-    history, store = History(spark, f"{out}/history", layout), TableStore(spark, f"{out}/store")
-    located = given[0].withColumn("bucket", bucket_of(F.col("source_file")))
-    append_batch(layout.arrange(located), archive, "given", layout)
-    history.take_in(given[1])
-    store.load(given[2])
-
     deleted = latest_entries(tables.read("live_topic")).where(F.isnull("store_value"))
     listed = spark.read.parquet(keys) if keys else deleted.select("store_key")
-    erase_users(listed, [archive, *history.datasets()], store)
+    store, layout = TableStore(spark, f"{out}/store"), FileLayout("day")
+    store.load(given[2])
+
+    # The files that still hold everybody are this run's own, so it retires them itself.
+    originals = new_folder(spark, "before-erasure")
+    located = given[0].withColumn("bucket", bucket_of(F.col("source_file")))
+    full_archive = read_whole_archive(spark, write_folders(located, originals, "archive", layout))
+    full_history = History(spark, f"{originals}/history", layout)
+    full_history.take_in(given[1])
+    archive, history = erase_users(listed, full_archive, full_history, store, out)
+    fs.discard(spark, originals)
 
     before = _holdings(*given).select(USER_KEY, F.col("rows").alias("rows_before"))
-    after = _holdings(read_folders(spark, archive, ARCHIVE), history.streamed(), store.read())
+    after = _holdings(read_archive(spark, archive), history.read(), store.read())
     return before.join(after, USER_KEY, "left").select(
         USER_KEY,
         (F.col("rows_before") - F.zeroifnull("rows")).alias("removed_rows"),

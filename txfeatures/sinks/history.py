@@ -73,11 +73,6 @@ class History:
         """The recomputed facts in force, each with its ``bucket``."""
         return self._recomputed().drop("origin")
 
-    def datasets(self) -> list[str]:
-        """Every folder tree that may hold facts, superseded ones included."""
-        copies = (f"{self.root}/{BACKFILL}/{copy}" for copy in _COPIES)
-        return [*self._streamed_paths, *copies, self._commits().root]
-
     def append(self, facts: DataFrame, label: str) -> None:
         """Add one micro-batch of streamed facts, in the folders of their transaction time."""
         self._append(facts, STREAM, label)
@@ -132,6 +127,14 @@ class History:
         cleared.toDF(*_CLEARED.names).write.parquet(self._cleared_path(commit), "overwrite")
         self._commit(commit, facts, BACKFILL, commit.number)
 
+    def copy(self, root: str, keep: Callable[[DataFrame], DataFrame]) -> "History":
+        """A history under ``root`` of the facts that the filter ``keep`` leaves."""
+        other = History(self.spark, root, self.layout)
+        write_folders(self._bucketed(keep(self.streamed())), root, _EARLIER, self.layout)
+        if not self._commits().is_new():
+            other.replace_backfill(keep(self._recomputed()))
+        return other
+
     def refresh_view(self) -> None:
         if self.view:
             self.read().createOrReplaceTempView(self.view)

@@ -1,10 +1,11 @@
 """Reading the archive in any of its layouts, with each row's source file."""
 
 import re
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from txfeatures import fs
 from txfeatures.functions.buckets import BUCKET_PATTERN, DAY_PATTERN, bucket_of
@@ -12,8 +13,6 @@ from txfeatures.schemas import ARCHIVE, TRANSACTION, struct
 from txfeatures.sinks.folders import FOLDERS
 from txfeatures.sources.tables import empty_table
 
-_STORED = struct(ARCHIVE, FOLDERS)
-
 
 def read_archive(spark: SparkSession, *paths: str) -> DataFrame:
     """The five transaction fields and ``source_file``, which ends in ``yyyy-MM-dd/HH/mm/FILE``.
@@ -24,6 +23,18 @@ def read_archive(spark: SparkSession, *paths: str) -> DataFrame:
     return reduce(DataFrame.unionByName, (_read(spark, path, None) for path in paths))
 
 
+def read_whole_archive(spark: SparkSession, *paths: str) -> DataFrame:
+    """``read_archive`` with every further field that any file has, which opens all footers."""
+
+    def read(path: str) -> DataFrame:
+        if not read_archive(spark, path).inputFiles():
+            return empty_table(spark, ARCHIVE)
+        files = spark.read.options(recursiveFileLookup=True, mergeSchema=True).parquet(path)
+        return _read(spark, path, None, files.drop("source_file", *FOLDERS.names).schema)
+
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(read, paths))
+
+
 def scan_buckets(spark: SparkSession, path: str, first: str, last: str) -> DataFrame:
     """The rows archived from bucket ``first`` to ``last``, inclusive, each with its ``bucket``.
 
@@ -35,12 +46,15 @@ def scan_buckets(spark: SparkSession, path: str, first: str, last: str) -> DataF
     return rows.where(F.col("bucket").between(first, last))
 
 
-def _read(spark: SparkSession, path: str, span: tuple[str, str] | None) -> DataFrame:
+def _read(
+    spark: SparkSession, path: str, span: tuple[str, str] | None, fields: StructType = TRANSACTION
+) -> DataFrame:
     path = path.rstrip("/")
     names = fs.children(spark, path)
     days = [name for name in names if re.fullmatch(f"(dt=)?{DAY_PATTERN}", name)]
     is_bare = any(not name.startswith("dt=") for name in days)
-    reader = spark.read.schema(_STORED).option("recursiveFileLookup", is_bare)
+    stored = struct(struct(fields, source_file=StringType()), FOLDERS)
+    reader = spark.read.schema(stored).option("recursiveFileLookup", is_bare)
 
     # A streamed archive is read through its root, where the log of committed files is.
     if span and days and "_spark_metadata" not in names:
@@ -61,4 +75,4 @@ def _read(spark: SparkSession, path: str, span: tuple[str, str] | None) -> DataF
     source = F.coalesce(
         "source_file", F.when(F.col("dt").isNotNull(), as_if_bare), "_metadata.file_path"
     )
-    return rows.select(*TRANSACTION.names, source.alias("source_file"))
+    return rows.select(*fields.names, source.alias("source_file"))
