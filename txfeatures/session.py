@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_FOLDERS_LISTED_ALONE = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -24,17 +25,19 @@ DEFAULTS = {
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the package's defaults; ``conf`` overrides them.
 
-    A local session shuffles into one partition per core. No job depends on these settings for its
-    result. Object-store endpoints and credentials belong in the cluster's own configuration
-    (``spark.hadoop.fs.s3a.*``).
+    A local session shuffles into one partition per core, and starts no tasks to list folders. No
+    job depends on these settings for its result. Object-store endpoints and credentials belong in
+    the cluster's own configuration (``spark.hadoop.fs.s3a.*``).
     """
     builder = SparkSession.builder.appName("txfeatures").config(map={**DEFAULTS, **(conf or {})})
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
     context = spark.sparkContext
-    if context.master.startswith("local") and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-        spark.conf.set(_SHUFFLE_PARTITIONS, context.defaultParallelism)
+    if context.master.startswith("local"):
+        local = {_SHUFFLE_PARTITIONS: context.defaultParallelism, _FOLDERS_LISTED_ALONE: 100_000}
+        for key, value in local.items():
+            spark.conf.set(key, spark.conf.get(key, None) or value)
     return spark
 
 
