@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 # Names that the operators use for columns of their own.
 CLASHING = """
-    anchor bucket bytes content copies count digest epoch key kind label lines lot member
-    other_doc_id other_source owner range root rule run size spans start weight
+    anchor bucket bytes content copies count digest dropped epoch key kind label lines lot member
+    other_doc_id other_source owner range root row rule run size spans start weight
 """.split()
 
 SYLLABLES = "th an er on re in ed nd ha at en es of or nt ea ti to it st".split()

@@ -7,6 +7,7 @@ from txfeatures.operators.bounded import MAX_BROADCAST_ROWS, broadcast_if_small
 from txfeatures.workspace import materialize
 
 WHITESPACE = r"\x20\x09-\x0D"
+ROW_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,6 +27,20 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id(), whole_text())
 
 
+def row_key() -> Column:
+    """The ``row``: its id and the hash of its text, which tells apart rows of equal or null ids."""
+    return F.struct(doc_id(), F.xxhash64(whole_text()).alias("text_hash")).alias("row")
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(row_key(), whole_text())
+
+
+def by_id(findings: DataFrame) -> DataFrame:
+    """The same findings, with a leading ``doc_id`` in place of their ``row``."""
+    return findings.select("row.doc_id", *findings.drop("row").columns)
+
+
 def join_on(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join on one column, in which null is a value like any other."""
     other = unused_name(f"other_{key}", rows, table)
@@ -40,10 +55,11 @@ def unused_name(name: str, *tables: DataFrame) -> str:
     return name
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``dropped``."""
-    ids = materialize(dropped.select("doc_id"), "dropped")
-    return join_on(docs, broadcast_if_small(ids), "doc_id", "left_anti")
+def without(docs: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
+    """The whole rows of ``docs`` whose ``key`` is not in the one column of ``dropped``."""
+    name = unused_name("dropped", docs)
+    keys = broadcast_if_small(materialize(dropped.toDF(name), "dropped"))
+    return docs.join(keys, key == F.col(name), "left_anti")
 
 
 def with_findings(rows: DataFrame, findings: DataFrame, key: str, name: str) -> DataFrame:

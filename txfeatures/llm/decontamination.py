@@ -13,7 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txfeatures.llm.batches import Batches, map_batches, slices
-from txfeatures.llm.corpus import doc_id, texts_of, whole_text, with_findings, without
+from txfeatures.llm.corpus import (
+    ROW_KEY_TYPE,
+    by_id,
+    doc_id,
+    keyed_texts,
+    row_key,
+    whole_text,
+    with_findings,
+    without,
+)
 from txfeatures.llm.templates import Canonicaliser, Kind, Tokens
 from txfeatures.operators.bounded import broadcast_if_small
 from txfeatures.workspace import Scratch, materialize
@@ -46,37 +55,19 @@ def benchmark_matches(
     unchanged always counts. Null and empty texts match nothing, and repeated rows match once.
     Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
-    items = benchmark.select("item_id", whole_text())
-    canonicaliser = Canonicaliser(_ordinary_words(items))
-    with Scratch(docs.sparkSession, "decontamination") as scratch:
-        wanted = scratch.store(_item_windows(items, canonicaliser, matching).distinct())
-        widths = [row.width for row in wanted.select("width").distinct().collect()]
-        seen = _document_windows(texts_of(docs), canonicaliser, widths, _sieve(wanted))
-        seen = seen.select("doc_id", "key", F.struct("position", "slots").alias("seen"))
-        hits = seen.join(broadcast_if_small(wanted), "key")
-
-        covered = F.size(F.array_distinct(F.flatten(F.collect_list("covered"))))
-        leaks = (
-            _alignments(hits)
-            .groupBy("doc_id", "item_id", "lower_case", "tokens")
-            .agg(covered.alias("matched_tokens"), F.bool_or("changed").alias("changed"))
-            .where(F.col("matched_tokens") >= F.least("tokens", F.lit(matching.min_tokens)))
-            .groupBy("doc_id", "item_id")
-            .agg(F.max("matched_tokens").alias("matched_tokens"), F.bool_or("changed"))
-        )
-        return materialize(leaks.toDF(*leaks.columns[:-1], "reparameterised"), "leaks")
+    return by_id(_leaks(docs, benchmark, matching))
 
 
 def contamination(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """``benchmark_matches`` summed up for every row of ``docs``, clean ones too."""
+    """For every row, clean ones too, the ``benchmark_matches`` of its ``doc_id`` summed up."""
     matches = benchmark_matches(docs, benchmark, matching)
     rows = with_findings(docs.select(doc_id()), matches, "doc_id", "leaks")
     return rows.select(
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
-        F.size("leaks").cast("long").alias("n_items"),
+        F.size(F.array_distinct("leaks.item_id")).cast("long").alias("n_items"),
         F.zeroifnull(F.array_max("leaks.matched_tokens")).cast("long").alias("matched_tokens"),
         F.array_contains("leaks.reparameterised", True).alias("reparameterised"),
     )
@@ -85,8 +76,31 @@ def contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """The rows without any of the ``benchmark_matches``, with all their columns."""
-    return without(docs, benchmark_matches(docs, benchmark, matching))
+    """The whole rows whose own text has no ``benchmark_matches``, whatever their ids are."""
+    return without(docs, row_key(), _leaks(docs, benchmark, matching).select("row"))
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """``benchmark_matches`` by ``row``."""
+    items = benchmark.select("item_id", whole_text())
+    canonicaliser = Canonicaliser(_ordinary_words(items))
+    with Scratch(docs.sparkSession, "decontamination") as scratch:
+        wanted = scratch.store(_item_windows(items, canonicaliser, matching).distinct())
+        widths = [row.width for row in wanted.select("width").distinct().collect()]
+        seen = _document_windows(keyed_texts(docs), canonicaliser, widths, _sieve(wanted))
+        seen = seen.select("row", "key", F.struct("position", "slots").alias("seen"))
+        hits = seen.join(broadcast_if_small(wanted), "key")
+
+        covered = F.size(F.array_distinct(F.flatten(F.collect_list("covered"))))
+        leaks = (
+            _alignments(hits)
+            .groupBy("row", "item_id", "lower_case", "tokens")
+            .agg(covered.alias("matched_tokens"), F.bool_or("changed").alias("changed"))
+            .where(F.col("matched_tokens") >= F.least("tokens", F.lit(matching.min_tokens)))
+            .groupBy("row", "item_id")
+            .agg(F.max("matched_tokens").alias("matched_tokens"), F.bool_or("changed"))
+        )
+        return materialize(leaks.toDF(*leaks.columns[:-1], "reparameterised"), "leaks")
 
 
 def _ordinary_words(items: DataFrame) -> np.ndarray:
@@ -173,7 +187,7 @@ def _document_windows(
             if found:
                 yield pa.concat_batches(found)
 
-    return map_batches(texts, cut, f"doc_id long, {_WINDOW_COLUMNS}")
+    return map_batches(texts, cut, f"row {ROW_KEY_TYPE}, {_WINDOW_COLUMNS}")
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
@@ -188,7 +202,7 @@ def _alignments(hits: DataFrame) -> DataFrame:
         return F.array_distinct(F.flatten(F.collect_list(arrays)))
 
     shift = (F.col("seen.position") - F.col("position")).alias("shift")
-    aligned = hits.groupBy("doc_id", "item_id", "lower_case", "tokens", shift).agg(
+    aligned = hits.groupBy("row", "item_id", "lower_case", "tokens", shift).agg(
         union(bindings).alias("bindings"),
         union(span).alias("matched"),
         union(F.when(unchanged, span)).alias("unchanged"),

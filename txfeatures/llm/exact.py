@@ -8,7 +8,7 @@ id, so a huge group of copies is cut into many runs, whose first rows are compar
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txfeatures.llm.corpus import WHITESPACE, join_on, texts_of, without
+from txfeatures.llm.corpus import WHITESPACE, by_id, keyed_texts, row_key, unused_name, without
 from txfeatures.operators.bounded import broadcast_if_small
 from txfeatures.session import shuffle_partitions
 from txfeatures.workspace import materialize
@@ -28,6 +28,26 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     copies like any other, so exactly one row of a group is ``kept``. A null id is the smallest.
     Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
+    return by_id(_grouped(docs))
+
+
+def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """The whole rows that ``exact_duplicates`` keeps: one for each text, even if ids repeat."""
+    alike = _grouped(docs).where(F.col("group_size") > 1).groupBy("row")
+    fates = alike.agg(F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay"))
+    copies = materialize(fates.where(~F.col("all_stay")), "copies")
+    others = without(docs, row_key(), copies.select("row"))
+
+    key = unused_name("row", docs)
+    repeated = copies.where("one_stays").select(F.col("row").alias(key))
+    if repeated.isEmpty():
+        return others
+    repeats = docs.withColumn(key, row_key()).join(broadcast_if_small(repeated), key, "left_semi")
+    return others.union(repeats.dropDuplicates([key]).drop(key))
+
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """``exact_duplicates`` by ``row``."""
     rows = materialize(_runs(_contents(docs), _splitters(docs)), "sorted-runs")
     sizes = rows.groupBy("range", "run").agg(F.count("*").alias("run_size"))
 
@@ -42,7 +62,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     )
     continues = F.coalesce("continues", F.lit(False))
     return rows.join(sizes.join(merged, ["range", "run"], "left"), ["range", "run"]).select(
-        "doc_id",
+        "row",
         F.when(continues, F.col("merged_id")).otherwise(F.col("run_id")).alias("keep_id"),
         F.coalesce("merged_size", "run_size").alias("group_size"),
         (F.col("opens") & ~continues).alias("kept"),
@@ -50,24 +70,14 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows that ``exact_duplicates`` keeps, with all their columns."""
-    copies = materialize(exact_duplicates(docs).where(~F.col("kept")), "copies")
-    repeated = copies.where(F.col("doc_id").eqNullSafe(F.col("keep_id"))).select("doc_id")
-    if repeated.isEmpty():
-        return without(docs, copies)
-    alike = join_on(docs, broadcast_if_small(repeated.distinct()), "doc_id", "left_semi")
-    return without(docs, copies).union(alike.dropDuplicates(["doc_id"]))
-
-
 def _contents(docs: DataFrame) -> DataFrame:
     """Each normalised text with a short key that puts equal texts next to each other, by id."""
     content = F.regexp_replace("text", f"[{WHITESPACE}]+", " ").cast("binary")
-    unsigned_id = F.lpad(F.hex(F.col("doc_id").bitwiseXOR(-(2**63))), 16, "0")
+    unsigned_id = F.lpad(F.hex(F.col("row.doc_id").bitwiseXOR(-(2**63))), 16, "0")
     opening = F.rpad(F.hex(F.substring("content", 1, _SPLITTER_BYTES)), 2 * _SPLITTER_BYTES, "0")
     return (
-        texts_of(docs)
-        .select("doc_id", content.alias("content"))
+        keyed_texts(docs)
+        .select("row", content.alias("content"))
         .withColumn("text_sha256", F.sha2("content", 256))
         .withColumn("text_key", F.concat(opening, "text_sha256"))
         .withColumn("key", F.concat_ws("", "text_key", unsigned_id))
@@ -99,17 +109,17 @@ def _runs(contents: DataFrame, splitters: list[str]) -> DataFrame:
     ranged = contents.withColumn("range", _range_of(F.col("key"), table, len(splitters)))
     below, above = (F.get(table, F.col("range") - side) for side in (1, 0))
     at_splitter = below.startswith(F.col("text_key")) | above.startswith(F.col("text_key"))
-    rows = ranged.select("range", "content", "doc_id", "text_sha256", at_splitter.alias("cut"))
+    rows = ranged.select("range", "content", "row", "text_sha256", at_splitter.alias("cut"))
 
-    in_order = Window.partitionBy("range").orderBy("content", "doc_id")
+    in_order = Window.partitionBy("range").orderBy("content", "row")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     opens = ~F.lag("content").over(in_order).eqNullSafe(F.col("content"))
     compared = rows.withColumn("opens", opens).withColumn(
         "cut_content", F.when(F.col("opens") & F.col("cut"), F.col("content"))
     )
-    opener = F.last(F.when(F.col("opens"), F.struct("doc_id")), ignorenulls=True)
+    opener = F.last(F.when(F.col("opens"), F.col("row")), ignorenulls=True)
     return compared.select(
-        "doc_id",
+        "row",
         "text_sha256",
         "range",
         "opens",

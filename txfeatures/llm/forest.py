@@ -24,7 +24,7 @@ from txfeatures.llm.batches import (
     run_starts,
     slices,
 )
-from txfeatures.llm.corpus import texts_of, without
+from txfeatures.llm.corpus import doc_id, texts_of, without
 from txfeatures.llm.hashing import scramble, span_hashes
 from txfeatures.llm.minhash import MinHasher, Shingles, word_shingles
 from txfeatures.llm.verification import Similarity, link_counts, linked_classes
@@ -102,7 +102,7 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest(), count_links: bool =
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """The document that names each class of ``jaccard_join``, with all its columns."""
     classes = jaccard_join(docs, forest, count_links=False)
-    return without(docs, classes.where(F.col("doc_id") != F.col("class_id")))
+    return without(docs, doc_id(), classes.where("doc_id != class_id").select("doc_id"))
 
 
 def prefix_length(probed: DataFrame, forest: Forest) -> int:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txfeatures.llm.batches import Batches, code_points, map_batches, numbers, offsets_of, slices
-from txfeatures.llm.corpus import texts_of, whole_text, without
+from txfeatures.llm.corpus import keyed_texts, row_key, texts_of, whole_text, without
 from txfeatures.llm.kneser_ney import CharacterModel, cross_entropies, grams_of
 from txfeatures.workspace import Scratch
 
@@ -78,7 +78,18 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     ``und`` for all texts and rejects only those.
     Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
-    judged = _entropies(texts_of(docs), identifier)
+    return _identified(texts_of(docs), identifier)
+
+
+def drop_unidentified(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
+    """The whole rows that ``identify_languages`` does not reject, whatever their ids are."""
+    rejected = _identified(keyed_texts(docs), identifier).where("rejected")
+    return without(docs, row_key(), rejected.select("row"))
+
+
+def _identified(texts: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
+    """``identify_languages`` for rows of any one key and a ``text``."""
+    judged = _entropies(texts, identifier)
     judged = judged.withColumn("bits", F.when(F.col("has_letter"), F.array_min("entropies")))
     nearest = (F.array_position("entropies", F.col("bits")) - 1).cast("int")
 
@@ -96,7 +107,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     score = F.when(F.col("bits").isNull(), 0.0).when(own.isNull(), 0.5).otherwise(1 / (1 + against))
     lang = F.coalesce(of_nearest(list(identifier.models), "string"), F.lit(UNDETERMINED))
     return judged.select(
-        "doc_id",
+        judged.columns[0],
         lang.alias("lang_pred"),
         F.col("bits").alias("cross_entropy"),
         score.alias("score"),
@@ -104,11 +115,6 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     )
 
 
-def drop_unidentified(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
-    """The rows that ``identify_languages`` does not reject, with all their columns."""
-    return without(docs, identify_languages(docs, identifier).where("rejected"))
-
-
 def _has_letter(texts: pa.Array) -> pa.Array:
     return pc.match_substring_regex(texts, r"\p{L}")
 

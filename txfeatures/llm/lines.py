@@ -19,7 +19,7 @@ from txfeatures.llm.batches import (
     slices,
     whole_groups,
 )
-from txfeatures.llm.corpus import texts_of, with_findings
+from txfeatures.llm.corpus import by_id, keyed_texts, with_findings
 from txfeatures.llm.hashing import scramble
 from txfeatures.llm.minhash import MinHasher, character_shingles
 from txfeatures.llm.verification import Similarity, linked_classes
@@ -54,12 +54,35 @@ def duplicate_lines(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
     Lines are linked if their sets of lower-case character shingles reach the threshold, blanks at
     their ends aside. Of all lines that links connect, the first of the least ``doc_id`` stays. A
     line shorter than a shingle is one shingle. Blank lines always stay. Repeated rows are one
-    document, and lose the same lines.
+    document, and lose the same lines. Different texts are different documents, even if their ids
+    are equal or null; the hash of the text then says which comes first.
     Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
+    return by_id(_duplicates(docs, banding))
+
+
+def remove_duplicate_lines(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
+    """Every row without its ``duplicate_lines``: ``doc_id``, ``n_lines``, ``n_removed``, ``text``.
+
+    A null or empty text is one blank line, and comes back empty.
+    """
+    removed = _duplicates(docs, banding).select("row", "line_no")
+    marked = by_id(with_findings(keyed_texts(docs), removed, "row", "removed"))
+    marked = marked.withColumn("lines", F.split("text", "\n"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed.line_no")
+    return marked.select(
+        "doc_id",
+        F.size("lines").cast("long").alias("n_lines"),
+        F.size("removed").cast("long").alias("n_removed"),
+        F.array_join(F.transform(kept, lambda number: F.get("lines", number)), "\n").alias("text"),
+    )
+
+
+def _duplicates(docs: DataFrame, banding: Banding) -> DataFrame:
+    """``duplicate_lines`` by ``row``."""
     lines = _lines(docs)
     with Scratch(docs.sparkSession, "lines") as scratch:
-        places = scratch.store(lines.select("doc_id", "line_no", _fingerprint().alias("line")))
+        places = scratch.store(lines.select("row", "line_no", _fingerprint().alias("line")))
 
         def fetch(members: DataFrame) -> DataFrame:
             texts = lines.select("member", "text").join(broadcast_if_small(members), "member")
@@ -72,35 +95,18 @@ def duplicate_lines(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
 
         kept = scratch.store(_first_places(places, classes, scratch))
         judged = lookup_join(places, kept, ["line"], "inner")
-        removed = judged.where(F.struct("doc_id", "line_no") != F.col("first")).select(
-            "doc_id",
+        removed = judged.where(F.struct("row", "line_no") != F.col("first")).select(
+            "row",
             "line_no",
-            F.col("first.doc_id").alias("keep_id"),
+            F.col("first.row.doc_id").alias("keep_id"),
             F.col("first.line_no").alias("keep_line_no"),
         )
         return materialize(removed, "duplicate-lines")
 
 
-def remove_duplicate_lines(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
-    """Every row without its ``duplicate_lines``: ``doc_id``, ``n_lines``, ``n_removed``, ``text``.
-
-    A null or empty text is one blank line, and comes back empty.
-    """
-    removed = duplicate_lines(docs, banding).select("doc_id", "line_no")
-    marked = with_findings(texts_of(docs), removed, "doc_id", "removed")
-    marked = marked.withColumn("lines", F.split("text", "\n"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed.line_no")
-    return marked.select(
-        "doc_id",
-        F.size("lines").cast("long").alias("n_lines"),
-        F.size("removed").cast("long").alias("n_removed"),
-        F.array_join(F.transform(kept, lambda number: F.get("lines", number)), "\n").alias("text"),
-    )
-
-
 def _lines(docs: DataFrame) -> DataFrame:
     split = F.posexplode(F.split("text", "\n")).alias("line_no", "text")
-    lines = texts_of(docs).select("doc_id", split)
+    lines = keyed_texts(docs).select("row", split)
     lines = lines.withColumn("text", F.btrim("text", F.lit(_BLANKS))).where(F.col("text") != "")
     return lines.withColumn("member", F.xxhash64("text"))
 
@@ -113,7 +119,7 @@ def _fingerprint() -> Column:
 def _first_places(places: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
     """For each ``line`` that repeats or has a class, the ``first`` place of any line like it."""
     alike = places.groupBy("line").agg(
-        F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies")
+        F.min(F.struct("row", "line_no")).alias("first"), F.count("*").alias("copies")
     )
     alike = alike.join(classes, "line", "left").where("copies > 1 OR root IS NOT NULL")
     alike = scratch.store(alike)

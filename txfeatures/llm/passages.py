@@ -27,7 +27,7 @@ from txfeatures.llm.batches import (
     slices,
     whole_groups,
 )
-from txfeatures.llm.corpus import doc_id, join_on, whole_text, with_findings
+from txfeatures.llm.corpus import by_id, row_key, whole_text, with_findings
 from txfeatures.llm.hashing import GOLDEN, first_bytes, octets, span_hashes
 from txfeatures.llm.suffixes import repeated
 from txfeatures.operators.bounded import broadcast_if_small
@@ -37,9 +37,10 @@ from txfeatures.workspace import Scratch, materialize
 _POSITION_BITS = np.uint64(24)
 _MAX_PIECE_WINDOWS = 1024
 _SORTED_BYTES = 1 << 19
+_TASK_BYTES = 4 << 20
 
 
-def repeated_spans(docs: DataFrame, length: int = 400, task_bytes: int = 4 << 20) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 400, task_bytes: int = _TASK_BYTES) -> DataFrame:
     """The longest runs of bytes covered by strings of ``length`` bytes that also start elsewhere.
 
     Returns ``doc_id``, ``start`` and ``end`` (exclusive), in UTF-8 bytes. The other occurrence
@@ -48,22 +49,18 @@ def repeated_spans(docs: DataFrame, length: int = 400, task_bytes: int = 4 << 20
     under one suffix array and does not change the result.
     Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
-    texts = docs.select(doc_id().alias("owner"), whole_text().cast("binary").alias("bytes"))
-    with Scratch(docs.sparkSession, "passages") as scratch:
-        windows = _repeated_windows(texts, length, max(length * 2 // 3, 1), task_bytes, scratch)
-        end = F.col("start") + F.col("windows") + (length - 1)
-        covered = windows.select(F.col("owner").alias("doc_id"), "start", end.alias("end"))
-        return materialize(_merged(covered), "repeated-spans")
+    return by_id(_spans(_encoded(docs), length, task_bytes))
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 400, **options) -> DataFrame:
     """Cut all ``repeated_spans``, first occurrences too, out of every row.
 
     Returns ``doc_id``, ``n_bytes``, the removed ``spans`` and the remaining bytes as ``kept``.
-    That is binary, because a cut may fall inside a character.
+    That is binary, because a cut may fall inside a character. A text loses only its own spans,
+    even if its id is null or that of another text.
     """
-    texts = docs.select(doc_id(), whole_text().cast("binary").alias("bytes"))
-    cut = with_findings(texts, repeated_spans(docs, length, **options), "doc_id", "spans")
+    texts = _encoded(docs)
+    cut = by_id(with_findings(texts, _spans(texts, length, **options), "row", "spans"))
     size = F.length("bytes")
 
     def between(begin: Column, end: Column) -> Column:
@@ -74,6 +71,20 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, **options) -> D
     return cut.select("doc_id", size.cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
 
 
+def _encoded(docs: DataFrame) -> DataFrame:
+    return docs.select(row_key(), whole_text().cast("binary").alias("bytes"))
+
+
+def _spans(texts: DataFrame, length: int, task_bytes: int = _TASK_BYTES) -> DataFrame:
+    """``repeated_spans`` by ``row``."""
+    texts = texts.withColumnRenamed("row", "owner")
+    with Scratch(texts.sparkSession, "passages") as scratch:
+        windows = _repeated_windows(texts, length, max(length * 2 // 3, 1), task_bytes, scratch)
+        end = F.col("start") + F.col("windows") + (length - 1)
+        covered = windows.select(F.col("owner").alias("row"), "start", end.alias("end"))
+        return materialize(_merged(covered), "repeated-spans")
+
+
 def _repeated_windows(
     texts: DataFrame, length: int, reach: int, task_bytes: int, scratch: Scratch
 ) -> DataFrame:
@@ -182,7 +193,7 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = pieces.groupBy("owner").agg(
         F.collect_list(F.struct("anchor", "digest", "start", "size")).alias("pieces")
     )
-    holders = join_on(join_on(texts, owners, "owner", "left_semi"), wanted, "owner")
+    holders = texts.join(owners, "owner", "left_semi").join(wanted, "owner")
 
     def filled(piece: Column) -> Column:
         content = F.substring("bytes", piece["start"] + 1, piece["size"]).alias("bytes")
@@ -215,9 +226,9 @@ def _sorted_and_compared(pieces: DataFrame, length: int) -> DataFrame:
 
 def _merged(spans: DataFrame) -> DataFrame:
     """Join the spans of a document that touch or overlap."""
-    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    in_order = Window.partitionBy("row").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = spans.withColumn("after_gap", F.col("start") > reached)
     numbered = marked.withColumn("run", F.count_if("after_gap").over(in_order))
-    merged = numbered.groupBy("doc_id", "run")
+    merged = numbered.groupBy("row", "run")
     return merged.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txfeatures.llm.batches import Batches, map_batches
-from txfeatures.llm.corpus import doc_id, texts_of, with_findings
+from txfeatures.llm.corpus import ROW_KEY_TYPE, by_id, doc_id, keyed_texts, with_findings
 from txfeatures.llm.identifiers import KINDS, mentions, patterns
 from txfeatures.operators.skew import find_hot_keys, lookup_join
 from txfeatures.workspace import Scratch, materialize
@@ -43,6 +43,38 @@ def personal_data_spans(
     Null and empty texts have none, and of two equally likely kinds the later name wins.
     Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
+    return by_id(_spans(docs, seeds, bootstrapping))
+
+
+def find_personal_data(docs: DataFrame, **options) -> DataFrame:
+    """For every row, its ``doc_id`` and the array of the ``personal_data_spans`` of that id."""
+    return _with_spans(docs.select(doc_id()), personal_data_spans(docs, **options), "doc_id")
+
+
+def redact_personal_data(docs: DataFrame, **options) -> DataFrame:
+    """Every row's ``doc_id``, and its ``text`` with a tag such as ``[EMAIL]`` for each span.
+
+    A text loses only its own spans, even if its id is null or that of another text.
+    """
+
+    def step(done: Column, span: Column) -> Column:
+        between = F.substring("text", done["end"] + 1, span["start"] - done["end"])
+        added = F.concat(between, F.lit("["), F.upper(span["kind"]), F.lit("]"))
+        parts = F.array_append(done["parts"], F.when(span["start"] >= done["end"], added))
+        return F.struct(parts.alias("parts"), F.greatest(done["end"], span["end"]).alias("end"))
+
+    def finish(done: Column) -> Column:
+        return F.concat(F.array_join(done["parts"], ""), F.substr("text", done["end"] + 1))
+
+    nothing = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("end"))
+    marked = _with_spans(keyed_texts(docs), _spans(docs, **options), "row")
+    return marked.select("row.doc_id", F.aggregate("spans", nothing, step, finish).alias("text"))
+
+
+def _spans(
+    docs: DataFrame, seeds: DataFrame | None = None, bootstrapping: Bootstrapping = Bootstrapping()
+) -> DataFrame:
+    """``personal_data_spans`` by ``row``."""
     with Scratch(docs.sparkSession, "personal-data") as scratch:
         found = scratch.store(_mentions(docs))
         by_rule = found.where(F.col("kind").isNotNull())
@@ -55,45 +87,23 @@ def personal_data_spans(
         instances = _bootstrapped(found, known, bootstrapping, scratch)
         candidates = found.where(F.col("kind").isNull()).drop("kind")
         discovered = lookup_join(candidates, instances, ["instance"], "inner")
-        place = ("doc_id", "start", "end", "kind")
+        place = ("row", "start", "end", "kind")
         spans = discovered.select(*place, "confidence", F.lit(False).alias("by_rule"))
         return materialize(spans.union(by_rule.select(*place, F.lit(1.0), F.lit(True))), "spans")
 
 
-def with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
+def _with_spans(rows: DataFrame, spans: DataFrame, key: str) -> DataFrame:
     """Give each row the array of its ``spans``, by start and then kind; empty for a null text."""
     rank = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank")
-    ranked = spans.select("doc_id", "start", rank, "end", "kind", "confidence", "by_rule")
-    listed = with_findings(rows, ranked, "doc_id", "spans")
+    ranked = spans.select(key, "start", rank, "end", "kind", "confidence", "by_rule")
+    listed = with_findings(rows, ranked, key, "spans")
     return listed.withColumn("spans", F.transform("spans", lambda span: span.dropFields("rank")))
 
 
-def find_personal_data(docs: DataFrame, **options) -> DataFrame:
-    """For every row, its ``doc_id`` and the array of its ``personal_data_spans``."""
-    return with_spans(docs.select(doc_id()), personal_data_spans(docs, **options))
-
-
-def redact_personal_data(docs: DataFrame, **options) -> DataFrame:
-    """Every row's ``doc_id``, and its ``text`` with a tag such as ``[EMAIL]`` for each span."""
-
-    def step(done: Column, span: Column) -> Column:
-        between = F.substring("text", done["end"] + 1, span["start"] - done["end"])
-        added = F.concat(between, F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        parts = F.array_append(done["parts"], F.when(span["start"] >= done["end"], added))
-        return F.struct(parts.alias("parts"), F.greatest(done["end"], span["end"]).alias("end"))
-
-    def finish(done: Column) -> Column:
-        return F.concat(F.array_join(done["parts"], ""), F.substr("text", done["end"] + 1))
-
-    nothing = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("end"))
-    marked = with_spans(texts_of(docs), personal_data_spans(docs, **options))
-    return marked.select("doc_id", F.aggregate("spans", nothing, step, finish).alias("text"))
-
-
 def _mentions(docs: DataFrame) -> DataFrame:
     """Each mention with its ``patterns``. Only a hash of its value, the ``instance``, is kept."""
     columns = {
-        "doc_id": pa.int64(),
+        "row": pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()}),
         "start": pa.int32(),
         "end": pa.int32(),
         "kind": pa.string(),
@@ -107,7 +117,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
     def extract(batches: Batches) -> Batches:
         rows = []
         for batch in batches:
-            for owner, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+            for owner, text in zip(batch["row"].to_pylist(), batch["text"].to_pylist()):
                 for each in mentions(text):
                     rows.append((owner, *each, text[each.start : each.end], patterns(text, each)))
                     if len(rows) == _MENTIONS_AT_ONCE:
@@ -115,8 +125,8 @@ def _mentions(docs: DataFrame) -> DataFrame:
                         rows = []
         yield as_batch(rows)
 
-    schema = "doc_id long, start int, end int, kind string, value string, patterns array<string>"
-    extracted = map_batches(texts_of(docs), extract, schema)
+    mention = "start int, end int, kind string, value string, patterns array<string>"
+    extracted = map_batches(keyed_texts(docs), extract, f"row {ROW_KEY_TYPE}, {mention}")
     hashed = F.transform("patterns", lambda pattern: F.xxhash64(pattern))
     hashes = {"instance": F.xxhash64("value"), "patterns": hashed}
     return extracted.withColumns(hashes).drop("value")
