@@ -1,5 +1,6 @@
 import random
 from itertools import combinations
+from string import ascii_lowercase
 
 from tests.llm.corpora import documents, edited, jaccard, least_connected, prose
 from tests.making import rows_of
@@ -48,5 +49,13 @@ def test_the_default_banding_finds_close_lines_and_names_the_one_that_stays(spar
     assert rows_of(duplicate_lines(documents(spark, rows))) == [(2, n, None, n) for n in range(200)]
 
 
+def test_the_default_banding_finds_nearly_all_pairs_just_at_the_threshold(spark):
+    rng = random.Random(3)
+    lines = ["".join(rng.choices(ascii_lowercase, k=64)) for _ in range(5000)]
+    pairs = [(line, line[:52]) for line in lines if len(shingles(line)) == 60]
+    found = duplicate_lines(documents(spark, enumerate(map("\n".join, pairs))))
+    assert found.count() >= 0.998 * len(pairs)
+
+
 def test_an_empty_table_has_no_lines(spark):
     assert rows_of(remove_duplicate_lines(documents(spark, []))) == []

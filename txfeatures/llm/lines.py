@@ -34,12 +34,12 @@ _ENTRIES_AT_ONCE = 1 << 19
 
 @dataclass(frozen=True)
 class Banding:
-    """The defaults find 98.8% of pairs at the threshold, and 99.95% at a similarity of 0.85."""
+    """The defaults find 99.9% of pairs at the threshold, and 99.999% at a similarity of 0.85."""
 
     threshold: float = 0.8
     characters: int = 5
-    bands: int = 24
-    rows: int = 8
+    bands: int = 32
+    rows: int = 7
     block_rows: int = Similarity.block_rows
 
     @property
