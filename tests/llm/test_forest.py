@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.corpora import documents, edited, jaccard, least_connected, prose, words
 from tests.making import rows_of
+from txfeatures.llm import verification
 from txfeatures.llm.forest import Forest, jaccard_join, prefix_length
 
 
@@ -14,6 +15,17 @@ def shingles(text: str | None) -> set:
     return {tuple(parts[at : at + 5]) for at in range(max(len(parts) - 4, bool(parts)))}
 
 
+def brute_force(rows):
+    sets = [shingles(text) for _, text in rows]
+    links = [
+        (one, other)
+        for one, other in combinations(range(len(rows)), 2)
+        if not sets[one].isdisjoint(sets[other]) and jaccard(sets[one], sets[other]) >= 0.8
+    ]
+    roots, degrees = least_connected(range(len(rows)), links), Counter(sum(links, ()))
+    return [(row[0], rows[roots[at]][0], degrees[at]) for at, row in enumerate(rows)]
+
+
 def test_classes_and_links_are_those_of_comparing_all_pairs(spark):
     rng = random.Random(1)
     origin, drifting, long = prose(rng, 120), prose(rng, 100), prose(rng, 60_000)
@@ -25,17 +37,24 @@ def test_classes_and_links_are_those_of_comparing_all_pairs(spark):
     texts += [long, edited(rng, long, 50), None, "", " ", "Two words", "two\nWORDS ", "two"]
     rng.shuffle(texts)
     rows = [*enumerate(texts), *[(999, "a repeated row")] * 2]
-
-    sets = [shingles(text) for _, text in rows]
-    links = [
-        (one, other)
-        for one, other in combinations(range(len(rows)), 2)
-        if not sets[one].isdisjoint(sets[other]) and jaccard(sets[one], sets[other]) >= 0.8
-    ]
-    roots, degrees = least_connected(range(len(rows)), links), Counter(sum(links, ()))
-    expected = [(row[0], rows[roots[at]][0], degrees[at]) for at, row in enumerate(rows)]
     found = jaccard_join(documents(spark, [*rows, (None, origin)]), Forest(block_rows=16))
-    assert rows_of(found) == [(None, None, 0), *expected]
+    assert rows_of(found) == [(None, None, 0), *brute_force(rows)]
+
+
+def test_links_among_very_close_copies_are_counted_without_comparing_them(spark, monkeypatch):
+    rng = random.Random(2)
+    origin = prose(rng, 200)
+    texts = [origin, *(edited(rng, origin, 1) for _ in range(150))]
+    texts += [*texts[1:20], *(edited(rng, origin, 4) for _ in range(10))]
+    rows, askers, compare = list(enumerate(texts)), [], verification._compared_in_blocks
+
+    def watched(members, *others):
+        askers.append(members.where("asks").count())
+        return compare(members, *others)
+
+    monkeypatch.setattr(verification, "_compared_in_blocks", watched)
+    assert rows_of(jaccard_join(documents(spark, rows), Forest(block_rows=16))) == brute_force(rows)
+    assert askers[-1] == 11
 
 
 @pytest.mark.parametrize(

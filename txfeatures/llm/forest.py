@@ -68,7 +68,8 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest(), count_links: bool =
     Equal texts, repeated rows included, are linked to each other but enter the forest once. A text
     shorter than one n-gram is one n-gram. A row without words or without an id has no links.
 
-    Counting compares all different texts of a class, in blocks spread over the cluster. Without
+    Texts very close to the one that names their class are thereby linked to each other. Counting
+    compares the others with their whole class, in blocks spread over the cluster. Without
     ``count_links`` that work, and the column, are left out.
     Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
@@ -92,7 +93,8 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest(), count_links: bool =
             united = roots.select("member").union(roots.select("root")).distinct()
             sized = texts.select("member", "bytes").join(united, "member")
             members = scratch.store(classed.drop("digest", "root").join(sized, "member"))
-            classed = classed.join(link_counts(members, texts, forest.similarity), "member", "left")
+            counts = link_counts(members, texts, forest.similarity, scratch)
+            classed = classed.join(counts, "member", "left")
             links = F.zeroifnull("links") + F.zeroifnull(F.col("weight") - 1)
             columns.append(links.alias("n_links"))
         rows = lookup_join(signed.select("doc_id", "digest"), classed, ["digest"])

@@ -7,11 +7,11 @@ and only the resulting unions leave a task.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txfeatures.llm.batches import Batches, map_batches, numbers, runs, slices, whole_groups
@@ -36,6 +36,11 @@ class Similarity:
     block_rows: int = 512
     block_bytes: int = 1 << 20
 
+    @property
+    def load(self) -> Column:
+        """The share of a block that a text of ``bytes`` takes up."""
+        return F.greatest(F.col("bytes") / self.block_bytes, F.lit(1 / self.block_rows))
+
     def sets(self, texts: pa.Array) -> list[np.ndarray]:
         found = []
         for part in slices([pa.record_batch({"text": texts})], "text"):
@@ -88,11 +93,40 @@ def linked_classes(
     return texts, roots.toDF("member", "root")
 
 
-def link_counts(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each ``member``, the summed ``weight`` of those in its ``group`` that it is linked to."""
-    asking = members.withColumns({"label": F.col("member"), "asks": F.lit(True)})
-    compared = _compared_in_blocks(asking, texts, similarity)
-    return compared.groupBy(F.col("label").alias("member")).agg(F.sum("links").alias("links"))
+def link_counts(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """For each ``member``, the summed ``weight`` of those in its ``group`` that it is linked to.
+
+    A group is named after one of its members. Links within its core are known without comparing,
+    so the work grows with the members outside the core times all members.
+    """
+    core = _cores(members, texts, similarity, scratch)
+    inner, outer = (members.join(core, "member", how) for how in ("left_semi", "left_anti"))
+    totals = inner.groupBy("group").agg(F.sum("weight").alias("total"))
+    implied = lookup_join(inner, totals, ["group"], "inner")
+    implied = implied.select("member", (F.col("total") - F.col("weight")).alias("links"))
+
+    asking = outer.withColumn("asks", F.lit(True)).union(inner.withColumn("asks", F.lit(False)))
+    compared = _compared_in_blocks(asking.withColumn("label", F.col("member")), texts, similarity)
+    both = implied.union(compared.select("label", "links"))
+    return both.groupBy("member").agg(F.sum("links").alias("links"))
+
+
+def _cores(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """In groups of several blocks, each ``member`` within half the allowed distance of the name.
+
+    One minus the Jaccard similarity obeys the triangle inequality, so any two of them are linked.
+    """
+    loads = members.groupBy("group").agg(F.sum(similarity.load).alias("blocks"))
+    large = loads.where(F.col("blocks") > 2).select("group")
+    if large.isEmpty():
+        return members.select("member").limit(0)
+    pairs = lookup_join(members, large, ["group"], "left_semi").withColumnRenamed("group", "leader")
+    close = replace(similarity, threshold=(1 + similarity.threshold) / 2)
+    return scratch.store(_links_to_leaders(pairs, texts, close).select("member"))
 
 
 def _links_to_leaders(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -174,7 +208,7 @@ def _compared_in_blocks(members: DataFrame, texts: DataFrame, similarity: Simila
 
 def _in_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Give each member a ``block``, the askers' first. It meets the blocks below ``partners``."""
-    load = F.greatest(F.col("bytes") / similarity.block_bytes, F.lit(1 / similarity.block_rows))
+    load = similarity.load
     counts = members.groupBy("group").agg(
         F.ceil(F.sum(F.when(F.col("asks"), load))).alias("asking"),
         F.zeroifnull(F.ceil(F.sum(F.when(~F.col("asks"), load)))).alias("silent"),
