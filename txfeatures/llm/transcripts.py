@@ -112,7 +112,7 @@ def render_chat(turns: Column | str) -> Column:
         role, content = F.coalesce(turn["role"], F.lit("unknown")), F.coalesce(content, F.lit(""))
         return F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), content, F.lit("<|im_end|>\n"))
 
-    return F.array_join(F.transform(turns, rendered), "")
+    return F.array_join(F.transform(turns, rendered), "").alias("chat")
 
 
 def _observe(lines: Sequence[str]) -> tuple[list[int], list[int], list[tuple[str, ...]]]:
