@@ -31,6 +31,9 @@ from txfeatures.workspace import Scratch, materialize
 _BLANKS = " \t\v\f\r"
 _ENTRIES_AT_ONCE = 1 << 19
 
+# The upper half of a bucket's name is its lane, so an entry on its way there needs only the lower.
+_SHORT_ENTRY = np.dtype([("bucket", "<u4"), ("member", "<u8")])
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -141,26 +144,27 @@ def _shared_buckets(lines: DataFrame, banding: Banding, line_count: int) -> Data
     least_lanes = 4 * shuffle_partitions(lines.sparkSession)
     lanes = max(line_count * banding.bands // _ENTRIES_AT_ONCE, least_lanes)
 
+    def lane_of(hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> 32) * np.uint64(lanes) >> 32
+
     def entries_of(batch: pa.RecordBatch) -> np.ndarray:
         signatures = hasher.sign(*character_shingles(batch["text"], banding.characters))
-        buckets = scramble((signatures * factors).reshape(-1, banding.rows).sum(axis=1))
+        bands = scramble((signatures * factors).reshape(-1, banding.rows).sum(axis=1))
         members = np.repeat(numbers(batch["member"]).view(np.uint64), banding.bands)
-        return np.column_stack([buckets, members])
+        return np.column_stack([lane_of(bands) << 32 | bands.astype(np.uint32), members])
 
     def pack(batches: Batches) -> Batches:
         for entries in _gathered(map(entries_of, slices(batches, "text"))):
             firsts, met = _collisions(entries)
-            yield _packs(firsts, (firsts[:, 0] >> 32) * np.uint64(lanes) >> 32, known=False)
+            yield _packs(_shortened(firsts), firsts[:, 0] >> 32, known=False)
             met = met[np.argsort(met[:, 1])]
-            yield _packs(met, (met[:, 1] >> 32) * np.uint64(lanes) >> 32, known=True)
+            yield _packs(met, lane_of(met[:, 1]), known=True)
 
     def unpack(batches: Batches) -> Batches:
         for batch in whole_groups(batches, ["lane"]):
             known = numbers(batch["known"])
-            met, unknown = (
-                flat_bytes(batch["pack"].filter(which))[0].view(np.uint64).reshape(-1, 2)
-                for which in (known, ~known)
-            )
+            met = flat_bytes(batch["pack"].filter(known))[0].view(np.uint64).reshape(-1, 2)
+            unknown = _restored(batch.filter(~known))
             found = np.concatenate([met, _collisions(unknown)[1]]).view(np.int64)
             yield pa.record_batch({"bucket": found[:, 0], "member": found[:, 1]})
 
@@ -192,6 +196,20 @@ def _collisions(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return entries.take(starts, axis=0), entries.take(met, axis=0)
 
 
+def _shortened(entries: np.ndarray) -> np.ndarray:
+    short = np.empty(len(entries), _SHORT_ENTRY)
+    short["bucket"], short["member"] = entries.T
+    return short
+
+
+def _restored(packs: pa.RecordBatch) -> np.ndarray:
+    """The whole entries of packs of ``_shortened`` ones."""
+    data, offsets = flat_bytes(packs["pack"])
+    short, counts = data.view(_SHORT_ENTRY), np.diff(offsets) // _SHORT_ENTRY.itemsize
+    lanes = np.repeat(numbers(packs["lane"]).view(np.uint64), counts)
+    return np.column_stack([lanes << 32 | short["bucket"], short["member"]])
+
+
 def _packs(entries: np.ndarray, lanes: np.ndarray, known: bool) -> pa.RecordBatch:
     packs = [entries[begin:end].tobytes() for begin, end in runs(lanes)]
     return pa.record_batch(
