@@ -2,7 +2,8 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -110,10 +111,16 @@ def _duplicates(docs: DataFrame, banding: Banding) -> DataFrame:
 def _lines(docs: DataFrame) -> DataFrame:
     split = F.posexplode(F.split("text", "\n")).alias("line_no", "text")
     lines = keyed_texts(docs).select("row", split)
-    lines = lines.withColumn("text", F.btrim("text", F.lit(_BLANKS))).where(F.col("text") != "")
+    lines = lines.withColumn("text", _trimmed(F.col("text"))).where(F.col("text") != "")
     return lines.withColumn("member", F.xxhash64("text"))
 
 
+def _trimmed(line: Column) -> Column:
+    """``btrim`` indexes every character of a line, so it is spared those without outer blanks."""
+    padded = reduce(or_, (line.startswith(blank) | line.endswith(blank) for blank in _BLANKS))
+    return F.when(padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line)
+
+
 def _fingerprint() -> Column:
     """128 bits that stand for a line. The 64 of ``member`` only propose what is then verified."""
     return F.struct(F.xxhash64("text").alias("high"), F.xxhash64(F.lit(1), "text").alias("low"))
