@@ -47,6 +47,13 @@ def test_a_leak_goes_alone(spark, rng, clean):
     assert rows_of(kept, "doc_id", "text") == clean
 
 
+def test_a_leak_is_reported_for_its_own_text_only(spark, rng, clean):
+    item = prose(rng, 30)
+    benchmark = spark.createDataFrame([(0, item)], "item_id long, text string")
+    found = decontamination.contamination(beside(spark, clean, item), benchmark)
+    assert rows_of(found, "doc_id", "n_items") == [(None, 0), (None, 1), (1, 0), (1, 1)]
+
+
 def test_a_line_is_removed_from_its_own_text_only(spark, clean):
     cut = lines.remove_duplicate_lines(beside(spark, clean, "Footer\nFooter"))
     assert set(rows_of(cut, "doc_id", "text")) == {(None, "Footer"), (1, ""), *clean}
@@ -61,3 +68,9 @@ def test_a_passage_is_removed_from_its_own_text_only(spark, rng, clean):
 def test_an_identifier_is_redacted_in_its_own_text_only(spark, clean):
     redacted = personal_data.redact_personal_data(beside(spark, clean, "a@b.example"))
     assert set(rows_of(redacted)) == {(None, "[EMAIL]"), (1, "[EMAIL]"), *clean}
+
+
+def test_an_identifier_is_reported_for_its_own_text_only(spark, clean):
+    found = personal_data.find_personal_data(beside(spark, clean, "a@b.example"))
+    counted = found.selectExpr("doc_id", "size(spans) AS spans")
+    assert rows_of(counted) == [(None, 0), (None, 1), (1, 0), (1, 1)]

@@ -16,7 +16,6 @@ from txfeatures.llm.batches import Batches, map_batches, slices
 from txfeatures.llm.corpus import (
     ROW_KEY_TYPE,
     by_id,
-    doc_id,
     keyed_texts,
     row_key,
     whole_text,
@@ -61,11 +60,10 @@ def benchmark_matches(
 def contamination(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """For every row, clean ones too, the ``benchmark_matches`` of its ``doc_id`` summed up."""
-    matches = benchmark_matches(docs, benchmark, matching)
-    rows = with_findings(docs.select(doc_id()), matches, "doc_id", "leaks")
+    """For every row, clean ones too, the ``benchmark_matches`` of its own text summed up."""
+    rows = with_findings(docs.select(row_key()), _leaks(docs, benchmark, matching), "row", "leaks")
     return rows.select(
-        "doc_id",
+        "row.doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
         F.size(F.array_distinct("leaks.item_id")).cast("long").alias("n_items"),
         F.zeroifnull(F.array_max("leaks.matched_tokens")).cast("long").alias("matched_tokens"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txfeatures.llm.batches import Batches, map_batches
-from txfeatures.llm.corpus import ROW_KEY_TYPE, by_id, doc_id, keyed_texts, with_findings
+from txfeatures.llm.corpus import ROW_KEY_TYPE, by_id, keyed_texts, row_key, with_findings
 from txfeatures.llm.identifiers import KINDS, mentions, patterns
 from txfeatures.operators.skew import find_hot_keys, lookup_join
 from txfeatures.workspace import Scratch, materialize
@@ -47,8 +47,8 @@ def personal_data_spans(
 
 
 def find_personal_data(docs: DataFrame, **options) -> DataFrame:
-    """For every row, its ``doc_id`` and the array of the ``personal_data_spans`` of that id."""
-    return _with_spans(docs.select(doc_id()), personal_data_spans(docs, **options), "doc_id")
+    """For every row, its ``doc_id`` and the array of the ``personal_data_spans`` in its text."""
+    return by_id(_with_spans(docs.select(row_key()), _spans(docs, **options)))
 
 
 def redact_personal_data(docs: DataFrame, **options) -> DataFrame:
@@ -67,7 +67,7 @@ def redact_personal_data(docs: DataFrame, **options) -> DataFrame:
         return F.concat(F.array_join(done["parts"], ""), F.substr("text", done["end"] + 1))
 
     nothing = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("end"))
-    marked = _with_spans(keyed_texts(docs), _spans(docs, **options), "row")
+    marked = _with_spans(keyed_texts(docs), _spans(docs, **options))
     return marked.select("row.doc_id", F.aggregate("spans", nothing, step, finish).alias("text"))
 
 
@@ -92,11 +92,11 @@ def _spans(
         return materialize(spans.union(by_rule.select(*place, F.lit(1.0), F.lit(True))), "spans")
 
 
-def _with_spans(rows: DataFrame, spans: DataFrame, key: str) -> DataFrame:
+def _with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
     """Give each row the array of its ``spans``, by start and then kind; empty for a null text."""
     rank = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank")
-    ranked = spans.select(key, "start", rank, "end", "kind", "confidence", "by_rule")
-    listed = with_findings(rows, ranked, key, "spans")
+    ranked = spans.select("row", "start", rank, "end", "kind", "confidence", "by_rule")
+    listed = with_findings(rows, ranked, "row", "spans")
     return listed.withColumn("spans", F.transform("spans", lambda span: span.dropFields("rank")))
 
 
