@@ -7,9 +7,9 @@ import random
 
 import pytest
 
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, edited, prose
 from tests.making import rows_of
-from txfeatures.llm import decontamination, exact, language, lines, passages, personal_data
+from txfeatures.llm import decontamination, exact, forest, language, lines, passages, personal_data
 
 IDS = (None, 1)
 
@@ -40,6 +40,19 @@ def test_a_copy_goes_alone(spark, clean):
     assert rows_of(kept, "doc_id", "text") == [(None, "A copy"), *clean]
 
 
+def test_a_near_copy_is_linked_and_goes_alone(spark, rng, clean):
+    origin = (0, prose(rng, 200))
+    docs = documents(spark, [*clean, origin, (1, edited(rng, origin[1], 1))])
+    assert rows_of(forest.jaccard_join(docs)) == [(None, None, 0), (0, 0, 1), (1, 0, 1), (1, 1, 0)]
+    assert set(rows_of(forest.drop_near_duplicates(docs), "doc_id", "text")) == {origin, *clean}
+
+
+def test_one_of_two_near_copies_with_the_same_id_stays(spark, rng):
+    origin = prose(rng, 200)
+    docs = documents(spark, [(doc_id, edited(rng, origin, 1)) for doc_id in (1, 1, 2)])
+    assert rows_of(forest.drop_near_duplicates(docs), "doc_id") == [(1,)]
+
+
 def test_a_leak_goes_alone(spark, rng, clean):
     item = prose(rng, 30)
     benchmark = spark.createDataFrame([(0, item)], "item_id long, text string")

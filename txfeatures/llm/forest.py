@@ -24,12 +24,12 @@ from txfeatures.llm.batches import (
     run_starts,
     slices,
 )
-from txfeatures.llm.corpus import doc_id, texts_of, without
+from txfeatures.llm.corpus import ROW_KEY_TYPE, keyed_texts, row_key, without
 from txfeatures.llm.hashing import scramble, span_hashes
 from txfeatures.llm.minhash import MinHasher, Shingles, word_shingles
 from txfeatures.llm.verification import Similarity, link_counts, linked_classes
 from txfeatures.operators.bounded import broadcast_if_small
-from txfeatures.operators.skew import lookup_join
+from txfeatures.operators.skew import lookup_join, lookup_stored
 from txfeatures.workspace import Scratch, materialize
 
 _LABEL_BYTES = 2
@@ -67,44 +67,79 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest(), count_links: bool =
     verified exactly. A class holds all that links connect, and its least ``doc_id`` names it.
     Equal texts, repeated rows included, are linked to each other but enter the forest once. A text
     shorter than one n-gram is one n-gram. A row without words or without an id has no links.
+    Different texts with one id are linked, each on its own, like any others.
 
     Texts very close to the one that names their class are thereby linked to each other. Counting
     compares the others with their whole class, in blocks spread over the cluster. Without
     ``count_links`` that work, and the column, are left out.
     Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
+    classes = _classes(docs, forest, count_links)
+    class_id = F.col("first.doc_id").alias("class_id")
+    return classes.select("row.doc_id", class_id, *classes.drop("row", "first").columns)
+
+
+def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
+    """The document that names each class of ``jaccard_join``, with all its columns.
+
+    If several texts of a class have its least id, the one with the least hash stays.
+    """
+    classes = _classes(docs, forest, count_links=False)
+    return without(docs, row_key(), classes.where(F.col("row") != F.col("first")).select("row"))
+
+
+def _classes(docs: DataFrame, forest: Forest, count_links: bool) -> DataFrame:
+    """``jaccard_join`` by ``row``, with the ``first`` row of its class."""
     with Scratch(docs.sparkSession, "forest") as scratch:
         signed = scratch.store(_signed(docs, forest))
-        copies = signed.where(F.col("digest").isNotNull()).groupBy("digest", "paths", "probe_match")
-        distinct = scratch.store(
-            copies.agg(F.min("doc_id").alias("member"), F.count("*").alias("weight"))
-        )
+        distinct = _distinct_texts(signed, scratch)
 
         def fetch(members: DataFrame) -> DataFrame:
-            texts = texts_of(docs).toDF("member", "text")
-            return texts.join(broadcast_if_small(members), "member").dropDuplicates(["member"])
+            wanted = scratch.store(distinct.select("member", "row").join(members, "member"))
+            texts = keyed_texts(docs).join(broadcast_if_small(wanted), "row")
+            return texts.select("member", "text").dropDuplicates(["member"])
 
         nodes = _shared_nodes(distinct, forest, prefix_length(distinct, forest))
         texts, roots = linked_classes(nodes, fetch, forest.similarity, scratch)
-        classed = distinct.select("digest", "member", "weight").join(roots, "member", "left")
-        classed = classed.withColumn("group", F.coalesce("root", "member"))
-        columns = ["doc_id", F.coalesce("group", "doc_id").alias("class_id")]
+        classed = _grouped(distinct, roots, scratch)
+        columns = ["row", F.coalesce("first", "row").alias("first")]
         if count_links:
-            united = roots.select("member").union(roots.select("root")).distinct()
-            sized = texts.select("member", "bytes").join(united, "member")
-            members = scratch.store(classed.drop("digest", "root").join(sized, "member"))
+            united = classed.where("united").select("member", "weight", "group")
+            members = scratch.store(united.join(texts.select("member", "bytes"), "member"))
             counts = link_counts(members, texts, forest.similarity, scratch)
             classed = classed.join(counts, "member", "left")
             links = F.zeroifnull("links") + F.zeroifnull(F.col("weight") - 1)
             columns.append(links.alias("n_links"))
-        rows = lookup_join(signed.select("doc_id", "digest"), classed, ["digest"])
+        rows = lookup_join(signed.select("row", "digest"), classed, ["digest"])
         return materialize(rows.select(*columns), "classes")
 
 
-def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
-    """The document that names each class of ``jaccard_join``, with all its columns."""
-    classes = jaccard_join(docs, forest, count_links=False)
-    return without(docs, doc_id(), classes.where("doc_id != class_id").select("doc_id"))
+def _distinct_texts(signed: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each text that can link, once: its least ``row``, its ``weight`` in rows and its ``member``.
+
+    That number is the row's id, or the hash of its text where several texts have that id.
+    """
+    linkable = signed.where(F.col("digest").isNotNull())
+    distinct = scratch.store(
+        linkable.groupBy("digest", "row.text_hash", "paths", "probe_match").agg(
+            F.min("row.doc_id").alias("doc_id"), F.count("*").alias("weight")
+        )
+    )
+    ids = distinct.groupBy("doc_id").agg((F.count("*") > 1).alias("shared"))
+    marked = lookup_stored(distinct, scratch.store(ids.where("shared")), ["doc_id"])
+    member = F.when(F.col("shared"), F.col("text_hash")).otherwise(F.col("doc_id"))
+    return marked.withColumns({"row": F.struct("doc_id", "text_hash"), "member": member})
+
+
+def _grouped(distinct: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
+    """Give each text its ``group``, the ``first`` row in that, and whether it is ``united``."""
+    rooted = distinct.select("digest", "row", "member", "weight").join(roots, "member", "left")
+    rooted = scratch.store(rooted.withColumn("group", F.coalesce("root", "member")))
+    groups = rooted.groupBy("group").agg(
+        F.min("row").alias("first"), (F.count("*") > 1).alias("united")
+    )
+    named = lookup_stored(rooted, scratch.store(groups.where("united")), ["group"])
+    return named.withColumn("first", F.coalesce("first", "row")).drop("row")
 
 
 def prefix_length(probed: DataFrame, forest: Forest) -> int:
@@ -138,7 +173,7 @@ def _signed(docs: DataFrame, forest: Forest) -> DataFrame:
             matched = np.logical_and.accumulate(paths == labels(probes), axis=2).sum(axis=2)
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"],
+                    "row": batch["row"],
                     "digest": batch["digest"],
                     "has_words": np.diff(whole[1]) > 0,
                     "paths": pa.array([each.tobytes() for each in paths], pa.binary()),
@@ -146,10 +181,11 @@ def _signed(docs: DataFrame, forest: Forest) -> DataFrame:
                 }
             )
 
-    texts = texts_of(docs).withColumn("digest", F.unhex(F.sha2("text", 256)))
-    schema = "doc_id long, digest binary, has_words boolean, paths binary, probe_match long"
-    can_link = F.col("has_words") & F.col("doc_id").isNotNull()
-    return map_batches(texts, sign, schema).withColumn("digest", F.when(can_link, F.col("digest")))
+    texts = keyed_texts(docs).withColumn("digest", F.unhex(F.sha2("text", 256)))
+    columns = "digest binary, has_words boolean, paths binary, probe_match long"
+    signed = map_batches(texts, sign, f"row {ROW_KEY_TYPE}, {columns}")
+    can_link = F.col("has_words") & F.col("row.doc_id").isNotNull()
+    return signed.withColumn("digest", F.when(can_link, F.col("digest")))
 
 
 def _with_probes(shingles: Shingles, threshold: float) -> tuple[Shingles, Shingles]:
