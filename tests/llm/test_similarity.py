@@ -6,8 +6,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from tests.llm.corpora import least_connected
+from tests.llm.corpora import jaccard, least_connected
 from tests.making import rows_of
 from txfeatures.llm.batches import whole_groups
 from txfeatures.llm.minhash import MinHasher, word_shingles
@@ -33,6 +35,14 @@ def test_signatures_agree_as_often_as_sets_overlap_and_bands_as_theory_says(size
     assert (one == other).reshape(1000, 24, 8).all(axis=2).any(axis=1).mean() > 0.97
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(*[st.lists(st.sampled_from("abcde"))] * 2), min_size=1))
+def test_pairs_are_linked_as_their_sets_say(pairs):
+    texts, others = (pa.array(map(" ".join, side), pa.string()) for side in zip(*pairs))
+    linked = Similarity(partial(word_shingles, width=1), 0.6).links(texts, others)
+    assert linked.tolist() == [jaccard(set(one), set(other)) >= 0.6 for one, other in pairs]
+
+
 def test_no_group_is_left_in_two_batches():
     parts = [[1, 1], [], [1, 2], [2], [3, 3], [4, 5, 5]]
     batches = (pa.record_batch({"key": pa.array(part, pa.int64())}) for part in parts)

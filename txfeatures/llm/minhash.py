@@ -3,6 +3,8 @@
 Shingles come as 64-bit hashes for a slice of texts, with the offsets at which each text's begin.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -45,6 +47,18 @@ def _shingles(values: np.ndarray, offsets: np.ndarray, width: int) -> Shingles:
     return window_hashes(values, width).take(starts), offsets_of(counts)
 
 
+def distinct_shingles(hashes: np.ndarray, offsets: np.ndarray) -> Shingles:
+    """The shingles between each two offsets, sorted and without repeats."""
+    hashes = hashes.copy()
+    for begin, end in pairwise(offsets.tolist()):
+        hashes[begin:end].sort()
+    opens = np.ones(len(hashes) + 1, bool)
+    opens[1:-1] = hashes[1:] != hashes[:-1]
+    opens[offsets] = True
+    firsts = np.flatnonzero(opens)
+    return hashes.take(firsts[:-1]), np.searchsorted(firsts, offsets)
+
+
 class MinHasher:
     """Signatures of ``size`` values that cost one hash per shingle, not one per value.
 

@@ -14,8 +14,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txfeatures.llm.batches import Batches, map_batches, numbers, runs, slices, whole_groups
-from txfeatures.llm.minhash import Shingles
+from txfeatures.llm.batches import (
+    Batches,
+    map_batches,
+    numbers,
+    offsets_of,
+    runs,
+    slices,
+    whole_groups,
+)
+from txfeatures.llm.minhash import Shingles, distinct_shingles
 from txfeatures.llm.union_find import components, local_roots
 from txfeatures.operators.skew import find_hot_keys, lookup_join
 from txfeatures.workspace import Scratch
@@ -41,14 +49,19 @@ class Similarity:
         """The share of a block that a text of ``bytes`` takes up."""
         return F.greatest(F.col("bytes") / self.block_bytes, F.lit(1 / self.block_rows))
 
-    def sets(self, texts: pa.Array) -> list[np.ndarray]:
-        found = []
-        for part in slices([pa.record_batch({"text": texts})], "text"):
-            hashes, offsets = self.shingles(part["text"])
-            for each in np.split(hashes, offsets[1:-1]):
-                each.sort()
-                found.append(np.concatenate([each[:1], each[1:][each[1:] != each[:-1]]]))
-        return found
+    def sets(self, texts: pa.Array) -> Shingles:
+        """The distinct shingles of one or more texts."""
+        parts = slices([pa.record_batch({"text": texts})], "text")
+        hashes, offsets = zip(*(distinct_shingles(*self.shingles(part["text"])) for part in parts))
+        return np.concatenate(hashes), offsets_of(np.concatenate(list(map(np.diff, offsets))))
+
+    def links(self, texts: pa.Array, others: pa.Array) -> np.ndarray:
+        """Whether each text is linked to the one at the same place in ``others``."""
+        in_turn = np.arange(2 * len(texts)).reshape(2, -1).T.ravel()
+        hashes, offsets = self.sets(pa.concat_arrays([texts, others]).take(in_turn))
+        _, unions = distinct_shingles(hashes, offsets[::2])
+        sizes = np.diff(offsets[::2])
+        return self.reached(sizes - np.diff(unions), sizes)
 
     def reached(self, shared: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Whether sets are linked, given their ``shared`` shingles and the sum of their sizes."""
@@ -131,11 +144,8 @@ def _cores(
 
 def _links_to_leaders(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     def verify(batches: Batches) -> Batches:
-        for batch in batches:
-            both = list(zip(similarity.sets(batch["text"]), similarity.sets(batch["leader_text"])))
-            shared = [len(np.intersect1d(one, other, assume_unique=True)) for one, other in both]
-            sizes = [len(one) + len(other) for one, other in both]
-            linked = similarity.reached(np.array(shared), np.array(sizes))
+        for batch in slices(batches, "text"):
+            linked = similarity.links(batch["text"], batch["leader_text"])
             yield batch.select(["member", "leader"]).filter(linked)
 
     texts = texts.select("member", "text")
@@ -175,14 +185,15 @@ def _compared_in_blocks(members: DataFrame, texts: DataFrame, similarity: Simila
 
     def compare(batches: Batches) -> Batches:
         for batch in whole_groups(slices(batches, "text"), _TILE):
-            sets = similarity.sets(batch["text"])
+            hashes, offsets = similarity.sets(batch["text"])
             group, low, high, block, label, weight = (
                 numbers(batch[name]) for name in (*_TILE, "block", "label", "weight")
             )
             links, root = np.zeros(len(batch), np.int64), label.copy()
             for begin, end in runs(group, low, high):
                 sides = (np.flatnonzero(block[begin:end] == side[begin]) for side in (low, high))
-                one, other = begin + _linked_pairs(sets[begin:end], *sides, similarity)
+                sets = hashes, offsets[begin : end + 1]
+                one, other = begin + _linked_pairs(sets, *sides, similarity)
                 if len(one):
                     np.add.at(links, one, weight[other])
                     np.add.at(links, other, weight[one])
@@ -223,24 +234,24 @@ def _in_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _linked_pairs(
-    sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, similarity: Similarity
+    sets: Shingles, left: np.ndarray, right: np.ndarray, similarity: Similarity
 ) -> np.ndarray:
     """The linked pairs of one of ``left`` and one of ``right``, as two rows of indexes.
 
     Intersections are products of matrices that have a column for each shingle seen twice.
     """
-    sizes = np.array([len(each) for each in sets])
-    hashes = np.concatenate(sets)
+    hashes, offsets = sets
+    hashes, sizes = hashes[offsets[0] : offsets[-1]], np.diff(offsets)
     order = np.argsort(hashes)
-    hashes, owners = hashes[order], np.repeat(np.arange(len(sets)), sizes)[order]
+    hashes, owners = hashes[order], np.repeat(np.arange(len(sizes)), sizes)[order]
     repeats = np.concatenate([[False], hashes[1:] == hashes[:-1], [False]])
     common = repeats[:-1] | repeats[1:]
     columns, owners = np.cumsum(~repeats[:-1][common]) - 1, owners[common]
 
     shared = np.zeros((len(left), len(right)))
-    for begin, end in runs(columns // max(_MATRIX_CELLS // len(sets), 1)):
+    for begin, end in runs(columns // max(_MATRIX_CELLS // len(sizes), 1)):
         part = columns[begin:end] - columns[begin]
-        matrix = np.zeros((len(sets), part[-1] + 1), np.float32)
+        matrix = np.zeros((len(sizes), part[-1] + 1), np.float32)
         matrix[owners[begin:end], part] = 1
         shared += matrix[left] @ matrix[right].T
     linked = similarity.reached(shared, sizes[left, None] + sizes[right])
