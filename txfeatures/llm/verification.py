@@ -157,23 +157,23 @@ def _links_to_leaders(members: DataFrame, texts: DataFrame, similarity: Similari
 
 
 def _unsettled(members: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
-    """The buckets that may hide a further link, with each member's class as its ``label``."""
+    """The buckets that may hide a further link, with each member's class as its ``label``.
+
+    The buckets of one leader mostly hold the same members, so they are compared as one ``group``.
+    """
     hot = find_hot_keys(members, ["bucket"])
     labelled = members.where(F.col("size") > 2).join(roots.toDF("member", "root"), "member", "left")
-    labelled = labelled.select("bucket", "member", F.coalesce("root", "member").alias("label"))
+    label = F.coalesce("root", "member").alias("label")
+    labelled = labelled.select("bucket", F.col("leader").alias("group"), "member", label)
     mixed = labelled.groupBy("bucket").agg(
         F.min_by("label", "member").alias("leading"),
         (F.min("label") < F.max("label")).alias("mixed"),
     )
     rows = lookup_join(labelled, mixed.where("mixed"), ["bucket"], "inner", hot)
-    return rows.join(texts.select("member", "bytes"), "member").select(
-        F.col("bucket").alias("group"),
-        "member",
-        "label",
-        "bytes",
-        (F.col("label") != F.col("leading")).alias("asks"),
-        F.lit(1).cast("long").alias("weight"),
-    )
+    sized = rows.join(texts.select("member", "bytes"), "member")
+    asks = (F.col("label") != F.col("leading")).alias("asks")
+    once = sized.select("group", "member", "label", "bytes", asks).distinct()
+    return once.withColumn("weight", F.lit(1).cast("long"))
 
 
 def _compared_in_blocks(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
