@@ -161,7 +161,7 @@ def _shared_buckets(lines: DataFrame, banding: Banding, line_count: int) -> Data
         return np.column_stack([lane_of(bands) << 32 | bands.astype(np.uint32), members])
 
     def pack(batches: Batches) -> Batches:
-        for entries in _gathered(map(entries_of, slices(batches, "text"))):
+        for entries in _gathered(map(entries_of, slices(map(_each_once, batches), "text"))):
             firsts, met = _collisions(entries)
             yield _packs(_shortened(firsts), firsts[:, 0] >> 32, known=False)
             met = met[np.argsort(met[:, 1])]
@@ -180,6 +180,10 @@ def _shared_buckets(lines: DataFrame, banding: Banding, line_count: int) -> Data
     return map_batches(by_lane, unpack, "bucket long, member long").distinct()
 
 
+def _each_once(lines: pa.RecordBatch) -> pa.RecordBatch:
+    return lines.take(np.unique(numbers(lines["member"]), return_index=True)[1])
+
+
 def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     held, size = [], 0
     for part in parts:
