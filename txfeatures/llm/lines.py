@@ -32,6 +32,9 @@ from txfeatures.workspace import Scratch, materialize
 _BLANKS = " \t\v\f\r"
 _ENTRIES_AT_ONCE = 1 << 19
 
+# The 128 bits that stand for a line. The 64 of the first alone only propose what is then verified.
+_LINE = ["member", "check"]
+
 # The upper half of a bucket's name is its lane, so an entry on its way there needs only the lower.
 _SHORT_ENTRY = np.dtype([("bucket", "<u4"), ("member", "<u8")])
 
@@ -86,7 +89,7 @@ def _duplicates(docs: DataFrame, banding: Banding) -> DataFrame:
     """``duplicate_lines`` by ``row``."""
     lines = _lines(docs)
     with Scratch(docs.sparkSession, "lines") as scratch:
-        places = scratch.store(lines.select("row", "line_no", _fingerprint().alias("line")))
+        places = scratch.store(_checked(lines).select("row", "line_no", *_LINE))
 
         def fetch(members: DataFrame) -> DataFrame:
             texts = lines.select("member", "text").join(broadcast_if_small(members), "member")
@@ -94,11 +97,11 @@ def _duplicates(docs: DataFrame, banding: Banding) -> DataFrame:
 
         buckets = _shared_buckets(lines.select("member", "text"), banding, places.count())
         texts, roots = linked_classes(buckets, fetch, banding.similarity, scratch)
-        classes = texts.select("member", _fingerprint().alias("line")).join(roots, "member", "left")
-        classes = classes.select("line", F.coalesce("root", "member").alias("root"))
+        classes = _checked(texts).select(*_LINE).join(roots, "member", "left")
+        classes = classes.withColumn("root", F.coalesce("root", "member"))
 
         kept = scratch.store(_first_places(places, classes, scratch))
-        judged = lookup_join(places, kept, ["line"], "inner")
+        judged = lookup_join(places, kept, _LINE, "inner")
         removed = judged.where(F.struct("row", "line_no") != F.col("first")).select(
             "row",
             "line_no",
@@ -121,22 +124,21 @@ def _trimmed(line: Column) -> Column:
     return F.when(padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line)
 
 
-def _fingerprint() -> Column:
-    """128 bits that stand for a line. The 64 of ``member`` only propose what is then verified."""
-    return F.struct(F.xxhash64("text").alias("high"), F.xxhash64(F.lit(1), "text").alias("low"))
+def _checked(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("check", F.xxhash64(F.lit(1), "text"))
 
 
 def _first_places(places: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each ``line`` that repeats or has a class, the ``first`` place of any line like it."""
-    alike = places.groupBy("line").agg(
+    """For each line that repeats or has a class, the ``first`` place of any line like it."""
+    alike = places.groupBy(*_LINE).agg(
         F.min(F.struct("row", "line_no")).alias("first"), F.count("*").alias("copies")
     )
-    alike = alike.join(classes, "line", "left").where("copies > 1 OR root IS NOT NULL")
+    alike = alike.join(classes, _LINE, "left").where("copies > 1 OR root IS NOT NULL")
     alike = scratch.store(alike)
     classed = alike.where(F.col("root").isNotNull())
     firsts = classed.groupBy("root").agg(F.min("first").alias("first"))
     near = lookup_join(classed.drop("first"), firsts, ["root"], "inner")
-    return near.unionByName(alike.where(F.col("root").isNull())).select("line", "first")
+    return near.unionByName(alike.where(F.col("root").isNull())).select(*_LINE, "first")
 
 
 def _shared_buckets(lines: DataFrame, banding: Banding, line_count: int) -> DataFrame:
