@@ -1,7 +1,8 @@
 """Small corpora for the tests. All of their text is made up."""
 
 import random
-from collections.abc import Iterable
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,23 @@ def documents(spark: SparkSession, rows: Iterable[tuple], *more: str) -> DataFra
 
 
 def jaccard(one: set, other: set) -> float:
-    return len(one & other) / max(len(one | other), 1)
+    shared = len(one & other)
+    return shared / max(len(one) + len(other) - shared, 1)
+
+
+def exact_links(sets: Mapping) -> list[tuple]:
+    """All pairs of keys whose sets are 0.8 similar. Such sets share one of their rarest items."""
+    frequency = Counter(item for items in sets.values() for item in items)
+    rarity = {item: rank for rank, item in enumerate(sorted(frequency, key=frequency.get))}
+    holders, links = defaultdict(list), []
+    for key, items in sets.items():
+        rarest = sorted(items, key=rarity.get)[: len(items) - int(0.8 * len(items)) + 1]
+        others = {other for item in rarest for other in holders[item]}
+        fitting = (other for other in others if 0.5 < len(sets[other]) / len(items) < 2)
+        links += [(key, other) for other in fitting if jaccard(items, sets[other]) >= 0.8]
+        for item in rarest:
+            holders[item].append(key)
+    return links
 
 
 def least_connected(nodes: Iterable, links: Iterable[tuple]) -> dict:

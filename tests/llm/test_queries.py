@@ -2,11 +2,16 @@
 
 import hashlib
 import zlib
+from collections import Counter
+from itertools import compress, groupby
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
 
+from tests.llm.corpora import exact_links, least_connected
+from tests.llm.test_forest import shingles as word_shingles
+from tests.llm.test_lines import shingles as line_shingles
 from tests.making import rows_of
 from txfeatures.llm import queries, queries_sql
 from txfeatures.llm.identifiers import KINDS, mentions
@@ -67,3 +72,43 @@ def test_the_report_of_personal_data_digests_the_spans_of_the_rules(spark, data_
         assert row[1:5] == tuple(sum(span.kind == kind for span in spans) for kind in KINDS)
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
+
+
+def test_the_jaccard_join_finds_the_classes_and_links_of_an_exact_join(spark, data_dir, stored):
+    links = exact_links({doc_id: word_shingles(row["text"]) for doc_id, row in stored.items()})
+    roots, degrees = least_connected(stored, links), Counter(end for link in links for end in link)
+    expected = sorted((doc_id, roots[doc_id], degrees[doc_id]) for doc_id in stored)
+    assert links and rows_of(queries.ngram_jaccard_join(spark, data_dir)) == expected
+
+
+def test_line_dedup_removes_nearly_all_that_an_exact_join_does_and_no_more(spark, data_dir, stored):
+    places = [
+        (doc_id, line)
+        for doc_id in sorted(stored)
+        for line in map(str.strip, stored[doc_id]["text"].split("\n"))
+        if line
+    ]
+    sets = {line: line_shingles(line) for _, line in places}
+    roots, seen, expected = least_connected(sets, exact_links(sets)), set(), Counter()
+    for doc_id, line in places:
+        expected[doc_id] += roots[line] in seen
+        seen.add(roots[line])
+    removed = dict(rows_of(queries.fuzzy_line_dedup(spark, data_dir), "doc_id", "n_removed"))
+    assert Counter(removed) <= expected and sum(removed.values()) >= 0.999 * expected.total() > 0
+
+
+def test_the_bytes_removed_are_those_of_all_windows_that_occur_twice(spark, data_dir, stored):
+    def windows(data: bytes) -> list[int]:
+        return [hash(data[at : at + 400]) for at in range(len(data) - 399)]
+
+    texts = {doc_id: row["text"].encode() for doc_id, row in stored.items()}
+    times, expected = Counter(each for data in texts.values() for each in windows(data)), []
+    for doc_id, data in sorted(texts.items()):
+        stays = bytearray([1]) * len(data)
+        for at, window in enumerate(windows(data)):
+            if times[window] > 1:
+                stays[at : at + 400] = bytes(400)
+        spans = sum(not staying for staying, _ in groupby(stays))
+        digest = hashlib.sha256(bytes(compress(data, stays))).hexdigest()
+        expected.append((doc_id, len(data), stays.count(0), spans, digest))
+    assert rows_of(queries.suffix_array_dedup(spark, data_dir)) == expected
