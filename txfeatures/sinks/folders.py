@@ -1,6 +1,6 @@
 """Snappy Parquet in date, hour and minute folders."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -85,7 +85,19 @@ def write_folders(rows: DataFrame, root: str, dataset: str, layout: FileLayout)
     return path
 
 
-def append_batch(rows: DataFrame, path: str, label: str, layout: FileLayout) -> None:
+def write_marked(rows: DataFrame, path: str, layout: FileLayout) -> None:
+    """Store arranged rows as the dataset at ``path``, and add ``_SUCCESS`` once it is complete."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    layout.replace(writer, path)
+
+
+def append_batch(
+    rows: DataFrame,
+    path: str,
+    label: str,
+    layout: FileLayout,
+    write: Callable[[DataFrame, str, FileLayout], None] = write_marked,
+) -> None:
     """Add a micro-batch of arranged rows to the time folders under ``path``, each row once.
 
     The batch is written whole to a hidden folder and then moved into place. One that is delivered
@@ -97,8 +109,7 @@ def append_batch(rows: DataFrame, path: str, label: str, layout: FileLayout) ->
     if is_new:
         if fs.exists(spark, last) and fs.read_json(spark, last) == label:
             return
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        layout.replace(writer, staged)
+        write(rows, staged, layout)
     _move_into(spark, staged, path)
     fs.write_json(spark, last, label)
     if is_new:

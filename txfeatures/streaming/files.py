@@ -1,9 +1,15 @@
 """Consumers that persist a topic: time folders for its rows, a quarantine for what won't decode."""
 
+from collections.abc import Iterator
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType
 
 from txfeatures import fs
 from txfeatures.functions.buckets import bucket_at
@@ -12,8 +18,10 @@ from txfeatures.operators.records import decoded_whole, undecodable
 from txfeatures.operators.running import running_over_points, total
 from txfeatures.schemas import RECORD, RECORD_ID, struct
 from txfeatures.session import shuffle_partitions
+from txfeatures.sinks import small_files
 from txfeatures.sinks.commits import CommitFolders
 from txfeatures.sinks.folders import FOLDERS, FileLayout, append_batch, split_bucket
+from txfeatures.sinks.small_files import SHARE
 from txfeatures.sources.registry import Subject
 from txfeatures.sources.tables import read_parquet, read_tree
 from txfeatures.streaming.runner import Run, batch_number, to_batches
@@ -28,6 +36,14 @@ PROVENANCE = struct(partition_id=IntegerType(), record_offset=LongType(), rotati
 
 _RECORDS_PER_SHARE = 1_000_000
 
+_CONTENTS = struct(
+    rotation=LongType(),
+    partitions=ArrayType(IntegerType()),
+    first_offset=LongType(),
+    last_offset=LongType(),
+    record_count=LongType(),
+)
+
 
 def start_archive(
     records: DataFrame,
@@ -56,8 +72,7 @@ def start_archive(
                 F.lit(batch_number(label) + 1).cast("long").alias("rotation"),
                 bucket_at(F.unix_millis("record_ts"), layout.zone).alias("bucket"),
             )
-            arrange = _rolled if layout.max_records else _spread
-            append_batch(arrange(split_bucket(rows), layout), path, label, layout)
+            _append(split_bucket(rows), path, label, layout)
             if dead_letters and not failed.isEmpty():
                 dead_letters.append(failed, label)
 
@@ -66,6 +81,8 @@ def start_archive(
 
 def list_files(spark: SparkSession, path: str, layout: FileLayout) -> DataFrame:
     """One row per file that ``start_archive`` has written: its folder and what it holds."""
+    if small_files.applies_to(spark, path, layout):
+        return _list_small_files(spark, fs.local_path(spark, path), layout)
     rows = read_parquet(spark, path, struct(PROVENANCE, FOLDERS))
     folder = F.concat_ws("/", *layout.folders).alias("bucket")
     return rows.groupBy(folder, "_metadata.file_name", "rotation").agg(
@@ -95,6 +112,46 @@ def _dead_letters(spark: SparkSession, path: str) -> CommitFolders:
     return CommitFolders(spark, path, DEAD_LETTER)
 
 
+def _list_small_files(spark: SparkSession, root: str, layout: FileLayout) -> DataFrame:
+    """``list_files`` where the tasks find the files as well as read them."""
+    schema, columns = struct(_CONTENTS, path=StringType()), PROVENANCE.names
+    arrow_schema = to_arrow_schema(schema)
+
+    def contents(path: str) -> dict:
+        file = pq.ParquetFile(pa.BufferReader(Path(root, path).read_bytes()))
+        held = file.read(columns, use_threads=False).to_pydict()
+        partitions, offsets, rotations = (set(held.get(name, ())) - {None} for name in columns)
+        return {
+            "path": path,
+            "rotation": min(rotations, default=None),
+            "partitions": sorted(partitions),
+            "first_offset": min(offsets, default=None),
+            "last_offset": max(offsets, default=None),
+            "record_count": file.metadata.num_rows,
+        }
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            files = [contents(path) for path in batch["path"].to_pylist()]
+            yield pa.RecordBatch.from_pylist(files, arrow_schema)
+
+    files = small_files.find_files(spark, root, layout).mapInArrow(read, schema)
+    return files.select(
+        small_files.bucket_of_found(F.col("path")).alias("bucket"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        *_CONTENTS.names,
+    )
+
+
+def _append(rows: DataFrame, path: str, label: str, layout: FileLayout) -> None:
+    if small_files.applies_to(rows.sparkSession, path, layout):
+        shares = _in_shares(rows, layout, small_files.RECORDS_PER_SHARE)
+        append_batch(shares, path, label, layout, small_files.write_shares)
+    else:
+        arrange = _rolled if layout.max_records else _spread
+        append_batch(arrange(rows, layout), path, label, layout)
+
+
 def _spread(rows: DataFrame, layout: FileLayout) -> DataFrame:
     """Bring a quiet folder to the layout's few writers, and share a busy one out further.
 
@@ -111,15 +168,19 @@ def _rolled(rows: DataFrame, layout: FileLayout) -> DataFrame:
     A task writes for one partition only. A busy folder is shared out in whole files, so just the
     last file of a folder and partition is short.
     """
-    series = [*layout.folders, "partition_id"]
-    numbered = running_over_points(rows, series, "record_offset", {"_nth": total(F.lit(1))})
-    files_per_share = max(_RECORDS_PER_SHARE // layout.max_records, 1)
-    share = floor_div(F.col("_nth") - 1, files_per_share * layout.max_records)
-
-    partition = F.col("partition_id")
+    shares, partition = _in_shares(rows, layout, _RECORDS_PER_SHARE), F.col("partition_id")
     (partitions,) = rows.agg(F.zeroifnull(F.max(partition) - F.min(partition)) + 1).first()
     lanes = -(-shuffle_partitions(rows.sparkSession) // partitions)
-    lane = F.pmod(F.hash(*layout.folders, share), F.lit(lanes))
-    placed = numbered.withColumn("_task", lane * partitions + F.pmod(partition, F.lit(partitions)))
-    by_task = placed.repartitionById(lanes * partitions, "_task").drop("_nth", "_task")
+    lane = F.pmod(F.hash(*layout.folders, SHARE), F.lit(lanes))
+    placed = shares.withColumn("_task", lane * partitions + F.pmod(partition, F.lit(partitions)))
+    by_task = placed.repartitionById(lanes * partitions, "_task").drop(SHARE, "_task")
     return by_task.sortWithinPartitions(*layout.folders, "record_offset")
+
+
+def _in_shares(rows: DataFrame, layout: FileLayout, records: int) -> DataFrame:
+    """Cut each folder and partition by offset into runs of about ``records`` in whole files."""
+    series = [*layout.folders, "partition_id"]
+    numbered = running_over_points(rows, series, "record_offset", {"_nth": total(F.lit(1))})
+    files_per_share = max(records // layout.max_records, 1)
+    share = floor_div(F.col("_nth") - 1, files_per_share * layout.max_records)
+    return numbered.withColumn(SHARE, share).drop("_nth")
