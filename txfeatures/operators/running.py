@@ -7,7 +7,7 @@ Both operators return exactly what this window returns::
 
 An ordinary key takes just that window. A hot key's positions are cut into slices, and each slice
 is given one extra row that sums up all earlier ones. The slices are then independent and go through
-the same single shuffle as the ordinary keys.
+the same single shuffle as the ordinary keys. Its number of tasks grows with the rows.
 
 A slice has only ``2 ** SLICE_BITS`` positions, so it can be too large only through ties. The rows
 of such a flooded slice are dealt out to lanes. Every lane is given the slice's values, reduced to
@@ -21,7 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txfeatures.operators.skew import HotKeys, find_hot_levels
+from txfeatures.operators.skew import HotKeys, find_hot_levels, spread_by
 
 SLICE_BITS = 16
 LOWEST_POSITION = -(2**63)
@@ -97,15 +97,15 @@ def running_over_points(
 
     Only the keys in ``hot`` are sliced. Without it all are, which suits a few large keys.
     """
-    values = _with_values(points, aggregates)
+    values, row_count = _with_values(points, aggregates), 0 if hot is None else hot.row_count
     if hot is not None and not hot:
-        return _windowed(values, keys, position, aggregates)
+        return _windowed(values, keys, position, aggregates, row_count)
 
     is_sliced = F.lit(True) if hot is None else hot.match
     sliced = _sliced(values, is_sliced, position, aggregates)
     due = sliced.where(is_sliced & F.isnotnull(SLICE))
     opened = _stacked(sliced, _carried(due, keys, aggregates))
-    return _at_home(_windowed(opened, [*keys, SLICE], position, aggregates))
+    return _at_home(_windowed(opened, [*keys, SLICE], position, aggregates, row_count))
 
 
 def _running_in_lanes(
@@ -129,7 +129,8 @@ def _running_in_lanes(
     flood = _sliced(rows.drop(*aggregates), is_hot, position, {}).where(in_flood)
     others = sliced.where(~(in_flood | from_flood)).withColumn(_LANE, F.lit(0))
     opened = _stacked(others, _dealt_out(flood, lanes), shared)
-    return _at_home(_windowed(opened, [*keys, SLICE, _LANE], position, aggregates))
+    scanned = _windowed(opened, [*keys, SLICE, _LANE], position, aggregates, skew.hot.row_count)
+    return _at_home(scanned)
 
 
 def _sliced(
@@ -192,8 +193,13 @@ def _combined(values: DataFrame, by: Sequence[str], aggregates: Mapping[str, Run
 
 
 def _windowed(
-    values: DataFrame, keys: Sequence[str], position: str, aggregates: Mapping[str, Running]
+    values: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    aggregates: Mapping[str, Running],
+    row_count: int,
 ) -> DataFrame:
+    values = spread_by(values, keys, row_count)
     if longest := max(aggregate.lag for aggregate in aggregates.values()):
         # A position less its lag could overflow. Shortening every gap to the longest lag keeps
         # all numbers small, and keeps apart exactly the rows that were a lag apart.
