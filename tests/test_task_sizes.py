@@ -1,12 +1,20 @@
 """Larger inputs get more tasks, not larger ones, and give the same rows."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.making import rows_of
+from txfeatures.features.counts import count_intervals
 from txfeatures.features.requests import REQUEST_MILLIS, with_recent_activity
-from txfeatures.operators.skew import MIN_HOT_ROWS_SETTING, TASK_ROWS_SETTING, find_hot_keys
-from txfeatures.schemas import MILLIS, USER
+from txfeatures.operators.skew import (
+    MIN_HOT_ROWS_SETTING,
+    TASK_ROWS_SETTING,
+    count_apart,
+    find_hot_keys,
+)
+from txfeatures.schemas import MILLIS, USER, USER_TIME
 
 ROWS, TASK_ROWS = 30_000, 1000
 
@@ -48,6 +56,24 @@ def test_requests_are_answered_in_tasks_of_bounded_size(spark, small_tasks, shap
     assert rows_of(bounded) == rows_of(answered(spark))
 
 
+@pytest.mark.parametrize("shape", SHAPES)
+def test_intervals_are_built_in_tasks_of_bounded_size(spark, small_tasks, shape):
+    bounded = count_intervals(made_archive(small_tasks, shape))
+    assert largest_task(bounded.where(F.isnotnull("valid_to_millis"))) < 3 * TASK_ROWS
+    assert rows_of(bounded) == rows_of(count_intervals(made_archive(spark, shape)))
+
+
+@pytest.mark.parametrize("shape", SHAPES)
+def test_ties_are_counted_in_tasks_of_bounded_size(small_tasks, shape):
+    archive = made_archive(small_tasks, shape)
+    tied = find_hot_keys(archive, USER_TIME)
+    assert bool(tied) == (shape == "flooded")
+    counted = count_apart(archive, tied)
+    assert largest_task(counted) < 2 * TASK_ROWS
+    expected = Counter(rows_of(archive, *USER_TIME))
+    assert rows_of(counted) == [(*point, count) for point, count in expected.items()]
+
+
 def test_every_key_too_large_for_a_task_is_hot_however_few_the_partitions(small_tasks):
     rows = small_tasks.range(ROWS).selectExpr("if(id < 24000, id % 20, id) AS key")
     assert len(find_hot_keys(rows, ["key"]).hashes) == 20

@@ -12,7 +12,7 @@ from txfeatures.operators.running import (
     running_over_rows,
     total,
 )
-from txfeatures.operators.skew import find_hot_keys
+from txfeatures.operators.skew import count_apart, find_hot_levels
 from txfeatures.schemas import COUNT, MILLIS, USER, USER_TIME
 
 # Earlier than any transaction: the place of a row that stands for all a user's earlier ones.
@@ -60,7 +60,8 @@ def count_intervals(transactions: DataFrame) -> DataFrame:
     then a plain filter.
     """
     ended = {COUNT: total(F.col("count"), lag=1), "began": greatest(F.col(MILLIS), lag=1)}
-    points, hot = transactions.groupBy(*USER_TIME).count(), find_hot_keys(transactions, [USER])
+    hot, tied = find_hot_levels(transactions, [[USER], USER_TIME])
+    points = count_apart(transactions, tied)
     past = running_over_points(points, [USER], MILLIS, ended, hot).where(F.isnotnull("began"))
     present = transactions.groupBy(USER).agg(F.max(MILLIS), F.count("*")).toDF(USER, "began", COUNT)
     return past.unionByName(present, allowMissingColumns=True).select(
