@@ -47,6 +47,19 @@ def test_intervals_reach_from_end_to_end(archive):
     assert rows_of(count_intervals(archive)) == expected
 
 
+@pytest.mark.parametrize("user", [1, None])
+@pytest.mark.parametrize("hot", [False, True])
+def test_transactions_without_a_time_count_before_all_intervals(request, spark, hot, user):
+    def intervals(*times):
+        rows = spark.createDataFrame([(user, at) for at in times], f"user_id int, {MILLIS} long")
+        return sorted(map(tuple, count_intervals(rows).collect()), key=lambda row: row[-1])
+
+    if hot:
+        request.getfixturevalue("small_hot_keys")
+    assert intervals(None, None, 5, DAY) == [(user, 5, DAY, 3), (user, DAY, None, 4)]
+    assert intervals(None, None) == [(user, None, None, 2)]
+
+
 def test_an_absurd_stored_count_is_reported(spark):
     history = frame(spark, [(1, LEAST, 1), (1, 5, LEAST)], HISTORY)
     assert rows_of(count_resets(history)) == [(1, 5, LEAST, LEAST, 1)]

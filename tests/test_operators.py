@@ -20,6 +20,7 @@ from txfeatures.operators.running import (
     Skew,
     find_skew,
     greatest,
+    running_over_points,
     running_over_rows,
     total,
 )
@@ -86,6 +87,25 @@ def test_the_result_does_not_depend_on_which_keys_are_split(spark, hot, flooded,
     assert rows_of(running_over_rows(table, ["key"], "at", aggregates, skew)) == sorted(expected)
 
 
+@pytest.mark.parametrize("hot", [(), (1,), None], ids=["none", "one", "all"])
+def test_the_next_position_does_not_depend_on_which_keys_are_split(spark, hot):
+    edges = [n * SLICE + step for n in (-3, 0, 1, 5) for step in (-1, 0, 1, 700)]
+    expected = [
+        (key, at, nth, following)
+        for key in (1, 2)
+        for nth, (at, following) in enumerate(zip(edges, [*edges[1:], None]), start=1)
+    ]
+    table = spark.createDataFrame([row[:2] for row in expected], "key long, at long")
+    split = None if hot is None else hot_keys(spark, *hot)
+    linked = running_over_points(table, ["key"], "at", {"nth": total(F.lit(1))}, split, "next")
+    assert rows_of(linked) == expected
+
+
+def test_the_next_position_is_refused_beside_a_lag(spark):
+    with pytest.raises(ValueError, match="lag"):
+        running_over_points(spark.range(1), [], "id", {"n": total(F.lit(1), lag=1)}, until="next")
+
+
 def test_hot_keys_and_their_flooded_slices_are_found(spark):
     rows = spark.range(600_000).selectExpr(
         "if(id % 3 < 2, id % 3, id) AS key", "if(id % 3 = 0, 5, id * 1000) AS at"

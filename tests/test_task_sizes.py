@@ -63,6 +63,14 @@ def test_intervals_are_built_in_tasks_of_bounded_size(spark, small_tasks, shape)
     assert rows_of(bounded) == rows_of(count_intervals(made_archive(spark, shape)))
 
 
+@pytest.mark.parametrize("user", ["id", "if(id % 11 = 0, -1, id)"])
+def test_present_counts_of_many_users_are_built_in_tasks_of_bounded_size(small_tasks, user):
+    archive = small_tasks.range(ROWS).selectExpr(f"{user} AS {USER}", f"id * 9000 AS {MILLIS}")
+    present = count_intervals(archive).where(F.isnull("valid_to_millis")).drop("valid_to_millis")
+    assert largest_task(present) < 2 * TASK_ROWS
+    assert rows_of(present) == rows_of(archive.groupBy(USER).agg(F.max(MILLIS), F.count("*")))
+
+
 @pytest.mark.parametrize("shape", SHAPES)
 def test_ties_are_counted_in_tasks_of_bounded_size(small_tasks, shape):
     archive = made_archive(small_tasks, shape)

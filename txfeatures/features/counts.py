@@ -57,16 +57,13 @@ def count_intervals(transactions: DataFrame) -> DataFrame:
     """Each count that a user has had, from ``valid_from_millis`` until ``valid_to_millis``.
 
     The end is exclusive, and null for the present count. Everybody's count at any one moment is
-    then a plain filter.
+    then a plain filter. Transactions without a time count as the earliest; they have an interval
+    of their own only if the user has no others.
     """
-    ended = {COUNT: total(F.col("count"), lag=1), "began": greatest(F.col(MILLIS), lag=1)}
+    so_far, end = {COUNT: total(F.col("count"))}, "valid_to_millis"
     hot, tied = find_hot_levels(transactions, [[USER], USER_TIME])
     points = count_apart(transactions, tied)
-    past = running_over_points(points, [USER], MILLIS, ended, hot).where(F.isnotnull("began"))
-    present = transactions.groupBy(USER).agg(F.max(MILLIS), F.count("*")).toDF(USER, "began", COUNT)
-    return past.unionByName(present, allowMissingColumns=True).select(
-        USER,
-        F.col("began").alias("valid_from_millis"),
-        F.col(MILLIS).alias("valid_to_millis"),
-        COUNT,
+    counted = running_over_points(points, [USER], MILLIS, so_far, hot, until=end)
+    return counted.where(F.isnotnull(MILLIS) | F.isnull(end)).select(
+        USER, F.col(MILLIS).alias("valid_from_millis"), end, COUNT
     )

@@ -92,22 +92,57 @@ def running_over_points(
     position: str,
     aggregates: Mapping[str, Running],
     hot: HotKeys | None = None,
+    until: str | None = None,
 ) -> DataFrame:
     """Add ``aggregates`` to rows of which only few share their keys and position.
 
     Only the keys in ``hot`` are sliced. Without it all are, which suits a few large keys.
+
+    ``until`` names a further column for the key's next position, which is null at its last one.
+    No two rows may then share their keys and position, and no aggregate may have a lag.
     """
+    if until and any(aggregate.lag for aggregate in aggregates.values()):
+        raise ValueError("the next position cannot be combined with a lag")
     values, row_count = _with_values(points, aggregates), 0 if hot is None else hot.row_count
     if hot is not None and not hot:
-        return _windowed(values, keys, position, aggregates, row_count)
+        scanned = _windowed(values, keys, position, aggregates, row_count)
+        return scanned.withColumn(until, _next(position, keys, position)) if until else scanned
 
     is_sliced = F.lit(True) if hot is None else hot.match
     sliced = _sliced(values, is_sliced, position, aggregates)
+    if until:
+        return _running_until_next(sliced, is_sliced, keys, position, aggregates, until, row_count)
     due = sliced.where(is_sliced & F.isnotnull(SLICE))
     opened = _stacked(sliced, _carried(due, keys, aggregates))
     return _at_home(_windowed(opened, [*keys, SLICE], position, aggregates, row_count))
 
 
+def _running_until_next(
+    sliced: DataFrame,
+    is_sliced: Column,
+    keys: Sequence[str],
+    position: str,
+    aggregates: Mapping[str, Running],
+    until: str,
+    row_count: int,
+) -> DataFrame:
+    """A slice's extra row also brings the first position of the next slice, for its last point."""
+    # A missing position sorts first, so its slice must too.
+    home = F.when(is_sliced, F.coalesce(SLICE, F.lit(LOWEST_POSITION)))
+    sliced = sliced.withColumns({SLICE: home, _HOME: home})
+    carried = _carried(sliced.where(is_sliced), keys, aggregates, F.min(position).alias(until))
+    opened = _stacked(sliced, carried.withColumn(until, _next(until, keys, SLICE)))
+
+    per_slice, with_end = [*keys, SLICE], {**aggregates, until: greatest(F.col(until))}
+    scanned = _windowed(opened, per_slice, position, with_end, row_count)
+    following = F.coalesce(_next(position, per_slice, position), until)
+    return _at_home(scanned.withColumn(until, following))
+
+
+def _next(column: str, keys: Sequence[str], order: str) -> Column:
+    return F.lead(column).over(Window.partitionBy(*keys).orderBy(order))
+
+
 def _running_in_lanes(
     rows: DataFrame,
     keys: Sequence[str],
@@ -155,10 +190,12 @@ def _sliced(
     )
 
 
-def _carried(due: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Running]) -> DataFrame:
+def _carried(
+    due: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Running], *per_slice: Column
+) -> DataFrame:
     """Per slice, one row that sums up all earlier ones. It has no position, so it sorts first."""
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    return _combined(due, [*keys, SLICE], aggregates).withColumns(
+    return _combined(due, [*keys, SLICE], aggregates, *per_slice).withColumns(
         {name: aggregate.fn(F.col(name)).over(earlier) for name, aggregate in aggregates.items()}
     )
 
@@ -186,9 +223,11 @@ def _with_values(rows: DataFrame, aggregates: Mapping[str, Running]) -> DataFram
     return rows.withColumns({name: aggregate.value for name, aggregate in aggregates.items()})
 
 
-def _combined(values: DataFrame, by: Sequence[str], aggregates: Mapping[str, Running]) -> DataFrame:
+def _combined(
+    values: DataFrame, by: Sequence[str], aggregates: Mapping[str, Running], *others: Column
+) -> DataFrame:
     return values.groupBy(*by).agg(
-        *(aggregate.fn(F.col(name)).alias(name) for name, aggregate in aggregates.items())
+        *(aggregate.fn(F.col(name)).alias(name) for name, aggregate in aggregates.items()), *others
     )
 
 
