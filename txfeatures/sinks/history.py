unified_history: compare only the versions that can conflict

Symptom: Every write to a history with a SQL view grouped and sampled all stored corrections again, and a query on the view joined them to their own latest versions several times.
Evidence: With 3.5 million archive rows, three view refreshes read 21.8 million correction rows only to choose a join, and the last stage took in 23.4 million shuffled rows to return 4.2 million.
Fix: Look up only corrections that can supersede a stored fact, which the oldest version and a write inside the days that it emptied cannot. Match streamed facts against the stored pairs without resolving the versions again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1578 -> 1152 s, shuffle 4.31 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 7.50 -> 5.48 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 1258 -> 839 MB; at 6 GB of input CPU 7008 -> 4109 s, shuffle 26.06 -> 13.31 GB, spill 5.39 -> 0.41 GB, read 48.33 -> 36.98 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 2684 -> 906 MB; with hot keys, at 1 GB of input CPU 1517 -> 1006 s, shuffle 4.12 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 7.38 -> 5.44 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 1325 -> 872 MB.

@@ -30,7 +30,7 @@ _CLEARED = struct(cleared_file=StringType(), first=LongType(), last=LongType())
 
 # How the label of a commit begins, by what it replaces.
 _WHOLE, _DAYS, _PAIRS = "whole_", "days_", "pairs_"
-_COPIES = ("a", "b")
+_COPIES, _NO_COPY = ("a", "b"), "none"
 _EARLIER = "earlier"
 
 
@@ -55,9 +55,11 @@ class History:
 
     def read(self) -> DataFrame:
         """The history with no fact doubled, each row with the ``origin`` that wrote it."""
-        recomputed = self._recomputed().drop("bucket")
+        versions, superseding = self._versions()
+        recomputed = _in_force(versions, superseding).drop("bucket")
         streamed = self.streamed().withColumn("origin", F.lit(STREAM))
-        return recomputed.unionByName(_not_superseded(streamed, recomputed))
+        # A streamed fact yields to any version, so it does not matter which one is in force.
+        return recomputed.unionByName(_not_superseded(streamed, versions))
 
     def streamed(self) -> DataFrame:
         """The facts appended, taken in or under ``topic_path``, but for those of replaced days."""
@@ -160,23 +162,33 @@ class History:
         self.refresh_view()
 
     def _recomputed(self) -> DataFrame:
-        rows = self._scan(f"{self.root}/{BACKFILL}/{self._copy_in_use()}", _RECOMPUTED).drop("file")
-        newest = self._commits().newest_first()
-        if since := list(takewhile(lambda commit: not commit.label.startswith(_WHOLE), newest)):
-            version, corrections = F.col("version"), self._commits().read(since)
-            rows = rows.withColumn("version", F.lit(-1)).unionByName(corrections)
-            for commit in since:
-                if commit.label.startswith(_DAYS):
-                    inside = F.col(MILLIS).between(*map(int, commit.label.split("_")[1:3]))
-                    rows = rows.where(~inside | (version >= commit.number))
-            latest = corrections.groupBy(*USER_TIME).agg(F.max(version).alias("latest"))
-            rows = lookup_stored(rows, latest, USER_TIME)
-            rows = rows.where("latest IS NULL OR latest = version")
-        return rows.select(*_RECOMPUTED.names, F.concat_ws("/", *FOLDERS.names).alias("bucket"))
+        return _in_force(*self._versions())
+
+    def _versions(self) -> tuple[DataFrame, DataFrame | None]:
+        """The recomputed facts but for those of replaced days, and any that may supersede others.
+
+        The oldest version supersedes none, and neither does a write within the days that it has
+        emptied. Parquet skips their rows by the statistics of their files.
+        """
+        copy, newest = self._copy_in_use(), self._commits().newest_first()
+        rows = self._scan(f"{self.root}/{BACKFILL}/{copy}", _RECOMPUTED).drop("file")
+        since = list(takewhile(lambda commit: not commit.label.startswith(_WHOLE), newest))
+        if not since:
+            return rows, None
+        version, oldest = F.col("version"), since[-1].number if copy == _NO_COPY else -1
+        rows = rows.withColumn("version", F.lit(-1)).unionByName(self._commits().read(since))
+        later = [commit for commit in since if commit.number > oldest]
+        superseding = self._commits().read(later).where(version > oldest)
+        for commit in since:
+            if commit.label.startswith(_DAYS):
+                inside = F.col(MILLIS).between(*map(int, commit.label.split("_")[1:3]))
+                rows = rows.where(~inside | (version >= commit.number))
+                superseding = superseding.where(~inside | (version > commit.number))
+        return rows, superseding if later else None
 
     def _copy_in_use(self) -> str:
         whole = self._commits().labelled(lambda label: label.startswith(_WHOLE))
-        return whole[-1].label.split("_")[1] if whole else "none"
+        return whole[-1].label.split("_")[1] if whole else _NO_COPY
 
     def _streamed_with_files(self) -> DataFrame:
         return reduce(DataFrame.union, (self._scan(path, HISTORY) for path in self._streamed_paths))
@@ -199,6 +211,14 @@ class History:
         return facts.withColumn("bucket", bucket_at(F.col(MILLIS), self.layout.zone))
 
 
+def _in_force(rows: DataFrame, superseding: DataFrame | None) -> DataFrame:
+    """The rows of which ``superseding`` has no later version, each with its ``bucket``."""
+    if superseding is not None:
+        latest = superseding.groupBy(*USER_TIME).agg(F.max("version").alias("latest"))
+        rows = lookup_stored(rows, latest, USER_TIME).where("latest IS NULL OR latest <= version")
+    return rows.select(*_RECOMPUTED.names, F.concat_ws("/", *FOLDERS.names).alias("bucket"))
+
+
 def _not_superseded(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """An anti-join rather than a deduplication, which would collapse real ties."""
     return lookup_join(stored, fresh.select(*USER_TIME).distinct(), USER_TIME, "left_anti")
