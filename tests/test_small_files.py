@@ -12,6 +12,7 @@ from tests.making import T0, TRANSACTIONS, dying_at_move, lose_last_commit, rows
 from txfeatures.functions.clock import MINUTE
 from txfeatures.sinks import small_files
 from txfeatures.sinks.folders import DEPTHS, FileLayout, append_batch, split_bucket
+from txfeatures.streaming import files as archiving
 from txfeatures.streaming.files import list_files, start_archive
 from txfeatures.streaming.runner import wait_for
 
@@ -84,3 +85,51 @@ def test_records_of_no_known_minute_are_filed_and_listed(spark, out):
     assert files == [("unknown", 1), ("unknown", 2)]
     with as_if_not_mounted():
         assert rows_of(list_files(spark, out, layout), "bucket", "record_count") == files
+
+
+@pytest.mark.parametrize("listed, numbered", [(2, 12), (1, 17)])
+def test_only_busy_series_are_numbered_unless_they_are_too_many_to_list(
+    spark, feed, run, out, monkeypatch, listed, numbered
+):
+    monkeypatch.setattr(small_files, "RECORDS_PER_SHARE", 4)
+    monkeypatch.setattr(archiving, "MAX_PROBED_KEYS", listed, raising=False)
+    layout, number, counts = FileLayout(max_records=4), archiving.running_over_points, []
+
+    def counting(rows, *settings):
+        counts.append(rows.count())
+        return number(rows, *settings)
+
+    monkeypatch.setattr(archiving, "running_over_points", counting)
+    for partition, size in enumerate((1, 4, 5, 7)):
+        feed.send(*[transaction(1, 1)] * size, partition=partition)
+    with patch.object(small_files, "write_shares", wraps=small_files.write_shares) as write:
+        wait_for(start_archive(feed.stream, TRANSACTIONS, out, run, layout))
+
+    assert counts == [numbered]
+    assert write.call_args.args[3:] == (17,), "the writer has to count the records again"
+    files = rows_of(list_files(spark, out, layout), "first_offset", "last_offset")
+    assert files == [(0, 0), (1, 4), (5, 8), (9, 9), (10, 13), (14, 16)]
+
+
+def test_repeated_and_missing_offsets_times_and_partitions_are_filed(
+    spark, feed, run, out, monkeypatch
+):
+    monkeypatch.setattr(small_files, "RECORDS_PER_SHARE", 2)
+    layout, minute = FileLayout(max_records=2), "2025-01-01/05/30"
+    # Made up for the test: a batch in which no value decodes.
+    feed.send(None, b"junk")
+    wait_for(start_archive(feed.stream, TRANSACTIONS, out, run, layout))
+    assert rows_of(list_files(spark, out, layout)) == []
+
+    places = [(0, offset, T0 * 1000) for offset in (None, 1, 2, 2, 3)]
+    places += [(None, offset, None) for offset in (4, 5, 6)] + [(1, None, None)]
+    feed.add([(None, transaction(1, 1), "made", *place) for place in places])
+    wait_for(start_archive(feed.stream, TRANSACTIONS, out, run, layout))
+    assert rows_of(list_files(spark, out, layout), *LISTED) == [
+        (minute, 2, [0], 1, 1, 2),
+        (minute, 2, [0], 2, 2, 2),
+        (minute, 2, [0], 3, 3, 1),
+        ("unknown", 2, [], 4, 5, 2),
+        ("unknown", 2, [], 6, 6, 1),
+        ("unknown", 2, [1], None, None, 1),
+    ]

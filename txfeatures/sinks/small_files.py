@@ -35,10 +35,13 @@ def applies_to(spark: SparkSession, path: str, layout: FileLayout) -> bool:
     return 0 < layout.max_records <= RECORDS_PER_SHARE and fs.is_local(spark, path)
 
 
-def write_shares(rows: DataFrame, path: str, layout: FileLayout) -> None:
+def write_shares(
+    rows: DataFrame, path: str, layout: FileLayout, row_count: int | None = None
+) -> None:
     """``write_marked`` for records with a ``SHARE``. Each share fills files in offset order.
 
-    A file appears whole or not at all, and a task that is run again writes the same names.
+    A file appears whole or not at all, and a task that is run again writes the same names. A caller
+    that knows ``row_count`` spares the rows a second pass.
     """
     spark, folders, limit = rows.sparkSession, layout.folders, layout.max_records
     root, write_id = fs.local_path(spark, path), uuid.uuid4().hex
@@ -58,7 +61,9 @@ def write_shares(rows: DataFrame, path: str, layout: FileLayout) -> None:
             os.replace(unfinished, f"{folder}/{name}")
         return share.select(keys).slice(0, 0)
 
-    tasks = max(shuffle_partitions(spark), rows.count() // _RECORDS_PER_TASK)
+    if row_count is None:
+        row_count = rows.count()
+    tasks = max(shuffle_partitions(spark), row_count // _RECORDS_PER_TASK)
     shares = rows.repartition(tasks, *keys).groupBy(*keys)
     # No rows are left for Spark's writer. It only prepares the folder and marks it as complete.
     write_marked(shares.applyInArrow(write, rows.select(*keys).schema), path, layout)

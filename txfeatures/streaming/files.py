@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType
 from txfeatures import fs
 from txfeatures.functions.buckets import bucket_at
 from txfeatures.functions.clock import floor_div
+from txfeatures.operators.bounded import MAX_PROBED_KEYS
 from txfeatures.operators.records import decoded_whole, undecodable
 from txfeatures.operators.running import running_over_points, total
 from txfeatures.schemas import RECORD, RECORD_ID, struct
@@ -36,6 +37,8 @@ PROVENANCE = struct(partition_id=IntegerType(), record_offset=LongType(), rotati
 
 _RECORDS_PER_SHARE = 1_000_000
 
+_BUCKET = "_bucket"
+
 _CONTENTS = struct(
     rotation=LongType(),
     partitions=ArrayType(IntegerType()),
@@ -65,16 +68,20 @@ def start_archive(
     dead_letters = _dead_letters(spark, quarantine) if quarantine else None
 
     def store(batch: DataFrame, label: str) -> None:
-        with decoded_whole(batch, subject.current()) as (decoded, failed):
+        # The bucket is cached with the batch, as each pass and filter would work it out again.
+        placed = batch.withColumn(_BUCKET, bucket_at(F.unix_millis("record_ts"), layout.zone))
+        if not dead_letters:
+            placed = placed.drop("record_key", "topic_name", "record_ts")
+        with decoded_whole(placed, subject.current()) as (decoded, failed):
             rows = decoded.select(
-                *(name for name in decoded.columns if name not in RECORD.names),
+                *(name for name in decoded.columns if name not in (*RECORD.names, _BUCKET)),
                 *RECORD_ID,
                 F.lit(batch_number(label) + 1).cast("long").alias("rotation"),
-                bucket_at(F.unix_millis("record_ts"), layout.zone).alias("bucket"),
+                F.col(_BUCKET).alias("bucket"),
             )
             _append(split_bucket(rows), path, label, layout)
             if dead_letters and not failed.isEmpty():
-                dead_letters.append(failed, label)
+                dead_letters.append(failed.drop(_BUCKET), label)
 
     return to_batches(records, store, run)
 
@@ -145,13 +152,17 @@ def _list_small_files(spark: SparkSession, root: str, layout: FileLayout) -> Dat
 
 def _append(rows: DataFrame, path: str, label: str, layout: FileLayout) -> None:
     if small_files.applies_to(rows.sparkSession, path, layout):
-        shares = _in_shares(rows, layout, small_files.RECORDS_PER_SHARE)
-        append_batch(shares, path, label, layout, small_files.write_shares)
+        append_batch(rows, path, label, layout, _write_small_files)
     else:
         arrange = _rolled if layout.max_records else _spread
         append_batch(arrange(rows, layout), path, label, layout)
 
 
+def _write_small_files(rows: DataFrame, path: str, layout: FileLayout) -> None:
+    shares, row_count = _in_shares(rows, layout, small_files.RECORDS_PER_SHARE)
+    small_files.write_shares(shares, path, layout, row_count)
+
+
 def _spread(rows: DataFrame, layout: FileLayout) -> DataFrame:
     """Bring a quiet folder to the layout's few writers, and share a busy one out further.
 
@@ -168,7 +179,8 @@ def _rolled(rows: DataFrame, layout: FileLayout) -> DataFrame:
     A task writes for one partition only. A busy folder is shared out in whole files, so just the
     last file of a folder and partition is short.
     """
-    shares, partition = _in_shares(rows, layout, _RECORDS_PER_SHARE), F.col("partition_id")
+    shares, _ = _in_shares(rows, layout, _RECORDS_PER_SHARE)
+    partition = F.col("partition_id")
     (partitions,) = rows.agg(F.zeroifnull(F.max(partition) - F.min(partition)) + 1).first()
     lanes = -(-shuffle_partitions(rows.sparkSession) // partitions)
     lane = F.pmod(F.hash(*layout.folders, SHARE), F.lit(lanes))
@@ -177,10 +189,30 @@ def _rolled(rows: DataFrame, layout: FileLayout) -> DataFrame:
     return by_task.sortWithinPartitions(*layout.folders, "record_offset")
 
 
-def _in_shares(rows: DataFrame, layout: FileLayout, records: int) -> DataFrame:
-    """Cut each folder and partition by offset into runs of about ``records`` in whole files."""
+def _in_shares(rows: DataFrame, layout: FileLayout, records: int) -> tuple[DataFrame, int]:
+    """Cut each folder and partition by offset into runs of about ``records`` in whole files.
+
+    Numbering the records takes a shuffle, which a series that fits one run is spared. The number
+    of all rows is found on the way, and returned too.
+    """
     series = [*layout.folders, "partition_id"]
-    numbered = running_over_points(rows, series, "record_offset", {"_nth": total(F.lit(1))})
-    files_per_share = max(records // layout.max_records, 1)
-    share = floor_div(F.col("_nth") - 1, files_per_share * layout.max_records)
-    return numbered.withColumn(SHARE, share).drop("_nth")
+    size = max(records // layout.max_records, 1) * layout.max_records
+    is_busy, row_count = _find_busy(rows, series, size)
+    busy, quiet = rows.where(is_busy), rows.where(~is_busy)
+    numbered = running_over_points(busy, series, "record_offset", {"_nth": total(F.lit(1))})
+    shares = numbered.withColumn(SHARE, floor_div(F.col("_nth") - 1, size)).drop("_nth")
+    return shares.unionByName(quiet.withColumn(SHARE, F.lit(0))), row_count
+
+
+def _find_busy(rows: DataFrame, series: list[str], size: int) -> tuple[Column, int]:
+    """A test that each series of more than ``size`` rows passes, and the number of all rows.
+
+    If there are too many such series to list, all rows pass.
+    """
+    key = F.xxhash64(*series)
+    sizes = rows.select(key.alias("key")).rollup("key").count()
+    large = sizes.where(F.isnull("key") | (F.col("count") > size))
+    # The total has no key, and so comes first.
+    busy = dict(large.orderBy("key").take(MAX_PROBED_KEYS + 2))
+    row_count = busy.pop(None, 0)
+    return key.isin(list(busy)) if len(busy) <= MAX_PROBED_KEYS else F.lit(True), row_count
