@@ -1,5 +1,6 @@
 import math
 import random
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -150,6 +151,28 @@ def test_a_replay_that_fails_midway_goes_on_without_repeating_a_record(spark, ru
     assert rows_of(published.select("record_key").distinct()) == [(b"0",), (b"1",), (b"2",)]
 
 
+@pytest.mark.parametrize("batch_rows, batches", [(6, 1), (5, 2)])
+def test_a_replay_looks_for_cuts_only_if_it_has_several_batches(spark, run, batch_rows, batches):
+    archive, delivered = archive_of(spark, [(1, at) for at in range(6)]), []
+
+    def keep(facts, label):
+        delivered.append(rows_of(facts))
+
+    with patch.object(archive, "approxQuantile", wraps=archive.approxQuantile) as search:
+        replay_archive(archive, keep, run.checkpoint, batch_rows)
+    assert search.called == (batches > 1)
+    assert len(delivered) == batches
+    assert sum(delivered, []) == [(1, at, at + 1) for at in range(6)]
+
+
+@pytest.mark.parametrize("facts", [[], [(None, 5, 1), (1, None, 1), (1, 5, 3), (1, 5, 3)]])
+def test_a_replay_takes_an_empty_archive_nulls_and_repeats(spark, run, history, facts):
+    archive = archive_of(spark, [(user, at) for user, at, _ in facts])
+    for _ in range(2):
+        replay_archive(archive, history.append, run.checkpoint)
+        assert rows_of(history.streamed()) == facts
+
+
 def test_one_consumer_stops_and_catches_up_while_the_others_run(spark, feed, run, history, out):
     store, archive = TableStore(spark, f"{out}/store"), f"{out}/archive"
 

@@ -9,7 +9,7 @@ All that outlives a batch is the watermark and the tally, both kept beside the c
 import math
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType
@@ -108,12 +108,18 @@ def replay_archive(
     if batch_rows < 1:
         raise ValueError("a batch holds at least one row")
     batches = max(math.ceil(archive.count() / batch_rows), 1)
+    replay = Replay(archive.select(*USER_TIME), _time_block(archive, batches), checkpoint)
+    replay.feed(_start_counting(replay.stream, sink, replay.run))
+
+
+def _time_block(archive: DataFrame, batches: int) -> Column:
+    """The number of a row's batch. Finding the cuts takes a pass, and a single batch has none."""
+    if batches == 1:
+        return F.lit(0)
     shares = [step / batches for step in range(batches)]
     cuts = archive.approxQuantile(MILLIS, shares, 0.1 / batches)[1:]
     bounds = F.lit([int(cut) for cut in cuts]).cast("array<long>")
-    block = F.size(F.filter(bounds, lambda bound: bound < F.col(MILLIS)))
-    replay = Replay(archive.select(*USER_TIME), block, checkpoint)
-    replay.feed(_start_counting(replay.stream, sink, replay.run))
+    return F.size(F.filter(bounds, lambda bound: bound < F.col(MILLIS)))
 
 
 def _start_counting(
