@@ -8,12 +8,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.making import T0, TRANSACTIONS, dying_at_move, lose_last_commit, rows_of, transaction
+from tests.making import (
+    T0,
+    TRANSACTIONS,
+    arrow_table,
+    dying_at_move,
+    lose_last_commit,
+    rows_of,
+    transaction,
+)
 from txfeatures.functions.clock import MINUTE
 from txfeatures.sinks import small_files
 from txfeatures.sinks.folders import DEPTHS, FileLayout, append_batch, split_bucket
 from txfeatures.streaming import files as archiving
-from txfeatures.streaming.files import list_files, start_archive
+from txfeatures.streaming.files import PROVENANCE, list_files, start_archive
 from txfeatures.streaming.runner import wait_for
 
 LISTED = ("bucket", "rotation", "partitions", "first_offset", "last_offset", "record_count")
@@ -28,6 +36,13 @@ def one_share(spark, size: int, bucket: str = "2025-01-01/05/30"):
     return split_bucket(spark.range(size).toDF("record_offset").withColumns(place))
 
 
+def one_file(out: str, rows: list[tuple], **options) -> Path:
+    path = Path(out, "dt=2025-01-01/made.parquet")
+    path.parent.mkdir(parents=True)
+    pq.write_table(arrow_table(rows, PROVENANCE), path, **options)
+    return path
+
+
 def test_small_files_have_no_companions_and_their_names_are_never_gathered(spark, feed, run, out):
     layout = FileLayout(max_records=2)
     feed.send(*[transaction(1, 1)] * 99)
@@ -133,3 +148,28 @@ def test_repeated_and_missing_offsets_times_and_partitions_are_filed(
         ("unknown", 2, [], 6, 6, 1),
         ("unknown", 2, [1], None, None, 1),
     ]
+
+
+def test_a_file_of_one_partition_is_listed_without_decoding_its_records(spark, out):
+    path = one_file(out, [(3, 7, 1), (3, None, 1), (3, -(2**63), 1)])
+    # The first page is corrupted on purpose, so only the footer can be read.
+    with path.open("r+b") as file:
+        file.seek(4)
+        file.write(b"\xff" * 16)
+    files = rows_of(list_files(spark, out, FileLayout("day", 3)), *LISTED)
+    assert files == [("2025-01-01", 1, [3], -(2**63), 7, 3)]
+
+
+@pytest.mark.parametrize(
+    "rows, options, expected",
+    [
+        ([(0, 5, 1), (4, 6, 1), (9, 7, 1)], {}, (1, [0, 4, 9], 5, 7, 3)),
+        ([(0, 5, 2), (0, 6, 1)], {"row_group_size": 1}, (1, [0], 5, 6, 2)),
+        ([(0, 5, 1), (0, 6, 1)], {"write_statistics": False}, (1, [0], 5, 6, 2)),
+        ([], {}, (None, [], None, None, 0)),
+    ],
+    ids=["partitions", "row groups", "no statistics", "empty"],
+)
+def test_a_file_whose_footer_says_too_little_is_read(spark, out, rows, options, expected):
+    one_file(out, rows, **options)
+    assert rows_of(list_files(spark, out, FileLayout("day", 3)), *LISTED[1:]) == [expected]

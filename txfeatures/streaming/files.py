@@ -124,9 +124,20 @@ def _list_small_files(spark: SparkSession, root: str, layout: FileLayout) -> Dat
     schema, columns = struct(_CONTENTS, path=StringType()), PROVENANCE.names
     arrow_schema = to_arrow_schema(schema)
 
+    def extremes(footer: pq.FileMetaData) -> dict | None:
+        """The columns' least and greatest values, where they say all that a listing needs."""
+        if footer.num_row_groups != 1:
+            return None
+        ends = {}
+        for chunk in map(footer.row_group(0).column, range(footer.num_columns)):
+            name = chunk.path_in_schema
+            if name in columns and (stated := chunk.statistics) and stated.has_min_max:
+                ends[name] = {stated.min_raw, stated.max_raw}
+        return ends if len(ends) == len(columns) and len(ends["partition_id"]) == 1 else None
+
     def contents(path: str) -> dict:
         file = pq.ParquetFile(pa.BufferReader(Path(root, path).read_bytes()))
-        held = file.read(columns, use_threads=False).to_pydict()
+        held = extremes(file.metadata) or file.read(columns, use_threads=False).to_pydict()
         partitions, offsets, rotations = (set(held.get(name, ())) - {None} for name in columns)
         return {
             "path": path,
